@@ -12,7 +12,7 @@ clicks AS (
     WHERE date <= cutoff GROUP BY 1, 2, 3, 4),
 scores AS (
     SELECT id_student, code_module, code_presentation, cutoff_pct, max((score < 40)::INT) AS failed,
-           sum(score * nullif(weight, 'NaN')) / nullif(sum(nullif(weight, 'NaN')), 0) AS mean
+           sum(score * if(isnan(weight), NULL, weight)) / nullif(sum(if(isnan(weight), NULL, weight)), 0) AS mean
     FROM student_assessment JOIN assessments USING (id_assessment)
     JOIN moments USING (id_student, code_module, code_presentation)
     WHERE NOT isnan(score) AND assessment_type IS DISTINCT FROM 'Exam' AND date_submitted <= cutoff

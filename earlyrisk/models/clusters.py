@@ -40,7 +40,12 @@ def enrolment_clusters(
         return small_frame(spark, [], _SCHEMA)
     point = Standardiser.fit(features, KEY_PREDICTORS).scores()
     points = features.select(ID, LABEL, point.alias("point"), array_to_vector(point).alias("features"))
-    assigned = _best_grouping(in_stable_order(points, ID, count), clusters, settings.seed).transform(points)
+    # Spark's k-means fails when asked for more clusters than there are distinct points.
+    clusters = points.select("point").distinct().limit(clusters).count()
+    if clusters > 1:
+        assigned = _best_grouping(in_stable_order(points, ID, count), clusters, settings.seed).transform(points)
+    else:
+        assigned = points.withColumn("prediction", F.lit(0))
 
     axes = range(len(KEY_PREDICTORS))
     profiles = assigned.groupBy("prediction").agg(

@@ -1,7 +1,7 @@
 WITH cells (table_name, n_columns, texts, numbers) AS (
     SELECT 'assessments', 6,
            [code_module, code_presentation, assessment_type]::VARCHAR[],
-           [id_assessment, date, nullif(weight, 'NaN')]::DOUBLE[]
+           [id_assessment, date, if(isnan(weight), NULL, weight)]::DOUBLE[]
     FROM assessments
     UNION ALL
     SELECT 'courses', 3,
@@ -11,7 +11,7 @@ WITH cells (table_name, n_columns, texts, numbers) AS (
     UNION ALL
     SELECT 'student_assessment', 6,
            []::VARCHAR[],
-           [id_assessment, id_student, date_submitted, is_banked, nullif(score, 'NaN'), date_loaded]::DOUBLE[]
+           [id_assessment, id_student, date_submitted, is_banked, if(isnan(score), NULL, score), date_loaded]::DOUBLE[]
     FROM student_assessment
     UNION ALL
     SELECT 'student_info', 12,

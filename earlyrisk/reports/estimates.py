@@ -99,23 +99,14 @@ def approx_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
             *[F.expr(f"approx_top_k_accumulate({name}, {TRACKED_ITEMS}) as {name}_sketch") for name in dimensions],
         )
     )
-    # No more ids than this can reach the reported share; null takes a place too.
-    candidates = int(2 / HEAVY_SHARE)
-    merged = partial.selectExpr(
-        *[f"sum({name}_n) as {name}_n" for name in dimensions],
-        *[f"approx_top_k_combine({name}_sketch, {TRACKED_ITEMS}) as {name}_sketch" for name in dimensions],
-    )
-    per_dimension = fan_out(
-        {
-            "dimension": f"'{name}'",
-            "n_total": f"{name}_n",
-            "items": f"if({name}_n > 0, approx_top_k_estimate({name}_sketch, {candidates}), null)",
-        }
-        for name in dimensions
-    )
+    per_dimension = fan_out({"dimension": f"'{name}'", "n": f"{name}_n", "sketch": f"{name}_sketch"} for name in dimensions)
+    # Twice as many places as there can be ids with the reported share.
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {int(2 / HEAVY_SHARE)})"
     return (
-        merged.select(per_dimension)
-        .selectExpr("dimension", "inline(items) as (id, est_rows)", "n_total")
+        partial.select(per_dimension)
+        .groupBy("dimension")
+        .agg(F.sum("n").alias("n_total"), F.expr(frequent).alias("frequent"))
+        .selectExpr("dimension", "inline(frequent) as (id, est_rows)", "n_total")
         .where(f"id is not null and est_rows >= {HEAVY_SHARE} * n_total")
     )
 
