@@ -18,19 +18,13 @@ from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder
 from earlyrisk.sources.store import TableStore
 
+_PACKAGES = (ingest, quality, features, reports, models)
+
 BATCH_JOBS: Mapping[str, Callable[..., DataFrame]] = {
     "full_study_run": study.full_study_run,
-    **{name: getattr(package, name) for package in (ingest, quality, features, reports, models) for name in package.__all__},
-}
-STREAM_JOBS: Mapping[str, type[streaming.StreamJob]] = {
-    "engagement_features": streaming.EngagementFeatures,
-    "assessment_features": streaming.AssessmentFeatures,
-    "failure_alerts": streaming.FailureAlerts,
-    "course_daily_activity": streaming.CourseDailyActivity,
-    "study_spells": streaming.StudySpells,
-    "activity_before_submission": streaming.ActivityBeforeSubmission,
-    "risk_scores": streaming.RiskScores,
+    **{name: getattr(package, name) for package in _PACKAGES for name in package.__all__},
 }
+STREAM_JOBS: Mapping[str, type[streaming.StreamJob]] = {job.table: job for job in streaming.StreamJob.__subclasses__()}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -62,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--clicks", help="folder in which Parquet files of clicks arrive")
     stream.add_argument("--submissions", help="folder in which Parquet files of submissions arrive")
     stream.add_argument("--study", help="output folder of the study whose forest is to give the scores")
-    stream.add_argument("--every", help='keep running with this interval, such as "10 minutes"; default: catch up and stop')
+    stream.add_argument("--every", help='keep running at this interval, such as "10 minutes"; default: run once')
 
     for command in (run, stream):
         command.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of study settings")
@@ -115,8 +109,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "file_names": lambda: options.file_names,
     }
     result = _call(job, available)
-    stores_its_own = "output" in inspect.signature(job).parameters
-    return TableStore(spark, options.output).save(options.job, result) if options.output and not stores_its_own else result
+    if options.output and "output" not in inspect.signature(job).parameters:
+        return TableStore(spark, options.output).save(options.job, result)
+    return result
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

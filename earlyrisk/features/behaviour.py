@@ -32,32 +32,31 @@ def weekly_engagement_snapshots(spark: SparkSession, source: Source, settings: S
         .groupBy(*ENROLMENT, week("date").alias("week"))
         .agg(F.sum("sum_click").alias("clicks"), F.bit_count(F.bit_or(mask_of("date"))).alias("days"))
     )
-    course_weeks = materialize(active_weeks.select(*COURSE, "week").distinct())
-    calendar = lookup(info.select(*ENROLMENT), course_weeks, COURSE, spread_by=["id_student"])
-
-    # A union partitioned by enrolment matches the two and serves the window with a single shuffle.
+    course_weeks = materialize(active_weeks.groupBy(*COURSE).agg(F.collect_set("week").alias("weeks")))
+    own_weeks = early.with_student(active_weeks).groupBy(*ENROLMENT).agg(
+        F.expr("map_from_entries(collect_list(struct(week, struct(clicks, days)))) as activity")
+    )
+    # The weeks are spelt out only after the join, so the much longer result is never shuffled.
     weeks = (
-        calendar.withColumn("enrolled", F.lit(True))
-        .unionByName(early.with_student(active_weeks), allowMissingColumns=True)
-        .repartition(*ENROLMENT)
-        .groupBy(*ENROLMENT, "week")
-        .agg(
-            F.expr("coalesce(sum(clicks), 0) as week_clicks"),
-            F.expr("coalesce(sum(days), 0) as week_days"),
-            F.expr("any(enrolled) as enrolled"),
+        lookup(info.select(*ENROLMENT), course_weeks, COURSE, spread_by=["id_student"])
+        .join(own_weeks, ENROLMENT, "left")
+        .select(*ENROLMENT, "activity", F.explode("weeks").alias("week"))
+        .selectExpr(
+            *ENROLMENT,
+            "week",
+            "coalesce(activity[week].clicks, 0) as week_clicks",
+            "coalesce(activity[week].days, 0L) as week_days",
+            "coalesce(activity[week - 1].clicks, 0) as clicks_before",
         )
-        .where("enrolled")
-        .drop("enrolled")
     )
-    to_date = Window.partitionBy(*ENROLMENT).orderBy("week")
-    week_before = F.when(F.lag("week").over(to_date) == F.col("week") - 1, F.lag("week_clicks").over(to_date))
+    to_date = Window.partitionBy(*ENROLMENT).orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
     return weeks.withColumns(
         {
             "clicks_to_date": F.sum("week_clicks").over(to_date),
             "days_to_date": F.sum("week_days").over(to_date),
-            "click_change": F.col("week_clicks") - week_before.otherwise(0),
+            "click_change": F.expr("week_clicks - clicks_before"),
         }
-    )
+    ).drop("clicks_before")
 
 
 def activity_type_engagement(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

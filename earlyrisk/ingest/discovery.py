@@ -30,7 +30,8 @@ def csv_catalog_load(spark: SparkSession, source: Source, manifest: Mapping[str,
     """
     files = CsvLines(Catalog(spark, source)["csv_lines"])
     entries = F.map_from_arrays(F.lit(list(manifest)), F.lit(list(manifest.values())))
-    expected = files.headers.select("export_id").distinct().select("*", F.explode(entries).alias("table_name", "file_name"))
+    exports = files.headers.select("export_id").distinct()
+    expected = exports.select("export_id", F.explode(entries).alias("table_name", "file_name"))
     counts = (
         files.data_lines()
         .where(F.col("file_name").isin(*manifest.values()))

@@ -2,7 +2,13 @@
 
 from earlyrisk.models.ability import ability_difficulty_fit
 from earlyrisk.models.clusters import enrolment_clusters
-from earlyrisk.models.evaluation import risk_calibration, risk_model, risk_model_metrics, subgroup_error_audit
+from earlyrisk.models.evaluation import (
+    outreach_gains,
+    risk_calibration,
+    risk_model,
+    risk_model_metrics,
+    subgroup_error_audit,
+)
 from earlyrisk.models.explanations import forest_explanations, risk_rules_tree
 from earlyrisk.models.importance import (
     corr_top_features,
@@ -37,6 +43,7 @@ __all__ = [
     "logistic_baseline",
     "logistic_risk_reasons",
     "one_hot_features",
+    "outreach_gains",
     "partial_dependence",
     "permutation_importance",
     "risk_calibration",

@@ -39,7 +39,7 @@ def ability_difficulty_fit(spark: SparkSession, source: Source, settings: Settin
 
 
 def adjusted_scores(scores: DataFrame, penalty: float = PENALTY) -> DataFrame:
-    """Per ``kind`` (student or assessment) and ``id``: ``n_scores``, and the mean plus its effect as ``adjusted_score``."""
+    """Per ``kind`` (student or assessment) and ``id``: ``n_scores``, and the mean plus effect as ``adjusted_score``."""
     spark = scores.sparkSession
     cells = materialize(
         scores.groupBy("id_student", "id_assessment").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
@@ -101,7 +101,7 @@ def _sum_over_taken(per_assessment: np.ndarray) -> Column:
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
 ) -> np.ndarray:
-    """Solve a symmetric positive definite system, given as its product with a vector, preconditioned by its diagonal."""
+    """Solve a symmetric positive definite system from its products with vectors, preconditioned by its diagonal."""
     solution, residual = np.zeros_like(target), target
     direction = correction = residual / diagonal
     for _ in range(MAX_ITERATIONS):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,14 @@ from earlyrisk.operators.ranking import with_position
 from earlyrisk.operators.sampling import in_stable_order
 from earlyrisk.operators.scaling import Standardiser
 from earlyrisk.plans.enrolments import feature_table
-from earlyrisk.session import cached, in_parallel, materialize, small_frame
+from earlyrisk.session import materialize, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
 CLUSTERS = 4
-# K-means can settle on a poor grouping, so the best of several seeded starts is kept.
-STARTS = 3
 MAX_ITERATIONS = 100
 # The search ends when no centre moves further than this, in standard deviations.
-TOLERANCE = 1e-3
+TOLERANCE = 0.005
 
 _SCHEMA = f"{ID} string, {LABEL} int, cluster int, distance double, cluster_fail_rate double"
 
@@ -43,7 +41,8 @@ def enrolment_clusters(
     # Spark's k-means fails when asked for more clusters than there are distinct points.
     clusters = points.select("point").distinct().limit(clusters).count()
     if clusters > 1:
-        assigned = _best_grouping(in_stable_order(points, ID, count), clusters, settings.seed).transform(points)
+        learner = KMeans(k=clusters, seed=settings.seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        assigned = learner.fit(in_stable_order(points, ID, count)).transform(points)
     else:
         assigned = points.withColumn("prediction", F.lit(0))
 
@@ -58,12 +57,3 @@ def enrolment_clusters(
     return lookup(assigned, numbered, ["prediction"], spread_by=[ID]).selectExpr(
         ID, LABEL, "position - 1 as cluster", f"{distance} as distance", "cluster_fail_rate"
     )
-
-
-def _best_grouping(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    with cached(points.select("features")) as vectors:
-
-        def fit(start: int) -> KMeansModel:
-            return KMeans(k=clusters, seed=seed + start, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
-
-        return min(in_parallel(points.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)

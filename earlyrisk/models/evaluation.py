@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlyrisk.columns import ID, LABEL
+from earlyrisk.columns import COURSE, ID, LABEL
 from earlyrisk.functions.numbers import round_half_even
-from earlyrisk.models.forest import PROBABILITY
-from earlyrisk.models.holdout import PREDICTION, HoldOut
+from earlyrisk.models.forest import PREDICTION, PROBABILITY
+from earlyrisk.models.holdout import HoldOut
 from earlyrisk.operators.metrics import class_report, roc_auc
+from earlyrisk.operators.ranking import row_numbers
 from earlyrisk.operators.reshape import fan_out, melt
 from earlyrisk.operators.sampling import SIDE, TEST
 from earlyrisk.settings import DEFAULTS, Settings
@@ -17,6 +18,7 @@ from earlyrisk.sources.catalog import Catalog, Source
 
 SCORE_COLUMNS = [ID, LABEL, SIDE, PROBABILITY, PREDICTION]
 RISK_BANDS = 10
+GAINS_STEP_PCT = 5
 AUDITED_ATTRIBUTES = ["gender", "age_band", "imd_band", "disability", "code_module"]
 
 
@@ -65,6 +67,23 @@ def risk_calibration(spark: SparkSession, source: Source, settings: Settings = D
     return totals.select(lines, "n_test", "test_fail")
 
 
+def outreach_gains(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how many failures are caught by contacting each course's riskiest 5%, 10%, ..., to size the outreach."""
+    test = HoldOut.of(Catalog(spark, source), settings).scored_test
+    ranked = row_numbers(test.select(ID, *COURSE, LABEL, PROBABILITY), COURSE, [PROBABILITY, ID])
+    # The smallest share, rounded up to whole enrolments, that reaches this rank.
+    first_share = f"int(((row_number - 1) * 100 div (group_size * {GAINS_STEP_PCT}) + 1) * {GAINS_STEP_PCT})"
+    return (
+        ranked.groupBy(F.expr(first_share).alias("first_share"))
+        .agg(F.count("*").alias("n"), F.expr(f"count_if({LABEL} = 0) as fails"))
+        .withColumn("outreach_pct", F.expr(f"explode(sequence(first_share, 100, {GAINS_STEP_PCT}))"))
+        .groupBy("outreach_pct")
+        .agg(F.sum("n").alias("contacted"), F.sum("fails").alias("caught"))
+        .withColumn("precision", F.expr("caught / contacted"))
+        .withColumn("recall", F.try_divide("caught", test.selectExpr(f"count_if({LABEL} = 0)").scalar()))
+    )
+
+
 def subgroup_error_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare missed failures and false alarms across groups of students, to see whom the forest serves worse."""
     scored = HoldOut.of(Catalog(spark, source), settings).scored

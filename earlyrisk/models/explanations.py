@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL, NUMERIC_PREDICTORS
-from earlyrisk.models.forest import PROBABILITY, RiskForest, feature_vector
+from earlyrisk.models.forest import PROBABILITY, RiskForest, feature_vector, spread_for_scoring
 from earlyrisk.models.holdout import HoldOut, model_input
 from earlyrisk.operators.joins import lookup
 from earlyrisk.operators.one_hot import FeatureSpace
@@ -18,7 +18,7 @@ from earlyrisk.operators.ranking import with_position
 from earlyrisk.operators.reshape import fan_out
 from earlyrisk.operators.sampling import in_stable_order
 from earlyrisk.plans.enrolments import labelled_features
-from earlyrisk.session import materialize, scratch_path, small_frame, spread_out
+from earlyrisk.session import materialize, scratch_path, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
@@ -58,7 +58,7 @@ def risk_contributions(features: DataFrame, forest: RiskForest) -> DataFrame:
         .groupBy("tree", "leaf")
         .agg(*[F.expr(f"sum(if(predictor = '{name}', change, 0)) / {trees} as {name}_credit") for name in predictors])
     )
-    visits = forest.score(spread_out(features, ID), leaves="leaves").selectExpr(
+    visits = forest.score(spread_for_scoring(features, ID, features.count()), leaves="leaves").selectExpr(
         ID, PROBABILITY, "posexplode(leaves) as (tree, leaf)"
     )
     totals = (
@@ -132,7 +132,8 @@ def _leaf_paths(nodes: DataFrame, max_depth: int) -> DataFrame:
     exactly if its id is at least that of the right child.
     """
     last = "nodes[element_at(path, -1)]"
-    step_down = f"if({last}.leftChild < 0, path, array_append(path, if(leaf.id < {last}.rightChild, {last}.leftChild, {last}.rightChild)))"
+    towards_leaf = f"if(leaf.id < {last}.rightChild, {last}.leftChild, {last}.rightChild)"
+    step_down = f"if({last}.id = leaf.id, path, array_append(path, {towards_leaf}))"
     path_to_leaf = f"aggregate(sequence(1, {max_depth}), array(0), (path, level) -> {step_down})"
     splits_on_path = """transform(slice(path, 2, size(path)), (child, level) -> struct(
         nodes[path[level]].split.featureIndex as feature_index,

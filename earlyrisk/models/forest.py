@@ -15,10 +15,13 @@ from earlyrisk.operators.sampling import in_stable_order
 from earlyrisk.settings import Settings
 
 PROBABILITY = "pass_probability"
+PREDICTION = "prediction"
 
 # Spark's trees take no missing values. This stands in for them inside the models only.
 MISSING_VALUE = -1.0
 
+_SCORES_PER_TASK = 5_000_000
+
 # Declaring both classes keeps the model two-class even if the training rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -28,6 +31,12 @@ def feature_vector(space: FeatureSpace) -> Column:
     return array_to_vector(space.values(fill=MISSING_VALUE))
 
 
+def spread_for_scoring(rows: DataFrame, key: str, scores: int) -> DataFrame:
+    """Deal the rows out by the number of ``scores`` they will need; by their few bytes, most cores would stay idle."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, scores // _SCORES_PER_TASK)
+    return rows.repartition(tasks, key)
+
+
 @dataclass(frozen=True)
 class RiskForest:
     """A fitted forest. It scores any rows that have the predictors of its feature space."""
@@ -62,12 +71,16 @@ class RiskForest:
 
     def score(self, rows: DataFrame, output: str = PROBABILITY, leaves: str = "") -> DataFrame:
         """Add the probability of passing as ``output`` and, if named, the row's leaf in each tree as ``leaves``."""
-        only_wanted_columns = {self.model.rawPredictionCol: "", self.model.predictionCol: "", self.model.leafCol: leaves}
-        scored = self.model.transform(rows.withColumn("features", feature_vector(self.space)), only_wanted_columns)
+        columns = {self.model.rawPredictionCol: "", self.model.predictionCol: "", self.model.leafCol: leaves}
+        scored = self.model.transform(rows.withColumn("features", feature_vector(self.space)), columns)
         if leaves:
             scored = scored.withColumn(leaves, vector_to_array(F.col(leaves)).cast("array<int>"))
         return scored.withColumn(output, vector_to_array(F.col("probability"))[1]).drop("features", "probability")
 
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``pass_probability``, and the ``prediction`` 1 where passing is the likelier outcome."""
+        return self.score(rows).withColumn(PREDICTION, F.expr(f"int({PROBABILITY} > 0.5)"))
+
     def risk(self, rows: DataFrame, output: str = "risk") -> DataFrame:
         """Add the probability of not passing as ``output``."""
         return self.score(rows, output).withColumn(output, 1 - F.col(output))

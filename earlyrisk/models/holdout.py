@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import FEATURE_COLUMNS, ID, LABEL
-from earlyrisk.models.forest import PROBABILITY, RiskForest
+from earlyrisk.models.forest import RiskForest
 from earlyrisk.operators.one_hot import FeatureSpace
 from earlyrisk.operators.sampling import SIDE, TEST, TRAIN, with_stratified_side
 from earlyrisk.plans.enrolments import FEATURE_TABLES, feature_table, labelled
@@ -17,8 +17,6 @@ from earlyrisk.session import in_parallel, materialize
 from earlyrisk.settings import Settings
 from earlyrisk.sources.catalog import Catalog
 
-PREDICTION = "prediction"
-
 
 def model_input(tables: Catalog, settings: Settings, *extra_columns: str) -> tuple[DataFrame, FeatureSpace]:
     """The feature table, computed once for the many passes that training makes, and its feature space."""
@@ -55,7 +53,7 @@ class HoldOut:
     @cached_property
     def scored_test(self) -> DataFrame:
         """The test rows with their ``pass_probability`` and ``prediction``."""
-        return materialize(self.forest.score(self.test)).withColumn(PREDICTION, F.expr(f"int({PROBABILITY} > 0.5)"))
+        return materialize(self.forest.predict(self.test))
 
     @property
     def scored(self) -> DataFrame:

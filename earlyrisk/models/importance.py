@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, KEY_PREDICTORS, LABEL, PREDICTORS
 from earlyrisk.functions.numbers import round_half_even
-from earlyrisk.models.forest import PROBABILITY, RiskForest
+from earlyrisk.models.forest import PROBABILITY, RiskForest, spread_for_scoring
 from earlyrisk.models.holdout import HoldOut
 from earlyrisk.operators.correlation import correlation_matrix
 from earlyrisk.operators.metrics import roc_auc
@@ -15,11 +15,13 @@ from earlyrisk.operators.quantiles import lower_quantile, ranked_values
 from earlyrisk.operators.ranking import row_numbers, with_position
 from earlyrisk.operators.reshape import melt
 from earlyrisk.operators.sampling import draw
-from earlyrisk.session import materialize, small_frame, spread_out
+from earlyrisk.session import materialize, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
 SHUFFLES = 3
+DECILES = range(1, 10)
+
 _NONE_SHUFFLED = "none"
 
 
@@ -32,7 +34,8 @@ def importance_table(spark: SparkSession, forest: RiskForest, settings: Settings
     """Each ``feature`` with its ``importance`` and ``position``; the top ones also have it rounded, as ``reported``."""
     ranked = [(name, share, position) for position, (name, share) in enumerate(forest.importances(), start=1)]
     reported = F.when(F.col("position") <= settings.reported_features, round_half_even(F.col("importance"), 3))
-    return small_frame(spark, ranked, "feature string, importance double, position int").withColumn("reported", reported)
+    table = small_frame(spark, ranked, "feature string, importance double, position int")
+    return table.withColumn("reported", reported)
 
 
 def corr_top_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -82,7 +85,7 @@ def shuffled_variants(rows: DataFrame, seed: int) -> DataFrame:
     takers = numbered.where("shuffle = 0").select("row_number", LABEL, *PREDICTORS)
     givers = numbered.where("shuffle > 0").select("row_number", "shuffle", F.struct(*PREDICTORS).alias("given"))
     return (
-        spread_out(takers.join(givers, "row_number"), "row_number")
+        spread_for_scoring(takers.join(givers, "row_number"), "row_number", rows.count() * SHUFFLES * len(PREDICTORS))
         .withColumn("predictor", F.explode(F.lit([_NONE_SHUFFLED, *PREDICTORS])))
         .selectExpr(
             "predictor",
@@ -94,9 +97,9 @@ def shuffled_variants(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def partial_dependence(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the mean probability of passing if everyone had a key predictor at each of its deciles, all else unchanged."""
+    """Show the mean probability of passing with a key predictor set to each of its deciles, all else unchanged."""
     holdout = HoldOut.of(Catalog(spark, source), settings)
-    deciles = F.array(*[lower_quantile(tenths, 10) for tenths in range(1, 10)])
+    deciles = F.array(*[lower_quantile(tenths, 10) for tenths in DECILES])
     grid = materialize(
         ranked_values(melt(holdout.rows, [], KEY_PREDICTORS, "feature"), ["feature"])
         .groupBy("feature")
@@ -105,7 +108,7 @@ def partial_dependence(spark: SparkSession, source: Source, settings: Settings =
     )
     grid_points = grid.selectExpr("collect_set(struct(feature, grid_value))").scalar()
     variants = (
-        spread_out(holdout.rows, ID)
+        spread_for_scoring(holdout.rows, ID, holdout.rows.count() * len(KEY_PREDICTORS) * len(DECILES))
         .withColumn("grid", grid_points)
         .selectExpr(*PREDICTORS, "inline(grid)")
         .withColumns({name: F.expr(f"if(feature = '{name}', grid_value, {name})") for name in KEY_PREDICTORS})

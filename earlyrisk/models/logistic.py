@@ -51,10 +51,11 @@ class LogisticModel:
     def reasons(self, rows: DataFrame) -> DataFrame:
         """Each enrolment's ``pass_odds``, the predictor that lowers them most, and the factor by which it does."""
         effects = F.zip_with(self.scaling.scores(), F.lit(list(self.coefficients)), lambda z, weight: z * weight)
+        log_odds = F.aggregate("effects", F.lit(self.intercept), lambda total, effect: total + effect)
         worst = F.expr("int(array_position(effects, array_min(effects))) - 1")
         return rows.select(ID, effects.alias("effects")).select(
             ID,
-            F.exp(F.aggregate("effects", F.lit(self.intercept), lambda total, effect: total + effect)).alias("pass_odds"),
+            F.exp(log_odds).alias("pass_odds"),
             F.get(F.lit(NUMERIC_PREDICTORS), worst).alias("main_reason"),
             F.expr("exp(array_min(effects)) as reason_factor"),
         )

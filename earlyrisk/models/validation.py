@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL, PREDICTOR_GROUPS
 from earlyrisk.features.point_in_time import CUTOFF_PCTS, feature_tables
-from earlyrisk.models.forest import PROBABILITY, RiskForest
-from earlyrisk.models.holdout import PREDICTION, HoldOut, model_input
+from earlyrisk.models.forest import PREDICTION, PROBABILITY, RiskForest
+from earlyrisk.models.holdout import HoldOut, model_input
 from earlyrisk.operators.crosstab import outcome_counts
 from earlyrisk.operators.joins import lookup
 from earlyrisk.operators.metrics import roc_auc
@@ -39,7 +39,9 @@ TUNED_LEAF_ROWS = (1, 20)
 def _run_each(
     spark: SparkSession, settings: Settings, experiment: Callable[[Variant], DataFrame], variants: Iterable[Variant]
 ) -> DataFrame:
-    return reduce(DataFrame.unionByName, in_parallel(spark, experiment, variants, settings.forest.parallel_fits))
+    """The scores of all variants. Each is stored at once, so that its forest can be forgotten."""
+    scores = in_parallel(spark, lambda one: materialize(experiment(one)), variants, settings.forest.parallel_fits)
+    return reduce(DataFrame.unionByName, scores)
 
 
 def forest_cross_validation(
@@ -51,7 +53,7 @@ def forest_cross_validation(
 
     def score_fold(fold: int) -> DataFrame:
         forest = RiskForest.fit(rows.where(f"fold != {fold}"), space, settings)
-        return materialize(forest.score(rows.where(f"fold = {fold}")).select(ID, "id_student", LABEL, "fold", PROBABILITY))
+        return forest.score(rows.where(f"fold = {fold}")).select(ID, "id_student", LABEL, "fold", PROBABILITY)
 
     scores = _run_each(spark, settings, score_fold, range(folds))
     areas = materialize(roc_auc(scores, ["fold"], PROBABILITY, LABEL).selectExpr("fold", "roc_auc as fold_auc"))
@@ -79,7 +81,7 @@ def forest_tuning(
     def validate(shape: tuple[int, int]) -> DataFrame:
         depth, leaf = shape
         scored = fit(inner.train, depth, leaf).score(inner.test)
-        return materialize(scored.selectExpr(f"{depth} as max_depth", f"{leaf} as min_leaf_rows", LABEL, PROBABILITY))
+        return scored.selectExpr(f"{depth} as max_depth", f"{leaf} as min_leaf_rows", LABEL, PROBABILITY)
 
     slowest_first = product(sorted(depths, reverse=True), sorted(leaf_rows))
     scores = _run_each(spark, settings, validate, slowest_first)
@@ -113,10 +115,11 @@ def forward_validation(spark: SparkSession, source: Source, settings: Settings =
     def score_presentation(name: str) -> DataFrame:
         forest = RiskForest.fit(rows.where(presentation < name), space.without(["code_presentation"]), settings)
         scored = forest.score(rows.where(presentation == name))
-        return materialize(scored.selectExpr(ID, "code_presentation", LABEL, f"{training_sizes[name]}L as n_train", PROBABILITY))
+        return scored.selectExpr(ID, "code_presentation", LABEL, f"{training_sizes[name]}L as n_train", PROBABILITY)
 
     if not training_sizes:
-        return small_frame(spark, [], f"{ID} string, code_presentation string, {LABEL} int, n_train bigint, {PROBABILITY} double")
+        schema = f"{ID} string, code_presentation string, {LABEL} int, n_train bigint, {PROBABILITY} double"
+        return small_frame(spark, [], schema)
     return _run_each(spark, settings, score_presentation, reversed(training_sizes))
 
 
@@ -139,7 +142,8 @@ def accuracy_by_cutoff(
     space = feature_space(tables, settings)
 
     def test_at(pct: int) -> DataFrame:
-        return HoldOut(features.where(f"cutoff_pct = {pct}"), space, settings).scored_test
+        holdout = HoldOut(features.where(f"cutoff_pct = {pct}"), space, settings)
+        return holdout.forest.predict(holdout.test).select("cutoff_pct", LABEL, PROBABILITY, PREDICTION)
 
     scores = _run_each(spark, settings, test_at, cutoff_pcts)
     sizes = features.groupBy("cutoff_pct").agg(F.count("*").alias("n"))
@@ -167,7 +171,7 @@ def feature_group_ablation(spark: SparkSession, source: Source, settings: Settin
     def test_without(group: str) -> DataFrame:
         space = holdout.space.without(left_out[group])
         scored = RiskForest.fit(holdout.train, space, settings).score(holdout.test)
-        return materialize(scored.selectExpr(f"'{group}' as left_out", f"{len(space.names)} as n_features", LABEL, PROBABILITY))
+        return scored.selectExpr(f"'{group}' as left_out", f"{len(space.names)} as n_features", LABEL, PROBABILITY)
 
     scores = _run_each(spark, settings, test_without, left_out)
     areas = materialize(roc_auc(scores, ["left_out", "n_features"], PROBABILITY, LABEL))

@@ -38,11 +38,12 @@ def correlations(rows: DataFrame, values: Column, pairs: Iterable[tuple[int, int
     # A pair without any rows is still reported.
     every_pair = small_frame(rows.sparkSession, pairs, "a int, b int")
     pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
+    without_noise = "case when isnan(r) then null when a = b or abs(r) > 1 then sign(r) else r end"
     return (
         points.unionByName(every_pair, allowMissingColumns=True)
         .groupBy("a", "b")
         .agg(F.count("x").alias("n"), F.expr(f"if(min(x) < max(x) and min(y) < max(y), {pearson}, null) as r"))
-        .selectExpr("a", "b", "n", "case when isnan(r) then null when a = b or abs(r) > 1 then sign(r) else r end as corr")
+        .selectExpr("a", "b", "n", f"{without_noise} as corr")
     )
 
 

@@ -27,7 +27,8 @@ def pair_histograms(rows: DataFrame, variables: Sequence[str], label: str, bins:
     binned = rows.withColumns(
         {name: equal_width_bin(F.col(name), low, high, bins) for name, (low, high) in zip(variables, extremes)}
     )
-    cells = fan_out({"var_a": f"'{a}'", "var_b": f"'{b}'", "bin_a": a, "bin_b": b} for a, b in combinations(variables, 2))
+    pairs = combinations(variables, 2)
+    cells = fan_out({"var_a": f"'{a}'", "var_b": f"'{b}'", "bin_a": a, "bin_b": b} for a, b in pairs)
     return (
         binned.select(label, cells)
         .where("bin_a is not null and bin_b is not null")
@@ -48,7 +49,12 @@ def kernel_densities(rows: DataFrame, variables: Sequence[str], label: str, poin
     values = melt(rows, [label], variables, "variable").where("value is not null")
     curves = materialize(
         values.groupBy(*curve)
-        .agg(F.count("*").alias("n"), spread("value").alias("sd"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+        .agg(
+            F.count("*").alias("n"),
+            spread("value").alias("sd"),
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
+        )
         .withColumns({"h": F.expr("sd * pow(n, -0.2D)"), "n_all": F.sum("n").over(Window.partitionBy("variable"))})
         .where("h > 0 and not isnan(h)")
         .selectExpr(

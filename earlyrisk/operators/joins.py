@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+BROADCAST_LIMIT_BYTES = 16 * 2**20
 SALTS = 64
 
 _SALT = "_salt"

@@ -70,10 +70,9 @@ def class_report(rows: DataFrame, label: str, prediction: str) -> DataFrame:
 
     def average(scope: str, fail_weight: str, pass_weight: str) -> dict[str, str]:
         totals = {count: f"{fail[count]} + {passing[count]}" for count in ("support", "predicted", "hits")}
+        both = f"{fail_weight} + {pass_weight}"
         means = {
-            measure: _ratio(
-                f"{fail_weight} * {fail[measure]} + {pass_weight} * {passing[measure]}", f"{fail_weight} + {pass_weight}"
-            )
+            measure: _ratio(f"{fail_weight} * {fail[measure]} + {pass_weight} * {passing[measure]}", both)
             for measure in ("precision", "recall", "f1")
         }
         return {"scope": f"'{scope}'", **totals, **means}

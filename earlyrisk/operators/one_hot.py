@@ -70,12 +70,12 @@ class FeatureSpace:
 
     def nonzero_values(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The sparse matrix: ``feature_index``, ``feature`` and ``value`` wherever the value is null or not 0."""
-        entries = [F.expr(f"struct({index} as feature_index, double({name}) as value)") for index, name in enumerate(self.numeric)]
+        entries = [_entry(F.lit(index), F.col(name)) for index, name in enumerate(self.numeric)]
         offset = len(self.numeric)
         for name, levels in self.levels.items():
             if len(levels) > 1:
                 code = ordinal_code(F.col(name), levels[1:])
-                entries.append(F.struct((code + offset).alias("feature_index"), (code >= 0).cast("double").alias("value")))
+                entries.append(_entry(code + offset, code >= 0))
                 offset += len(levels) - 1
         return (
             rows.select(*keep, F.inline(F.array(*entries)))
@@ -93,5 +93,9 @@ class FeatureSpace:
         return cls(saved["numeric"], saved["levels"])
 
 
+def _entry(index: Column, value: Column) -> Column:
+    return F.struct(index.alias("feature_index"), value.cast("double").alias("value"))
+
+
 def _indicators(column: str, levels: Sequence[str]) -> Column:
     return F.transform(F.lit(list(levels)), lambda level: level.eqNullSafe(F.col(column)).cast("double"))

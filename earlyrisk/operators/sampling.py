@@ -7,7 +7,7 @@ however the rows are ordered or partitioned, and when a lost task is run again.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ SIDE = "side"
 TRAIN = "train"
 TEST = "test"
 
-_SMALL_FIT_TASKS = 8
 _MIN_ROWS_PER_TASK = 1_000
 _MAX_ROWS_PER_TASK = 500_000
 
@@ -89,7 +88,9 @@ def in_stable_order(rows: DataFrame, row_id: str, count: int) -> DataFrame:
     """Lay ``count`` rows out by their ids alone.
 
     Spark ML draws its samples per partition and row position, so a fit repeats
-    only if the layout does, whatever the cluster and the input files.
+    only if the layout does, whatever the cluster and the input files. Every task
+    of a fit sends a full set of statistics, so the tasks grow in size as well as
+    in number, until they reach their largest size.
     """
-    partitions = max(min(_SMALL_FIT_TASKS, ceil(count / _MIN_ROWS_PER_TASK)), ceil(count / _MAX_ROWS_PER_TASK), 1)
+    partitions = max(ceil(sqrt(count / _MIN_ROWS_PER_TASK)), ceil(count / _MAX_ROWS_PER_TASK), 1)
     return rows.repartition(partitions, row_id).sortWithinPartitions(row_id)

@@ -12,6 +12,7 @@ from earlyrisk.functions.days import MASK_BITS, mask_of, set_bits
 from earlyrisk.operators.joins import lookup
 from earlyrisk.operators.ranking import running_totals
 from earlyrisk.operators.reshape import melt
+from earlyrisk.session import materialize
 
 _ROW_SALT = "_row_salt"
 
@@ -66,7 +67,7 @@ def with_standing_in_group(rows: DataFrame, groups: Sequence[str], columns: Sequ
         *[spread(name).alias(f"{name}_sd") for name in columns],
     )
 
-    placed = lookup(salted, moments, groups, spread_by=[row_id])
+    placed = lookup(salted, materialize(moments), groups, spread_by=[row_id])
     for name in columns:
         percentiles = ranks.where(F.col("_column") == name).select(
             *groups,

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import COURSE, ENROLMENT
-from earlyrisk.operators.joins import lookup
+from earlyrisk.operators.integrity import Audit
 from earlyrisk.operators.profiling import first_match_counts
 from earlyrisk.operators.reshape import melt, stack
 from earlyrisk.plans import early, enrolments
@@ -43,9 +41,10 @@ def filter_funnel(spark: SparkSession, source: Source, settings: Settings = DEFA
     courses = tables.open(*enrolments.FEATURE_TABLES)["courses"]
     clicks = early.clicks_with_cutoff(tables["student_vle"], courses, settings)
     submissions = early.submissions_with_cutoff(tables["student_assessment"], tables["assessments"], courses, settings)
+    submissions = submissions.withColumn("is_coursework", early.is_coursework(settings))
     funnels = {
         "student_vle": (clicks, CLICK_LOSSES),
-        "student_assessment": (submissions.withColumn("is_coursework", early.is_coursework(settings)), SUBMISSION_LOSSES),
+        "student_assessment": (submissions, SUBMISSION_LOSSES),
         "student_info": (enrolments.enrolment_records(tables, settings), ENROLMENT_LOSSES),
     }
     counts = {name: first_match_counts(rows, losses, "kept") for name, (rows, losses) in funnels.items()}
@@ -53,77 +52,38 @@ def filter_funnel(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 
 def key_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count null keys, repeats and dangling links, any of which the joins would pass over in silence.
-
-    Each table is first reduced to its distinct rows or keys with their number
-    of ``copies``, so that a flood of repeats never reaches a join.
-    """
+    """Count null keys, repeats and dangling links, any of which the joins would pass over in silence."""
     tables = Catalog(spark, source).open(*STUDY_TABLES)
-    courses = _copies(tables["courses"], COURSE)
-    info = _copies(tables["student_info"], ENROLMENT)
-    registrations = _copies(tables["student_registration"], ENROLMENT)
-
-    def linked(rows: DataFrame, table: str, key: Sequence[str], check: str, spread_by: Sequence[str]) -> DataFrame:
-        known = tables[table].select(*key).distinct().withColumn("found", F.lit(True))
-        return _with_dangling(lookup(rows, known, key, "left", spread_by=spread_by), key, check)
-
-    def enrolled(rows: DataFrame, known: DataFrame, check: str) -> DataFrame:
-        matched = rows.join(known.selectExpr(*ENROLMENT, "copies > 0 as found"), ENROLMENT, "left")
-        return _with_dangling(matched, ENROLMENT, check)
-
-    click_rows = linked(_copies(tables["student_vle"]), "vle", ["id_site"], "unknown_site", early.CLICK_SPREAD)
-    click_keys = click_rows.groupBy(*ENROLMENT).agg(
-        *[F.sum(name).alias(name) for name in ("copies", "repeats", "unknown_site")]
-    )
-    submissions = _copies(tables["student_assessment"])
+    courses, info, registrations = tables["courses"], tables["student_info"], tables["student_registration"]
     audits = {
-        "student_vle": _violations(
-            linked(enrolled(click_keys, info, "unknown_enrolment"), "courses", COURSE, "unknown_course", ["id_student"]),
-            {"null_key": _null_key(ENROLMENT), "repeated_row": "repeats"},
-            ["unknown_course", "unknown_site", "unknown_enrolment"],
+        "student_vle": (
+            Audit.of(tables["student_vle"])
+            .repeats("repeated_row")
+            .unlisted("unknown_site", tables["vle"], ["id_site"])
+            .by(ENROLMENT)
+            .nulls("null_key", ENROLMENT)
+            .unmatched("unknown_enrolment", info)
+            .unlisted("unknown_course", courses, COURSE)
         ),
-        "student_assessment": _violations(
-            linked(submissions, "assessments", ["id_assessment"], "unknown_assessment", early.SUBMISSION_SPREAD),
-            {"null_key": _null_key(["id_assessment", "id_student"]), "repeated_row": "repeats"},
-            ["unknown_assessment"],
+        "student_assessment": (
+            Audit.of(tables["student_assessment"])
+            .repeats("repeated_row")
+            .nulls("null_key", ["id_assessment", "id_student"])
+            .unlisted("unknown_assessment", tables["assessments"], ["id_assessment"])
         ),
-        "student_info": _violations(
-            linked(enrolled(info, registrations, "no_registration"), "courses", COURSE, "unknown_course", ["id_student"]),
-            {"repeated_key": "repeats"},
-            ["unknown_course", "no_registration"],
+        "student_info": (
+            Audit.of(info, ENROLMENT)
+            .repeats("repeated_key")
+            .unmatched("no_registration", registrations)
+            .unlisted("unknown_course", courses, COURSE)
         ),
-        "student_registration": _violations(
-            enrolled(registrations, info, "unknown_enrolment"), {"repeated_key": "repeats"}, ["unknown_enrolment"]
+        "student_registration": (
+            Audit.of(registrations, ENROLMENT).repeats("repeated_key").unmatched("unknown_enrolment", info)
         ),
-        "assessments": _violations(
-            linked(_copies(tables["assessments"], COURSE), "courses", COURSE, "unknown_course", COURSE),
-            {},
-            ["unknown_course"],
-        ),
-        "courses": _violations(courses, {"repeated_key": "repeats"}, []),
+        "assessments": Audit.of(tables["assessments"], COURSE).unlisted("unknown_course", courses, COURSE),
+        "courses": Audit.of(courses, COURSE).repeats("repeated_key"),
     }
-    return stack(audits, "table_name")
-
-
-def _copies(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """One row per distinct key, or per distinct row: its ``copies``, and the ``repeats`` beyond the first."""
-    return rows.groupBy(*(key or rows.columns)).agg(F.expr("count(*) as copies"), F.expr("count(*) - 1 as repeats"))
-
-
-def _null_key(key: Sequence[str]) -> str:
-    return f"if({' or '.join(f'{name} is null' for name in key)}, copies, 0)"
-
-
-def _with_dangling(matched: DataFrame, key: Sequence[str], check: str) -> DataFrame:
-    """Count as ``check`` the copies whose key is complete and was not ``found``."""
-    return matched.withColumn(check, F.expr(f"if(found, 0, copies - {_null_key(key)})")).drop("found")
-
-
-def _violations(rows: DataFrame, key_checks: Mapping[str, str], link_checks: Sequence[str]) -> DataFrame:
-    checks = {**key_checks, **{name: name for name in link_checks}}
-    sums = [f"coalesce(sum({offenders}), 0) as {name}" for name, offenders in {"n_rows": "copies", **checks}.items()]
-    lines = rows.selectExpr(*sums).unpivot("n_rows", list(checks), "check_name", "violations")
-    return lines.select("check_name", "n_rows", "violations")
+    return stack({name: audit.violations() for name, audit in audits.items()}, "table_name")
 
 
 def unlisted_levels_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -137,9 +97,9 @@ def unlisted_levels_audit(spark: SparkSession, source: Source, settings: Setting
         "final_result": [*settings.passing_results, *settings.failing_results],
     }
     info = enrolments.respelt(Catalog(spark, source)["student_info"], settings)
-    unlisted = info.select(*[F.when(~F.col(name).isin(*levels), F.col(name)).alias(name) for name, levels in listed.items()])
+    only_unlisted = {name: F.when(~F.col(name).isin(*levels), F.col(name)) for name, levels in listed.items()}
     return (
-        melt(unlisted, [], list(listed), "column_name", "string")
+        melt(info.withColumns(only_unlisted), [], list(listed), "column_name", "string")
         .where("value is not null")
         .groupBy("column_name", F.col("value").alias("raw_value"))
         .agg(F.count("*").alias("n_rows"))

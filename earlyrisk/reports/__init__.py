@@ -24,6 +24,7 @@ from earlyrisk.reports.outcomes import (
     click_quartile_bins,
     factor_association,
     outcome_counts_by_module,
+    outcome_rates_by_factor,
     rate_by_click_quartile,
     rate_by_early_failure,
     rate_by_imd_band,
@@ -48,6 +49,7 @@ __all__ = [
     "engagement_threshold_sweep",
     "factor_association",
     "outcome_counts_by_module",
+    "outcome_rates_by_factor",
     "pair_density",
     "predictor_roc_auc",
     "predictor_summary_by_outcome",

@@ -80,11 +80,24 @@ def assessment_difficulty(spark: SparkSession, source: Source, settings: Setting
             F.expr(f"sum(if(value < {settings.pass_mark}, n, 0)) / sum(n) as fail_share"),
         )
     )
-
     set_work = tables["assessments"].select("id_assessment", *COURSE)
     for details in (set_work, summaries):
         scores = lookup(scores, details, ["id_assessment"], spread_by=["id_student", "value"])
-    # Sums of deviations from the mean stay accurate, and add up per student before the join with the outcomes.
+    outcomes = enrolments.encode(tables["student_info"], settings).select(*ENROLMENT, LABEL)
+    return (
+        set_work.join(summaries, "id_assessment", "left")
+        .join(_ties_to_outcome(scores, outcomes), "id_assessment", "left")
+        .fillna(0, ["n_scores", "n_students"])
+        .select("id_assessment", "n_scores", "n_students", "mean_score", "median_score", "fail_share", "pass_corr")
+    )
+
+
+def _ties_to_outcome(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per assessment, ``n_students`` and the correlation ``pass_corr`` of score (x) and outcome (y).
+
+    A student's scores are summed before they meet the outcome, so a busy account
+    is no hot key. Taking them as deviations from the mean keeps the sums accurate.
+    """
     per_student = scores.groupBy(*ENROLMENT, "id_assessment").agg(
         F.expr("count(*) as n"),
         F.expr("sum(value - mean_score) as x"),
@@ -92,30 +105,24 @@ def assessment_difficulty(spark: SparkSession, source: Source, settings: Setting
         F.expr("min(value) as lowest"),
         F.expr("max(value) as highest"),
     )
-    outcomes = enrolments.encode(tables["student_info"], settings).selectExpr(*ENROLMENT, f"{LABEL} as y")
-    known = "filter (where y is not null)"
-    ties_to_outcome = (
+    known = f"filter (where {LABEL} is not null)"
+    pearson = "try_divide(xy - x * y / n, sqrt((xx - x * x / n) * y * (n - y) / n))"
+    return (
         per_student.join(outcomes, ENROLMENT, "left")
         .groupBy("id_assessment")
         .agg(
             F.expr("count(id_student) as n_students"),
             *[F.expr(f"double(sum({name}) {known}) as {name}") for name in ("n", "x", "xx")],
-            F.expr("double(sum(n * y)) as y"),
-            F.expr("sum(x * y) as xy"),
-            F.expr(f"min(lowest) {known} < max(highest) {known} and min(y) < max(y) as varies"),
+            F.expr(f"double(sum(n * {LABEL})) as y"),
+            F.expr(f"sum(x * {LABEL}) as xy"),
+            F.expr(f"min(lowest) {known} < max(highest) {known} as scores_differ"),
         )
-        .withColumn("pass_corr", F.expr("if(varies, try_divide(xy - x * y / n, sqrt((xx - x * x / n) * y * (n - y) / n)), null)"))
-    )
-    return (
-        set_work.join(summaries, "id_assessment", "left")
-        .join(ties_to_outcome, "id_assessment", "left")
-        .fillna(0, ["n_scores", "n_students"])
-        .select("id_assessment", "n_scores", "n_students", "mean_score", "median_score", "fail_share", "pass_corr")
+        .selectExpr("id_assessment", "n_students", f"if(scores_differ, {pearson}, null) as pass_corr")
     )
 
 
 def resource_reach(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show for every resource how many of its course's enrolments used it early, and how they fared against the rest."""
+    """Show for every resource how many of its course's enrolments used it early, and how they and the rest fared."""
     tables = Catalog(spark, source)
     sites = tables.open("vle", "student_vle", *enrolments.ENROLMENT_TABLES)["vle"].select("id_site", *COURSE)
     members = enrolments.labelled_features(tables, settings, ENROLMENT)

@@ -70,8 +70,8 @@ def presentation_drift(spark: SparkSession, source: Source, settings: Settings =
         .agg(F.count("value").alias("n"))
     )
     in_time = Window.partitionBy("code_module").orderBy("code_presentation")
-    neighbours = {"before": F.lag("code_presentation").over(in_time), "after": F.lead("code_presentation").over(in_time)}
-    succession = materialize(counts.select(*COURSE).distinct().withColumns(neighbours))
+    before, after = F.lag("code_presentation").over(in_time), F.lead("code_presentation").over(in_time)
+    succession = materialize(counts.select(*COURSE).distinct().withColumns({"before": before, "after": after}))
 
     # A course's values take part in its own comparison and in that of its successor.
     comparisons = fan_out(

@@ -17,9 +17,9 @@ from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.store import TableStore
 
 # A sketched quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 5000
 # A class's scores are stood in for by this many evenly spaced quantiles.
-ROC_POINTS = 1000
+ROC_POINTS = 1250
 # A distinct count keeps the 2**14 smallest hashes: exact up to that many, then a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # With this many counters, a frequent item's count is off by less than 0.04% of the rows.
@@ -43,7 +43,9 @@ def approx_predictor_quartiles(spark: SparkSession, source: Source, settings: Se
             for name in KEY_PREDICTORS
         ],
     )
-    per_feature = fan_out({"feature": f"'{name}'", "n": f"{name}_n", "edges": f"{name}_edges"} for name in KEY_PREDICTORS)
+    per_feature = fan_out(
+        {"feature": f"'{name}'", "n": f"{name}_n", "edges": f"{name}_edges"} for name in KEY_PREDICTORS
+    )
     return (
         sketched.select("overall", "code_module", per_feature)
         .select("*", F.posexplode("edges").alias("index", "edge"))
@@ -99,7 +101,9 @@ def approx_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
             *[F.expr(f"approx_top_k_accumulate({name}, {TRACKED_ITEMS}) as {name}_sketch") for name in dimensions],
         )
     )
-    per_dimension = fan_out({"dimension": f"'{name}'", "n": f"{name}_n", "sketch": f"{name}_sketch"} for name in dimensions)
+    per_dimension = fan_out(
+        {"dimension": f"'{name}'", "n": f"{name}_n", "sketch": f"{name}_sketch"} for name in dimensions
+    )
     # Twice as many places as there can be ids with the reported share.
     frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ITEMS}), {int(2 / HEAVY_SHARE)})"
     return (
@@ -121,11 +125,12 @@ def approx_roc_auc(spark: SparkSession, source: Source, settings: Settings = DEF
     score = "early_weighted_avg_score"
     features = labelled_features(Catalog(spark, source), settings, ["code_module", score])
     midpoints = ", ".join(f"{(step + 0.5) / ROC_POINTS}D" for step in range(ROC_POINTS))
+    quantiles = F.percentile_approx(score, F.expr(f"array({midpoints})"), QUANTILE_ACCURACY)
     points = (
         features.where(f"{score} is not null")
         .groupBy("code_module", LABEL)
-        .agg(F.count("*").alias("n"), F.expr(f"percentile_approx({score}, array({midpoints}), {QUANTILE_ACCURACY}) as q"))
-        .select("code_module", LABEL, "n", F.explode("q").alias("value"))
+        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+        .select("code_module", LABEL, "n", F.explode("quantiles").alias("value"))
         .groupBy("code_module", "value")
         .agg(
             F.expr(f"count_if({LABEL} = 1) as passes"),
@@ -163,20 +168,21 @@ def bootstrap_failure_gap(spark: SparkSession, source: Source, settings: Setting
         .where("n_flagged > 0 and n_other > 0")
         .withColumn("seed", F.shiftrightunsigned(draw(settings.seed, "code_module"), 1))
     )
-    return modules.withColumn("ends", _gap_interval(F.struct("*"), RESAMPLES)).selectExpr(
-        "code_module", "n_flagged", "n_other", "flagged_rate - other_rate as gap", "ends[0] as ci_low", "ends[1] as ci_high"
-    )
+    gap = F.expr("flagged_rate - other_rate as gap")
+    with_ends = modules.withColumn("ends", _gap_interval(F.struct("*"), RESAMPLES))
+    return with_ends.select("code_module", "n_flagged", "n_other", gap, "ends.*")
 
 
 def _gap_interval(module: Column, resamples: int) -> Column:
-    @F.pandas_udf("array<double>")
-    def interval(modules: pd.DataFrame) -> pd.Series:
+    # Defined here, the function travels with the tasks, and the executors need not have this package.
+    @F.pandas_udf("ci_low double, ci_high double")
+    def interval(modules: pd.DataFrame) -> pd.DataFrame:
         ends = []
         for row in modules.itertuples():
             random = np.random.default_rng(row.seed)
             flagged = random.binomial(row.n_flagged, row.flagged_rate, resamples) / row.n_flagged
             other = random.binomial(row.n_other, row.other_rate, resamples) / row.n_other
             ends.append(np.percentile(flagged - other, [2.5, 97.5]))
-        return pd.Series(ends, dtype=object)
+        return pd.DataFrame(ends, columns=["ci_low", "ci_high"])
 
     return interval(module)

@@ -11,7 +11,7 @@ from earlyrisk.columns import COURSE, ID, LABEL
 from earlyrisk.functions.encoding import outcome_caption
 from earlyrisk.operators.crosstab import association, outcome_counts, outcome_rates
 from earlyrisk.operators.quantiles import with_quantile_bins
-from earlyrisk.operators.reshape import fan_out
+from earlyrisk.operators.reshape import fan_out, melt
 from earlyrisk.plans.enrolments import feature_table, labelled, labelled_features
 from earlyrisk.session import materialize
 from earlyrisk.settings import DEFAULTS, Settings
@@ -86,20 +86,32 @@ def click_quartile_bins(spark: SparkSession, source: Source, settings: Settings
 def rate_by_click_quartile(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the fail and pass shares of each quartile of early clicks."""
     features = materialize(feature_table(Catalog(spark, source), settings, [LABEL, "sum_click"]))
+    return click_bin_rates(features, settings)
+
+
+def click_bin_rates(features: DataFrame, settings: Settings) -> DataFrame:
+    """The outcome rates of stored features by their band of early clicks."""
     return outcome_rates(with_click_bins(features, settings), [CLICK_BIN], LABEL)
 
 
+def _with_risk_factors(tables: Catalog, settings: Settings) -> DataFrame:
+    columns = [LABEL, "sum_click", *[factor for factor in RISK_FACTORS if factor != CLICK_BIN]]
+    return labelled(with_click_bins(materialize(feature_table(tables, settings, columns)), settings))
+
+
+def outcome_rates_by_factor(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the fail and pass shares by each of the six risk factors in one table, for the cost of one report."""
+    levels = melt(_with_risk_factors(Catalog(spark, source), settings), [LABEL], RISK_FACTORS, "factor", "string")
+    return outcome_rates(levels.withColumnRenamed("value", "level"), ["factor", "level"], LABEL)
+
+
 def risk_factor_pairs(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Cross every two risk factors to find where failure concentrates; ``lift`` compares a cell with the average."""
-    columns = [LABEL, "sum_click", *[factor for factor in RISK_FACTORS if factor != CLICK_BIN]]
-    features = materialize(feature_table(Catalog(spark, source), settings, columns))
+    features = _with_risk_factors(Catalog(spark, source), settings)
     overall_fail_rate = features.selectExpr(f"avg(1 - {LABEL})").scalar()
     # Counting all factors together first leaves only their few combinations to be fanned out into pairs.
-    profiles = (
-        labelled(with_click_bins(features, settings))
-        .groupBy(*RISK_FACTORS)
-        .agg(F.count("*").alias("n"), F.expr(f"count_if({LABEL} = 0) as fail_count"))
-    )
+    counts = [F.count("*").alias("n"), F.expr(f"count_if({LABEL} = 0) as fail_count")]
+    profiles = features.groupBy(*RISK_FACTORS).agg(*counts)
     pairs = fan_out(
         {"factor_a": f"'{a}'", "level_a": f"string({a})", "factor_b": f"'{b}'", "level_b": f"string({b})"}
         for a, b in combinations(RISK_FACTORS, 2)

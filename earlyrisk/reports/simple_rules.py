@@ -15,8 +15,8 @@ from earlyrisk.sources.catalog import Catalog, Source
 def classification_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the rule "whoever fails an early assessment fails the course": precision, recall, F1 and accuracy."""
     features = labelled_features(Catalog(spark, source), settings, ["early_failed_assessment"])
-    predicted = features.selectExpr(LABEL, "1 - early_failed_assessment as prediction")
-    return class_report(predicted, LABEL, "prediction").select("scope", "precision", "recall", "f1", "support", "accuracy")
+    report = class_report(features.selectExpr(LABEL, "1 - early_failed_assessment as prediction"), LABEL, "prediction")
+    return report.select("scope", "precision", "recall", "f1", "support", "accuracy")
 
 
 def predictor_roc_auc(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -26,7 +26,7 @@ def predictor_roc_auc(spark: SparkSession, source: Source, settings: Settings =
 
 
 def engagement_threshold_sweep(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show for every possible alert "at most this many clicks (or days)" whom it would flag and how many it would catch."""
+    """Show for every low-engagement threshold how many enrolments it would flag, and how many failures catch."""
     features = labelled_features(Catalog(spark, source), settings, CLICK_PREDICTORS)
     values = melt(features, [LABEL], CLICK_PREDICTORS, "feature", "bigint")
     return outcomes_by_score(values, ["feature"], "value", LABEL).selectExpr(

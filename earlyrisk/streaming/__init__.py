@@ -5,8 +5,9 @@ call ``catch_up()`` from a scheduler or ``start()`` to leave it running.
 ``result()`` reads its table at any time.
 """
 
-from earlyrisk.streaming.activity import ActivityBeforeSubmission, CourseDailyActivity, StudySpells
+from earlyrisk.streaming.activity import CourseDailyActivity
 from earlyrisk.streaming.base import StreamJob, read_stream
+from earlyrisk.streaming.calendars import ActivityBeforeSubmission, StudySpells
 from earlyrisk.streaming.features import AssessmentFeatures, EngagementFeatures, FailureAlerts
 from earlyrisk.streaming.risk import RiskScores
 

@@ -1,32 +1,21 @@
-"""Day-by-day views of the click stream.
-
-A late row can change what was concluded from its neighbours, so these jobs
-merge each batch with stored tables. The batch is aggregated first, and only
-the stored rows of the enrolments that it touches take part.
-"""
+"""Monitoring each course's traffic from the click stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import COURSE, ENROLMENT
 from earlyrisk.functions.days import days_in
-from earlyrisk.operators.joins import lookup
 from earlyrisk.plans import early
 from earlyrisk.session import materialize
-from earlyrisk.sources.catalog import Catalog
 from earlyrisk.sources.store import Commit, TableStore
 from earlyrisk.streaming.base import StreamJob
 
 MAX_DELAY_DAYS = 14
-MAX_SPELL_GAP_DAYS = 7
-LOOKBACK_DAYS = 7
-
 
-def _daily_clicks(clicks: DataFrame) -> DataFrame:
-    complete = clicks.dropna(subset=[*ENROLMENT, "date"])
-    return complete.groupBy(*ENROLMENT, "date").agg(F.expr("coalesce(sum(sum_click), 0) as sum_click"))
+_DAY = [*COURSE, "date"]
+_FIGURES = ["n_rows", "sum_click", "active_students", "late_rows"]
 
 
 class CourseDailyActivity(StreamJob):
@@ -36,8 +25,7 @@ class CourseDailyActivity(StreamJob):
     after the visit, are kept in the table ``set_aside`` and not counted as activity.
     """
 
-    _DAY = [*COURSE, "date"]
-    _FIGURES = ["n_rows", "sum_click", "active_students", "late_rows"]
+    table = "course_daily_activity"
 
     def __init__(self, clicks: DataFrame, store: TableStore, max_delay: int = MAX_DELAY_DAYS):
         reason = f"""case
@@ -48,21 +36,17 @@ class CourseDailyActivity(StreamJob):
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         commit.append("set_aside", batch.where("reason is not null"))
         traffic = batch.where("not reason <=> 'incomplete'").selectExpr(
-            *self._DAY,
+            *_DAY,
             "int(reason is null) as n_rows",
             "if(reason is null, sum_click, null) as sum_click",
             "int(reason is not null) as late_rows",
         )
         newcomers = self._first_visits_of_the_day(early.with_student(batch.where("reason is null")), commit)
-        figures = self._added_up(traffic.unionByName(newcomers, allowMissingColumns=True))
-        if self.store.has("daily_activity"):
+        figures = _added_up(traffic.unionByName(newcomers, allowMissingColumns=True))
+        if self.store.has(self.table):
             figures = materialize(figures)
-            earlier = self.store.read("daily_activity", matching=figures.select(*self._DAY))
-            figures = self._added_up(figures.unionByName(earlier))
-        commit.upsert("daily_activity", figures, self._DAY)
-
-    def result(self) -> DataFrame:
-        return self.store.read("daily_activity")
+            figures = _added_up(figures.unionByName(self.store.read(self.table, matching=figures.select(*_DAY))))
+        commit.upsert(self.table, figures, _DAY)
 
     def _first_visits_of_the_day(self, clicks: DataFrame, commit: Commit) -> DataFrame:
         """Record the students' active days as masks, and return a row for each day that is new to its student."""
@@ -76,90 +60,9 @@ class CourseDailyActivity(StreamJob):
             blocks = blocks.withColumn("known", F.lit(0))
         masks = blocks.selectExpr(*key, "day_mask | known as day_mask", "day_mask & ~known as new_days")
         written = commit.upsert("active_days", masks.where("new_days != 0"), key)
-        return written.select(*COURSE, F.explode(days_in("block", "new_days")).alias("date"), F.lit(1).alias("active_students"))
-
-    def _added_up(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*self._DAY).agg(*[F.expr(f"coalesce(sum({name}), 0) as {name}") for name in self._FIGURES])
-
-
-class StudySpells(StreamJob):
-    """Keep each enrolment's spells of study current: runs of active days at most ``max_gap`` days apart.
-
-    A late row can extend a spell or unite two, so a touched enrolment's spells are replaced as a whole.
-    """
-
-    def __init__(self, clicks: DataFrame, store: TableStore, max_gap: int = MAX_SPELL_GAP_DAYS):
-        super().__init__(clicks.select(*ENROLMENT, "date", "sum_click"), store)
-        self._max_gap = max_gap
-
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
-        pieces = _daily_clicks(batch)
-        if self.store.has("spells"):
-            pieces = materialize(pieces)
-        pieces = pieces.selectExpr(*ENROLMENT, "date as first_day", "date as last_day", "array(date) as days", "sum_click")
-        if self.store.has("spells"):
-            pieces = pieces.unionByName(self.store.read("spells", matching=pieces.select(*ENROLMENT).distinct()))
-        commit.upsert("spells", self._merged(pieces), ENROLMENT)
-
-    def result(self) -> DataFrame:
-        return self.store.read("spells").selectExpr(
-            *ENROLMENT, "first_day", "last_day", "bigint(size(days)) as days_clicked", "sum_click"
-        )
-
-    def _merged(self, pieces: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*ENROLMENT).orderBy("first_day")
-        reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            pieces.withColumn("follows_silence", F.col("first_day").cast("bigint") - reached > self._max_gap)
-            .withColumn("spell", F.count_if("follows_silence").over(in_order))
-            .groupBy(*ENROLMENT, "spell")
-            .agg(
-                F.expr("min(first_day) as first_day"),
-                F.expr("max(last_day) as last_day"),
-                F.expr("array_distinct(flatten(collect_list(days))) as days"),
-                F.expr("sum(sum_click) as sum_click"),
-            )
-            .drop("spell")
-        )
-
-
-class ActivityBeforeSubmission(StreamJob):
-    """Keep, for every submission, the student's clicks and active days in the week up to it.
-
-    Either stream may run ahead of the other. Clicks are stored as daily totals,
-    and a submission is measured again whenever its enrolment gets new rows.
-    """
-
-    _SUBMISSION = [*ENROLMENT, "id_assessment", "date_submitted"]
-
-    def __init__(
-        self, submissions: DataFrame, clicks: DataFrame, tables: Catalog, store: TableStore, days: int = LOOKBACK_DAYS
-    ):
-        handed_in = submissions.select("id_student", "id_assessment", "date_submitted").dropna()
-        set_work = tables["assessments"].select("id_assessment", *COURSE)
-        placed = lookup(handed_in, set_work, ["id_assessment"], spread_by=early.SUBMISSION_SPREAD)
-        super().__init__(placed.unionByName(clicks.select(*ENROLMENT, "date", "sum_click"), allowMissingColumns=True), store)
-        self._days = days
+        day = F.explode(days_in("block", "new_days"))
+        return written.select(*COURSE, day.alias("date"), F.lit(1).alias("active_students"))
 
-    def apply(self, batch: DataFrame, commit: Commit) -> None:
-        new_days = commit.append("daily_clicks", _daily_clicks(batch))
-        affected = batch.where("id_assessment is not null").select(*self._SUBMISSION)
-        if self.store.has("submission_activity"):
-            clicked = new_days.select(*ENROLMENT).distinct()
-            affected = affected.unionByName(self.store.read("submission_activity", clicked).select(*self._SUBMISSION))
-        affected = materialize(affected.distinct())
-
-        # Spelling out a submission's few days turns the range join into an equi-join, which pairs nothing in vain.
-        lookback = F.explode(F.expr(f"sequence(bigint(date_submitted) - {self._days - 1}, bigint(date_submitted))"))
-        history = commit.read("daily_clicks", matching=affected.select(*ENROLMENT).distinct())
-        daily = history.groupBy(*ENROLMENT, "date").agg(F.sum("sum_click").alias("clicks"))
-        measured = (
-            affected.withColumn("date", lookback)
-            .join(daily, [*ENROLMENT, "date"], "left")
-            .groupBy(*self._SUBMISSION)
-            .agg(F.expr("coalesce(sum(clicks), 0) as sum_click"), F.count("clicks").alias("days_clicked"))
-        )
-        commit.upsert("submission_activity", measured, self._SUBMISSION)
 
-    def result(self) -> DataFrame:
-        return self.store.read("submission_activity").drop(*COURSE)
+def _added_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_DAY).agg(*[F.expr(f"coalesce(sum({name}), 0) as {name}") for name in _FIGURES])

@@ -30,8 +30,13 @@ class StreamJob(ABC):
 
     A batch's writes are committed together with its number. When Spark repeats
     a batch after a stop, the number tells whether they have already taken effect.
+
+    Attributes:
+        table: The name under which the job stores its result.
+        output_mode: ``update`` if a batch is the changed rows of a running aggregation.
     """
 
+    table: str
     output_mode = "append"
 
     def __init__(self, changes: DataFrame, store: TableStore):
@@ -42,9 +47,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         """Write what one batch changes."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The maintained table as of the last committed batch."""
+        return self.store.read(self.table)
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query, with a trigger such as ``processingTime="10 minutes"``."""

@@ -1,4 +1,4 @@
-"""Early features and alerts, from Spark's per-enrolment state. A batch writes only the enrolments it changes."""
+"""Early features and alerts per enrolment. A batch writes only the enrolments that it changes."""
 
 from __future__ import annotations
 
@@ -36,21 +36,20 @@ def _early_coursework(submissions: DataFrame, tables: Catalog, settings: Setting
 class EngagementFeatures(StreamJob):
     """Keep each enrolment's early clicks, active days and last active day current."""
 
+    table = "engagement_features"
     output_mode = "update"
 
     def __init__(self, clicks: DataFrame, tables: Catalog, store: TableStore, settings: Settings = DEFAULTS):
         super().__init__(running_engagement(clicks, tables, settings), store)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        commit.upsert("engagement", batch, ENROLMENT)
-
-    def result(self) -> DataFrame:
-        return self.store.read("engagement")
+        commit.upsert(self.table, batch, ENROLMENT)
 
 
 class AssessmentFeatures(StreamJob):
     """Keep each enrolment's early mean score and fail flag current as marks come in."""
 
+    table = "assessment_features"
     output_mode = "update"
 
     def __init__(self, submissions: DataFrame, tables: Catalog, store: TableStore, settings: Settings = DEFAULTS):
@@ -59,26 +58,21 @@ class AssessmentFeatures(StreamJob):
         super().__init__(totals.select(*columns), store)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        commit.upsert("assessment", batch, ENROLMENT)
-
-    def result(self) -> DataFrame:
-        return self.store.read("assessment")
+        commit.upsert(self.table, batch, ENROLMENT)
 
 
 class FailureAlerts(StreamJob):
     """Log one alert per enrolment, in the batch that brings its first failed early assessment."""
 
+    table = "failure_alerts"
+
     def __init__(self, submissions: DataFrame, tables: Catalog, store: TableStore, settings: Settings = DEFAULTS):
         failures = early.with_student(_early_coursework(submissions, tables, settings)).where("failed_assessment = 1")
-        super().__init__(failures, store)
+        super().__init__(failures.select(*ENROLMENT, "id_assessment", "date_submitted", "score"), store)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        # Unlike dropDuplicates, an aggregate thins out a busy account's failures before the shuffle.
-        earliest = F.min(F.struct("date_submitted", "id_assessment", "score")).alias("failure")
-        alerts = batch.groupBy(*ENROLMENT).agg(earliest)
-        if self.store.has("alerts"):
+        earliest = F.min(F.struct("date_submitted", "id_assessment", "score")).alias("first")
+        alerts = batch.groupBy(*ENROLMENT).agg(earliest).select(*ENROLMENT, "first.*")
+        if self.store.has(self.table):
             alerts = alerts.join(self.result(), ENROLMENT, "left_anti")
-        commit.append("alerts", alerts.select(*ENROLMENT, "failure.id_assessment", "failure.date_submitted", "failure.score"))
-
-    def result(self) -> DataFrame:
-        return self.store.read("alerts")
+        commit.append(self.table, alerts.select(*batch.columns))

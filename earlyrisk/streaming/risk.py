@@ -23,12 +23,15 @@ class RiskScores(StreamJob):
     are taken from ``tables`` once, when everyone gets a first score without clicks.
     """
 
+    table = "risk_scores"
     output_mode = "update"
 
-    def __init__(self, clicks: DataFrame, tables: Catalog, model: str, store: TableStore, settings: Settings = DEFAULTS):
+    def __init__(
+        self, clicks: DataFrame, tables: Catalog, model: str, store: TableStore, settings: Settings = DEFAULTS
+    ):
         super().__init__(running_engagement(clicks, tables, settings).drop("last_day"), store)
         self._forest = RiskForest.load(tables.spark, model)
-        if not store.has("scores"):
+        if not store.has(self.table):
             fixed = ["id_student", ID, *[name for name in PREDICTORS if name not in CLICK_PREDICTORS]]
             with store.commit() as commit:
                 enrolled = commit.replace("fixed_predictors", feature_table(tables, settings, fixed))
@@ -38,12 +41,9 @@ class RiskScores(StreamJob):
         # The batch is written out first: a join may skip its input, and Spark's state with it.
         self._score(materialize(batch).join(self.store.read("fixed_predictors"), ENROLMENT), commit)
 
-    def result(self) -> DataFrame:
-        return self.store.read("scores")
-
     def reconciled_with(self, features: DataFrame) -> DataFrame:
         """The stored scores beside the ``batch_risk`` of the same forest on a feature table, to confirm they agree."""
         return self.result().join(self._forest.risk(features, "batch_risk").select(ID, "batch_risk"), ID, "left")
 
     def _score(self, features: DataFrame, commit: Commit) -> None:
-        commit.upsert("scores", self._forest.risk(features).select(ID, *CLICK_PREDICTORS, "risk"), [ID])
+        commit.upsert(self.table, self._forest.risk(features).select(ID, *CLICK_PREDICTORS, "risk"), [ID])

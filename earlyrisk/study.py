@@ -21,7 +21,7 @@ from earlyrisk.plans.model_input import feature_space
 from earlyrisk.quality.profiles import missing_before_and_after, table_summary
 from earlyrisk.reports.correlations import numeric_correlations
 from earlyrisk.reports.distributions import DENSITY_POINTS, HISTOGRAM_BINS
-from earlyrisk.reports.outcomes import CLICK_BIN, with_click_bins
+from earlyrisk.reports.outcomes import click_bin_rates
 from earlyrisk.session import in_parallel, materialize
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
@@ -53,9 +53,11 @@ def full_study_run(
     names = study.write_features()
     for written in in_parallel(spark, lambda step: step(), [study.write_reports, study.write_model]):
         names += written
-    results = {name: study.store.read(name) for name in names}
-    sizes = {name: rows.selectExpr("count(*) as n_rows", f"{len(rows.columns)} as n_columns") for name, rows in results.items()}
-    return stack(sizes, "result_name")
+    return stack({name: _size_of(study.store.read(name)) for name in names}, "result_name")
+
+
+def _size_of(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("count(*) as n_rows", f"{len(rows.columns)} as n_columns")
 
 
 class Study:
@@ -90,7 +92,7 @@ class Study:
             {
                 "table_summary": partial(table_summary, self._tables.spark, self._input),
                 **{name: partial(outcome_rates, features, [factor], LABEL) for name, factor in RATE_REPORTS.items()},
-                "rate_by_click_quartile": lambda: outcome_rates(with_click_bins(features, self._settings), [CLICK_BIN], LABEL),
+                "rate_by_click_quartile": partial(click_bin_rates, features, self._settings),
                 "outcome_counts_by_module": partial(outcome_counts, features, ["code_module"], LABEL),
                 "corr_numeric": partial(numeric_correlations, features),
                 "pair_density": partial(pair_histograms, labelled, KEY_PREDICTORS, LABEL, HISTOGRAM_BINS),
@@ -100,7 +102,7 @@ class Study:
 
     def write_model(self) -> list[str]:
         """The forest and its scores, committed together, and the reports on them."""
-        spark, features = self._tables.spark, self.store.read(FEATURES_TABLE)
+        spark, features = self._tables.spark, enrolments.labelled(self.store.read(FEATURES_TABLE))
         if not self.store.has(SCORES_TABLE):
             holdout = HoldOut(features, feature_space(self._tables, self._settings), self._settings)
             with self.store.commit() as commit:
@@ -110,7 +112,7 @@ class Study:
         reports = {
             "risk_model_metrics": lambda: held_out_metrics(self.store.read(SCORES_TABLE)),
             "forest_importances": lambda: importance_table(spark, self._forest, self._settings),
-            "corr_top_features": lambda: top_feature_correlations(enrolments.labelled(features), self._forest, self._settings),
+            "corr_top_features": lambda: top_feature_correlations(features, self._forest, self._settings),
         }
         return [SCORES_TABLE, *self._write(reports)]
 

@@ -18,11 +18,24 @@ COURSES = [
     ("art", "2022D", 269),
     ("BIO", "2021B", None),
     ("BIO", "2023A", 256),
-    ("Ünï, \"x\"", "2021B", 250),
+    ('Ünï, "x"', "2021B", 250),
     ("EMPTY", "2021B", 0),
 ]
 UNKNOWN_COURSE = ("ZZZ", "2022D")
-REGIONS = ["North", "north", "North ", "Höll", "Höll", "East, Isles", 'a "b" \\', "two\nlines", "\U0001f600", "～", None]
+# The last two sort in one order by code point, and in the other by UTF-16 unit.
+REGIONS = [
+    None,
+    "North",
+    "north",
+    "North ",
+    "H\N{LATIN SMALL LETTER O WITH DIAERESIS}ll",
+    "Ho\N{COMBINING DIAERESIS}ll",
+    "East, Isles",
+    'a "b" \\',
+    "two\nlines",
+    "\N{FULLWIDTH TILDE}",
+    "\N{GRINNING FACE}",
+]
 
 
 def awkward_tables() -> dict[str, Rows]:
@@ -31,10 +44,12 @@ def awkward_tables() -> dict[str, Rows]:
     students = [SHARED_ACCOUNT, -3, 0, 2**63 - 1, *range(100, 160)]
     days = [*range(-10, 70), 58, 59, 60, 61, 63, 64, -64, -65, 120, 180, 250, None, INT_MIN, INT_MAX]
     with_cutoff = [course[:2] for course in COURSES if course[2]]
-    enrolled = sorted({(pick(students), *pick(courses + with_cutoff * 3)) for _ in range(220)} | {(SHARED_ACCOUNT, *courses[0])})
+    drawn = {(pick(students), *pick(courses + with_cutoff * 3)) for _ in range(220)}
+    enrolled = sorted(drawn | {(SHARED_ACCOUNT, *courses[0])})
+    kinds, weights = ["TMA", "TMA", "CMA", "Exam", "exam", None], [0.0, 2.5, 10.0, 30.0, None, nan]
 
     assessments = [
-        (number, *course, pick(["TMA", "TMA", "CMA", "Exam", "exam", None]), pick(days), pick([0.0, 2.5, 10.0, 30.0, None, nan]))
+        (number, *course, pick(kinds), pick(days), pick(weights))
         for number, course in enumerate([*courses * 5, (None, "2021B"), ("ART", None)])
     ]
     sites = [

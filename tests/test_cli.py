@@ -42,4 +42,5 @@ def test_a_streaming_job_catches_up(spark, folders, tmp_path):
         main(["stream", "failure_alerts", *folders])
     write_table(tmp_path / "inbox" / "0.parquet", "student_assessment", TABLES["student_assessment"])
     main(["stream", "failure_alerts", *folders, "--submissions", str(tmp_path / "inbox")])
-    assert rows_of(TableStore(spark, tmp_path / "out").read("alerts")) == [(1, "BBB", "2014B", 4, 10, 39.0)]
+    alerts = TableStore(spark, tmp_path / "out").read("failure_alerts")
+    assert rows_of(alerts) == [(1, "BBB", "2014B", 4, 10, 39.0)]

@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from earlyrisk import ingest
@@ -17,7 +18,8 @@ from earlyrisk.sources.schemas import exported_columns
 from tests.support import in_order, rows_of, session_options
 from tests.tiny_school import FEATURES, TABLES
 
-TROUBLESOME = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "﻿"]
+TROUBLESOME = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "\N{BYTE ORDER MARK}"]
+ANY_ROW = st.tuples(st.integers(-(2**63), 2**63 - 1), st.none() | st.floats(allow_nan=False), st.none() | st.text())
 
 
 def round_trip(spark, rows, schema, folder):
@@ -31,7 +33,7 @@ def test_every_short_troublesome_text_survives_an_export(spark, tmp_path):
     assert round_trip(spark, rows, "first string, number int, last string", tmp_path / "out") == in_order(rows)
 
 
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.none() | st.floats(allow_nan=False), st.none() | st.text()), min_size=40))
+@given(st.lists(ANY_ROW, min_size=40))
 def test_arbitrary_rows_survive_an_export(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("csv") / "out"
     assert round_trip(spark, rows, "id bigint, number double, text string", folder) == in_order(rows)
@@ -51,6 +53,13 @@ def test_a_word_in_a_declared_number_column_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), {"credits": "int"}).collect()
 
 
+def test_pieces_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
+
+
 @pytest.mark.parametrize("text, splittable", [('one "line", quoted', True), ("two\nlines", False)])
 def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, text, splittable):
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)

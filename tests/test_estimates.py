@@ -55,14 +55,15 @@ def test_roc_area_is_within_its_bound(spark, request, data):
 def test_distinct_learners_are_close_and_come_from_the_stored_sketches(spark, busy_log, tmp_path):
     found = reports.approx_active_learners(spark, {"student_vle": busy_log}, tmp_path)
     clicks = busy_log.toPandas().dropna().assign(week=lambda rows: rows["date"] // 7)
-    assert [row.scope for row in found.orderBy("scope").collect()] == ["all"] + ["course"] * 2 + ["module"] * 2 + ["week"] * 4
+    assert dict(found.groupBy("scope").count().collect()) == {"all": 1, "module": 2, "course": 2, "week": 4}
     for row in found.collect():
         group = clicks
         for column in (*COURSE, "week"):
             group = group if row[column] is None else group[group[column] == row[column]]
         assert row.n_rows == len(group)
         assert row.students == pytest.approx(group["id_student"].nunique(), rel=0.05)
-    assert rows_of(learners_from_sketches(TableStore(spark, tmp_path).read("weekly_learner_sketches"))) == rows_of(found)
+    stored = TableStore(spark, tmp_path).read("weekly_learner_sketches")
+    assert rows_of(learners_from_sketches(stored)) == rows_of(found)
 
     repeated = reports.approx_active_learners(spark, {"student_vle": busy_log.union(busy_log).repartition(5)})
     assert rows_of(repeated.drop("n_rows")) == rows_of(found.drop("n_rows"))

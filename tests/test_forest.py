@@ -17,7 +17,7 @@ from earlyrisk.models.holdout import HoldOut
 from earlyrisk.models.importance import shuffled_variants
 from earlyrisk.models.outreach import FOREST_FOLDER
 from earlyrisk.plans.enrolments import feature_table
-from tests.support import as_frames, in_order, pairwise_auc, rows_of
+from tests.support import as_frames, assert_same_rows, in_order, pairwise_auc, rows_of
 from tests.tiny_school import TABLES
 
 SMALL = Settings(forest=ForestSettings(trees=20, max_depth=6))
@@ -77,10 +77,21 @@ def test_calibration_bands_follow_from_the_scores(spark, school, test_side):
     rows = test_side.assign(risk=1 - test_side[PROBABILITY], failed=1 - test_side[LABEL])
     expected = rows.groupby(np.minimum(rows["risk"] * 10 // 1, 9).astype(int))
     assert bands["n"].tolist() == expected.size().reindex(range(10), fill_value=0).tolist()
-    np.testing.assert_allclose(bands[["mean_risk", "fail_rate"]], expected[["risk", "failed"]].mean().reindex(range(10)))
+    means = expected[["risk", "failed"]].mean().reindex(range(10))
+    np.testing.assert_allclose(bands[["mean_risk", "fail_rate"]], means)
     assert set(zip(bands["n_test"], bands["test_fail"])) == {(len(rows), rows["failed"].sum())}
 
 
+def test_outreach_gains_equal_contacting_each_course_from_the_top(spark, school, test_side):
+    ranked = test_side.sort_values([PROBABILITY, ID])
+    place, size = ranked.groupby(COURSE).cumcount() + 1, ranked.groupby(COURSE)[LABEL].transform("size")
+    failed, expected = ranked[LABEL] == 0, []
+    for pct in range(5, 101, 5):
+        reached = failed[place <= np.ceil(size * pct / 100)]
+        expected.append((pct, len(reached), int(reached.sum()), reached.mean(), reached.sum() / failed.sum()))
+    assert_same_rows(models.outreach_gains(spark, school, SMALL).collect(), expected)
+
+
 def test_subgroup_errors_follow_from_the_predictions(spark, school, test_side, labelled):
     audit = models.subgroup_error_audit(spark, school, SMALL).toPandas()
     cells = ["caught", "missed", "false_alarms", "cleared"]
@@ -130,7 +141,8 @@ def test_forward_validation_never_looks_ahead(spark, school, labelled, clicks_au
     scores = models.forward_validation(spark, school, SMALL).toPandas().set_index(ID).sort_index()
     first, second, *_ = sorted(labelled["code_presentation"].unique())
     assert set(scores.index) == set(labelled.index[labelled["code_presentation"] > first])
-    assert set(scores.loc[scores["code_presentation"] == second, "n_train"]) == {(labelled["code_presentation"] == first).sum()}
+    for presentation, rows in scores.groupby("code_presentation"):
+        assert set(rows["n_train"]) == {(labelled["code_presentation"] < presentation).sum()}
     assert pairwise_auc(scores[LABEL], scores[PROBABILITY]) > clicks_auc + 0.05
 
     tables = Catalog(spark, school).open(*TABLES)
@@ -197,7 +209,8 @@ def test_partial_dependence_equals_scoring_with_the_value_replaced(spark, school
     curves = models.partial_dependence(spark, school, SMALL).toPandas().set_index(["feature", "decile"]).sort_index()
     for feature in KEY_PREDICTORS:
         values = np.sort(labelled[feature].dropna())
-        assert curves.loc[feature, "grid_value"].tolist() == [values[-(-len(values) * k // 10) - 1] for k in range(1, 10)]
+        deciles = [values[ceil(len(values) * tenths / 10) - 1] for tenths in range(1, 10)]
+        assert curves.loc[feature, "grid_value"].tolist() == deciles
     value, mean = curves.loc[SCORE, 2]
     rescored = holdout.forest.score(holdout.rows.withColumn(SCORE, F.lit(value)))
     assert mean == pytest.approx(rescored.agg(F.avg(PROBABILITY)).first()[0])

@@ -53,7 +53,8 @@ def test_rounding_happens_in_double_precision(evaluate):
 
 
 def test_ratios_of_counts_are_rounded_exactly(spark):
-    pairs = [(top, bottom) for top in range(120) for bottom in (7, 8, 40, 200)] + [(23 * 10**17 + 1, 4 * 10**18), (1, 0)]
+    pairs = [(top, bottom) for top in range(120) for bottom in (7, 8, 40, 200)]
+    pairs += [(23 * 10**17 + 1, 4 * 10**18), (1, 0)]
     rows = small_frame(spark, pairs, "a bigint, b bigint").select(numbers.rounded_ratio(F.col("a"), F.col("b"), 2))
     expected = [float(round(Fraction(top, bottom), 2)) if bottom else None for top, bottom in pairs]
     assert [row[0] for row in rows.collect()] == expected

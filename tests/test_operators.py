@@ -91,7 +91,7 @@ def test_quantiles_equal_numpy(spark):
 )
 def test_quantile_bins_are_closed_on_the_right(spark, values, edges, bins):
     rows = small_frame(spark, [(value,) for value in [*values, None]], "x int")
-    expected = [(value, f"Q{number}", float(edges[number - 1]), float(edges[number])) for value, number in zip(values, bins)]
+    expected = [(value, f"Q{k}", float(edges[k - 1]), float(edges[k])) for value, k in zip(values, bins)]
     assert_same_rows(with_quantile_bins(rows, "x", 4, "bin").collect(), [*expected, (None,) * 4])
 
 
@@ -101,7 +101,8 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
     table["y"] += table["x"] + 1e4
     table = table.mask(numbers.random(table.shape) < 0.2)
     names = list(table)
-    rows = small_frame(spark, table.replace(np.nan, None).to_numpy().tolist(), ", ".join(f"{name} double" for name in names))
+    schema = ", ".join(f"{name} double" for name in names)
+    rows = small_frame(spark, table.replace(np.nan, None).to_numpy().tolist(), schema)
 
     found = correlation_matrix(rows.repartition(7), doubles(names), names).select("name_a", "name_b", "n", "corr")
     pearson = table[["x", "y", "z"]].corr().stack().to_dict()
@@ -157,13 +158,14 @@ def test_association_runs_from_none_to_perfect(spark):
 
 def test_a_density_encloses_its_class_share_and_a_constant_class_has_none(spark):
     rows = [(1, value) for value in np.random.default_rng(5).normal(size=300).tolist()] + [(0, 0.1)] * 100
-    curves = kernel_densities(small_frame(spark, rows, "y int, x double"), ["x"], "y", 200).orderBy("grid_index").toPandas()
+    frame = small_frame(spark, rows, "y int, x double")
+    curves = kernel_densities(frame, ["x"], "y", 200).orderBy("grid_index").toPandas()
     assert curves["y"].tolist() == [1] * 200
     assert np.trapezoid(curves["density"], curves["x"]) == pytest.approx(0.75, abs=1e-3)
 
 
 def test_standardising_turns_nulls_and_constants_into_zero(spark):
-    rows = small_frame(spark, [(1, 0.1, None), (3, 0.1, None), (5, 0.1, None), (None, 0.1, None)], "a int, b double, c int")
+    rows = small_frame(spark, [(a, 0.1, None) for a in (1, 3, 5, None)], "a int, b double, c int")
     scores = rows.select(Standardiser.fit(rows, ["a", "b", "c"]).scores())
     assert [row[0] for row in scores.collect()] == [[-1, 0, 0], [0, 0, 0], [1, 0, 0], [0, 0, 0]]
 
@@ -190,14 +192,17 @@ def test_the_split_is_exact_random_and_independent_of_layout(spark):
 
 
 def test_indicators_drop_the_first_level_by_code_point(spark, tmp_path):
-    seen = small_frame(spark, [("b", "x"), ("B", "x"), ("\U0001f600", "x"), ("～", "x"), (None, None)], "c string, d string")
+    tilde, face = "\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}"
+    seen = small_frame(spark, [("b", "x"), ("B", "x"), (face, "x"), (tilde, "x"), (None, None)], "c string, d string")
     FeatureSpace.fit(seen, ["n"], ["c", "d"]).save(spark, tmp_path)
     space = FeatureSpace.load(spark, tmp_path)
-    assert space.names == ["n", "c_b", "c_～", "c_\U0001f600"]
+    assert space.names == ["n", "c_b", f"c_{tilde}", f"c_{face}"]
     assert space.without(["c"]).names == ["n"]
 
-    later = small_frame(spark, [(1, 2, "b", "x"), (2, None, "B", "x"), (3, 0, "new", "y")], "id int, n int, c string, d string")
-    assert [row[0] for row in later.select(space.values(fill=-1.0)).collect()] == [[2, 1, 0, 0], [-1, 0, 0, 0], [0, 0, 0, 0]]
+    rows = [(1, 2, "b", "x"), (2, None, "B", "x"), (3, 0, "new", "y")]
+    later = small_frame(spark, rows, "id int, n int, c string, d string")
+    vectors = [row[0] for row in later.select(space.values(fill=-1.0)).collect()]
+    assert vectors == [[2, 1, 0, 0], [-1, 0, 0, 0], [0, 0, 0, 0]]
     assert rows_of(space.nonzero_values(later, ["id"])) == [(1, 0, "n", 2.0), (1, 1, "c_b", 1.0), (2, 0, "n", None)]
 
 

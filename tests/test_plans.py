@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earlyrisk import Catalog, features, quality, reports
+from earlyrisk.columns import ENROLMENT
 from earlyrisk.plans import early
 from earlyrisk.plans.enrolments import feature_table
 from earlyrisk.settings import DEFAULTS
@@ -52,8 +53,8 @@ def test_the_click_scan_is_pruned_and_bounded_by_the_latest_cutoff(spark, small_
 
 def test_the_large_joins_share_one_shuffle_per_side(spark, small_school):
     plan = plan_of(feature_table(Catalog(spark, small_school), DEFAULTS))
-    by_enrolment = re.findall(r"Exchange hashpartitioning\(id_student#\d+L, code_module#\d+, code_presentation#\d+, \d+\)", plan)
-    assert (plan.count("SortMergeJoin"), len(by_enrolment), plan.count("Exchange hashpartitioning")) == (3, 4, 5)
+    shuffle_keys = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+    assert (plan.count("SortMergeJoin"), shuffle_keys.count(ENROLMENT), len(shuffle_keys)) == (3, 4, 5)
 
 
 def test_a_report_does_not_read_events_that_it_does_not_need(spark, small_school):

@@ -33,7 +33,8 @@ def test_logistic_model_reaches_the_optimum(spark, request, data):
     weights = np.zeros(14)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / len(y) + penalty, x.T @ (p - y) / len(y) + penalty @ weights)
+        gradient = x.T @ (p - y) / len(y) + penalty @ weights
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x / len(y) + penalty, gradient)
 
     odds_ratios = dict(models.logistic_baseline(spark, folder).collect())
     assert odds_ratios == pytest.approx(dict(zip(points, np.exp(weights))), rel=1e-5)
@@ -54,7 +55,8 @@ def test_rules_divide_the_enrolments_as_they_state(spark, school, labelled, clic
     rules = models.risk_rules_tree(spark, school).toPandas().fillna({"lower_bound": -np.inf, "upper_bound": np.inf})
     values, risks = labelled[NUMERIC_PREDICTORS].fillna(-1), []
     for _, conditions in rules.groupby("leaf_id"):
-        tests = [values[row.feature].between(row.lower_bound, row.upper_bound, "right") for row in conditions.itertuples()]
+        bounds = conditions[["feature", "lower_bound", "upper_bound"]].to_numpy()
+        tests = [values[feature].between(lower, upper, "right") for feature, lower, upper in bounds]
         members = labelled.loc[np.logical_and.reduce(tests), LABEL]
         assert len(conditions) <= 4 and len(members) >= 0.02 * len(labelled)
         assert set(zip(conditions["n"], conditions["fail_count"])) == {(len(members), (members == 0).sum())}
@@ -84,22 +86,25 @@ def test_fewer_points_than_clusters(spark, all_pass, last_student, points):
 
 
 def assert_is_ridge_solution(found, scores):
-    design = pd.get_dummies(scores[["id_student", "id_assessment"]].astype(str), prefix=["student", "assessment"], dtype=float)
+    ids = scores[["id_student", "id_assessment"]].astype(str)
+    design = pd.get_dummies(ids, prefix=["student", "assessment"], dtype=float)
     mean = scores["score"].mean()
     effects = np.linalg.solve(design.T @ design + 3 * np.eye(design.shape[1]), design.T @ (scores["score"] - mean))
     rows = {f"{row.kind}_{row.id}": row for row in found.collect()}
     assert {name: row.n_scores for name, row in rows.items()} == design.sum().to_dict()
-    assert {name: row.adjusted_score for name, row in rows.items()} == pytest.approx(dict(zip(design, mean + effects)), abs=1e-5)
+    assert [rows[name].adjusted_score for name in design] == pytest.approx(mean + effects, abs=1e-5)
 
 
 def test_ability_and_difficulty_reach_the_optimum(spark, awkward_school):
     sql = f"FROM ({standalone_sql('early_submissions')}) WHERE id_student IS NOT NULL"
-    assert_is_ridge_solution(models.ability_difficulty_fit(spark, awkward_school), run_sql(sql, awkward_school).to_pandas())
+    scores = run_sql(sql, awkward_school).to_pandas()
+    assert_is_ridge_solution(models.ability_difficulty_fit(spark, awkward_school), scores)
 
 
 def test_the_optimum_is_reached_when_one_account_has_most_scores(spark):
     rows = [(0, number % 4, 90.0 - number % 7) for number in range(6000)]
-    rows += [(student, work, 30.0 + student + 5 * work) for student in range(1, 30) for work in range(student % 3, 6, 2)]
+    for student in range(1, 30):
+        rows += [(student, work, 30.0 + student + 5 * work) for work in range(student % 3, 6, 2)]
     scores = small_frame(spark, rows, "id_student bigint, id_assessment bigint, score double")
     assert_is_ridge_solution(adjusted_scores(scores), scores.toPandas())
     assert adjusted_scores(scores.limit(0)).collect() == []

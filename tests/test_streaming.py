@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from earlyrisk import Catalog, ForestSettings, Settings, TableStore, streaming
-from earlyrisk.columns import ID
+from earlyrisk.columns import CLICK_PREDICTORS, ID
 from earlyrisk.models.forest import RiskForest
 from earlyrisk.models.holdout import model_input
 from tests.support import Stop, as_frames, in_order, rows_of, stop_before_publishing, write_table
@@ -31,7 +31,8 @@ def submission(student, assessment, day, score):
 
 @pytest.fixture
 def tables(spark):
-    return Catalog(spark, as_frames(spark, TABLES))
+    without_course = (6, None, "2013J", "TMA", 10, 5.0)
+    return Catalog(spark, as_frames(spark, {**TABLES, "assessments": [*TABLES["assessments"], without_course]}))
 
 
 @pytest.fixture
@@ -131,17 +132,18 @@ def test_clicks_count_for_a_submission_whichever_comes_first(replay, tables):
     job = replay(
         lambda submissions, clicks, store: streaming.ActivityBeforeSubmission(submissions, clicks, tables, store),
         student_assessment=[
-            [submission(1, 1, 20, 50.0), submission(2, 1, 20, None), submission(1, 99, 20, 1.0)],
+            [submission(1, 1, 20, 50.0), submission(2, 1, 20, None), submission(1, 6, 20, 1.0)],
             [submission(1, 1, 20, 50.0), submission(1, 3, 22, 50.0), submission(1, 1, None, 1.0)],
-            [],
+            [submission(1, 6, 20, 1.0), submission(1, 6, 21, 1.0), submission(1, 99, 20, 1.0)],
         ],
         student_vle=[
             [click(1, A, 13, 100), click(1, A, 14, 1), click(1, A, 21, 8)],
-            [click(1, A, 20, 2), click(1, B, 20, 100)],
+            [click(1, A, 20, 2), click(1, B, 20, 100), click(1, (None, "2013J"), 20, 100)],
             [click(1, A, 20, 2), click(1, A, 17, None)],
         ],
     )
-    assert rows_of(job.result()) == [(1, 1, 20, 5, 3), (1, 3, 22, 12, 3), (2, 1, 20, 0, 0)]
+    without_clicks = [(1, 6, 20, 0, 0), (1, 6, 21, 0, 0), (2, 1, 20, 0, 0)]
+    assert rows_of(job.result()) == [(1, 1, 20, 5, 3), (1, 3, 22, 12, 3), *without_clicks]
 
 
 def test_streamed_risks_end_where_the_batch_risks_are(spark, replay, tables, tmp_path):
@@ -154,5 +156,5 @@ def test_streamed_risks_end_where_the_batch_risks_are(spark, replay, tables, tmp
         student_vle=[clicks[:2], clicks[2:6], clicks[6:]],
     )
     scores = job.reconciled_with(features)
-    assert rows_of(scores.select(ID, "sum_click", "days_clicked")) == rows_of(features.select(ID, "sum_click", "days_clicked"))
+    assert rows_of(scores.select(ID, *CLICK_PREDICTORS)) == rows_of(features.select(ID, *CLICK_PREDICTORS))
     assert all(row.risk == row.batch_risk for row in scores.collect())
