@@ -38,6 +38,11 @@ def outcome_caption(label: Column) -> Column:
     return F.when(label == 0, OUTCOME_CAPTIONS[0]).when(label == 1, OUTCOME_CAPTIONS[1])
 
 
+def folder_name(text: Column) -> Column:
+    """The text if it can name a folder on any file system, else its hash."""
+    return F.when(text.rlike(r"\A[\w.-]{1,64}\z"), text).otherwise(F.md5(text))
+
+
 def composite_id(parts: Sequence[str], separator: str = "_", missing: str = "nan") -> Column:
     """The columns as one text. A missing part keeps its place, so that the others don't shift."""
     texts = F.array(*[F.col(part).cast("string") for part in parts])

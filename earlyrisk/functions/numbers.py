@@ -13,6 +13,11 @@ def nan_as_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def finite(column: str) -> str:
+    """SQL for the column as a double, with null in place of NaN and infinity, on which Spark ML would stop."""
+    return f"if(abs(double(`{column}`)) < double('infinity'), double(`{column}`), null)"
+
+
 def round_half_even(value: Column, digits: int) -> Column:
     """Scale, round half to even and scale back, all in double precision.
 

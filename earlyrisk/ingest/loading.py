@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import COURSE, ENROLMENT
+from earlyrisk.functions.encoding import folder_name
 from earlyrisk.operators.joins import lookup
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.csv_files import FILE_NAMES
@@ -33,7 +34,8 @@ def csv_read_enrolments(spark: SparkSession, source: Source, output: str | None
 def csv_ingest_activity(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the click files that are new to ``output`` into a table stored by course, and reconcile the lines.
 
-    Rows, quarantine and the list of loaded files are committed together, so a
+    The table ``clicks`` is partitioned by ``module`` and ``presentation``. It is
+    committed together with the quarantine and the list of loaded files, so a
     stopped or repeated run neither loses nor doubles an export. The counts are
     taken from what was written.
     """
@@ -41,7 +43,10 @@ def csv_ingest_activity(spark: SparkSession, source: Source, output: str | None
     files = _not_yet_loaded(_lines_of(Catalog(spark, source)["csv_lines"], CLICK_FILES), store, "loaded_click_files")
     if files:
         with files.good_and_bad(exported_columns("student_vle")) as (good, bad), store.commit() as commit:
-            loaded = commit.append("clicks", good.hint("rebalance", *COURSE), partition_by=COURSE)
+            # The codes are unchecked text, and one that cannot name a folder must not stop the load.
+            folders = {name.removeprefix("code_"): folder_name(F.col(name)) for name in COURSE}
+            by_course = good.withColumns(folders).hint("rebalance", *folders)
+            loaded = commit.append("clicks", by_course, partition_by=list(folders))
             quarantined = commit.append("quarantined_click_lines", bad)
             commit.append("click_line_counts", _line_counts(loaded, quarantined))
             commit.append("loaded_click_files", files.headers.select(*FILE))

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlyrisk.functions.numbers import finite
 from earlyrisk.operators.joins import lookup
 from earlyrisk.plans import early, enrolments
 from earlyrisk.session import cached, materialize, small_frame
@@ -35,7 +36,8 @@ MAX_ASSESSMENTS = 1_000_000
 
 def ability_difficulty_fit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each student's expected score on an average assessment, and each assessment's for an average student."""
-    return adjusted_scores(early.with_student(enrolments.coursework_to_cutoff(Catalog(spark, source), settings)))
+    coursework = early.with_student(enrolments.coursework_to_cutoff(Catalog(spark, source), settings))
+    return adjusted_scores(coursework.where(f"{finite('score')} is not null"))
 
 
 def adjusted_scores(scores: DataFrame, penalty: float = PENALTY) -> DataFrame:

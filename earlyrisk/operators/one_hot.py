@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.functions.encoding import ordinal_code
+from earlyrisk.functions.numbers import finite
 from earlyrisk.operators.reshape import melt
 from earlyrisk.sources.folders import Folder
 
@@ -63,8 +64,8 @@ class FeatureSpace:
         )
 
     def values(self, fill: float | None = None) -> Column:
-        """A row's features as an array of doubles, with ``fill`` in place of null numbers."""
-        numbers = [f"double({name})" if fill is None else f"coalesce(double({name}), {fill}D)" for name in self.numeric]
+        """A row's features as an array of doubles, with ``fill`` in place of numbers that are null or infinite."""
+        numbers = [f"double({name})" if fill is None else f"coalesce({finite(name)}, {fill}D)" for name in self.numeric]
         indicators = [_indicators(name, levels[1:]) for name, levels in self.levels.items() if len(levels) > 1]
         return F.concat(F.expr(f"array({', '.join(numbers)})"), *indicators)
 

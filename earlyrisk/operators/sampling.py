@@ -17,7 +17,7 @@ TRAIN = "train"
 TEST = "test"
 
 _MIN_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 200_000
 
 
 def draw(seed: int, *columns: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.functions.days import MASK_BITS, mask_of, set_bits
+from earlyrisk.functions.numbers import finite
 from earlyrisk.operators.joins import lookup
 from earlyrisk.operators.ranking import running_totals
 from earlyrisk.operators.reshape import melt
@@ -27,14 +28,15 @@ def spread(column: str) -> Column:
 
 @dataclass(frozen=True)
 class Standardiser:
-    """Fitted means and standard deviations. Nulls and constant columns are scaled to 0."""
+    """Fitted means and standard deviations. Nulls, infinities and constant columns are scaled to 0."""
 
     means: Mapping[str, float | None]
     deviations: Mapping[str, float | None]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Standardiser:
-        means, deviations = rows.agg(F.array(*map(F.avg, columns)), F.array(*map(spread, columns))).first()
+        values = rows.selectExpr(*[f"{finite(name)} as {name}" for name in columns])
+        means, deviations = values.agg(F.array(*map(F.avg, columns)), F.array(*map(spread, columns))).first()
         return cls(dict(zip(columns, means)), dict(zip(columns, deviations)))
 
     def scores(self) -> Column:
@@ -44,7 +46,7 @@ class Standardiser:
     def _score(self, column: str) -> Column:
         if not self.deviations[column]:
             return F.lit(0.0)
-        return F.coalesce((F.col(column) - self.means[column]) / self.deviations[column], F.lit(0.0))
+        return F.coalesce((F.expr(finite(column)) - self.means[column]) / self.deviations[column], F.lit(0.0))
 
 
 def with_standing_in_group(rows: DataFrame, groups: Sequence[str], columns: Sequence[str], row_id: str) -> DataFrame:

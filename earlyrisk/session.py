@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 
@@ -35,6 +36,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_PREFIX = "earlyrisk-scratch"
+
+_block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 _scratch_folders: dict[str, str] = {}
 _scratch_lock = threading.Lock()
 
@@ -73,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy survives the loss of executors. Unlike an RDD
     checkpoint, it is columnar and tells the planner its true size. It lasts
-    until this process ends.
+    until this process, or the enclosing ``short_lived_scratch`` block, ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
@@ -82,13 +86,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this process's own part of the shared folder, which is removed when the process ends."""
+    """An unused path for intermediate files, in a subfolder of the shared folder that this process has made."""
+    return f"{_block_scratch.get() or _process_scratch(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove this thread's intermediate files at the end of the block, for processes that run indefinitely."""
+    path, discard = Folder(spark, shared_folder(spark)).make_disposable(_SCRATCH_PREFIX)
+    token = _block_scratch.set(path)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(token)
+        discard()
+
+
+def _process_scratch(spark: SparkSession) -> str:
     with _scratch_lock:
         shared = shared_folder(spark)
         if shared not in _scratch_folders:
-            _scratch_folders[shared], discard = Folder(spark, shared).make_disposable("earlyrisk-scratch")
+            _scratch_folders[shared], discard = Folder(spark, shared).make_disposable(_SCRATCH_PREFIX)
             atexit.register(_unless_disconnected, discard)
-        return f"{_scratch_folders[shared]}/{uuid.uuid4().hex}"
+        return _scratch_folders[shared]
 
 
 def _unless_disconnected(action: Callable[[], object]) -> None:

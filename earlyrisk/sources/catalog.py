@@ -30,6 +30,11 @@ class Catalog:
         self._source = source
         self._opened: dict[str, DataFrame] = {}
 
+    @property
+    def folder(self) -> str | None:
+        """The source folder, unless the tables were given as DataFrames."""
+        return None if isinstance(self._source, Mapping) else os.fspath(self._source).rstrip("/")
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.open(name)[name]
 
@@ -45,11 +50,11 @@ class Catalog:
         return rows
 
     def _find(self, name: str) -> DataFrame:
-        if isinstance(self._source, Mapping):
+        if self.folder is None:
             if name not in self._source:
                 raise MissingTableError(f"Table {name} is needed, but the source holds only {sorted(self._source)}")
             return self._source[name]
-        folder = Folder(self.spark, os.fspath(self._source))
+        folder = Folder(self.spark, self.folder)
         if not folder.has(f"{name}.parquet"):
             raise MissingTableError(f"Table {name} is needed, but {folder.path} holds no {name}.parquet")
         return self.spark.read.parquet(f"{folder.path}/{name}.parquet")

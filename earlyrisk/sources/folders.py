@@ -23,6 +23,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def names(self) -> list[str]:
+        """The files and folders directly inside."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self.path)))
+
     def size(self) -> int:
         """Bytes in and below the folder."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()

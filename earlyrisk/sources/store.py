@@ -7,9 +7,8 @@ all of a commit or none of it, and a restarted job can tell what is done::
     <root>/<table>/table_version=00000003-1f0c9a7b/part-....parquet
     <root>/_commits/00000003.json
 
-Nothing is overwritten or deleted. Folders that the newest record does not name
-are no longer part of any table, and are left to the storage's retention rules.
-One process writes to a store at a time.
+Nothing is overwritten or deleted; ``superseded_folders`` tells the store's
+owner what can go. One process writes to a store at a time.
 """
 
 from __future__ import annotations
@@ -83,6 +82,15 @@ class TableStore:
         """The folder that was last written for ``name``."""
         return self._folder(name, self._table(name).versions[-1])
 
+    def superseded_folders(self) -> list[str]:
+        """The versions that were replaced or never finished. Ask only while no job is writing."""
+        superseded = []
+        for name, table in self._tables.items():
+            home = Folder(self.spark, f"{self.root}/{name}")
+            versions = {f"{home.path}/{entry}" for entry in home.names() if entry.startswith(_VERSION)}
+            superseded += sorted(versions - {self._folder(name, version) for version in table.versions})
+        return superseded
+
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """The table's current rows.
 
@@ -144,10 +152,6 @@ class Commit:
         self._store = store
         self._sequence = sequence
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it stands after this commit's writes so far."""
-        return self._store._scan(name, self._current(name), matching)
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Let ``rows`` take the place of everything the table held."""
         return self._write(name, rows, earlier=[])
@@ -163,7 +167,7 @@ class Commit:
         """
         written = self._write(name, rows, self._current(name).versions, keys=keys)
         if len(self.changed[name].versions) > MAX_UPSERT_VERSIONS:
-            self._write(name, self.read(name), earlier=[], keys=keys)
+            self._write(name, self._store._scan(name, self.changed[name]), earlier=[], keys=keys)
         return written
 
     def replace_folder(self, name: str) -> str:

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from earlyrisk.session import short_lived_scratch
 from earlyrisk.sources.schemas import SCHEMAS, ddl
 from earlyrisk.sources.store import Commit, TableStore
 
@@ -67,5 +68,5 @@ class StreamJob(ABC):
             # The tables have this batch, but Spark's own state advances only if it is evaluated.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.commit(last_batch=batch_id) as commit:
+        with short_lived_scratch(self.store.spark), self.store.commit(last_batch=batch_id) as commit:
             self.apply(batch, commit)

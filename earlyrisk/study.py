@@ -65,7 +65,7 @@ class Study:
 
     Raises:
         SchemaError: If an input table doesn't match its declared schema.
-        ValueError: If the store holds a study with other settings.
+        ValueError: If the store holds a study of another input folder or with other settings.
     """
 
     def __init__(self, tables: Catalog, store: TableStore, settings: Settings):
@@ -73,10 +73,11 @@ class Study:
         self._tables = tables
         self._settings = settings
         self._input = tables.open(*STUDY_TABLES)
-        if "settings" not in store.notes:
-            store.note(settings=settings.to_json())
-        if store.notes["settings"] != settings.to_json():
-            raise ValueError(f"{store.root} holds a study with other settings; choose another output folder")
+        definition = {"input": tables.folder, "settings": settings.to_json()}
+        if "study" not in store.notes:
+            store.note(study=definition)
+        if store.notes["study"] != definition:
+            raise ValueError(f"{store.root} holds a study of other input or with other settings; choose a new folder")
 
     def write_features(self) -> list[str]:
         """The feature table and the count of missing values, which share their one pass over the events."""

@@ -140,6 +140,7 @@ EXPORTS = {
         "1,ART,2022D,5,-3,2147483647",
         "1,007,1e3,5,4.0,2",
         "1,a/b=c%,,5,4",
+        "1," + "ü" * 300 + ",2022D",
         "1,ART,2022D,5,many,1",
         "1,ART,2022D,5,٣,1",
         '1,ART,2022D,5,4,"1',

@@ -58,6 +58,12 @@ def test_a_forest_that_saw_one_outcome_still_gives_probabilities(holdout, label)
     assert rows_of(forest.score(holdout.test).select(PROBABILITY).distinct()) == [(float(label),)]
 
 
+def test_an_infinite_value_stops_neither_training_nor_scoring(holdout):
+    rows = holdout.test.withColumn(SCORE, F.expr(f"if(gender = 1, double('infinity'), {SCORE})"))
+    scored = RiskForest.fit(rows, holdout.space, SMALL).score(rows)
+    assert scored.where(f"{PROBABILITY} between 0 and 1").count() == rows.count()
+
+
 def test_training_without_rows_says_so(holdout):
     with pytest.raises(ValueError, match="no labelled enrolments"):
         RiskForest.fit(holdout.train.limit(0), holdout.space, SMALL)

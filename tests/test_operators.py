@@ -164,10 +164,10 @@ def test_a_density_encloses_its_class_share_and_a_constant_class_has_none(spark)
     assert np.trapezoid(curves["density"], curves["x"]) == pytest.approx(0.75, abs=1e-3)
 
 
-def test_standardising_turns_nulls_and_constants_into_zero(spark):
-    rows = small_frame(spark, [(a, 0.1, None) for a in (1, 3, 5, None)], "a int, b double, c int")
+def test_standardising_turns_nulls_infinities_and_constants_into_zero(spark):
+    rows = small_frame(spark, [(a, 0.1, None) for a in (1, 3, 5, None, np.inf)], "a double, b double, c int")
     scores = rows.select(Standardiser.fit(rows, ["a", "b", "c"]).scores())
-    assert [row[0] for row in scores.collect()] == [[-1, 0, 0], [0, 0, 0], [1, 0, 0], [0, 0, 0]]
+    assert [row[0] for row in scores.collect()] == [[a, 0, 0] for a in (-1, 0, 1, 0, 0)]
 
 
 @pytest.mark.parametrize(

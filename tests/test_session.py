@@ -1,11 +1,20 @@
 """The shared folder, concurrent jobs and settings."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from earlyrisk import ForestSettings, Settings
-from earlyrisk.session import SHARED_FOLDER_SETTING, cached, in_parallel, materialize, shared_folder
+from earlyrisk.session import (
+    SHARED_FOLDER_SETTING,
+    cached,
+    in_parallel,
+    materialize,
+    shared_folder,
+    short_lived_scratch,
+)
 from earlyrisk.settings import COMMON_ALIASES
 
 
@@ -19,6 +28,14 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())
 
 
+def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
+    lasting = materialize(spark.range(5))
+    with short_lived_scratch(spark):
+        path = Path(urlparse(materialize(spark.range(5)).inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists() and lasting.count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session_without_shared_folder("yarn"))

@@ -16,10 +16,11 @@ def frame(spark):
 def test_a_replaced_table_holds_only_the_new_rows_and_no_file_is_removed(spark, frame, tmp_path):
     (tmp_path / "unrelated.txt").write_text("kept")
     TableStore(spark, tmp_path).save("t", frame(("a", 1)))
-    before = set(tmp_path.rglob("*"))
+    before, first_version = set(tmp_path.rglob("*")), TableStore(spark, tmp_path).folder("t")
     TableStore(spark, tmp_path).save("t", frame(("b", 2)))
     assert rows_of(TableStore(spark, tmp_path).read("t")) == [("b", 2)]
     assert before <= set(tmp_path.rglob("*"))
+    assert TableStore(spark, tmp_path).superseded_folders() == [first_version]
 
 
 def test_a_stopped_commit_changes_nothing(spark, frame, tmp_path):

@@ -81,7 +81,9 @@ def test_top_feature_correlations_equal_pandas(store, school):
     np.testing.assert_allclose(found, matrix.corr(), atol=1e-9)
 
 
-def test_results_of_different_settings_are_never_mixed(spark, school, output, sizes):
+def test_results_of_different_studies_are_never_mixed(spark, school, small_school, output, sizes):
+    with pytest.raises(ValueError, match="other input"):
+        study.full_study_run(spark, small_school, output)
     with pytest.raises(ValueError, match="other settings"):
         study.full_study_run(spark, school, output, Settings(cutoff_pct=50))
 
