@@ -24,7 +24,18 @@ BATCH_JOBS: Mapping[str, Callable[..., DataFrame]] = {
     "full_study_run": study.full_study_run,
     **{name: getattr(package, name) for package in _PACKAGES for name in package.__all__},
 }
-STREAM_JOBS: Mapping[str, type[streaming.StreamJob]] = {job.table: job for job in streaming.StreamJob.__subclasses__()}
+STREAM_JOBS: Mapping[str, type[streaming.StreamJob]] = {
+    job.table: job
+    for job in (
+        streaming.EngagementFeatures,
+        streaming.AssessmentFeatures,
+        streaming.FailureAlerts,
+        streaming.CourseDailyActivity,
+        streaming.StudySpells,
+        streaming.ActivityBeforeSubmission,
+        streaming.RiskScores,
+    )
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -33,7 +33,7 @@ def weekly_engagement_snapshots(spark: SparkSession, source: Source, settings: S
         .agg(F.sum("sum_click").alias("clicks"), F.bit_count(F.bit_or(mask_of("date"))).alias("days"))
     )
     course_weeks = materialize(active_weeks.groupBy(*COURSE).agg(F.collect_set("week").alias("weeks")))
-    own_weeks = early.with_student(active_weeks).groupBy(*ENROLMENT).agg(
+    own_weeks = early.with_enrolment(active_weeks).groupBy(*ENROLMENT).agg(
         F.expr("map_from_entries(collect_list(struct(week, struct(clicks, days)))) as activity")
     )
     # The weeks are spelt out only after the join, so the much longer result is never shuffled.
@@ -63,7 +63,7 @@ def activity_type_engagement(spark: SparkSession, source: Source, settings: Sett
     """Break each enrolment's early clicks, days and visited sites down by the kind of resource."""
     tables = Catalog(spark, source)
     sites = tables.open("vle", *enrolments.CLICK_TABLES)["vle"].select("id_site", "activity_type")
-    clicks = early.with_student(enrolments.clicks_to_cutoff(tables, settings))
+    clicks = early.with_enrolment(enrolments.clicks_to_cutoff(tables, settings))
     typed = lookup(clicks, sites, ["id_site"], "left", spread_by=early.CLICK_SPREAD).withColumns(
         {"activity_type": F.coalesce("activity_type", F.lit(UNKNOWN_ACTIVITY)), "block": day_block("date")}
     )
@@ -84,7 +84,7 @@ def activity_type_engagement(spark: SparkSession, source: Source, settings: Sett
 
 def inactivity_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure each enrolment's rhythm: its longest streak, its longest silence and the days since its last visit."""
-    clicks = early.with_student(enrolments.clicks_to_cutoff(Catalog(spark, source), settings))
+    clicks = early.with_enrolment(enrolments.clicks_to_cutoff(Catalog(spark, source), settings))
     key = [*ENROLMENT, "cutoff_day"]
     blocks = early.click_blocks(clicks.withColumn("cutoff_day", F.floor("early_cutoff")), key)
     # The days cross the network as masks, and are unpacked only where the window needs them.
@@ -128,9 +128,8 @@ def submission_timeliness(spark: SparkSession, source: Source, settings: Setting
         .where("date <= early_cutoff")
         .selectExpr("id_assessment", *COURSE, "date as due_day", "early_cutoff")
     )
-    submissions = early.with_student(tables["student_assessment"])
     handed_in = (
-        lookup(submissions, due, ["id_assessment"], spread_by=early.SUBMISSION_SPREAD)
+        lookup(tables["student_assessment"], due, ["id_assessment"], spread_by=early.SUBMISSION_SPREAD)
         .where("date_submitted <= early_cutoff")
         .groupBy(*ENROLMENT, "id_assessment")
         .agg(F.expr("greatest(min(bigint(date_submitted) - due_day), 0) as delay"))

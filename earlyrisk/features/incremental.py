@@ -74,7 +74,7 @@ class IncrementalFeatures:
     def _totals_of(self, clicks: DataFrame, submissions: DataFrame) -> DataFrame:
         assessments, courses = self._tables.open("assessments", "courses").values()
         new_clicks = (
-            early.click_blocks(early.with_student(early.early_clicks(clicks, courses, self._settings)))
+            early.click_blocks(early.with_enrolment(early.early_clicks(clicks, courses, self._settings)))
             .groupBy(*ENROLMENT)
             .agg(
                 F.expr("sum(sum_click) as new_clicks"),

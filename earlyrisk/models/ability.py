@@ -36,7 +36,7 @@ MAX_ASSESSMENTS = 1_000_000
 
 def ability_difficulty_fit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each student's expected score on an average assessment, and each assessment's for an average student."""
-    coursework = early.with_student(enrolments.coursework_to_cutoff(Catalog(spark, source), settings))
+    coursework = early.with_enrolment(enrolments.coursework_to_cutoff(Catalog(spark, source), settings))
     return adjusted_scores(coursework.where(f"{finite('score')} is not null"))
 
 

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL, NUMERIC_PREDICTORS
 from earlyrisk.models.forest import PROBABILITY, RiskForest, feature_vector, spread_for_scoring
-from earlyrisk.models.holdout import HoldOut, model_input
+from earlyrisk.models.holdout import HoldOut
 from earlyrisk.operators.joins import lookup
 from earlyrisk.operators.one_hot import FeatureSpace
-from earlyrisk.operators.ranking import with_position
-from earlyrisk.operators.reshape import fan_out
 from earlyrisk.operators.sampling import in_stable_order
 from earlyrisk.plans.enrolments import labelled_features
+from earlyrisk.plans.model_input import model_input
 from earlyrisk.session import materialize, scratch_path, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
@@ -70,11 +69,21 @@ def risk_contributions(features: DataFrame, forest: RiskForest) -> DataFrame:
         )
     )
     base_risk = nodes.where("id = 0").agg(F.avg("fail_rate")).scalar().alias("base_risk")
-    lines = fan_out(
-        {"predictor": f"'{name}'", "value": f"string({name})", "contribution": f"{name}_credit"} for name in predictors
+    lines = [f"struct(-{name}_credit as relief, '{name}' as name, string({name}) as value)" for name in predictors]
+    worst_first = F.expr(f"posexplode(sort_array(array({', '.join(lines)}))) as (index, line)")
+    return (
+        totals.join(features, ID)
+        .select(ID, "risk", base_risk, worst_first)
+        .selectExpr(
+            ID,
+            "risk",
+            "base_risk",
+            "line.name as predictor",
+            "line.value",
+            "-line.relief as contribution",
+            "index + 1 as position",
+        )
     )
-    explained = totals.join(features, ID).select(ID, "risk", base_risk, lines)
-    return with_position(explained, [F.desc("contribution"), "predictor"], within=[ID])
 
 
 def risk_rules_tree(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

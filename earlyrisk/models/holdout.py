@@ -7,28 +7,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlyrisk.columns import FEATURE_COLUMNS, ID, LABEL
+from earlyrisk.columns import ID, LABEL
 from earlyrisk.models.forest import RiskForest
 from earlyrisk.operators.one_hot import FeatureSpace
 from earlyrisk.operators.sampling import SIDE, TEST, TRAIN, with_stratified_side
-from earlyrisk.plans.enrolments import FEATURE_TABLES, feature_table, labelled
-from earlyrisk.plans.model_input import feature_space
-from earlyrisk.session import in_parallel, materialize
+from earlyrisk.plans.enrolments import labelled
+from earlyrisk.plans.model_input import model_input
+from earlyrisk.session import materialize
 from earlyrisk.settings import Settings
 from earlyrisk.sources.catalog import Catalog
 
 
-def model_input(tables: Catalog, settings: Settings, *extra_columns: str) -> tuple[DataFrame, FeatureSpace]:
-    """The feature table, computed once for the many passes that training makes, and its feature space."""
-    tables.open(*FEATURE_TABLES)
-    steps = [
-        lambda: materialize(feature_table(tables, settings, [*FEATURE_COLUMNS, *extra_columns])),
-        lambda: feature_space(tables, settings),
-    ]
-    features, space = in_parallel(tables.spark, lambda step: step(), steps)
-    return features, space
-
-
 class HoldOut:
     """The labelled rows of a stored feature table, split once, and the forest fitted on the training side.
 

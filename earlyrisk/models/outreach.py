@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from earlyrisk.columns import COURSE, ID, LABEL
 from earlyrisk.models.forest import RiskForest
-from earlyrisk.models.holdout import model_input
 from earlyrisk.operators.ranking import row_numbers
 from earlyrisk.plans.enrolments import labelled
+from earlyrisk.plans.model_input import model_input
 from earlyrisk.session import materialize
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlyrisk.columns import ID, LABEL
-from earlyrisk.operators.one_hot import FeatureSpace
+from earlyrisk.columns import ID, LABEL, NUMERIC_PREDICTORS, TEXT_PREDICTORS
+from earlyrisk.operators.one_hot import numbered_levels, sparse_features
 from earlyrisk.operators.sampling import SIDE, with_stratified_side
 from earlyrisk.plans.enrolments import feature_table, labelled_features
-from earlyrisk.plans.model_input import feature_space
+from earlyrisk.plans.model_input import predictor_levels
 from earlyrisk.session import materialize
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.store import TableStore
 
-LEVELS_FOLDER = "feature_levels"
+LEVELS_TABLE = "feature_levels"
 
 
 def one_hot_features(
@@ -27,10 +27,10 @@ def one_hot_features(
     """
     tables, store = Catalog(spark, source), TableStore(spark, output)
     features = feature_table(tables, settings)
-    if not store.has(LEVELS_FOLDER):
-        with store.commit() as commit:
-            feature_space(tables, settings).save(spark, commit.replace_folder(LEVELS_FOLDER))
-    return FeatureSpace.load(spark, store.folder(LEVELS_FOLDER)).nonzero_values(features, [ID])
+    if not store.has(LEVELS_TABLE):
+        levels = numbered_levels(predictor_levels(tables, settings), TEXT_PREDICTORS, len(NUMERIC_PREDICTORS))
+        store.save(LEVELS_TABLE, levels)
+    return sparse_features(features, ID, NUMERIC_PREDICTORS, TEXT_PREDICTORS, store.read(LEVELS_TABLE))
 
 
 def stratified_split(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from earlyrisk.columns import ID, LABEL, PREDICTOR_GROUPS
 from earlyrisk.features.point_in_time import CUTOFF_PCTS, feature_tables
 from earlyrisk.models.forest import PREDICTION, PROBABILITY, RiskForest
-from earlyrisk.models.holdout import HoldOut, model_input
+from earlyrisk.models.holdout import HoldOut
 from earlyrisk.operators.crosstab import outcome_counts
 from earlyrisk.operators.joins import lookup
 from earlyrisk.operators.metrics import roc_auc
 from earlyrisk.operators.sampling import SIDE, fold_of
 from earlyrisk.plans.enrolments import labelled
-from earlyrisk.plans.model_input import feature_space
+from earlyrisk.plans.model_input import feature_space, model_input
 from earlyrisk.session import in_parallel, materialize, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source

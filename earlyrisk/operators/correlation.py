@@ -12,6 +12,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlyrisk.operators.reshape import melt
 from earlyrisk.session import small_frame
 
 
@@ -56,3 +57,19 @@ def correlation_matrix(rows: DataFrame, values: Column, names: Sequence[str]) ->
     both_ways = triangle.selectExpr("inline(array_distinct(array(struct(a, b), struct(b as a, a as b))))", "n", "corr")
     name = F.lit(list(names))
     return both_ways.select("a", "b", F.get(name, "a").alias("name_a"), F.get(name, "b").alias("name_b"), "n", "corr")
+
+
+def indicator_correlations(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Per ``column`` and ``value`` in it: ``n``, and the ``corr`` of that level's 0/1 indicator with a 0/1 label.
+
+    Between two such variables it follows from four counts, so no indicator is built. ``rows`` is read twice.
+    """
+    n, positives = rows.selectExpr("count(*)", f"count_if(`{label}` = 1)").first()
+    covariance = f"hits * {n}D - size * {positives}D"
+    variances = f"size * ({n}D - size) * {positives}D * {n - positives}D"
+    return (
+        melt(rows, [label], columns, "column", "string")
+        .groupBy("column", "value")
+        .agg(F.count("*").alias("size"), F.sum(label).alias("hits"))
+        .selectExpr("column", "value", f"{n}L as n", f"try_divide({covariance}, sqrt({variances})) as corr")
+    )

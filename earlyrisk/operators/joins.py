@@ -1,4 +1,4 @@
-"""Joining a large table to a lookup table whose keys may be very unevenly used."""
+"""Joins on keys that may be very unevenly used, or null."""
 
 from __future__ import annotations
 
@@ -18,8 +18,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
+    """Inner or left join on equal ``keys``. With ``nulls_match``, a null key equals a null key."""
+    if not nulls_match:
+        return left.join(right, list(keys), how)
+    renamed = {name: f"_right_{name}" for name in keys}
+    same_key = " and ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
+
+
 def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Inner or left join of ``facts`` to a lookup ``table``, safe against hot keys.
 
@@ -29,7 +44,7 @@ def lookup(
     repeated for each of those tasks.
     """
     if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES:
-        return facts.join(F.broadcast(table), list(keys), how)
+        return join_on(facts, F.broadcast(table), keys, how, nulls_match)
     spread = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return join_on(spread, repeated, [*keys, _SALT], how, nulls_match).drop(_SALT)

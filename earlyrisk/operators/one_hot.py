@@ -1,4 +1,8 @@
-"""The model's features: the numeric predictors, then indicators for the levels of the text predictors."""
+"""Model features: the numeric predictors, then indicators for the levels of the text predictors.
+
+A column's levels are sorted by code point. The first gets no indicator; like a
+null or a level that was not seen when fitting, it gives all zeros.
+"""
 
 from __future__ import annotations
 
@@ -11,23 +15,63 @@ from pyspark.sql import functions as F
 
 from earlyrisk.functions.encoding import ordinal_code
 from earlyrisk.functions.numbers import finite
-from earlyrisk.operators.reshape import melt
+from earlyrisk.operators.joins import lookup
+from earlyrisk.operators.ranking import row_numbers
+from earlyrisk.operators.reshape import fan_out, melt
+from earlyrisk.session import materialize
 from earlyrisk.sources.folders import Folder
 
-# A column with more levels than this is an identifier or free text rather than a category.
-MAX_LEVELS = 10_000
+# A column that needs more indicators than this is an identifier or free text, and no use to a model.
+MAX_MODEL_INDICATORS = 10_000
 
 _FILE_NAME = "features.json"
 
 
+def indicator_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The levels that get an indicator: ``column``, ``value``, and the ``feature`` name ``<column>_<value>``."""
+    levels = materialize(melt(rows, [], columns, "column", "string").where("value is not null").distinct())
+    firsts = levels.groupBy("column").agg(F.min("value").alias("first"))
+    return (
+        lookup(levels, firsts, ["column"], spread_by=["value"])
+        .where("value > first")
+        .selectExpr("column", "value", "concat(column, '_', value) as feature")
+    )
+
+
+def numbered_levels(levels: DataFrame, columns: Sequence[str], first_index: int) -> DataFrame:
+    """Add each indicator's ``feature_index``, in the order of ``columns`` and then of the levels."""
+    placed = levels.withColumns({"all": F.lit(True), "place": ordinal_code(F.col("column"), columns)})
+    numbered = row_numbers(placed, ["all"], ["place", "value"])
+    return numbered.selectExpr(*levels.columns, f"int(row_number - 1 + {first_index}) as feature_index")
+
+
+def sparse_features(
+    rows: DataFrame, row_id: str, numeric: Sequence[str], text: Sequence[str], levels: DataFrame
+) -> DataFrame:
+    """Per row, the ``feature_index``, ``feature`` and ``value`` wherever the value is null or not 0.
+
+    The work per row does not depend on how many numbered ``levels`` there are.
+    """
+    entries = [
+        {"feature_index": str(index), "feature": f"'{name}'", "value": f"double({name})"}
+        for index, name in enumerate(numeric)
+    ]
+    for name in text:
+        own = levels.where(F.col("column") == name)
+        own = own.selectExpr(f"value as {name}", f"feature_index as {name}_index", f"feature as {name}_feature")
+        rows = lookup(rows, own, [name], "left", spread_by=[row_id])
+        is_set = f"double({name}_index is not null)"
+        entries.append({"feature_index": f"{name}_index", "feature": f"{name}_feature", "value": is_set})
+    return rows.select(row_id, fan_out(entries)).where("not value <=> 0D")
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Fitted features, which give later rows the same columns in the same order.
+    """The features of a model, which give later rows the same vector layout.
 
     Attributes:
         numeric: The predictors that are features as they are.
-        levels: Per text predictor, its levels by code point. The first has no
-            indicator; like a null or an unseen level, it gives all zeros.
+        levels: Per text predictor, the levels that have an indicator.
     """
 
     numeric: Sequence[str]
@@ -36,21 +80,20 @@ class FeatureSpace:
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> FeatureSpace:
         """Learn the levels of the ``text`` columns of ``rows``."""
-        distinct = melt(rows, [], text, "column", "string").where("value is not null").distinct()
-        found = distinct.orderBy("value").take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{', '.join(text)} have more than {MAX_LEVELS} levels, too many for indicators")
-        return cls(list(numeric), {name: [level for column, level in found if column == name] for name in text})
+        found = indicator_levels(rows, text).orderBy("value").take(MAX_MODEL_INDICATORS + 1)
+        if len(found) > MAX_MODEL_INDICATORS:
+            raise ValueError(f"{', '.join(text)} need more than {MAX_MODEL_INDICATORS} indicators")
+        return cls(list(numeric), {name: [level.value for level in found if level.column == name] for name in text})
 
     @property
     def names(self) -> list[str]:
-        """The features in order; an indicator is called ``<column>_<level>``."""
-        return [*self.numeric, *[f"{name}_{level}" for name, levels in self.levels.items() for level in levels[1:]]]
+        """The features in order."""
+        return [*self.numeric, *[f"{name}_{level}" for name, levels in self.levels.items() for level in levels]]
 
     @property
     def origins(self) -> list[str]:
         """For each feature, the predictor from which it comes."""
-        return [*self.numeric, *[name for name, levels in self.levels.items() for _ in levels[1:]]]
+        return [*self.numeric, *[name for name, levels in self.levels.items() for _ in levels]]
 
     @property
     def predictors(self) -> list[str]:
@@ -66,24 +109,9 @@ class FeatureSpace:
     def values(self, fill: float | None = None) -> Column:
         """A row's features as an array of doubles, with ``fill`` in place of numbers that are null or infinite."""
         numbers = [f"double({name})" if fill is None else f"coalesce({finite(name)}, {fill}D)" for name in self.numeric]
-        indicators = [_indicators(name, levels[1:]) for name, levels in self.levels.items() if len(levels) > 1]
+        indicators = [_indicators(name, levels) for name, levels in self.levels.items() if levels]
         return F.concat(F.expr(f"array({', '.join(numbers)})"), *indicators)
 
-    def nonzero_values(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The sparse matrix: ``feature_index``, ``feature`` and ``value`` wherever the value is null or not 0."""
-        entries = [_entry(F.lit(index), F.col(name)) for index, name in enumerate(self.numeric)]
-        offset = len(self.numeric)
-        for name, levels in self.levels.items():
-            if len(levels) > 1:
-                code = ordinal_code(F.col(name), levels[1:])
-                entries.append(_entry(code + offset, code >= 0))
-                offset += len(levels) - 1
-        return (
-            rows.select(*keep, F.inline(F.array(*entries)))
-            .where("not value <=> 0D")
-            .select(*keep, "feature_index", F.get(F.lit(self.names), "feature_index").alias("feature"), "value")
-        )
-
     def save(self, spark: SparkSession, folder: str) -> None:
         saved = {"numeric": self.numeric, "levels": self.levels, "feature_names": self.names}
         Folder(spark, folder).write_text(_FILE_NAME, json.dumps(saved, indent=2))
@@ -94,9 +122,5 @@ class FeatureSpace:
         return cls(saved["numeric"], saved["levels"])
 
 
-def _entry(index: Column, value: Column) -> Column:
-    return F.struct(index.alias("feature_index"), value.cast("double").alias("value"))
-
-
 def _indicators(column: str, levels: Sequence[str]) -> Column:
     return F.transform(F.lit(list(levels)), lambda level: level.eqNullSafe(F.col(column)).cast("double"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 SIDE = "side"
@@ -50,24 +50,23 @@ def with_stratified_side(rows: DataFrame, label: str, row_id: str, test_pct: int
     """
     class_sizes = dict(rows.groupBy(label).count().collect())
     quotas = training_quotas(class_sizes, test_pct)
-    place = F.struct(draw(seed, row_id).alias("draw"), F.col(row_id).alias("id"))
+    its_draw, its_id = draw(seed, row_id), F.col(row_id)
+    places = rows.select(F.col(label).alias("label"), its_draw.alias("draw"), its_id.alias("id"))
     in_training = F.lit(False)
-    if quotas:
-        places = rows.select(F.col(label).alias("label"), place.alias("place"))
-        for of_class, (last_draw, last_id) in _nth_places(places, quotas, sum(class_sizes.values())):
-            last_place = F.struct(F.lit(last_draw).cast("bigint").alias("draw"), F.lit(last_id).alias("id"))
-            in_training |= (F.col(label) == of_class) & (place <= last_place.cast(places.schema["place"].dataType))
+    for last in _nth_places(places, quotas, sum(class_sizes.values())) if quotas else []:
+        up_to_last = (its_draw < last.draw) | ((its_draw == last.draw) & (its_id <= last.id))
+        in_training |= (F.col(label) == last.label) & up_to_last
     return rows.withColumn(SIDE, F.when(in_training, TRAIN).otherwise(TEST))
 
 
-def _nth_places(places: DataFrame, positions: Mapping[int, int], total: int) -> list:
-    """Per label, the ``place`` at its position in ascending order.
+def _nth_places(places: DataFrame, positions: Mapping[int, int], total: int) -> list[Row]:
+    """Per label, the ``draw`` and ``id`` at its position in ascending order.
 
     The draws' leading bits deal n rows into about sqrt(n) buckets. The bucket
     counts show which bucket holds the position, and only that one is sorted.
     """
     position = F.map_from_arrays(F.lit(list(positions)), F.lit(list(positions.values())))[F.col("label")]
-    bucketed = places.withColumn("bucket", F.shiftright("place.draw", 64 - max(total.bit_length() // 2, 1)))
+    bucketed = places.withColumn("bucket", F.shiftright("draw", 64 - max(total.bit_length() // 2, 1)))
     rows_before = F.sum("count").over(Window.partitionBy("label").orderBy("bucket")) - F.col("count")
     one_bucket_per_label = (
         bucketed.groupBy("label", "bucket")
@@ -77,9 +76,9 @@ def _nth_places(places: DataFrame, positions: Mapping[int, int], total: int) ->
     )
     return (
         bucketed.join(F.broadcast(one_bucket_per_label), ["label", "bucket"])
-        .withColumn("number", F.row_number().over(Window.partitionBy("label", "bucket").orderBy("place")))
+        .withColumn("number", F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw", "id")))
         .where("number = wanted")
-        .select("label", "place")
+        .select("label", "draw", "id")
         .collect()
     )
 

@@ -47,9 +47,10 @@ def is_coursework(settings: Settings) -> Column:
     return ~F.col("assessment_type").eqNullSafe(settings.exam_type)
 
 
-def clicks_with_cutoff(clicks: DataFrame, courses: DataFrame, settings: Settings) -> DataFrame:
-    """Every click record, with its course's length and cutoff if there are any."""
-    return lookup(clicks, course_cutoffs(courses, settings), COURSE, "left", spread_by=CLICK_SPREAD)
+def with_cutoff(rows: DataFrame, courses: DataFrame, settings: Settings, spread_by: Sequence[str]) -> DataFrame:
+    """All the rows, each with its course's length and cutoff if there are any."""
+    cutoffs = course_cutoffs(courses, settings)
+    return lookup(rows, cutoffs, COURSE, "left", spread_by=spread_by, nulls_match=settings.null_keys_match)
 
 
 def early_clicks(clicks: DataFrame, courses: DataFrame, settings: Settings) -> DataFrame:
@@ -59,7 +60,7 @@ def early_clicks(clicks: DataFrame, courses: DataFrame, settings: Settings) -> D
         # does, so that files and row groups from later in the courses are skipped.
         latest_cutoff = course_cutoffs(courses, settings).selectExpr("int(floor(max(early_cutoff)))")
         clicks = clicks.where(F.col("date") <= latest_cutoff.scalar())
-    return clicks_with_cutoff(clicks, courses, settings).where("date <= early_cutoff")
+    return with_cutoff(clicks, courses, settings, CLICK_SPREAD).where("date <= early_cutoff")
 
 
 def submissions_with_cutoff(
@@ -68,8 +69,10 @@ def submissions_with_cutoff(
     """Every submission, with its assessment's course, type and weight and the course's cutoff if there are any."""
     scored = submissions.withColumn("score", nan_as_null("score"))
     set_work = assessments.select("id_assessment", *COURSE, "assessment_type", nan_as_null("weight").alias("weight"))
-    described = lookup(scored, set_work, ["id_assessment"], "left", spread_by=SUBMISSION_SPREAD)
-    return lookup(described, course_cutoffs(courses, settings), COURSE, "left", spread_by=SUBMISSION_SPREAD)
+    described = lookup(
+        scored, set_work, ["id_assessment"], "left", spread_by=SUBMISSION_SPREAD, nulls_match=settings.null_keys_match
+    )
+    return with_cutoff(described, courses, settings, SUBMISSION_SPREAD)
 
 
 def early_coursework(
@@ -86,9 +89,9 @@ def early_coursework(
     )
 
 
-def with_student(events: DataFrame) -> DataFrame:
-    """The events that can be credited to someone."""
-    return events.where("id_student is not null")
+def with_enrolment(events: DataFrame) -> DataFrame:
+    """The events whose enrolment key is complete, so that they can be credited to someone."""
+    return events.where(" and ".join(f"{name} is not null" for name in ENROLMENT))
 
 
 def click_blocks(clicks: DataFrame, keys: Sequence[str] = ENROLMENT, subsets: Subsets = ALL_ROWS) -> DataFrame:
@@ -116,7 +119,7 @@ def click_totals(clicks: DataFrame, subsets: Subsets = ALL_ROWS) -> DataFrame:
             F.expr(f"sum({prefix}sum_click) as {prefix}sum_click"),
             F.expr(f"sum(bit_count({prefix}day_mask)) as {prefix}days_clicked"),
         ]
-    return click_blocks(with_student(clicks), ENROLMENT, subsets).groupBy(*ENROLMENT).agg(*measures)
+    return click_blocks(with_enrolment(clicks), ENROLMENT, subsets).groupBy(*ENROLMENT).agg(*measures)
 
 
 def score_totals(coursework: DataFrame, subsets: Subsets = ALL_ROWS) -> DataFrame:
@@ -134,7 +137,7 @@ def score_totals(coursework: DataFrame, subsets: Subsets = ALL_ROWS) -> DataFram
             f"{weighted_mean(points, weight)} as {prefix}early_weighted_avg_score",
             f"max(if({condition}, failed_assessment, 0)) as {prefix}early_failed_assessment",
         ]
-    return with_student(coursework).groupBy(*ENROLMENT).agg(*map(F.expr, measures))
+    return with_enrolment(coursework).groupBy(*ENROLMENT).agg(*map(F.expr, measures))
 
 
 def weighted_mean(points: str, weight: str) -> str:

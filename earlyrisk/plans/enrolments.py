@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlyrisk.columns import CLICK_PREDICTORS, COURSE, ENROLMENT, FEATURE_COLUMNS, ID, LABEL, SCORE_PREDICTORS
+from earlyrisk.columns import CLICK_PREDICTORS, ENROLMENT, FEATURE_COLUMNS, ID, LABEL, SCORE_PREDICTORS
 from earlyrisk.functions.encoding import binary_code, composite_id, ordinal_code, outcome_label
-from earlyrisk.operators.joins import lookup
+from earlyrisk.operators.joins import join_on
 from earlyrisk.plans import early
 from earlyrisk.settings import Settings
 from earlyrisk.sources.catalog import Catalog
@@ -54,15 +54,9 @@ def coursework_to_cutoff(tables: Catalog, settings: Settings) -> DataFrame:
 def enrolment_records(tables: Catalog, settings: Settings, *totals: DataFrame) -> DataFrame:
     """Every enrolment with its id, registration days and cutoff, and its row of each table of ``totals``."""
     info, registration, courses = tables.open(*ENROLMENT_TABLES).values()
-    records = lookup(
-        info.select(*SCHEMAS["student_info"]),
-        early.course_cutoffs(courses, settings),
-        COURSE,
-        "left",
-        spread_by=["id_student"],
-    )
+    records = early.with_cutoff(info.select(*SCHEMAS["student_info"]), courses, settings, spread_by=["id_student"])
     for details in (registration.select(*SCHEMAS["student_registration"]), *totals):
-        records = records.join(details, ENROLMENT, "left")
+        records = join_on(records, details, ENROLMENT, "left", settings.null_keys_match)
     return records.withColumn(ID, composite_id(ENROLMENT))
 
 

@@ -1,14 +1,35 @@
-"""The features that models learn from."""
+"""The features that models learn from.
+
+Levels are fitted on all enrolments, before any filter or split, so that every model has the same features.
+"""
 
 from __future__ import annotations
 
-from earlyrisk.columns import NUMERIC_PREDICTORS, TEXT_PREDICTORS
-from earlyrisk.operators.one_hot import FeatureSpace
-from earlyrisk.plans import enrolments
+from pyspark.sql import DataFrame
+
+from earlyrisk.columns import FEATURE_COLUMNS, NUMERIC_PREDICTORS, TEXT_PREDICTORS
+from earlyrisk.operators.one_hot import FeatureSpace, indicator_levels
+from earlyrisk.plans.enrolments import FEATURE_TABLES, feature_table, respelt
+from earlyrisk.session import materialize, side_by_side
 from earlyrisk.settings import Settings
 from earlyrisk.sources.catalog import Catalog
 
 
+def predictor_levels(tables: Catalog, settings: Settings) -> DataFrame:
+    """The levels of the text predictors that get an indicator."""
+    return indicator_levels(respelt(tables["student_info"], settings), TEXT_PREDICTORS)
+
+
 def feature_space(tables: Catalog, settings: Settings) -> FeatureSpace:
-    """Fit the levels on all enrolments, before any filter or split, so that every model has the same features."""
-    return FeatureSpace.fit(enrolments.respelt(tables["student_info"], settings), NUMERIC_PREDICTORS, TEXT_PREDICTORS)
+    """The numeric predictors and those indicators, as the layout of a model's vectors."""
+    return FeatureSpace.fit(respelt(tables["student_info"], settings), NUMERIC_PREDICTORS, TEXT_PREDICTORS)
+
+
+def model_input(tables: Catalog, settings: Settings, *extra_columns: str) -> tuple[DataFrame, FeatureSpace]:
+    """The feature table, computed once for the many passes that training makes, and its feature space."""
+    tables.open(*FEATURE_TABLES)
+    return side_by_side(
+        tables.spark,
+        lambda: materialize(feature_table(tables, settings, [*FEATURE_COLUMNS, *extra_columns])),
+        lambda: feature_space(tables, settings),
+    )

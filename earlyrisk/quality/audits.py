@@ -39,7 +39,7 @@ def filter_funnel(spark: SparkSession, source: Source, settings: Settings = DEFA
     """Account for every click, submission and enrolment: kept for the features, or dropped and why."""
     tables = Catalog(spark, source)
     courses = tables.open(*enrolments.FEATURE_TABLES)["courses"]
-    clicks = early.clicks_with_cutoff(tables["student_vle"], courses, settings)
+    clicks = early.with_cutoff(tables["student_vle"], courses, settings, early.CLICK_SPREAD)
     submissions = early.submissions_with_cutoff(tables["student_assessment"], tables["assessments"], courses, settings)
     submissions = submissions.withColumn("is_coursework", early.is_coursework(settings))
     funnels = {

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlyrisk.columns import LABEL, PREDICTORS
-from earlyrisk.operators.correlation import correlation_matrix, correlations, doubles
+from earlyrisk.columns import LABEL, NUMERIC_PREDICTORS, PREDICTORS, TEXT_PREDICTORS
+from earlyrisk.operators.correlation import correlation_matrix, correlations, doubles, indicator_correlations
 from earlyrisk.operators.ranking import top
 from earlyrisk.operators.reshape import numeric_columns
 from earlyrisk.plans.enrolments import feature_table, labelled_features
-from earlyrisk.plans.model_input import feature_space
+from earlyrisk.plans.model_input import predictor_levels
+from earlyrisk.session import materialize
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
@@ -33,13 +34,15 @@ def numeric_correlations(features: DataFrame) -> DataFrame:
 def top_features_by_correlation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """List the model features, indicators included, that correlate most strongly with passing, in either direction."""
     tables = Catalog(spark, source)
-    rows, space = labelled_features(tables, settings, PREDICTORS), feature_space(tables, settings)
-    label_index = len(space.names)
+    rows = materialize(labelled_features(tables, settings, PREDICTORS))
+    label_index = len(NUMERIC_PREDICTORS)
     with_label = [(index, label_index) for index in range(label_index)]
+    of_numbers = correlations(rows, doubles([*NUMERIC_PREDICTORS, LABEL]), with_label)
+    of_levels = indicator_correlations(rows, TEXT_PREDICTORS, LABEL)
     candidates = (
-        correlations(rows, F.concat(space.values(), doubles([LABEL])), with_label)
+        of_numbers.withColumn("feature", F.get(F.lit(NUMERIC_PREDICTORS), "a"))
+        .unionByName(of_levels.join(predictor_levels(tables, settings), ["column", "value"]), allowMissingColumns=True)
         .where("corr is not null")
-        .withColumn("feature", F.get(F.lit(space.names), "a"))
     )
     strongest_first = [F.round(F.abs("corr"), TIE_DECIMALS).desc(), "feature"]
     return top(candidates, strongest_first, settings.reported_features).select("position", "feature", "n", "corr")

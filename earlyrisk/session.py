@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JError
@@ -26,16 +26,22 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Growing trees shuffles many small objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording the Python call site of every column takes longer than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Unless the cluster chooses otherwise, streaming state is kept off the heap, as it grows with the enrolments.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SCRATCH_PREFIX = "earlyrisk-scratch"
 
 _block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
@@ -45,8 +51,11 @@ _scratch_lock = threading.Lock()
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("earlyrisk").config(map={**SESSION_DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("earlyrisk").config(map={**SESSION_OPTIONS, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, default in STATE_STORE_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -138,6 +147,11 @@ def in_parallel(
         return [future.result() for future in started]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
+    """The results of independent steps, run at the same time."""
+    return tuple(in_parallel(spark, lambda step: step(), steps))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows, such as model coefficients, that needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -60,6 +60,7 @@ class Settings:
         failing_results: The results that are expected among those labelled 0.
         unknown_imd: The deprivation band given to students without one.
         level_aliases: Per column, spellings to replace before coding.
+        null_keys_match: Whether, in building the feature table, a null key matches a null key.
         click_bins: Number of equally filled bands of early clicks.
         test_pct: Share of the labelled enrolments, in percent, held out from training.
         reported_features: Length of the top-features lists.
@@ -78,6 +79,7 @@ class Settings:
     imd_levels: Sequence[str] = IMD_LEVELS
     unknown_imd: str = "Unknown"
     level_aliases: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    null_keys_match: bool = False
     click_bins: int = 4
     test_pct: int = 20
     seed: int = 42

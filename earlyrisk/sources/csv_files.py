@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earlyrisk.functions.csv_text import MISSING_MARKS, inferred_type, missing_as_null, parse
+from earlyrisk.functions.csv_text import MISSING_MARKS, inferred_type, missing_as_null, parse, split_fields
 from earlyrisk.session import in_parallel
 from earlyrisk.sources.folders import Folder
 from earlyrisk.sources.schemas import SCHEMAS, Columns
@@ -40,6 +40,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_UNEVEN_ROW = "_uneven_row"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -67,10 +68,10 @@ def read_csv(
 
     Empty fields and missing marks become null, and nothing is trimmed. Columns
     that are not declared are kept: typed from all their values, or as text
-    without ``infer_others``. Using a value that doesn't fit its declared type
-    is an error, and so are pieces whose headers differ.
+    without ``infer_others``. Using a value that doesn't fit its declared type is
+    an error, as are a row with more fields than the header and pieces whose headers differ.
     """
-    fields = spark.read.options(**_DIALECT).csv(path, multiLine=_may_span_lines(spark, path), enforceSchema=False)
+    fields = _text_fields(spark, path)
     texts = {name: missing_as_null(_by_name(name), missing_marks) for name in fields.columns}
     types = dict(declared or {})
     others = [name for name in texts if name not in types]
@@ -80,6 +81,18 @@ def read_csv(
     return fields.select(*[_typed(text, types.get(name, "string"), name).alias(name) for name, text in texts.items()])
 
 
+def _text_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The fields as text. Spark marks short and long rows alike, and would silently cut the long ones off."""
+    options = {**_DIALECT, "multiLine": _may_span_lines(spark, path), "enforceSchema": False, "columnPruning": False}
+    header = spark.read.options(**options).csv(path).schema
+    names = header.fieldNames()
+    reader = spark.read.schema(header.add(_UNEVEN_ROW, "string")).options(**options)
+    too_long = F.array_size(split_fields(F.col(_UNEVEN_ROW))) > len(names)
+    complaint = F.concat_ws("", F.lit(f"Too many fields in {path} at {names[0]} "), _by_name(names[0]))
+    checked = F.when(too_long, F.raise_error(complaint)).otherwise(True)
+    return reader.csv(path, columnNameOfCorruptRecord=_UNEVEN_ROW).where(checked).drop(_UNEVEN_ROW)
+
+
 def _by_name(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 

@@ -63,6 +63,7 @@ class TableStore:
     def refresh(self) -> None:
         """Catch up with the commits that another process has made."""
         with self._lock:
+            # Records are numbered without gaps, so doubling and halving steps find the last in a few looks.
             known, step = self._sequence, 1
             while step:
                 if self._records.has(_record_name(self._sequence + step)):

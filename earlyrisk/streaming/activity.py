@@ -41,7 +41,7 @@ class CourseDailyActivity(StreamJob):
             "if(reason is null, sum_click, null) as sum_click",
             "int(reason is not null) as late_rows",
         )
-        newcomers = self._first_visits_of_the_day(early.with_student(batch.where("reason is null")), commit)
+        newcomers = self._first_visits_of_the_day(early.with_enrolment(batch.where("reason is null")), commit)
         figures = _added_up(traffic.unionByName(newcomers, allowMissingColumns=True))
         if self.store.has(self.table):
             figures = materialize(figures)

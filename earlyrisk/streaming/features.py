@@ -19,7 +19,7 @@ def running_engagement(clicks: DataFrame, tables: Catalog, settings: Settings) -
     The state holds the set of active days, of which there are only as many as lie before the cutoff.
     """
     return (
-        early.with_student(early.early_clicks(clicks, tables["courses"], settings))
+        early.with_enrolment(early.early_clicks(clicks, tables["courses"], settings))
         .groupBy(*ENROLMENT)
         .agg(
             F.expr("coalesce(sum(sum_click), 0) as sum_click"),
@@ -67,7 +67,7 @@ class FailureAlerts(StreamJob):
     table = "failure_alerts"
 
     def __init__(self, submissions: DataFrame, tables: Catalog, store: TableStore, settings: Settings = DEFAULTS):
-        failures = early.with_student(_early_coursework(submissions, tables, settings)).where("failed_assessment = 1")
+        failures = early.with_enrolment(_early_coursework(submissions, tables, settings)).where("failed_assessment = 1")
         super().__init__(failures.select(*ENROLMENT, "id_assessment", "date_submitted", "score"), store)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:

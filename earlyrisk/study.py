@@ -22,7 +22,7 @@ from earlyrisk.quality.profiles import missing_before_and_after, table_summary
 from earlyrisk.reports.correlations import numeric_correlations
 from earlyrisk.reports.distributions import DENSITY_POINTS, HISTOGRAM_BINS
 from earlyrisk.reports.outcomes import click_bin_rates
-from earlyrisk.session import in_parallel, materialize
+from earlyrisk.session import in_parallel, materialize, side_by_side
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.schemas import STUDY_TABLES
@@ -50,10 +50,9 @@ def full_study_run(
     A stopped run is resumed by starting it again with the same ``output``.
     """
     study = Study(Catalog(spark, source), TableStore(spark, output), settings)
-    names = study.write_features()
-    for written in in_parallel(spark, lambda step: step(), [study.write_reports, study.write_model]):
-        names += written
-    return stack({name: _size_of(study.store.read(name)) for name in names}, "result_name")
+    features = study.write_features()
+    reports, model = side_by_side(spark, study.write_reports, study.write_model)
+    return stack({name: _size_of(study.store.read(name)) for name in [*features, *reports, *model]}, "result_name")
 
 
 def _size_of(rows: DataFrame) -> DataFrame:

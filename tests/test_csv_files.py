@@ -53,6 +53,16 @@ def test_a_word_in_a_declared_number_column_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), {"credits": "int"}).collect()
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_a_short_row_is_padded_and_a_long_one_is_an_error(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    (tmp_path / "short.csv").write_text('id,region,band\n1,"North"\n2,South,a\n')
+    (tmp_path / "long.csv").write_text('id,region,band\n7,East, Isles,"b"\n2,South,a\n')
+    assert rows_of(read_csv(spark, str(tmp_path / "short.csv"))) == [(1, "North", None), (2, "South", "a")]
+    with pytest.raises(SparkRuntimeException, match="Too many fields in .*long.csv at id 7"):
+        read_csv(spark, str(tmp_path / "long.csv"), infer_others=False).count()
+
+
 def test_pieces_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from earlyrisk import Settings, TableStore, features, reports
+from earlyrisk import Settings, TableStore, features, models, reports
 from earlyrisk.columns import FEATURE_COLUMNS, ID
 from earlyrisk.features.core import FEATURES_TABLE, RepeatedEnrolmentError
 from earlyrisk.operators.quantiles import EqualEdgesError
@@ -64,6 +64,20 @@ def test_extra_columns_and_column_order_do_not_matter(spark, tiny):
     assert rows_of(features.enrolment_features(spark, shuffled)) == in_order(FEATURES)
 
 
+@pytest.mark.parametrize("match, added", [(False, []), (True, [("nan_AAA_2013J", -7, 0)])])
+def test_null_keys_match_only_on_request_and_never_gather_events(spark, match, added):
+    nameless = {
+        "student_info": [(None, *TABLES["student_info"][0][1:])],
+        "student_registration": [(None, "AAA", "2013J", -7, None)],
+        "student_vle": [(None, "AAA", "2013J", 1, 1, 5, 1)],
+    }
+    tables = as_frames(spark, {name: rows + nameless.get(name, []) for name, rows in TABLES.items()})
+    table = features.enrolment_features(spark, tables, settings=Settings(null_keys_match=match))
+    is_added = F.col(ID).startswith("nan")
+    assert rows_of(table.where(~is_added)) == in_order(FEATURES)
+    assert rows_of(table.where(is_added).select(ID, "date_registration", "sum_click")) == added
+
+
 def test_aliases_repair_misspelt_levels(spark, tiny):
     coded = features.encoded_enrolments(spark, tiny, Settings(level_aliases=COMMON_ALIASES))
     assert rows_of(coded.where("id_student in (2, 5)").select("id_student", "age_band", "imd_band")) == [
@@ -108,6 +122,15 @@ def test_outcome_rates_need_only_the_tables_they_use(spark, tiny):
     assert rows_of(reports.rate_by_early_failure(spark, without_clicks)) == [(0, 1, 3, 0.25, 0.75), (1, 1, 0, 1.0, 0.0)]
 
 
+def test_later_rows_get_the_stored_features(spark, tiny, tmp_path):
+    first = models.one_hot_features(spark, tiny, tmp_path)
+    # The dropped region is East, although its only enrolment is not in the feature table.
+    indicators = first.where("feature_index >= 13").select("feature_index", "feature").distinct()
+    assert [name for _, name in rows_of(indicators)][:2] == ["region_North", "region_South"]
+    fewer = {**tiny, "student_info": tiny["student_info"].where("id_student = 5")}
+    assert rows_of(models.one_hot_features(spark, fewer, tmp_path)) == rows_of(first.where(f"{ID} = '5_BBB_2014B'"))
+
+
 def test_equal_quartile_edges_stop_the_job(spark, tiny):
     with pytest.raises(EqualEdgesError, match=r"two edges are equal in \[0.0, 0.0, 5.0, 7.0, 12.0\]"):
         reports.click_quartile_bins(spark, tiny)

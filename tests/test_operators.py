@@ -13,7 +13,7 @@ from earlyrisk.operators.correlation import correlation_matrix, doubles
 from earlyrisk.operators.crosstab import association
 from earlyrisk.operators.density import kernel_densities
 from earlyrisk.operators.metrics import class_report, roc_auc
-from earlyrisk.operators.one_hot import FeatureSpace
+from earlyrisk.operators.one_hot import FeatureSpace, indicator_levels, numbered_levels, sparse_features
 from earlyrisk.operators.quantiles import lower_quantile, quantile, ranked_values, with_quantile_bins
 from earlyrisk.operators.ranking import row_numbers, running_totals, top
 from earlyrisk.operators.sampling import training_quotas, with_stratified_side
@@ -203,10 +203,13 @@ def test_indicators_drop_the_first_level_by_code_point(spark, tmp_path):
     later = small_frame(spark, rows, "id int, n int, c string, d string")
     vectors = [row[0] for row in later.select(space.values(fill=-1.0)).collect()]
     assert vectors == [[2, 1, 0, 0], [-1, 0, 0, 0], [0, 0, 0, 0]]
-    assert rows_of(space.nonzero_values(later, ["id"])) == [(1, 0, "n", 2.0), (1, 1, "c_b", 1.0), (2, 0, "n", None)]
+    levels = numbered_levels(indicator_levels(seen, ["c", "d"]), ["c", "d"], first_index=1)
+    assert [row.feature for row in levels.orderBy("feature_index").collect()] == space.names[1:]
+    sparse = sparse_features(later, "id", ["n"], ["c", "d"], levels)
+    assert rows_of(sparse) == [(1, 0, "n", 2.0), (1, 1, "c_b", 1.0), (2, 0, "n", None)]
 
 
-def test_an_identifier_is_refused_as_a_category(spark, monkeypatch):
-    monkeypatch.setattr(one_hot, "MAX_LEVELS", 5)
-    with pytest.raises(ValueError, match="more than 5 levels"):
+def test_an_identifier_is_refused_as_a_model_feature(spark, monkeypatch):
+    monkeypatch.setattr(one_hot, "MAX_MODEL_INDICATORS", 4)
+    with pytest.raises(ValueError, match="more than 4 indicators"):
         FeatureSpace.fit(spark.range(6), [], ["id"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earlyrisk import Catalog, features, quality, reports
-from earlyrisk.columns import ENROLMENT
+from earlyrisk.columns import CLICK_PREDICTORS, ENROLMENT
 from earlyrisk.plans import early
 from earlyrisk.plans.enrolments import feature_table
 from earlyrisk.settings import DEFAULTS
@@ -57,6 +57,15 @@ def test_the_large_joins_share_one_shuffle_per_side(spark, small_school):
     assert (plan.count("SortMergeJoin"), shuffle_keys.count(ENROLMENT), len(shuffle_keys)) == (3, 4, 5)
 
 
+def test_tables_bucketed_by_enrolment_are_aggregated_and_joined_without_a_shuffle(spark, small_school):
+    tables = Catalog(spark, small_school).open("courses", "student_info", "student_registration", "student_vle")
+    for name in tables.keys() - {"courses"}:
+        tables[name].write.bucketBy(4, *ENROLMENT).saveAsTable(name)
+        tables[name] = spark.table(name)
+    plan = plan_of(feature_table(Catalog(spark, tables), DEFAULTS, CLICK_PREDICTORS))
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_a_report_does_not_read_events_that_it_does_not_need(spark, small_school):
     rates = reports.rate_by_module(spark, small_school)
     assert not scans_of(rates, "student_vle") and not scans_of(rates, "student_assessment")

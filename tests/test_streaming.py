@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from earlyrisk import Catalog, ForestSettings, Settings, TableStore, streaming
 from earlyrisk.columns import CLICK_PREDICTORS, ID
 from earlyrisk.models.forest import RiskForest
-from earlyrisk.models.holdout import model_input
+from earlyrisk.plans.model_input import model_input
 from tests.support import Stop, as_frames, in_order, rows_of, stop_before_publishing, write_table
 from tests.tiny_school import TABLES
 
