@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from earlyrisk import features, ingest, models, quality, reports, streaming, study
+from earlyrisk.errors import InputError
 from earlyrisk.session import build_session
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
@@ -44,8 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for command, jobs in {"run": BATCH_JOBS, "stream": STREAM_JOBS}.items():
             for name, job in jobs.items():
                 print(f"{command} {name}: {inspect.getdoc(job).splitlines()[0]}")
-    else:
+        return
+    try:
         options.action(build_session(options.master), options).show(options.rows, truncate=40)
+    except InputError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:

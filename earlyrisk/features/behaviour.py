@@ -60,7 +60,11 @@ def weekly_engagement_snapshots(spark: SparkSession, source: Source, settings: S
 
 
 def activity_type_engagement(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Break each enrolment's early clicks, days and visited sites down by the kind of resource."""
+    """Break each enrolment's early clicks, days and visited sites down by the kind of resource.
+
+    One row per enrolment and ``activity_type``; a site that is unlisted or has no type counts as
+    ``unknown``.
+    """
     tables = Catalog(spark, source)
     sites = tables.open("vle", *enrolments.CLICK_TABLES)["vle"].select("id_site", "activity_type")
     clicks = early.with_enrolment(enrolments.clicks_to_cutoff(tables, settings))
@@ -83,7 +87,11 @@ def activity_type_engagement(spark: SparkSession, source: Source, settings: Sett
 
 
 def inactivity_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure each enrolment's rhythm: its longest streak, its longest silence and the days since its last visit."""
+    """Measure each enrolment's rhythm: its longest streak, its longest silence and the days since its last visit.
+
+    One row per enrolment with an active day. Visits on days 3, 4 and 9 make a streak of 2 and a gap
+    of 4.
+    """
     clicks = early.with_enrolment(enrolments.clicks_to_cutoff(Catalog(spark, source), settings))
     key = [*ENROLMENT, "cutoff_day"]
     blocks = early.click_blocks(clicks.withColumn("cutoff_day", F.floor("early_cutoff")), key)

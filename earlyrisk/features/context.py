@@ -18,7 +18,10 @@ WITHDRAWN = "Withdrawn"
 
 
 def course_relative_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Express early clicks and scores as z-scores and percentiles within the course, so that courses compare."""
+    """Express early clicks and scores as z-scores and percentiles within the course, so that courses compare.
+
+    Ties share their middle rank. A z-score is null in a course where everyone has the same value.
+    """
     columns = [ID, *COURSE, "sum_click", "early_weighted_avg_score"]
     values = enrolments.feature_table(Catalog(spark, source), settings, columns).selectExpr(
         ID, *COURSE, "double(sum_click) as click", f"round(early_weighted_avg_score, {SCORE_DECIMALS}) as score"
@@ -28,7 +31,11 @@ def course_relative_features(spark: SparkSession, source: Source, settings: Sett
 
 
 def prior_history_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each enrolment the student's record from strictly earlier presentations, which cannot leak its outcome."""
+    """Give each enrolment the student's record from strictly earlier presentations, which cannot leak its outcome.
+
+    Earlier enrolments, passes, withdrawals and clicks are counted over all modules.
+    ``parallel_enrolments`` are the student's other courses in the same presentation.
+    """
     info, clicks = Catalog(spark, source).open("student_info", "student_vle").values()
     term = ["id_student", "code_presentation"]
     result = F.col("final_result")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earlyrisk.columns import CLICK_PREDICTORS, ENROLMENT, FEATURE_COLUMNS, ID, LABEL
+from earlyrisk.errors import RepeatedEnrolmentError
 from earlyrisk.plans import early, enrolments
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
@@ -15,21 +16,23 @@ from earlyrisk.sources.store import TableStore
 FEATURES_TABLE = "enrolment_features"
 
 
-class RepeatedEnrolmentError(ValueError):
-    """An enrolment comes twice, usually because a key is repeated in an input table."""
-
-
 def early_activity(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store the click records dated up to their course's cutoff, so that later work need not read the whole log."""
+    """Store the click records dated up to their course's cutoff, so that later work need not read the whole log.
+
+    Records stay as they are, repeats and nulls included, and gain their ``early_cutoff``.
+    """
     tables = Catalog(spark, source)
     extract = enrolments.clicks_to_cutoff(tables, settings).select(*tables["student_vle"].columns, "early_cutoff")
     return TableStore(spark, output).save("early_activity", extract)
 
 
 def early_submissions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the scored coursework handed in by the cutoff, each piece with its fail flag and weighted score."""
+    """List the scored coursework handed in by the cutoff, each piece with its fail flag and weighted score.
+
+    The day of handing in decides, not the due day. Resubmissions and repeated rows all stay.
+    """
     coursework = enrolments.coursework_to_cutoff(Catalog(spark, source), settings)
     days = [name for name in ("date_submitted", ARRIVAL_DAY) if name in coursework.columns]
     return coursework.select(
@@ -38,13 +41,19 @@ def early_submissions(spark: SparkSession, source: Source, settings: Settings =
 
 
 def engagement_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total each enrolment's clicks and active days up to the cutoff."""
+    """Total each enrolment's clicks and active days up to the cutoff.
+
+    One row per enrolment with an early record. A repeated record adds clicks but no day.
+    """
     clicks = enrolments.clicks_to_cutoff(Catalog(spark, source), settings)
     return early.click_totals(clicks).select(*ENROLMENT, *CLICK_PREDICTORS)
 
 
 def assessment_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each enrolment's weighted mean score up to the cutoff, and whether any of that work failed."""
+    """Give each enrolment's weighted mean score up to the cutoff, and whether any of that work failed.
+
+    One row per enrolment with early coursework. The mean is null if the weights add up to 0.
+    """
     coursework = enrolments.coursework_to_cutoff(Catalog(spark, source), settings)
     return early.score_totals(coursework).select(*ENROLMENT, "early_weighted_avg_score", "early_failed_assessment")
 
@@ -55,7 +64,11 @@ def combined_enrolments(spark: SparkSession, source: Source, settings: Settings
 
 
 def encoded_enrolments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Code every enrolment's demographics as numbers, and its result as passed or not."""
+    """Code every enrolment's demographics as numbers, and its result as passed or not.
+
+    A code is the position in the settings' list of levels. An unlisted value gives -1, or null for
+    gender and disability.
+    """
     coded = enrolments.encode(Catalog(spark, source)["student_info"], settings)
     return coded.select(*ENROLMENT, "gender", "disability", "age_band", "highest_education", "imd_band", LABEL)
 

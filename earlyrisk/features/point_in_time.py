@@ -19,7 +19,11 @@ CUTOFF_PCTS = (10, 25, 50, 75)
 def features_at_cutoffs(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, cutoff_pcts: Sequence[int] = CUTOFF_PCTS
 ) -> DataFrame:
-    """Build the feature table for several cutoffs at once, to study what is gained by waiting."""
+    """Build the feature table for several cutoffs at once, to study what is gained by waiting.
+
+    One row per ``cutoff_pct`` and enrolment still running then. Each cutoff applies to clicks,
+    submissions and withdrawals alike.
+    """
     return feature_tables(Catalog(spark, source), settings, cutoff_pcts)
 
 

@@ -53,7 +53,11 @@ def csv_catalog_load(spark: SparkSession, source: Source, manifest: Mapping[str,
 
 
 def csv_infer_types(spark: SparkSession, source: Source, text_columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Work out the schema of every delivered file from all of its values, so that one stray word is noticed."""
+    """Work out the schema of every delivered file from all of its values, so that one stray word is noticed.
+
+    One row per file and header field. A column is ``bigint``, ``double`` or ``string``, or
+    ``unknown`` without values; the ``text_columns`` are always ``string``.
+    """
     files = CsvLines(Catalog(spark, source)["csv_lines"])
     observed = (
         files.data_lines()

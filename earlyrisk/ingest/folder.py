@@ -6,10 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earlyrisk.errors import MissingTableError
 from earlyrisk.features.core import enrolment_features
 from earlyrisk.plans.enrolments import FEATURE_TABLES
 from earlyrisk.settings import DEFAULTS, Settings
-from earlyrisk.sources.catalog import MissingTableError
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder
 
 

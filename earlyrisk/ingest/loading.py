@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlyrisk.columns import COURSE, ENROLMENT
+from earlyrisk.columns import ENROLMENT
 from earlyrisk.functions.encoding import folder_name
 from earlyrisk.operators.joins import lookup
 from earlyrisk.sources.catalog import Catalog, Source
@@ -20,6 +20,10 @@ ENROLMENT_FILES = (FILE_NAMES["student_info"],)
 # Senders spell the click file in two ways.
 CLICK_FILES = (FILE_NAMES["student_vle"], "studentVle.csv")
 
+# Adaptive execution adds more writers for a course that needs them.
+MIN_WRITERS_PER_COURSE = 16
+
+_COURSE_FOLDERS = {"module": "code_module", "presentation": "code_presentation"}
 _ENROLMENT_COLUMNS = exported_columns("student_info")
 
 
@@ -43,16 +47,22 @@ def csv_ingest_activity(spark: SparkSession, source: Source, output: str | None
     files = _not_yet_loaded(_lines_of(Catalog(spark, source)["csv_lines"], CLICK_FILES), store, "loaded_click_files")
     if files:
         with files.good_and_bad(exported_columns("student_vle")) as (good, bad), store.commit() as commit:
-            # The codes are unchecked text, and one that cannot name a folder must not stop the load.
-            folders = {name.removeprefix("code_"): folder_name(F.col(name)) for name in COURSE}
-            by_course = good.withColumns(folders).hint("rebalance", *folders)
-            loaded = commit.append("clicks", by_course, partition_by=list(folders))
+            loaded = commit.append("clicks", _gathered_by_course(good), partition_by=list(_COURSE_FOLDERS))
             quarantined = commit.append("quarantined_click_lines", bad)
             commit.append("click_line_counts", _line_counts(loaded, quarantined))
             commit.append("loaded_click_files", files.headers.select(*FILE))
-    return store.read("click_line_counts").groupBy("export_id", "status").agg(
-        F.sum("n_lines").alias("n_lines"), F.sum("sum_click").alias("sum_click")
-    )
+    counts = store.read("click_line_counts").groupBy("export_id", "status")
+    return counts.agg(F.sum("n_lines").alias("n_lines"), F.sum("sum_click").alias("sum_click"))
+
+
+def _gathered_by_course(clicks: DataFrame) -> DataFrame:
+    """Add the course's folder names, and deal each course's rows to a few tasks, which gives few but even files.
+
+    The codes are unchecked text, and one that cannot name a folder must not stop the load.
+    """
+    folders = {folder: folder_name(F.col(code)) for folder, code in _COURSE_FOLDERS.items()}
+    salted = clicks.withColumns({**folders, "writer": F.pmod("line_no", F.lit(MIN_WRITERS_PER_COURSE))})
+    return salted.hint("rebalance", *folders, "writer").drop("writer")
 
 
 def _line_counts(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlyrisk.errors import InputError
 from earlyrisk.functions.numbers import finite
 from earlyrisk.operators.joins import lookup
 from earlyrisk.plans import early, enrolments
@@ -35,7 +36,11 @@ MAX_ASSESSMENTS = 1_000_000
 
 
 def ability_difficulty_fit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each student's expected score on an average assessment, and each assessment's for an average student."""
+    """Give each student's expected score on an average assessment, and each assessment's for an average student.
+
+    Fitted on all early coursework, across courses. Few scores pull an estimate towards the overall
+    mean.
+    """
     coursework = early.with_enrolment(enrolments.coursework_to_cutoff(Catalog(spark, source), settings))
     return adjusted_scores(coursework.where(f"{finite('score')} is not null"))
 
@@ -48,7 +53,7 @@ def adjusted_scores(scores: DataFrame, penalty: float = PENALTY) -> DataFrame:
     )
     per_assessment = cells.groupBy("id_assessment").sum("n", "total").take(MAX_ASSESSMENTS + 1)
     if len(per_assessment) > MAX_ASSESSMENTS:
-        raise ValueError(f"Cannot fit effects for more than {MAX_ASSESSMENTS} assessments")
+        raise InputError(f"Cannot fit effects for more than {MAX_ASSESSMENTS} assessments")
     schema = "kind string, id bigint, n_scores bigint, adjusted_score double"
     if not per_assessment:
         return small_frame(spark, [], schema)

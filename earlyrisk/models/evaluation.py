@@ -23,7 +23,10 @@ AUDITED_ATTRIBUTES = ["gender", "age_band", "imd_band", "disability", "code_modu
 
 
 def risk_model(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Train the forest on the training side, and give each test enrolment its probability of passing."""
+    """Train the forest on the training side, and give each test enrolment its probability of passing.
+
+    One row per labelled enrolment. Training rows have no probability and no prediction.
+    """
     return HoldOut.of(Catalog(spark, source), settings).scored.select(*SCORE_COLUMNS)
 
 
@@ -40,7 +43,11 @@ def held_out_metrics(scores: DataFrame) -> DataFrame:
 
 
 def risk_calibration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare predicted risk with the observed fail rate in ten bands, to see if risks can be taken at face value."""
+    """Compare predicted risk with the observed fail rate in ten bands, to see if risks can be taken at face value.
+
+    Band 0 holds the test rows with a risk below 0.1, and so on. In a calibrated forest,
+    ``mean_risk`` is close to ``fail_rate``.
+    """
     test = HoldOut.of(Catalog(spark, source), settings).scored_test
     banded = test.selectExpr(LABEL, f"1 - {PROBABILITY} as risk").withColumn(
         "band", F.expr(f"least(floor({RISK_BANDS} * risk), {RISK_BANDS - 1})")
@@ -68,7 +75,10 @@ def risk_calibration(spark: SparkSession, source: Source, settings: Settings = D
 
 
 def outreach_gains(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how many failures are caught by contacting each course's riskiest 5%, 10%, ..., to size the outreach."""
+    """Show how many failures are caught by contacting each course's riskiest 5%, 10%, ..., to size the outreach.
+
+    Measured on the test side. Each course's share is rounded up to whole enrolments.
+    """
     test = HoldOut.of(Catalog(spark, source), settings).scored_test
     ranked = row_numbers(test.select(ID, *COURSE, LABEL, PROBABILITY), COURSE, [PROBABILITY, ID])
     # The smallest share, rounded up to whole enrolments, that reaches this rank.
@@ -85,7 +95,11 @@ def outreach_gains(spark: SparkSession, source: Source, settings: Settings = DEF
 
 
 def subgroup_error_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare missed failures and false alarms across groups of students, to see whom the forest serves worse."""
+    """Compare missed failures and false alarms across groups of students, to see whom the forest serves worse.
+
+    One row per attribute and level. ``n_labelled`` is the size of the whole group; the other
+    figures are from its test rows.
+    """
     scored = HoldOut.of(Catalog(spark, source), settings).scored
     return (
         melt(scored, [LABEL, PREDICTION], AUDITED_ATTRIBUTES, "attribute", "string")

@@ -31,7 +31,10 @@ _RULE_SCHEMA = (
 
 
 def forest_explanations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Break every enrolment's risk down into a base rate and one contribution per predictor."""
+    """Break every enrolment's risk down into a base rate and one contribution per predictor.
+
+    It covers enrolments with and without a result; see ``risk_contributions`` for the columns.
+    """
     features, space = model_input(Catalog(spark, source), settings)
     return risk_contributions(features, HoldOut(features, space, settings).forest)
 

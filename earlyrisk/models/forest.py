@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL
+from earlyrisk.errors import InputError
 from earlyrisk.operators.one_hot import FeatureSpace
 from earlyrisk.operators.sampling import in_stable_order
 from earlyrisk.settings import Settings
@@ -49,7 +50,7 @@ class RiskForest:
         """Grow bootstrapped Gini trees on labelled rows. The same rows always give the same forest."""
         count = rows.count()
         if not count:
-            raise ValueError("There are no labelled enrolments to train on")
+            raise InputError("There are no labelled enrolments to train on")
         weights = [weight] if weight else []
         training = in_stable_order(rows, ID, count).select(
             F.col(LABEL).alias("label", metadata=_TWO_CLASSES), feature_vector(space).alias("features"), *weights

@@ -26,7 +26,10 @@ _NONE_SHUFFLED = "none"
 
 
 def forest_importances(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank the forest's features by how much impurity their splits remove."""
+    """Rank the forest's features by how much impurity their splits remove.
+
+    The importances add up to 1. Each indicator is a feature of its own.
+    """
     return importance_table(spark, HoldOut.of(Catalog(spark, source), settings).forest, settings)
 
 
@@ -39,7 +42,10 @@ def importance_table(spark: SparkSession, forest: RiskForest, settings: Settings
 
 
 def corr_top_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Correlate the forest's most important features, to see which of them tell the same story."""
+    """Correlate the forest's most important features, to see which of them tell the same story.
+
+    One row per ordered pair of them, over all labelled enrolments.
+    """
     holdout = HoldOut.of(Catalog(spark, source), settings)
     return top_feature_correlations(holdout.rows, holdout.forest, settings)
 
@@ -97,7 +103,11 @@ def shuffled_variants(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def partial_dependence(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show the mean probability of passing with a key predictor set to each of its deciles, all else unchanged."""
+    """Show the mean probability of passing with a key predictor set to each of its deciles, all else unchanged.
+
+    One row per predictor and ``decile``. Every labelled enrolment is scored as if it had that
+    ``grid_value``.
+    """
     holdout = HoldOut.of(Catalog(spark, source), settings)
     deciles = F.array(*[lower_quantile(tenths, 10) for tenths in DECILES])
     grid = materialize(

@@ -62,14 +62,21 @@ class LogisticModel:
 
 
 def logistic_baseline(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report by what factor one standard deviation more of each numeric predictor changes the odds of passing."""
+    """Report by what factor one standard deviation more of each numeric predictor changes the odds of passing.
+
+    One row per predictor and one for the intercept; no rows unless both outcomes occur.
+    """
     features = feature_table(Catalog(spark, source), settings, [LABEL, *NUMERIC_PREDICTORS])
     model = LogisticModel.fit(materialize(labelled(features)))
     return small_frame(spark, model.odds_ratios() if model else [], "term string, odds_ratio double")
 
 
 def logistic_risk_reasons(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give every enrolment its odds of passing and name the predictor that counts most against it."""
+    """Give every enrolment its odds of passing and name the predictor that counts most against it.
+
+    ``reason_factor`` is what that predictor multiplies the odds by, against an enrolment that is
+    average in it.
+    """
     features = materialize(feature_table(Catalog(spark, source), settings, [ID, LABEL, *NUMERIC_PREDICTORS]))
     model = LogisticModel.fit(labelled(features))
     if model is None:

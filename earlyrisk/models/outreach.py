@@ -22,7 +22,10 @@ FOREST_FOLDER = "outreach_forest"
 def score_open_enrolments(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Train on all finished enrolments, save the forest, and store the saved forest's list of whom to contact."""
+    """Train on all finished enrolments, save the forest, and store the saved forest's list of whom to contact.
+
+    One row per enrolment without a result. ``outreach`` marks the riskiest tenth of each course.
+    """
     features, space = model_input(Catalog(spark, source), settings)
     store = TableStore(spark, output)
     with store.commit() as commit:

@@ -34,6 +34,10 @@ def one_hot_features(
 
 
 def stratified_split(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Assign each labelled enrolment to training or test, at random but repeatably, keeping the class shares."""
+    """Assign each labelled enrolment to training or test, at random but repeatably, keeping the class shares.
+
+    The test side gets exactly its share of the rows, rounded up. One student's enrolments may fall
+    on both sides.
+    """
     rows = materialize(labelled_features(Catalog(spark, source), settings, [ID]))
     return with_stratified_side(rows, LABEL, ID, settings.test_pct, settings.seed).select(ID, LABEL, SIDE)

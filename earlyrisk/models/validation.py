@@ -47,7 +47,11 @@ def _run_each(
 def forest_cross_validation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, folds: int = FOLDS
 ) -> DataFrame:
-    """Score every labelled enrolment by a forest that saw none of that student's enrolments."""
+    """Score every labelled enrolment by a forest that saw none of that student's enrolments.
+
+    Students are dealt into folds at random. ``fold_auc`` shows how much the accuracy varies from
+    one fold to the next.
+    """
     features, space = model_input(Catalog(spark, source), settings, "id_student")
     rows = labelled(features).withColumn("fold", fold_of("id_student", folds, settings.seed))
 
@@ -136,7 +140,10 @@ def _sizes_of_history(rows: DataFrame) -> dict[str, int]:
 def accuracy_by_cutoff(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, cutoff_pcts: Sequence[int] = CUTOFF_PCTS
 ) -> DataFrame:
-    """Train and test a forest at several points of the course, to weigh accuracy against time left to help."""
+    """Train and test a forest at several points of the course, to weigh accuracy against time left to help.
+
+    Each cutoff has its own split, as fewer enrolments are still running at the later ones.
+    """
     tables = Catalog(spark, source)
     features = materialize(labelled(feature_tables(tables, settings, cutoff_pcts)))
     space = feature_space(tables, settings)
@@ -164,7 +171,11 @@ def accuracy_by_cutoff(
 
 
 def feature_group_ablation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Retrain without each group of predictors in turn, to show what collecting that data is worth."""
+    """Retrain without each group of predictors in turn, to show what collecting that data is worth.
+
+    All forests share one split. ``auc_loss`` is the ROC area lost against the row ``none``, and can
+    be negative.
+    """
     holdout = HoldOut.of(Catalog(spark, source), settings)
     left_out = {"none": [], **PREDICTOR_GROUPS}
 
@@ -182,7 +193,11 @@ def feature_group_ablation(spark: SparkSession, source: Source, settings: Settin
 
 
 def class_weighted_forest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score the test side by the plain forest and by one in which both outcomes carry the same total weight."""
+    """Score the test side by the plain forest and by one in which both outcomes carry the same total weight.
+
+    Weighting counters class imbalance without dropping or inventing rows. Training rows get no
+    scores.
+    """
     holdout = HoldOut.of(Catalog(spark, source), settings)
     sizes = dict(holdout.train.groupBy(LABEL).count().collect())
     weights = [sum(sizes.values()) / (2 * sizes[label]) if label in sizes else None for label in (0, 1)]

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlyrisk.errors import InputError
 from earlyrisk.functions.encoding import ordinal_code
 from earlyrisk.functions.numbers import finite
 from earlyrisk.operators.joins import lookup
@@ -82,7 +83,7 @@ class FeatureSpace:
         """Learn the levels of the ``text`` columns of ``rows``."""
         found = indicator_levels(rows, text).orderBy("value").take(MAX_MODEL_INDICATORS + 1)
         if len(found) > MAX_MODEL_INDICATORS:
-            raise ValueError(f"{', '.join(text)} need more than {MAX_MODEL_INDICATORS} indicators")
+            raise InputError(f"{', '.join(text)} need more than {MAX_MODEL_INDICATORS} indicators")
         return cls(list(numeric), {name: [level.value for level in found if level.column == name] for name in text})
 
     @property

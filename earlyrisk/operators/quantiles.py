@@ -12,14 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlyrisk.errors import EqualEdgesError
 from earlyrisk.functions.numbers import right_closed_bin
 from earlyrisk.operators.ranking import running_totals
 
 
-class EqualEdgesError(ValueError):
-    """The values have too many ties to be cut into the wanted number of bins."""
-
-
 def ranked_values(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row per group and distinct non-null ``value``, with its count ``n``, ``running_n`` and ``total_n``."""
     counts = rows.where("value is not null").groupBy(*groups, "value").agg(F.count("*").alias("n"))

@@ -36,7 +36,10 @@ ENROLMENT_LOSSES = {
 
 
 def filter_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Account for every click, submission and enrolment: kept for the features, or dropped and why."""
+    """Account for every click, submission and enrolment: kept for the features, or dropped and why.
+
+    A row counts under the first reason that fits, so each table's counts add up to its size.
+    """
     tables = Catalog(spark, source)
     courses = tables.open(*enrolments.FEATURE_TABLES)["courses"]
     clicks = early.with_cutoff(tables["student_vle"], courses, settings, early.CLICK_SPREAD)
@@ -52,7 +55,11 @@ def filter_funnel(spark: SparkSession, source: Source, settings: Settings = DEFA
 
 
 def key_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Count null keys, repeats and dangling links, any of which the joins would pass over in silence."""
+    """Count null keys, repeats and dangling links, any of which the joins would pass over in silence.
+
+    One row per table and check. A row can offend several checks, and a link with a null part is not
+    counted as dangling.
+    """
     tables = Catalog(spark, source).open(*STUDY_TABLES)
     courses, info, registrations = tables["courses"], tables["student_info"], tables["student_registration"]
     audits = {
@@ -87,7 +94,11 @@ def key_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def unlisted_levels_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the category spellings that coding turns into -1, null or a failed outcome without complaint."""
+    """List the category spellings that coding turns into -1, null or a failed outcome without complaint.
+
+    One row per column and spelling, with its number and share of all enrolments. Nulls are not
+    listed.
+    """
     listed = {
         "gender": settings.gender_levels,
         "disability": settings.disability_levels,

@@ -16,7 +16,10 @@ from earlyrisk.sources.schemas import STUDY_TABLES
 
 
 def table_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each input table's rows, columns, share of missing cells and size, in order of name."""
+    """Give each input table's rows, columns, share of missing cells and size, in order of name.
+
+    A cell is missing if it is null or NaN. The size counts the bytes of each text and 8 per number.
+    """
     tables = Catalog(spark, source).open(*sorted(STUDY_TABLES))
     profiles = {
         name: table_profile(rows).selectExpr(f"{position} as position", "*")

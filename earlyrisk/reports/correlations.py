@@ -20,7 +20,11 @@ TIE_DECIMALS = 9
 
 
 def corr_numeric(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Correlate every numeric column of the feature table with every other, the label included."""
+    """Correlate every numeric column of the feature table with every other, the label included.
+
+    One row per ordered pair, over the ``n`` rows that have both values. ``corr`` is null if either
+    is constant there.
+    """
     return numeric_correlations(feature_table(Catalog(spark, source), settings))
 
 
@@ -32,7 +36,10 @@ def numeric_correlations(features: DataFrame) -> DataFrame:
 
 
 def top_features_by_correlation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the model features, indicators included, that correlate most strongly with passing, in either direction."""
+    """List the model features, indicators included, that correlate most strongly with passing, in either direction.
+
+    A ranking that needs no model, to hold against the forest's. Constant features are left out.
+    """
     tables = Catalog(spark, source)
     rows = materialize(labelled_features(tables, settings, PREDICTORS))
     label_index = len(NUMERIC_PREDICTORS)

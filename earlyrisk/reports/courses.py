@@ -17,7 +17,11 @@ from earlyrisk.sources.catalog import Catalog, Source
 
 
 def weekly_engagement_by_outcome(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare the weekly activity of passing and failing enrolments over whole courses, to see when they part."""
+    """Compare the weekly activity of passing and failing enrolments over whole courses, to see when they part.
+
+    One row per course, outcome and week with activity. Shares and means are over all enrolments of
+    that course and outcome, active or not.
+    """
     tables = Catalog(spark, source)
     clicks = tables.open("student_vle", *enrolments.ENROLMENT_TABLES)["student_vle"]
     members = enrolments.labelled_features(tables, settings, ENROLMENT)
@@ -63,7 +67,11 @@ def withdrawal_survival(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def assessment_difficulty(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Profile every assessment: take-up, mean and median score, fail share, and its correlation with passing."""
+    """Profile every assessment: take-up, mean and median score, fail share, and its correlation with passing.
+
+    All scored submissions count, exams and late work too. An assessment without any has counts of 0
+    and null figures.
+    """
     tables = Catalog(spark, source).open("assessments", "student_assessment", "student_info")
     scores = (
         tables["student_assessment"]
@@ -122,7 +130,11 @@ def _ties_to_outcome(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def resource_reach(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show for every resource how many of its course's enrolments used it early, and how they and the rest fared."""
+    """Show for every resource how many of its course's enrolments used it early, and how they and the rest fared.
+
+    Only enrolments with a result are counted. ``reach_rank`` orders a course's resources by
+    visitors, and ties share a rank.
+    """
     tables = Catalog(spark, source)
     sites = tables.open("vle", "student_vle", *enrolments.ENROLMENT_TABLES)["vle"].select("id_site", *COURSE)
     members = enrolments.labelled_features(tables, settings, ENROLMENT)

@@ -22,13 +22,21 @@ DENSITY_POINTS = 200
 
 
 def pair_density(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count enrolments on a grid for every two key predictors and outcome: a scatter plot for any number of rows."""
+    """Count enrolments on a grid for every two key predictors and outcome: a scatter plot for any number of rows.
+
+    Each predictor has 20 equal bins between its extremes over both outcomes. Empty cells give no
+    row.
+    """
     features = materialize(labelled_features(Catalog(spark, source), settings, KEY_PREDICTORS))
     return pair_histograms(features, KEY_PREDICTORS, LABEL, HISTOGRAM_BINS)
 
 
 def class_density(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give a smooth density curve of each key predictor among the passing and among the failing enrolments."""
+    """Give a smooth density curve of each key predictor among the passing and among the failing enrolments.
+
+    Each curve has 200 points and is scaled by its outcome's share, so a predictor's two curves
+    enclose an area of about 1 together.
+    """
     features = materialize(labelled_features(Catalog(spark, source), settings, KEY_PREDICTORS))
     return kernel_densities(features, KEY_PREDICTORS, LABEL, DENSITY_POINTS)
 
@@ -62,7 +70,11 @@ def predictor_summary_by_outcome(spark: SparkSession, source: Source, settings:
 
 
 def presentation_drift(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how far each key predictor has moved since the module's last presentation, which can age a model."""
+    """Measure how far each key predictor has moved since the module's last presentation, which can age a model.
+
+    ``ks_distance`` is the largest gap between the two courses' distribution functions: 0 if they
+    are alike, 1 if they don't overlap.
+    """
     features = feature_table(Catalog(spark, source), settings, [*COURSE, *KEY_PREDICTORS])
     counts = materialize(
         melt(features, COURSE, KEY_PREDICTORS, "feature")

@@ -33,7 +33,11 @@ RESAMPLES = 1000
 
 
 def approx_predictor_quartiles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate the key predictors' quartiles per module and overall in one pass, without sorting."""
+    """Estimate the key predictors' quartiles per module and overall in one pass, without sorting.
+
+    Each ``edge`` is a value that occurs, within 0.02% of the rows of its true rank. The overall
+    rows have the module ``*``.
+    """
     features = feature_table(Catalog(spark, source), settings, ["code_module", *KEY_PREDICTORS])
     sketched = features.rollup("code_module").agg(
         F.expr("grouping(code_module) = 1 as overall"),
@@ -91,7 +95,10 @@ def learners_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_heavy_hitters(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the accounts and sites that dominate the click log, such as shared logins, without counting every id."""
+    """Find the accounts and sites that dominate the click log, such as shared logins, without counting every id.
+
+    Every id with at least 0.2% of the rows is reported, and none with less than 0.1%.
+    """
     dimensions = ["id_student", "id_site"]
     partial = (
         Catalog(spark, source)["student_vle"]

@@ -106,7 +106,11 @@ def outcome_rates_by_factor(spark: SparkSession, source: Source, settings: Setti
 
 
 def risk_factor_pairs(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Cross every two risk factors to find where failure concentrates; ``lift`` compares a cell with the average."""
+    """Cross every two risk factors to find where failure concentrates; ``lift`` compares a cell with the average.
+
+    One row per two factors and combination of their levels. Small cells stay, so read ``fail_rate``
+    together with ``n``.
+    """
     features = _with_risk_factors(Catalog(spark, source), settings)
     overall_fail_rate = features.selectExpr(f"avg(1 - {LABEL})").scalar()
     # Counting all factors together first leaves only their few combinations to be fanned out into pairs.
@@ -127,6 +131,10 @@ def risk_factor_pairs(spark: SparkSession, source: Source, settings: Settings =
 
 
 def factor_association(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure how closely each discrete predictor is tied to the outcome, on one scale from 0 to 1."""
+    """Measure how closely each discrete predictor is tied to the outcome, on one scale from 0 to 1.
+
+    The measure is Cramér's V from Pearson's chi-square, over the rows where the predictor is not
+    null.
+    """
     features = labelled_features(Catalog(spark, source), settings, DISCRETE_PREDICTORS)
     return association(features, DISCRETE_PREDICTORS, LABEL)

@@ -26,7 +26,11 @@ def predictor_roc_auc(spark: SparkSession, source: Source, settings: Settings =
 
 
 def engagement_threshold_sweep(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show for every low-engagement threshold how many enrolments it would flag, and how many failures catch."""
+    """Show for every low-engagement threshold how many enrolments it would flag, and how many failures catch.
+
+    One row per value of ``sum_click`` or ``days_clicked`` that occurs. An enrolment is flagged if
+    it has at most that value.
+    """
     features = labelled_features(Catalog(spark, source), settings, CLICK_PREDICTORS)
     values = melt(features, [LABEL], CLICK_PREDICTORS, "feature", "bigint")
     return outcomes_by_score(values, ["feature"], "value", LABEL).selectExpr(

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earlyrisk.errors import MissingTableError
 from earlyrisk.session import in_parallel
 from earlyrisk.sources.folders import Folder
 from earlyrisk.sources.schemas import check_schema
@@ -14,10 +15,6 @@ from earlyrisk.sources.schemas import check_schema
 Source = str | os.PathLike | Mapping[str, DataFrame]
 
 
-class MissingTableError(LookupError):
-    """A job needs a table that its source does not hold."""
-
-
 class Catalog:
     """Input tables, each opened on first use and checked against its declared schema.
 

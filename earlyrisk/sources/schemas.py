@@ -10,6 +10,8 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
+from earlyrisk.errors import SchemaError
+
 Columns = Mapping[str, str]
 
 ARRIVAL_DAY = "date_loaded"
@@ -55,10 +57,6 @@ SCHEMAS: Mapping[str, Columns] = {
 STUDY_TABLES = [name for name in SCHEMAS if name != "csv_lines"]
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column, or has it with another type."""
-
-
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earlyrisk.errors import MissingTableError
 from earlyrisk.session import new_folder
 from earlyrisk.sources.folders import Folder
 
@@ -126,7 +127,7 @@ class TableStore:
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
-            raise LookupError(f"{self.root} holds no finished table {name}")
+            raise MissingTableError(f"{self.root} holds no finished table {name}")
         return self._tables[name]
 
     def _folder(self, name: str, version: str) -> str:

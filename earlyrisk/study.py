@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from earlyrisk.columns import KEY_PREDICTORS, LABEL
+from earlyrisk.errors import InputError
 from earlyrisk.features.core import FEATURES_TABLE, store_features
 from earlyrisk.models.evaluation import SCORE_COLUMNS, held_out_metrics
 from earlyrisk.models.forest import RiskForest
@@ -64,7 +65,7 @@ class Study:
 
     Raises:
         SchemaError: If an input table doesn't match its declared schema.
-        ValueError: If the store holds a study of another input folder or with other settings.
+        InputError: If the store holds a study of another input folder or with other settings.
     """
 
     def __init__(self, tables: Catalog, store: TableStore, settings: Settings):
@@ -76,7 +77,7 @@ class Study:
         if "study" not in store.notes:
             store.note(study=definition)
         if store.notes["study"] != definition:
-            raise ValueError(f"{store.root} holds a study of other input or with other settings; choose a new folder")
+            raise InputError(f"{store.root} holds a study of other input or with other settings; choose a new folder")
 
     def write_features(self) -> list[str]:
         """The feature table and the count of missing values, which share their one pass over the events."""

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from earlyrisk.columns import LABEL
 from earlyrisk.session import SHARED_FOLDER_SETTING, build_session
 from tests.awkward_school import awkward_tables
-from tests.support import pairwise_auc, session_options, sql_features, write_tables
+from tests.support import MANY_PARTITIONS, pairwise_auc, session_options, sql_features, write_tables
 
 hypothesis_settings.register_profile(
     "spark", deadline=None, max_examples=5, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -74,7 +74,5 @@ def awkward_school(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keeps small shuffles split and joins shuffled, as they would be on a cluster."""
-    options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_options(spark, options):
+    with session_options(spark, MANY_PARTITIONS):
         yield

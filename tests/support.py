@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -24,6 +25,12 @@ from earlyrisk.sql import standalone_sql
 
 Rows = Sequence[Sequence[object]]
 
+# Keeps small shuffles split and joins shuffled, as they would be on a cluster.
+MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
 
@@ -98,9 +105,9 @@ def sql_features(folder: str) -> pd.DataFrame:
     return run_sql(standalone_sql("enrolment_features"), folder).to_pandas().set_index(ID)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(sql, folder)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
@@ -112,6 +119,12 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
 
 
+def computed_together(jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[pa.Table]]:
+    """Run jobs side by side, as one small job leaves most cores idle. A failure is raised by its own ``result()``."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job=job: job().toArrow()) for name, job in jobs.items()}
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain(mode)

@@ -37,6 +37,11 @@ def test_a_job_can_read_csv_files_under_other_names(spark, tmp_path):
     assert rows_of(TableStore(spark, tmp_path / "out").read("engagement_features")) == [(7, "A", "1", 3, 1)]
 
 
+def test_unusable_input_ends_with_a_message(spark, folders):
+    with pytest.raises(SystemExit, match="two edges are equal"):
+        main(["run", "click_quartile_bins", *folders])
+
+
 def test_a_streaming_job_catches_up(spark, folders, tmp_path):
     with pytest.raises(SystemExit, match="needs --submissions"):
         main(["stream", "failure_alerts", *folders])

@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from earlyrisk import ingest
+from earlyrisk.errors import MissingTableError
 from earlyrisk.session import small_frame
 from earlyrisk.sources import csv_files
-from earlyrisk.sources.catalog import MissingTableError
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder, read_csv, read_exported_csv, write_csv
 from earlyrisk.sources.schemas import exported_columns
 from tests.support import in_order, rows_of, session_options

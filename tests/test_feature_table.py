@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from earlyrisk import Settings, TableStore, features, models, reports
 from earlyrisk.columns import FEATURE_COLUMNS, ID
-from earlyrisk.features.core import FEATURES_TABLE, RepeatedEnrolmentError
-from earlyrisk.operators.quantiles import EqualEdgesError
+from earlyrisk.errors import EqualEdgesError, MissingTableError, RepeatedEnrolmentError, SchemaError
+from earlyrisk.features.core import FEATURES_TABLE
 from earlyrisk.settings import COMMON_ALIASES, DEFAULTS
-from earlyrisk.sources.catalog import MissingTableError
-from earlyrisk.sources.schemas import SchemaError
 from tests.support import as_frames, in_order, rows_of
 from tests.tiny_school import FEATURES, TABLES
 

@@ -3,6 +3,7 @@
 These use a small forest; the study's tests train the full one.
 """
 
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -17,13 +18,34 @@ from earlyrisk.models.holdout import HoldOut
 from earlyrisk.models.importance import shuffled_variants
 from earlyrisk.models.outreach import FOREST_FOLDER
 from earlyrisk.plans.enrolments import feature_table
-from tests.support import as_frames, assert_same_rows, in_order, pairwise_auc, rows_of
+from tests.support import as_frames, assert_same_rows, computed_together, in_order, pairwise_auc, rows_of
 from tests.tiny_school import TABLES
 
 SMALL = Settings(forest=ForestSettings(trees=20, max_depth=6))
 SCORE = "early_weighted_avg_score"
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, school):
+    jobs = [
+        models.accuracy_by_cutoff,
+        models.class_weighted_forest,
+        models.corr_top_features,
+        models.feature_group_ablation,
+        models.forest_cross_validation,
+        models.forest_explanations,
+        models.forest_importances,
+        models.forward_validation,
+        models.outreach_gains,
+        models.partial_dependence,
+        models.risk_calibration,
+        models.risk_model_metrics,
+        models.subgroup_error_audit,
+    ]
+    results = computed_together({job.__name__: partial(job, spark, school, SMALL) for job in jobs})
+    return lambda job: results[job.__name__].result().to_pandas()
+
+
 @pytest.fixture(scope="module")
 def holdout(spark, school):
     return HoldOut.of(Catalog(spark, school), SMALL)
@@ -69,17 +91,17 @@ def test_training_without_rows_says_so(holdout):
         RiskForest.fit(holdout.train.limit(0), holdout.space, SMALL)
 
 
-def test_metrics_and_importances_describe_the_same_forest(spark, school, holdout, test_side):
-    metrics = models.risk_model_metrics(spark, school, SMALL).toPandas()
+def test_metrics_and_importances_describe_the_same_forest(result_of, holdout, test_side):
+    metrics = result_of(models.risk_model_metrics)
     assert set(metrics["roc_auc"]) == {round(pairwise_auc(test_side[LABEL], test_side[PROBABILITY]), 3)}
-    ranking = models.forest_importances(spark, school, SMALL).orderBy("position")
-    assert ranking.select("feature", "importance").collect() == holdout.forest.importances()
-    diagonal = models.corr_top_features(spark, school, SMALL).where("position_a = position_b").orderBy("position_a")
-    assert diagonal.select("feature_a").collect() == ranking.select("feature").take(15)
+    ranking = result_of(models.forest_importances).sort_values("position")
+    assert list(zip(ranking["feature"], ranking["importance"])) == holdout.forest.importances()
+    diagonal = result_of(models.corr_top_features).query("position_a == position_b")
+    assert diagonal.sort_values("position_a")["feature_a"].tolist() == ranking["feature"].tolist()[:15]
 
 
-def test_calibration_bands_follow_from_the_scores(spark, school, test_side):
-    bands = models.risk_calibration(spark, school, SMALL).toPandas().set_index("risk_band").sort_index()
+def test_calibration_bands_follow_from_the_scores(result_of, test_side):
+    bands = result_of(models.risk_calibration).set_index("risk_band").sort_index()
     rows = test_side.assign(risk=1 - test_side[PROBABILITY], failed=1 - test_side[LABEL])
     expected = rows.groupby(np.minimum(rows["risk"] * 10 // 1, 9).astype(int))
     assert bands["n"].tolist() == expected.size().reindex(range(10), fill_value=0).tolist()
@@ -88,18 +110,18 @@ def test_calibration_bands_follow_from_the_scores(spark, school, test_side):
     assert set(zip(bands["n_test"], bands["test_fail"])) == {(len(rows), rows["failed"].sum())}
 
 
-def test_outreach_gains_equal_contacting_each_course_from_the_top(spark, school, test_side):
+def test_outreach_gains_equal_contacting_each_course_from_the_top(result_of, test_side):
     ranked = test_side.sort_values([PROBABILITY, ID])
     place, size = ranked.groupby(COURSE).cumcount() + 1, ranked.groupby(COURSE)[LABEL].transform("size")
     failed, expected = ranked[LABEL] == 0, []
     for pct in range(5, 101, 5):
         reached = failed[place <= np.ceil(size * pct / 100)]
         expected.append((pct, len(reached), int(reached.sum()), reached.mean(), reached.sum() / failed.sum()))
-    assert_same_rows(models.outreach_gains(spark, school, SMALL).collect(), expected)
+    assert_same_rows(result_of(models.outreach_gains).itertuples(index=False), expected)
 
 
-def test_subgroup_errors_follow_from_the_predictions(spark, school, test_side, labelled):
-    audit = models.subgroup_error_audit(spark, school, SMALL).toPandas()
+def test_subgroup_errors_follow_from_the_predictions(result_of, test_side, labelled):
+    audit = result_of(models.subgroup_error_audit)
     cells = ["caught", "missed", "false_alarms", "cleared"]
     confusion = pd.crosstab(test_side[LABEL], test_side["prediction"]).to_numpy().ravel().tolist()
     totals = audit.groupby("attribute")[["n_labelled", *cells]].sum()
@@ -123,8 +145,8 @@ def test_open_enrolments_are_scored_by_the_saved_forest(spark, school, holdout,
     assert (school_features[["days_clicked", SCORE]].corrwith(scores.set_index(ID)["risk"]) < 0).all()
 
 
-def test_cross_validation_keeps_students_together(spark, school, labelled, clicks_auc):
-    scores = models.forest_cross_validation(spark, school, SMALL).toPandas()
+def test_cross_validation_keeps_students_together(result_of, labelled, clicks_auc):
+    scores = result_of(models.forest_cross_validation)
     assert sorted(scores[ID]) == sorted(labelled.index)
     assert scores.groupby("id_student")["fold"].nunique().max() == 1
     assert scores["fold"].value_counts(normalize=True).between(0.15, 0.25).all()
@@ -143,8 +165,8 @@ def test_tuning_tests_only_the_best_setting(spark, school, labelled, test_side):
     assert (best["n_fit"] + best["n_validation"], best["n_validation"]) == (training_rows, ceil(training_rows / 5))
 
 
-def test_forward_validation_never_looks_ahead(spark, school, labelled, clicks_auc):
-    scores = models.forward_validation(spark, school, SMALL).toPandas().set_index(ID).sort_index()
+def test_forward_validation_never_looks_ahead(spark, school, result_of, labelled, clicks_auc):
+    scores = result_of(models.forward_validation).set_index(ID).sort_index()
     first, second, *_ = sorted(labelled["code_presentation"].unique())
     assert set(scores.index) == set(labelled.index[labelled["code_presentation"] > first])
     for presentation, rows in scores.groupby("code_presentation"):
@@ -165,22 +187,22 @@ def test_forward_validation_waits_for_both_outcomes(spark):
     assert models.forward_validation(spark, tables, SMALL).collect() == []
 
 
-def test_waiting_longer_gains_accuracy(spark, school, test_side):
-    areas = models.accuracy_by_cutoff(spark, school, SMALL).toPandas().set_index("cutoff_pct")
+def test_waiting_longer_gains_accuracy(result_of, test_side):
+    areas = result_of(models.accuracy_by_cutoff).set_index("cutoff_pct")
     assert areas["roc_auc"].min() >= 0.6 and areas.loc[75, "roc_auc"] > areas.loc[10, "roc_auc"]
     assert areas.loc[25, "roc_auc"] == pytest.approx(pairwise_auc(test_side[LABEL], test_side[PROBABILITY]))
     assert areas.loc[25, "fail_recall"] == pytest.approx(1 - test_side.loc[test_side[LABEL] == 0, "prediction"].mean())
 
 
-def test_ablation_removes_predictors_with_their_indicators(spark, school, holdout):
-    losses = models.feature_group_ablation(spark, school, SMALL).toPandas().set_index("left_out")
+def test_ablation_removes_predictors_with_their_indicators(result_of, holdout):
+    losses = result_of(models.feature_group_ablation).set_index("left_out")
     for group, predictors in {"none": [], **PREDICTOR_GROUPS}.items():
         assert losses.loc[group, "n_features"] == sum(origin not in predictors for origin in holdout.space.origins)
     assert losses.loc["none", "auc_loss"] == 0 and losses.loc["assessment", "auc_loss"] > 0
 
 
-def test_class_weights_balance_the_outcomes(spark, school, test_side):
-    rows = models.class_weighted_forest(spark, school, SMALL).toPandas().set_index(ID)
+def test_class_weights_balance_the_outcomes(result_of, test_side):
+    rows = result_of(models.class_weighted_forest).set_index(ID)
     train, test = (rows[rows["side"] == side] for side in ("train", "test"))
     assert train.groupby(LABEL)["class_weight"].sum().tolist() == pytest.approx([len(train) / 2] * 2)
     assert train[["plain_probability", "weighted_probability"]].isna().all(axis=None)
@@ -211,8 +233,8 @@ def test_permutation_importance_finds_the_score_and_ignores_a_constant(spark, sc
     assert drops.loc["studied_credits", "auc_drop"] == 0
 
 
-def test_partial_dependence_equals_scoring_with_the_value_replaced(spark, school, holdout, labelled):
-    curves = models.partial_dependence(spark, school, SMALL).toPandas().set_index(["feature", "decile"]).sort_index()
+def test_partial_dependence_equals_scoring_with_the_value_replaced(result_of, holdout, labelled):
+    curves = result_of(models.partial_dependence).set_index(["feature", "decile"]).sort_index()
     for feature in KEY_PREDICTORS:
         values = np.sort(labelled[feature].dropna())
         deciles = [values[ceil(len(values) * tenths / 10) - 1] for tenths in range(1, 10)]
@@ -223,8 +245,8 @@ def test_partial_dependence_equals_scoring_with_the_value_replaced(spark, school
     assert curves.loc[(SCORE, 9), "mean_probability"] > curves.loc[(SCORE, 1), "mean_probability"]
 
 
-def test_contributions_add_up_to_the_risk(spark, school, school_features, test_side):
-    lines = models.forest_explanations(spark, school, SMALL).toPandas()
+def test_contributions_add_up_to_the_risk(result_of, school_features, test_side):
+    lines = result_of(models.forest_explanations)
     contributions = lines.pivot(index=ID, columns="predictor", values="contribution")
     enrolments = lines[lines["position"] == 1].set_index(ID).sort_index()
     assert contributions.shape == (len(school_features), len(PREDICTORS))

@@ -3,6 +3,7 @@
 import pytest
 
 from earlyrisk import TableStore
+from earlyrisk.errors import MissingTableError
 from earlyrisk.session import in_parallel, small_frame
 from earlyrisk.sources import store as store_module
 from tests.support import Stop, rows_of
@@ -78,5 +79,5 @@ def test_a_second_writer_is_refused(spark, tmp_path):
 
 
 def test_reading_an_absent_table_names_it(spark, tmp_path):
-    with pytest.raises(LookupError, match="no finished table scores"):
+    with pytest.raises(MissingTableError, match="no finished table scores"):
         TableStore(spark, tmp_path).read("scores")

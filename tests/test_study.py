@@ -7,8 +7,9 @@ import pytest
 
 from earlyrisk import Catalog, Settings, TableStore, study
 from earlyrisk.columns import ID, LABEL, NUMERIC_PREDICTORS
+from earlyrisk.errors import InputError, SchemaError
 from earlyrisk.models.forest import PROBABILITY, RiskForest
-from earlyrisk.sources.schemas import STUDY_TABLES, SchemaError
+from earlyrisk.sources.schemas import STUDY_TABLES
 from earlyrisk.sql import standalone_sql, statement_files
 from tests.support import Stop, assert_matches_sql, pairwise_auc, rows_of, run_sql
 
@@ -82,9 +83,9 @@ def test_top_feature_correlations_equal_pandas(store, school):
 
 
 def test_results_of_different_studies_are_never_mixed(spark, school, small_school, output, sizes):
-    with pytest.raises(ValueError, match="other input"):
+    with pytest.raises(InputError, match="other input"):
         study.full_study_run(spark, small_school, output)
-    with pytest.raises(ValueError, match="other settings"):
+    with pytest.raises(InputError, match="other settings"):
         study.full_study_run(spark, school, output, Settings(cutoff_pct=50))
 
 
