@@ -53,14 +53,22 @@ def with_cutoff(rows: DataFrame, courses: DataFrame, settings: Settings, spread_
     return lookup(rows, cutoffs, COURSE, "left", spread_by=spread_by, nulls_match=settings.null_keys_match)
 
 
+def _up_to_latest_cutoff(events: DataFrame, day: str, courses: DataFrame, settings: Settings) -> DataFrame:
+    """Drop the events that are late in every course.
+
+    A condition on the joined cutoff cannot reach the scan. This looser one does,
+    so that files and row groups from later in the courses are not read at all.
+    """
+    if events.isStreaming:
+        return events
+    latest_cutoff = course_cutoffs(courses, settings).selectExpr("int(floor(max(early_cutoff)))")
+    return events.where(F.col(day) <= latest_cutoff.scalar())
+
+
 def early_clicks(clicks: DataFrame, courses: DataFrame, settings: Settings) -> DataFrame:
     """The click records dated up to their course's cutoff."""
-    if not clicks.isStreaming:
-        # A condition on the joined cutoff cannot reach the scan. This looser one
-        # does, so that files and row groups from later in the courses are skipped.
-        latest_cutoff = course_cutoffs(courses, settings).selectExpr("int(floor(max(early_cutoff)))")
-        clicks = clicks.where(F.col("date") <= latest_cutoff.scalar())
-    return with_cutoff(clicks, courses, settings, CLICK_SPREAD).where("date <= early_cutoff")
+    candidates = _up_to_latest_cutoff(clicks, "date", courses, settings)
+    return with_cutoff(candidates, courses, settings, CLICK_SPREAD).where("date <= early_cutoff")
 
 
 def submissions_with_cutoff(
@@ -79,8 +87,9 @@ def early_coursework(
     submissions: DataFrame, assessments: DataFrame, courses: DataFrame, settings: Settings
 ) -> DataFrame:
     """Scored coursework handed in by the cutoff, with ``failed_assessment`` and ``weighted_score``."""
+    candidates = _up_to_latest_cutoff(submissions, "date_submitted", courses, settings)
     return (
-        submissions_with_cutoff(submissions, assessments, courses, settings)
+        submissions_with_cutoff(candidates, assessments, courses, settings)
         .where(is_coursework(settings))
         .where("date_submitted <= early_cutoff and score is not null")
         .withColumns(

@@ -45,10 +45,11 @@ def test_the_click_log_is_read_once_without_python_or_cross_joins(spark, small_s
     assert not re.search("Python|Cartesian|NestedLoop", plan_of(result))
 
 
-def test_the_click_scan_is_pruned_and_bounded_by_the_latest_cutoff(spark, small_school):
-    (scan,) = scans_of(feature_table(Catalog(spark, small_school), DEFAULTS), "student_vle")
-    assert "LessThanOrEqual(date," in scan
-    assert "id_site" not in scan and "date_loaded" not in scan
+@pytest.mark.parametrize("table, day", [("student_vle", "date"), ("student_assessment", "date_submitted")])
+def test_event_scans_are_pruned_and_bounded_by_the_latest_cutoff(spark, small_school, table, day):
+    (scan,) = scans_of(feature_table(Catalog(spark, small_school), DEFAULTS), table)
+    assert f"LessThanOrEqual({day}," in scan
+    assert not re.search("id_site|is_banked|date_loaded", scan)
 
 
 def test_the_large_joins_share_one_shuffle_per_side(spark, small_school):
