@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, KEY_PREDICTORS, LABEL
@@ -13,16 +13,21 @@ from earlyrisk.operators.ranking import with_position
 from earlyrisk.operators.sampling import in_stable_order
 from earlyrisk.operators.scaling import Standardiser
 from earlyrisk.plans.enrolments import feature_table
-from earlyrisk.session import materialize, small_frame
+from earlyrisk.session import in_parallel, materialize
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
 CLUSTERS = 4
+# With an extreme account among the points, about every second start settles on a poor grouping.
+STARTS = 8
 MAX_ITERATIONS = 100
-# The search ends when no centre moves further than this, in standard deviations.
+# A start ends when no centre moves further than this, in standard deviations.
 TOLERANCE = 0.005
+# Points are pooled in cells of this width, in standard deviations, unless that leaves too few cells.
+CELL_WIDTH = 0.2
+MIN_CELLS = 1000
 
-_SCHEMA = f"{ID} string, {LABEL} int, cluster int, distance double, cluster_fail_rate double"
+_AXES = range(len(KEY_PREDICTORS))
 
 
 def enrolment_clusters(
@@ -33,27 +38,46 @@ def enrolment_clusters(
     Clusters are numbered from 0 by descending size. ``distance`` is to the cluster's mean.
     """
     features = materialize(feature_table(Catalog(spark, source), settings, [ID, LABEL, *KEY_PREDICTORS]))
-    count = features.count()
-    if not count:
-        return small_frame(spark, [], _SCHEMA)
-    point = Standardiser.fit(features, KEY_PREDICTORS).scores()
-    points = features.select(ID, LABEL, point.alias("point"), array_to_vector(point).alias("features"))
-    # Spark's k-means fails when asked for more clusters than there are distinct points.
-    clusters = points.select("point").distinct().limit(clusters).count()
-    if clusters > 1:
-        learner = KMeans(k=clusters, seed=settings.seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        assigned = learner.fit(in_stable_order(points, ID, count)).transform(points)
-    else:
-        assigned = points.withColumn("prediction", F.lit(0))
-
-    axes = range(len(KEY_PREDICTORS))
+    points = features.select(ID, LABEL, Standardiser.fit(features, KEY_PREDICTORS).scores().alias("point"))
+    assigned = _with_nearest_centre(points, clusters, settings.seed)
     profiles = assigned.groupBy("prediction").agg(
-        F.count("*").alias("size"),
-        F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in axes)}) as centre"),
-        F.expr(f"avg(1 - {LABEL}) as cluster_fail_rate"),
+        F.count("*").alias("size"), _mean_point().alias("centre"), F.expr(f"avg(1 - {LABEL}) as cluster_fail_rate")
     )
     numbered = materialize(with_position(profiles, [F.desc("size"), "prediction"]))
-    distance = f"sqrt({' + '.join(f'pow(point[{axis}] - centre[{axis}], 2)' for axis in axes)})"
+    distance = f"sqrt({' + '.join(f'pow(point[{axis}] - centre[{axis}], 2)' for axis in _AXES)})"
     return lookup(assigned, numbered, ["prediction"], spread_by=[ID]).selectExpr(
         ID, LABEL, "position - 1 as cluster", f"{distance} as distance", "cluster_fail_rate"
     )
+
+
+def _with_nearest_centre(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add each point's cluster as ``prediction``, from the best of several seeded k-means runs.
+
+    The runs see every point, pooled with its close neighbours into one weighted
+    point, so their cost stops growing with the number of enrolments.
+    """
+    cells = _pooled(points, F.transform("point", lambda z: F.floor(z / CELL_WIDTH)))
+    if cells.count() < MIN_CELLS:
+        cells = _pooled(points, F.col("point"))
+    count = cells.count()
+    if count < 2:
+        return points.withColumn("prediction", F.lit(0))
+    vector = array_to_vector(F.col("point"))
+    training = in_stable_order(cells, "cell", count).withColumn("features", vector)
+
+    def run(start: int) -> KMeansModel:
+        # Spark's k-means fails when asked for more clusters than there are points.
+        learner = KMeans(k=min(clusters, count), weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        return learner.setSeed(seed + start).fit(training)
+
+    best = min(in_parallel(points.sparkSession, run, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points.withColumn("features", vector))
+
+
+def _pooled(points: DataFrame, cell: Column) -> DataFrame:
+    pools = points.groupBy(cell.alias("cell"))
+    return materialize(pools.agg(F.count("*").alias("weight"), _mean_point().alias("point")))
+
+
+def _mean_point() -> Column:
+    return F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in _AXES)})")

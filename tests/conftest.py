@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from earlyrisk.columns import LABEL
 from earlyrisk.session import SHARED_FOLDER_SETTING, build_session
 from tests.awkward_school import awkward_tables
+from tests.planted_school import planted_tables
 from tests.support import MANY_PARTITIONS, pairwise_auc, session_options, sql_features, write_tables
 
 hypothesis_settings.register_profile(
@@ -51,25 +52,37 @@ def school() -> str:
 
 
 @pytest.fixture(scope="session")
-def school_features(school: str) -> pd.DataFrame:
-    return sql_features(school)
+def school_clicks_auc(school: str) -> float:
+    """The ROC area of early clicks alone, which every model has to beat."""
+    labelled = sql_features(school).dropna(subset=LABEL)
+    return pairwise_auc(labelled[LABEL], labelled["sum_click"])
 
 
 @pytest.fixture(scope="session")
-def labelled(school_features: pd.DataFrame) -> pd.DataFrame:
-    return school_features.dropna(subset=LABEL)
+def awkward_school(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables full of nulls, NaNs, extremes, repeats and strange text."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
 @pytest.fixture(scope="session")
-def clicks_auc(labelled: pd.DataFrame) -> float:
-    """The ROC area of early clicks alone, which every model has to beat."""
-    return pairwise_auc(labelled[LABEL], labelled["sum_click"])
+def planted(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables, and enrolments whose outcome can be learnt from their scores."""
+    return write_tables(tmp_path_factory.mktemp("planted"), planted_tables())
 
 
 @pytest.fixture(scope="session")
-def awkward_school(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Tables full of nulls, NaNs, extremes, repeats and strange text."""
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def planted_features(planted: str) -> pd.DataFrame:
+    return sql_features(planted)
+
+
+@pytest.fixture(scope="session")
+def labelled(planted_features: pd.DataFrame) -> pd.DataFrame:
+    return planted_features.dropna(subset=LABEL)
+
+
+@pytest.fixture(scope="session")
+def clicks_auc(labelled: pd.DataFrame) -> float:
+    return pairwise_auc(labelled[LABEL], labelled["sum_click"])
 
 
 @pytest.fixture

@@ -83,10 +83,12 @@ def test_an_empty_log_has_no_heavy_hitters_and_no_learners(spark, busy_log):
     assert reports.approx_active_learners(spark, empty).collect() == []
 
 
-def test_bootstrap_interval_agrees_with_resampling_the_rows(spark, school):
-    found = reports.bootstrap_failure_gap(spark, school)
-    assert rows_of(found) == rows_of(reports.bootstrap_failure_gap(spark, school))
-    features, random = sql_features(school).dropna(subset=LABEL), np.random.default_rng(0)
+@pytest.mark.parametrize("data", ["school", "planted"])
+def test_bootstrap_interval_agrees_with_resampling_the_rows(spark, request, data):
+    folder = request.getfixturevalue(data)
+    found = reports.bootstrap_failure_gap(spark, folder)
+    assert rows_of(found) == rows_of(reports.bootstrap_failure_gap(spark, folder))
+    features, random = sql_features(folder).dropna(subset=LABEL), np.random.default_rng(0)
     both_groups = pd.crosstab(features["code_module"], features["early_failed_assessment"]).all(axis=1)
     assert {row.code_module for row in found.collect()} == set(both_groups.index[both_groups])
     for row in found.collect():

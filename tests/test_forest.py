@@ -26,7 +26,7 @@ SCORE = "early_weighted_avg_score"
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, school):
+def result_of(spark, planted):
     jobs = [
         models.accuracy_by_cutoff,
         models.class_weighted_forest,
@@ -42,13 +42,13 @@ def result_of(spark, school):
         models.risk_model_metrics,
         models.subgroup_error_audit,
     ]
-    results = computed_together({job.__name__: partial(job, spark, school, SMALL) for job in jobs})
+    results = computed_together({job.__name__: partial(job, spark, planted, SMALL) for job in jobs})
     return lambda job: results[job.__name__].result().to_pandas()
 
 
 @pytest.fixture(scope="module")
-def holdout(spark, school):
-    return HoldOut.of(Catalog(spark, school), SMALL)
+def holdout(spark, planted):
+    return HoldOut.of(Catalog(spark, planted), SMALL)
 
 
 @pytest.fixture(scope="module")
@@ -56,9 +56,9 @@ def test_side(holdout):
     return holdout.scored_test.toPandas().set_index(ID)
 
 
-def test_scores_repeat_whatever_the_layout_and_use_the_published_split(spark, school, test_side, many_partitions):
-    scores = models.risk_model(spark, school, SMALL)
-    assert rows_of(scores.select(ID, LABEL, "side")) == rows_of(models.stratified_split(spark, school))
+def test_scores_repeat_whatever_the_layout_and_use_the_published_split(spark, planted, test_side, many_partitions):
+    scores = models.risk_model(spark, planted, SMALL)
+    assert rows_of(scores.select(ID, LABEL, "side")) == rows_of(models.stratified_split(spark, planted))
     assert dict(scores.where("side = 'test'").select(ID, PROBABILITY).collect()) == test_side[PROBABILITY].to_dict()
     assert rows_of(scores.where("side = 'train'").select(PROBABILITY, "prediction").distinct()) == [(None, None)]
 
@@ -132,9 +132,9 @@ def test_subgroup_errors_follow_from_the_predictions(result_of, test_side, label
     assert genders.loc["1", "fail_recall"] == pytest.approx(1 - failing_men["prediction"].mean())
 
 
-def test_open_enrolments_are_scored_by_the_saved_forest(spark, school, holdout, school_features, tmp_path):
-    scores = models.score_open_enrolments(spark, school, tmp_path, SMALL).toPandas()
-    open_rows = feature_table(Catalog(spark, school), SMALL).where(f"{LABEL} is null")
+def test_open_enrolments_are_scored_by_the_saved_forest(spark, planted, holdout, planted_features, tmp_path):
+    scores = models.score_open_enrolments(spark, planted, tmp_path, SMALL).toPandas()
+    open_rows = feature_table(Catalog(spark, planted), SMALL).where(f"{LABEL} is null")
     before_saving = RiskForest.fit(holdout.rows, holdout.space, SMALL).risk(open_rows).select(ID, "risk")
     assert dict(zip(scores[ID], scores["risk"])) == dict(before_saving.collect())
     assert RiskForest.load(spark, TableStore(spark, tmp_path).folder(FOREST_FOLDER)).space == holdout.space
@@ -142,7 +142,7 @@ def test_open_enrolments_are_scored_by_the_saved_forest(spark, school, holdout,
         ranked = course.sort_values(["risk", ID], ascending=[False, True])
         assert ranked["risk_rank"].tolist() == list(range(1, len(course) + 1))
         assert ranked["outreach"].tolist() == [place < ceil(len(course) / 10) for place in range(len(course))]
-    assert (school_features[["days_clicked", SCORE]].corrwith(scores.set_index(ID)["risk"]) < 0).all()
+    assert (planted_features[["days_clicked", SCORE]].corrwith(scores.set_index(ID)["risk"]) < 0).all()
 
 
 def test_cross_validation_keeps_students_together(result_of, labelled, clicks_auc):
@@ -155,8 +155,8 @@ def test_cross_validation_keeps_students_together(result_of, labelled, clicks_au
         assert fold["fold_auc"].tolist() == pytest.approx([pairwise_auc(fold[LABEL], fold[PROBABILITY])] * len(fold))
 
 
-def test_tuning_tests_only_the_best_setting(spark, school, labelled, test_side):
-    grid = models.forest_tuning(spark, school, SMALL, depths=(1, 6), leaf_rows=(1, 400)).toPandas()
+def test_tuning_tests_only_the_best_setting(spark, planted, labelled, test_side):
+    grid = models.forest_tuning(spark, planted, SMALL, depths=(1, 6), leaf_rows=(1, 400)).toPandas()
     best = grid.loc[grid["validation_auc"].idxmax()]
     assert len(grid) == 4 and (best["max_depth"], best["min_leaf_rows"]) == (6, 1)
     assert grid["chosen"].tolist() == grid["test_auc"].notna().tolist() == (grid.index == best.name).tolist()
@@ -165,7 +165,7 @@ def test_tuning_tests_only_the_best_setting(spark, school, labelled, test_side):
     assert (best["n_fit"] + best["n_validation"], best["n_validation"]) == (training_rows, ceil(training_rows / 5))
 
 
-def test_forward_validation_never_looks_ahead(spark, school, result_of, labelled, clicks_auc):
+def test_forward_validation_never_looks_ahead(spark, planted, result_of, labelled, clicks_auc):
     scores = result_of(models.forward_validation).set_index(ID).sort_index()
     first, second, *_ = sorted(labelled["code_presentation"].unique())
     assert set(scores.index) == set(labelled.index[labelled["code_presentation"] > first])
@@ -173,7 +173,7 @@ def test_forward_validation_never_looks_ahead(spark, school, result_of, labelled
         assert set(rows["n_train"]) == {(labelled["code_presentation"] < presentation).sum()}
     assert pairwise_auc(scores[LABEL], scores[PROBABILITY]) > clicks_auc + 0.05
 
-    tables = Catalog(spark, school).open(*TABLES)
+    tables = Catalog(spark, planted).open(*TABLES)
     relabelled = F.expr(f"if(code_presentation = '{second}' and final_result is not null, 'Fail', final_result)")
     tables["student_info"] = tables["student_info"].withColumn("final_result", relabelled)
     changed = models.forward_validation(spark, tables, SMALL).toPandas().set_index(ID).sort_index()
@@ -224,8 +224,8 @@ def test_a_shuffle_permutes_one_predictor_and_nothing_else(holdout, many_partiti
     assert values(original, columns) != values(first, columns) != values(second, columns)
 
 
-def test_permutation_importance_finds_the_score_and_ignores_a_constant(spark, school):
-    tables = Catalog(spark, school).open(*TABLES)
+def test_permutation_importance_finds_the_score_and_ignores_a_constant(spark, planted):
+    tables = Catalog(spark, planted).open(*TABLES)
     tables["student_info"] = tables["student_info"].withColumn("studied_credits", F.lit(60))
     drops = models.permutation_importance(spark, tables, SMALL).toPandas().set_index("predictor")
     assert sorted(drops.index) == sorted(PREDICTORS)
@@ -245,12 +245,12 @@ def test_partial_dependence_equals_scoring_with_the_value_replaced(result_of, ho
     assert curves.loc[(SCORE, 9), "mean_probability"] > curves.loc[(SCORE, 1), "mean_probability"]
 
 
-def test_contributions_add_up_to_the_risk(result_of, school_features, test_side):
+def test_contributions_add_up_to_the_risk(result_of, planted_features, test_side):
     lines = result_of(models.forest_explanations)
     contributions = lines.pivot(index=ID, columns="predictor", values="contribution")
     enrolments = lines[lines["position"] == 1].set_index(ID).sort_index()
-    assert contributions.shape == (len(school_features), len(PREDICTORS))
+    assert contributions.shape == (len(planted_features), len(PREDICTORS))
     np.testing.assert_allclose(enrolments["base_risk"] + contributions.sum(axis=1), enrolments["risk"], atol=1e-12)
     np.testing.assert_allclose(enrolments.loc[test_side.index, "risk"], 1 - test_side[PROBABILITY], atol=1e-12)
     assert enrolments["contribution"].tolist() == contributions.max(axis=1).tolist()
-    assert contributions[SCORE].corr(school_features[SCORE]) < -0.7
+    assert contributions[SCORE].corr(planted_features[SCORE]) < -0.7

@@ -51,8 +51,8 @@ def test_one_outcome_gives_no_rows(spark, all_pass, job):
     assert job(spark, all_pass).collect() == []
 
 
-def test_rules_divide_the_enrolments_as_they_state(spark, school, labelled, clicks_auc):
-    rules = models.risk_rules_tree(spark, school).toPandas().fillna({"lower_bound": -np.inf, "upper_bound": np.inf})
+def test_rules_divide_the_enrolments_as_they_state(spark, planted, labelled, clicks_auc):
+    rules = models.risk_rules_tree(spark, planted).toPandas().fillna({"lower_bound": -np.inf, "upper_bound": np.inf})
     values, risks = labelled[NUMERIC_PREDICTORS].fillna(-1), []
     for _, conditions in rules.groupby("leaf_id"):
         bounds = conditions[["feature", "lower_bound", "upper_bound"]].to_numpy()
@@ -66,9 +66,12 @@ def test_rules_divide_the_enrolments_as_they_state(spark, school, labelled, clic
     assert pairwise_auc(labelled[LABEL], 1 - risk[labelled.index]) > clicks_auc
 
 
-def test_clusters_are_a_settled_k_means_grouping(spark, school, school_features):
-    found = models.enrolment_clusters(spark, school).toPandas().set_index(ID).loc[school_features.index]
-    points = standardised(school_features[KEY_PREDICTORS], school_features[KEY_PREDICTORS])
+@pytest.mark.parametrize("data", ["small_school", "school", "planted"])
+def test_clusters_are_a_settled_k_means_grouping(spark, request, data):
+    folder = request.getfixturevalue(data)
+    features = sql_features(folder)
+    found = models.enrolment_clusters(spark, folder).toPandas().set_index(ID).loc[features.index]
+    points = standardised(features[KEY_PREDICTORS], features[KEY_PREDICTORS])
     centres = points.groupby(found["cluster"]).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2)
     assert found["cluster"].value_counts().index.tolist() == [0, 1, 2, 3]

@@ -47,11 +47,11 @@ def test_stored_reports_match_their_sql(sizes, store, school):
         assert_matches_sql(store.read(name), standalone_sql(name), school)
 
 
-def test_the_forest_beats_clicks_alone_and_its_metrics_follow_from_its_scores(store, clicks_auc):
+def test_the_forest_beats_clicks_alone_and_its_metrics_follow_from_its_scores(store, school_clicks_auc):
     test = store.read("risk_model").where("side = 'test'").toPandas()
     metrics = store.read("risk_model_metrics").toPandas().set_index("scope")
     area, correct = pairwise_auc(test[LABEL], test[PROBABILITY]), test[LABEL] == test["prediction"]
-    assert area > clicks_auc + 0.05 and correct.mean() > test[LABEL].value_counts(normalize=True).max()
+    assert area > school_clicks_auc + 0.05 and correct.mean() > test[LABEL].value_counts(normalize=True).max()
     assert (test["prediction"] == (test[PROBABILITY] > 0.5)).all()
     assert metrics.loc["fail", ["precision", "recall", "accuracy", "roc_auc"]].tolist() == pytest.approx(
         [correct[test["prediction"] == 0].mean(), correct[test[LABEL] == 0].mean(), correct.mean(), round(area, 3)]
