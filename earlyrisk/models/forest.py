@@ -22,6 +22,8 @@ PREDICTION = "prediction"
 MISSING_VALUE = -1.0
 
 _SCORES_PER_TASK = 5_000_000
+# Remembering each row's node in every tree speeds a fit up without changing it, but triples its cache.
+_MAX_ROWS_WITH_NODE_CACHE = 1_000_000
 
 # Declaring both classes keeps the model two-class even if the training rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -64,7 +66,8 @@ class RiskForest:
             featureSubsetStrategy="sqrt",
             bootstrap=True,
             seed=settings.seed,
-            cacheNodeIds=True,
+            cacheNodeIds=count <= _MAX_ROWS_WITH_NODE_CACHE,
+            checkpointInterval=2 * settings.forest.max_depth,
         )
         if weight:
             learner.setWeightCol(weight)

@@ -18,7 +18,7 @@ from earlyrisk.sources.schemas import exported_columns
 from tests.support import in_order, rows_of, session_options
 from tests.tiny_school import FEATURES, TABLES
 
-TROUBLESOME = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "é", "\N{BYTE ORDER MARK}"]
+TROUBLESOME = ["a", " ", ",", '"', "\\", "\0", "\t", "#", "é", "\N{BYTE ORDER MARK}"]
 ANY_ROW = st.tuples(st.integers(-(2**63), 2**63 - 1), st.none() | st.floats(allow_nan=False), st.none() | st.text())
 
 
@@ -27,11 +27,22 @@ def round_trip(spark, rows, schema, folder):
     return rows_of(read_exported_csv(spark, str(folder), schema))
 
 
-def test_every_short_troublesome_text_survives_an_export(spark, tmp_path):
-    texts = ["".join(letters) for length in range(4) for letters in product(TROUBLESOME, repeat=length)]
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r"]])
+def test_every_short_troublesome_text_survives_an_export(spark, tmp_path, monkeypatch, line_breaks):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    texts = ["".join(letters) for size in range(4) for letters in product(TROUBLESOME + line_breaks, repeat=size)]
     rows = [(text, number, text) for number, text in enumerate([*texts, None, "NA", "null", "55<= "])]
     assert round_trip(spark, rows, "first string, number int, last string", tmp_path / "out") == in_order(rows)
 
+    as_python_reads = []
+    for piece in tmp_path.glob("out/*.csv"):
+        with open(piece, newline="", encoding="utf-8") as file:
+            as_python_reads += [(row["first"], int(row["number"])) for row in csv.DictReader(file)]
+    assert in_order(as_python_reads) == in_order((text or "", number) for text, number, _ in rows)
+
+    as_input = [(None, row[1], None) if row[0] in ("", "NA", "null") else row for row in rows]
+    assert rows_of(read_csv(spark, str(tmp_path / "out"))) == in_order(as_input)
+
 
 @given(st.lists(ANY_ROW, min_size=40))
 def test_arbitrary_rows_survive_an_export(spark, tmp_path_factory, rows):
