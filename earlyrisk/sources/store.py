@@ -29,8 +29,8 @@ from earlyrisk.errors import MissingTableError
 from earlyrisk.session import new_folder
 from earlyrisk.sources.folders import Folder
 
-# An upserted table is rewritten in one piece when it has more versions than this.
-MAX_UPSERT_VERSIONS = 12
+# A table that is compacted is rewritten in one piece when it has more versions than this.
+MAX_VERSIONS = 12
 
 _VERSION = "table_version"
 
@@ -168,10 +168,15 @@ class Commit:
         Only the given rows are written, so the cost follows the size of the change.
         """
         written = self._write(name, rows, self._current(name).versions, keys=keys)
-        if len(self.changed[name].versions) > MAX_UPSERT_VERSIONS:
-            self._write(name, self._store._scan(name, self.changed[name]), earlier=[], keys=keys)
+        self.compact(name)
         return written
 
+    def compact(self, name: str) -> None:
+        """Rewrite an unpartitioned table in one piece if it has come to have many, which keeps reading it cheap."""
+        table = self._current(name)
+        if len(table.versions) > MAX_VERSIONS:
+            self._write(name, self._store._scan(name, table), earlier=[], keys=table.keys)
+
     def replace_folder(self, name: str) -> str:
         """An unused folder that takes the place of ``name``, for other content than Parquet rows."""
         self.changed[name] = _Table([self._new_version()])

@@ -76,3 +76,4 @@ class FailureAlerts(StreamJob):
         if self.store.has(self.table):
             alerts = alerts.join(self.result(), ENROLMENT, "left_anti")
         commit.append(self.table, alerts.select(*batch.columns))
+        commit.compact(self.table)

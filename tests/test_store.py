@@ -36,7 +36,7 @@ def test_a_stopped_commit_changes_nothing(spark, frame, tmp_path):
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_also_after_compaction(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_VERSIONS", 2)
+    monkeypatch.setattr(store_module, "MAX_VERSIONS", 2)
     store, expected = TableStore(spark, tmp_path), {}
     for change in ({"a": [1, 2], "b": [3]}, {"a": [4]}, {"c": [5, 6]}, {"b": [7]}, {}):
         with store.commit() as commit:
@@ -47,6 +47,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_also_after_compaction(spark, fr
     assert rows_of(store.read("t", matching=frame(("c", 0)).select("key"))) == [("c", 5), ("c", 6)]
 
 
+def test_compacting_an_appended_table_keeps_its_repeats(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_VERSIONS", 1)
+    store = TableStore(spark, tmp_path)
+    for _ in range(2):
+        with store.commit() as commit:
+            commit.append("t", frame(("a", 1)))
+            commit.compact("t")
+    assert rows_of(store.read("t")) == rows_of(spark.read.parquet(store.folder("t"))) == [("a", 1)] * 2
+
+
 def test_partition_values_keep_their_text(spark, frame, tmp_path):
     store = TableStore(spark, tmp_path)
     for rows in ([], [("2022D", 1), ("007", 2)], [("a/b=%", 3), (None, 4)]):
