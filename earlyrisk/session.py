@@ -96,7 +96,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path for intermediate files, in a subfolder of the shared folder that this process has made."""
-    return f"{_block_scratch.get() or _process_scratch(spark)}/{uuid.uuid4().hex}"
+    return f"{_block_scratch.get() or process_scratch(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -111,7 +111,8 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         discard()
 
 
-def _process_scratch(spark: SparkSession) -> str:
+def process_scratch(spark: SparkSession) -> str:
+    """The subfolder of the shared folder that lasts as long as this process."""
     with _scratch_lock:
         shared = shared_folder(spark)
         if shared not in _scratch_folders:
