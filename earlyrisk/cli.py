@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlyrisk import features, ingest, models, quality, reports, streaming, study
 from earlyrisk.errors import InputError
-from earlyrisk.session import build_session
+from earlyrisk.session import build_session, short_lived_scratch
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder
@@ -123,10 +123,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "settings": lambda: options.settings,
         "file_names": lambda: options.file_names,
     }
-    result = _call(job, available)
-    if options.output and "output" not in inspect.signature(job).parameters:
-        return TableStore(spark, options.output).save(options.job, result)
-    return result
+    if not options.output or "output" in inspect.signature(job).parameters:
+        return _call(job, available)
+    with short_lived_scratch(spark):
+        return TableStore(spark, options.output).save(options.job, _call(job, available))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from earlyrisk.errors import MissingTableError
 from earlyrisk.features.core import enrolment_features
 from earlyrisk.plans.enrolments import FEATURE_TABLES
+from earlyrisk.session import releases_scratch
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder
 
 
+@releases_scratch
 def csv_folder_to_features(
     spark: SparkSession,
     folder: str,

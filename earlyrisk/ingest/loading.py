@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earlyrisk.columns import ENROLMENT
 from earlyrisk.functions.encoding import folder_name
 from earlyrisk.operators.joins import lookup
+from earlyrisk.session import releases_scratch
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.csv_files import FILE_NAMES
 from earlyrisk.sources.csv_lines import FILE, CsvLines
@@ -27,6 +28,7 @@ _COURSE_FOLDERS = {"module": "code_module", "presentation": "code_presentation"}
 _ENROLMENT_COLUMNS = exported_columns("student_info")
 
 
+@releases_scratch
 def csv_read_enrolments(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Read all delivered enrolment files into typed rows, and set the bad lines aside with their reason."""
     files = CsvLines(_lines_of(Catalog(spark, source)["csv_lines"], ENROLMENT_FILES))
@@ -35,6 +37,7 @@ def csv_read_enrolments(spark: SparkSession, source: Source, output: str | None
         return commit.replace("delivered_enrolments", good.drop("file_name"))
 
 
+@releases_scratch
 def csv_ingest_activity(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the click files that are new to ``output`` into a table stored by course, and reconcile the lines.
 
@@ -74,6 +77,7 @@ def _line_counts(loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
+@releases_scratch
 def csv_enrolment_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep one current row per enrolment while later exports add enrolments and correct earlier ones.
 

@@ -10,7 +10,7 @@ from earlyrisk.models.forest import RiskForest
 from earlyrisk.operators.ranking import row_numbers
 from earlyrisk.plans.enrolments import labelled
 from earlyrisk.plans.model_input import model_input
-from earlyrisk.session import materialize
+from earlyrisk.session import materialize, releases_scratch
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.store import TableStore
@@ -19,6 +19,7 @@ OUTREACH_PCT = 10
 FOREST_FOLDER = "outreach_forest"
 
 
+@releases_scratch
 def score_open_enrolments(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

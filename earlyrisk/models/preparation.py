@@ -9,7 +9,7 @@ from earlyrisk.operators.one_hot import numbered_levels, sparse_features
 from earlyrisk.operators.sampling import SIDE, with_stratified_side
 from earlyrisk.plans.enrolments import feature_table, labelled_features
 from earlyrisk.plans.model_input import predictor_levels
-from earlyrisk.session import materialize
+from earlyrisk.session import materialize, releases_scratch
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.store import TableStore
@@ -17,6 +17,7 @@ from earlyrisk.sources.store import TableStore
 LEVELS_TABLE = "feature_levels"
 
 
+@releases_scratch
 def one_hot_features(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

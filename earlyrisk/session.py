@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import atexit
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -61,7 +62,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which goes when the process ends.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -73,7 +74,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="earlyrisk-")
+    folder = tempfile.mkdtemp(prefix="earlyrisk-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -81,15 +84,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/earlyrisk-{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from there.
 
     Unlike a cache, the copy survives the loss of executors. Unlike an RDD
     checkpoint, it is columnar and tells the planner its true size. It lasts
-    until this process, or the enclosing ``short_lived_scratch`` block, ends.
+    until this process, or the enclosing ``short_lived_scratch`` block, ends,
+    unless it is given a ``path`` that was chosen outside the block.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -101,7 +105,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove this thread's intermediate files at the end of the block, for processes that run indefinitely."""
+    """Remove the intermediate files that are made within the block when it ends."""
     path, discard = Folder(spark, shared_folder(spark)).make_disposable(_SCRATCH_PREFIX)
     token = _block_scratch.set(path)
     try:
@@ -111,6 +115,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         discard()
 
 
+def releases_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """For a job that stores its result: its intermediate files go as soon as it returns."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> Result:
+        with short_lived_scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def process_scratch(spark: SparkSession) -> str:
     """The subfolder of the shared folder that lasts as long as this process."""
     with _scratch_lock:
@@ -144,7 +159,7 @@ def in_parallel(
     if len(items) < 2:
         return [work(item) for item in items]
     with ThreadPoolExecutor(threads) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]
 
 

@@ -23,7 +23,7 @@ from earlyrisk.quality.profiles import missing_before_and_after, table_summary
 from earlyrisk.reports.correlations import numeric_correlations
 from earlyrisk.reports.distributions import DENSITY_POINTS, HISTOGRAM_BINS
 from earlyrisk.reports.outcomes import click_bin_rates
-from earlyrisk.session import in_parallel, materialize, side_by_side
+from earlyrisk.session import in_parallel, materialize, releases_scratch, side_by_side
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.schemas import STUDY_TABLES
@@ -43,6 +43,7 @@ RATE_REPORTS = {
 Recipes = Mapping[str, Callable[[], DataFrame]]
 
 
+@releases_scratch
 def full_study_run(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
@@ -141,3 +142,26 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def losing_the_executor(spark: SparkSession, losses: int = 10, seconds_between: float = 0.4) -> Iterator[None]:
+    """Again and again, make Spark forget everything that the local executor holds."""
+    context = spark.sparkContext._jsc
+    services, done = context.sc().env(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(losses):
+            if done.wait(seconds_between):
+                return
+            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+            for cached in list(context.getPersistentRDDs().keySet()):
+                services.blockManager().master().removeRdd(cached, False)
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

@@ -1,39 +1,11 @@
 """Results stay the same when shuffle output and cached blocks vanish while a job runs."""
 
-import threading
-from contextlib import contextmanager
 from functools import partial
 
 import pytest
 
 from earlyrisk import ForestSettings, Settings, features, ingest, models
-from tests.support import assert_same_rows
-
-LOSSES = 10
-SECONDS_BETWEEN_LOSSES = 0.4
-
-
-@contextmanager
-def losing_the_executor(spark):
-    """Again and again, make Spark forget everything that the local executor holds."""
-    context = spark.sparkContext._jsc
-    services, done = context.sc().env(), threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if done.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-            for cached in list(context.getPersistentRDDs().keySet()):
-                services.blockManager().master().removeRdd(cached, False)
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
+from tests.support import assert_same_rows, losing_the_executor
 
 
 @pytest.mark.parametrize(

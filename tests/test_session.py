@@ -1,12 +1,14 @@
 """The shared folder, concurrent jobs and settings."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from earlyrisk import ForestSettings, Settings
+from earlyrisk import ForestSettings, Settings, ingest
 from earlyrisk.session import (
     SHARED_FOLDER_SETTING,
     cached,
@@ -36,6 +38,25 @@ def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
     assert not path.exists() and lasting.count() == 5
 
 
+def test_a_job_releases_its_intermediate_tables_once_its_result_is_stored(spark, small_school, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/*"))
+    stored = ingest.csv_read_enrolments(spark, small_school, tmp_path)
+    assert set(shared.glob("*/*")) == before and stored.count() > 0
+
+
+def test_parallel_work_shares_the_scratch_of_its_block(spark):
+    with short_lived_scratch(spark):
+        tables = in_parallel(spark, lambda size: materialize(spark.range(size)), [1, 2])
+    assert not any(Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables)
+
+
+def test_the_temporary_folder_goes_when_the_process_ends():
+    script = "from earlyrisk.session import _local_folder as f; open(f() + '/table', 'w').close(); print(f())"
+    folder = subprocess.check_output([sys.executable, "-c", script], text=True, cwd=Path(__file__).parents[1]).strip()
+    assert "earlyrisk-" in folder and not Path(folder).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session_without_shared_folder("yarn"))
