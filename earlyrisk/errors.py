@@ -13,6 +13,14 @@ class SchemaError(InputError):
     """A table lacks a declared column, or has it with another type."""
 
 
+class CorruptFileError(InputError):
+    """A CSV file cannot be read without guessing. ``fault`` says why, such as ``unclosed_quote``."""
+
+    def __init__(self, file: str, fault: str):
+        super().__init__(f"Cannot read {file}: {fault.replace('_', ' ')}")
+        self.fault = fault
+
+
 class RepeatedEnrolmentError(InputError):
     """An enrolment comes twice, usually because a key is repeated in an input table."""
 

@@ -33,7 +33,9 @@ MISSING_MARKS = (
 INFERRED_TYPES = ("unknown", "bigint", "double", "string")
 
 # The quantifiers are possessive, so that a very long field needs neither backtracking nor a deep stack.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
+_LENIENT_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++(?:\.0)?\z"
@@ -48,13 +50,31 @@ def split_fields(line: Column) -> Column:
     """
     as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
     return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(_WELL_QUOTED), F.transform(as_written, _unquote)
+        line.rlike(_WELL_QUOTED), F.transform(as_written, unquote)
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def written_fields(record: Column) -> Column:
+    """The fields of a whole record, still quoted. A quote that doesn't start its field is ordinary text."""
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_LENIENT_FIELD})"))
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ",", -1))
+
+
+def field_count(record: Column) -> Column:
+    """The number of ``written_fields``; without quotes, that only takes counting commas."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.array_size(written_fields(record))).otherwise(commas + 1)
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line's last field opens quotes and doesn't close them."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_LENIENT_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def unquote(field: Column) -> Column:
+    """The text of a written field. What follows a closing quote is kept as it is."""
+    inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def is_present(field: Column, missing_marks: Sequence[str] = MISSING_MARKS) -> Column:

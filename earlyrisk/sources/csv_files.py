@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from earlyrisk.functions.csv_text import MISSING_MARKS, inferred_type, missing_as_null, parse, split_fields
+from earlyrisk.functions.csv_text import MISSING_MARKS, inferred_type, missing_as_null, parse, unquote
 from earlyrisk.session import in_parallel
+from earlyrisk.sources.csv_records import read_records
 from earlyrisk.sources.folders import Folder
 from earlyrisk.sources.schemas import SCHEMAS, Columns
 
@@ -29,9 +29,6 @@ FILE_NAMES = {
     "student_vle": "studentVLE.csv",
 }
 
-# Up to this size, reading each file in one task is quicker than finding out whether it can be split.
-WHOLE_FILE_BYTES = 128 * 2**20
-
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and spaces belong to the field.
 _DIALECT = {
     "header": True,
@@ -42,7 +39,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_UNEVEN_ROW = "_uneven_row"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -52,10 +48,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote, value for value."""
-    # With the default null text, Spark would turn quoted empty text into null as well.
-    never_written = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, nullValue=never_written, multiLine=_may_span_lines(spark, path), enforceSchema=False)
+    records = read_records(spark, path)
+
+    def value(column: StructField) -> Column:
+        written = F.get("fields", records.names.index(column.name))
+        return F.when(written != "", unquote(written)).cast(column.dataType).alias(column.name)
+
+    return records.rows.select(*map(value, StructType.fromDDL(schema) if isinstance(schema, str) else schema))
 
 
 def read_csv(
@@ -68,13 +67,18 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV with a header, binding the ``declared`` types by column name.
 
-    Empty fields and missing marks become null, and nothing is trimmed. Columns
-    that are not declared are kept: typed from all their values, or as text
-    without ``infer_others``. Using a value that doesn't fit its declared type is
-    an error, as are a row with more fields than the header and pieces whose headers differ.
+    Empty fields, missing marks and the fields that a short row lacks become null,
+    and nothing is trimmed. Columns that are not declared are kept: typed from all
+    their values, or as text without ``infer_others``. Using a value that doesn't
+    fit its declared type is an error.
+
+    Raises:
+        CorruptFileError: At once, if the records cannot be told apart or one has more fields than the header.
     """
-    fields = _text_fields(spark, path)
-    texts = {name: missing_as_null(_by_name(name), missing_marks) for name in fields.columns}
+    records = read_records(spark, path)
+    names = dict(enumerate(_distinct_names(records.names)))
+    fields = records.rows.select(*[unquote(F.get("fields", place)).alias(f"field_{place}") for place in names])
+    texts = {name: missing_as_null(F.col(f"field_{place}"), missing_marks) for place, name in names.items()}
     types = dict(declared or {})
     others = [name for name in texts if name not in types]
     if others and infer_others:
@@ -83,20 +87,14 @@ def read_csv(
     return fields.select(*[_typed(text, types.get(name, "string"), name).alias(name) for name, text in texts.items()])
 
 
-def _text_fields(spark: SparkSession, path: str) -> DataFrame:
-    """The fields as text. Spark marks short and long rows alike, and would silently cut the long ones off."""
-    options = {**_DIALECT, "multiLine": _may_span_lines(spark, path), "enforceSchema": False, "columnPruning": False}
-    header = spark.read.options(**options).csv(path).schema
-    names = header.fieldNames()
-    reader = spark.read.schema(header.add(_UNEVEN_ROW, "string")).options(**options)
-    too_long = F.array_size(split_fields(F.col(_UNEVEN_ROW))) > len(names)
-    complaint = F.concat_ws("", F.lit(f"Too many fields in {path} at {names[0]} "), _by_name(names[0]))
-    checked = F.when(too_long, F.raise_error(complaint)).otherwise(True)
-    return reader.csv(path, columnNameOfCorruptRecord=_UNEVEN_ROW).where(checked).drop(_UNEVEN_ROW)
-
-
-def _by_name(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """The header's names, with its position added to one that is empty or already taken."""
+    names: dict[str, str] = {}
+    for place, name in enumerate(header):
+        while not name or name.lower() in names:
+            name = f"{name}_{place}"
+        names[name.lower()] = name
+    return list(names.values())
 
 
 def _typed(text: Column, data_type: str, name: str) -> Column:
@@ -106,16 +104,6 @@ def _typed(text: Column, data_type: str, name: str) -> Column:
     return F.when(text.isNotNull(), F.coalesce(parse(text, data_type), F.raise_error(complaint)))
 
 
-def _may_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether to allow line breaks within fields, which keeps Spark from splitting a file among tasks.
-
-    A field spans lines only if some line has an odd number of quotes.
-    """
-    if Folder(spark, path).size() <= WHOLE_FILE_BYTES:
-        return True
-    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
-
-
 @dataclass(frozen=True)
 class LoadedFolder:
     """The tables found in a folder of CSV files, and the file names of those that were not."""

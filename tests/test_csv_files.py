@@ -1,21 +1,23 @@
 """CSV files: exact round trips, and loading a delivered folder. All file contents are made up for the tests."""
 
 import csv
+import io
+import random
 from itertools import product
 
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from earlyrisk import ingest
-from earlyrisk.errors import MissingTableError
+from earlyrisk.errors import CorruptFileError, MissingTableError
 from earlyrisk.session import small_frame
-from earlyrisk.sources import csv_files
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder, read_csv, read_exported_csv, write_csv
 from earlyrisk.sources.schemas import exported_columns
-from tests.support import in_order, rows_of, session_options
+from earlyrisk.sql import standalone_sql
+from tests.support import assert_matches_sql, in_order, plan_of, rows_of, run_sql, session_options
 from tests.tiny_school import FEATURES, TABLES
 
 TROUBLESOME = ["a", " ", ",", '"', "\\", "\0", "\t", "#", "é", "\N{BYTE ORDER MARK}"]
@@ -28,8 +30,7 @@ def round_trip(spark, rows, schema, folder):
 
 
 @pytest.mark.parametrize("line_breaks", [[], ["\n", "\r"]])
-def test_every_short_troublesome_text_survives_an_export(spark, tmp_path, monkeypatch, line_breaks):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+def test_every_short_troublesome_text_survives_an_export(spark, tmp_path, line_breaks):
     texts = ["".join(letters) for size in range(4) for letters in product(TROUBLESOME + line_breaks, repeat=size)]
     rows = [(text, number, text) for number, text in enumerate([*texts, None, "NA", "null", "55<= "])]
     assert round_trip(spark, rows, "first string, number int, last string", tmp_path / "out") == in_order(rows)
@@ -64,35 +65,86 @@ def test_a_word_in_a_declared_number_column_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "t.csv"), {"credits": "int"}).collect()
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_a_short_row_is_padded_and_a_long_one_is_an_error(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
-    (tmp_path / "short.csv").write_text('id,region,band\n1,"North"\n2,South,a\n')
-    (tmp_path / "long.csv").write_text('id,region,band\n7,East, Isles,"b"\n2,South,a\n')
-    assert rows_of(read_csv(spark, str(tmp_path / "short.csv"))) == [(1, "North", None), (2, "South", "a")]
-    with pytest.raises(SparkRuntimeException, match="Too many fields in .*long.csv at id 7"):
-        read_csv(spark, str(tmp_path / "long.csv"), infer_others=False).count()
+@pytest.mark.parametrize(
+    "content, rows",
+    [
+        (b"a,b\n1,x\r\n2,y\r\n", [(1, "x"), (2, "y")]),
+        (b"a,b\r\n1,x\n2,y\n3,z", [(1, "x"), (2, "y"), (3, "z")]),
+        (b"\n \r\na,b\n1,x\n   \n\r\n2, \n", [(1, "x"), (2, " ")]),
+        (b'\xef\xbb\xbfa,b\n1\n2,5" nail\n3,"x"y"z\n', [(1, None), (2, '5" nail'), (3, 'xy"z')]),
+        (b'a,b\r\n1,"x\r\n \n\na,b\n"\r\n2,y\n', [(1, "x\r\n \n\na,b\n"), (2, "y")]),
+        (b"a,b\n1,x\na,b\n", [("1", "x"), ("a", "b")]),
+    ],
+)
+def test_untidy_files_are_read_as_pandas_reads_them(spark, tmp_path, content, rows):
+    (tmp_path / "t.csv").write_bytes(content)
+    table = read_csv(spark, str(tmp_path / "t.csv"))
+    assert (table.columns, rows_of(table)) == (["a", "b"], rows)
+    assert in_order(pd.read_csv(tmp_path / "t.csv").replace(float("nan"), None).to_numpy().tolist()) == rows
+
+
+@pytest.mark.parametrize(
+    "content, fault",
+    [
+        (b'a,b\n0,w\n1,"x\n2,y\n3,z\n4,z\n', "unclosed quote"),
+        (b'a,b\n0,w\n1,x"y"z,extra\n', "too many fields"),
+        (b'a,b\n0,w\n7, Isles,"b"\n', "too many fields"),
+        (b'a,b\n0,w\n1,"x\ny",extra\n', "too many fields"),
+        (b" \n", "no header"),
+    ],
+)
+def test_a_file_that_pandas_refuses_is_refused_by_name(spark, tmp_path, content, fault):
+    (tmp_path / "t.csv").write_bytes(content)
+    with pytest.raises(CorruptFileError, match=f"t.csv: {fault}"):
+        read_csv(spark, str(tmp_path / "t.csv"))
+    with pytest.raises(ValueError):
+        pd.read_csv(tmp_path / "t.csv")
 
 
 def test_pieces_with_different_headers_are_refused_rather_than_misread(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
+    with pytest.raises(CorruptFileError, match="two.csv: differing header"):
+        read_csv(spark, str(tmp_path), {"a": "int", "b": "int"})
 
 
-@pytest.mark.parametrize("text, splittable", [('one "line", quoted', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, text, splittable):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+def test_empty_and_repeated_column_names_get_their_position(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,,A\n1,2,3\n")
+    assert read_csv(spark, str(tmp_path / "t.csv")).first().asDict() == {"a": 1, "_1": 2, "A_2": 3}
+
+
+@pytest.mark.parametrize("text, in_place", [('one "line", quoted', True), ("two\nlines", False)])
+def test_a_large_file_is_split_among_tasks(spark, tmp_path, many_partitions, text, in_place):
     rows = [(number, text) for number in range(500)]
     with open(tmp_path / "t.csv", "w", newline="") as file:
         csv.writer(file, lineterminator="\n").writerows([("id", "text"), *rows])
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         table = read_csv(spark, str(tmp_path / "t.csv"))
-        assert (table.selectExpr("spark_partition_id()").distinct().count() > 1) == splittable
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert ("Exchange" not in plan_of(table)) == in_place
         assert rows_of(table) == in_order(rows)
 
 
+def test_any_mix_of_quotes_and_line_ends_is_read_as_python_reads_it_wherever_the_splits_fall(spark, tmp_path):
+    body = "".join(random.Random(1).choices(['"', '""', ",", "\n", "\r\n", "x", "y"], k=3000))
+    content = ",".join("abcdefghijkl") + f'\n"{"long\n" * 400}"\n{body}x"x\n'
+    expected = [[field or None for field in row] for row in csv.reader(io.StringIO(content, newline="")) if row][1:]
+    (tmp_path / "t.csv").write_bytes(content.encode())
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        table = read_csv(spark, str(tmp_path / "t.csv"), infer_others=False)
+    assert rows_of(table) == in_order((row + [None] * 12)[:12] for row in expected)
+
+
+def test_a_delivery_with_mixed_line_ends_gives_the_feature_table(spark, small_school, tmp_path):
+    for table, file_name in FILE_NAMES.items():
+        columns = run_sql(f"FROM {table}", small_school).to_pydict()
+        with open(tmp_path / file_name, "w", newline="", encoding="utf-8") as file:
+            file.write(",".join(columns) + "\n")
+            csv.writer(file, lineterminator="\r\n").writerows(zip(*columns.values()))
+    stored = ingest.csv_folder_to_features(spark, str(tmp_path))
+    assert_matches_sql(stored, standalone_sql("enrolment_features"), small_school)
+
+
 def deliver(folder, file_names):
     """Write the tiny school as a sender would: columns in another order, and no arrival day."""
     for table, file_name in file_names.items():
