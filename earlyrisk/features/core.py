@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from earlyrisk.columns import CLICK_PREDICTORS, ENROLMENT, FEATURE_COLUMNS, ID, LABEL
 from earlyrisk.errors import RepeatedEnrolmentError
 from earlyrisk.plans import early, enrolments
+from earlyrisk.session import new_folder
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.csv_files import read_exported_csv, write_csv
+from earlyrisk.sources.folders import Folder
 from earlyrisk.sources.schemas import ARRIVAL_DAY
 from earlyrisk.sources.store import TableStore
 
 FEATURES_TABLE = "enrolment_features"
+EXPORT_FOLDER = "combined_csv"
 
 
 def early_activity(
@@ -105,11 +108,12 @@ def combined_csv_export(
 ) -> DataFrame:
     """Export the coded and cleaned combined table as CSV for other tools, and return it as read back.
 
-    The new export replaces the earlier one at the moment when it is complete.
+    ``<output>/combined_csv`` holds the files of one export and nothing else. A new
+    export takes the earlier one's place only when it is complete.
     """
     combined = enrolments.combined_table(Catalog(spark, source), settings)
     cleaned = enrolments.clean(enrolments.encode(combined, settings))
-    with TableStore(spark, output).commit() as commit:
-        folder = commit.replace_folder("combined_csv")
-        write_csv(cleaned, folder)
-    return read_exported_csv(spark, folder, cleaned.schema)
+    home = Folder(spark, output or new_folder(spark, "export"))
+    with home.replacing(EXPORT_FOLDER) as draft:
+        write_csv(cleaned, draft)
+    return read_exported_csv(spark, f"{home.path}/{EXPORT_FOLDER}", cleaned.schema)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,11 +40,30 @@ class Folder:
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all."""
-        draft = self._at(f"_draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._at(draft), False)) as stream:
             stream.write(bytearray(content))
-        if self.has(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, unused_name: str) -> None:
+        if self.has(unused_name) or not self._files.rename(self._at(name), self._at(unused_name)):
+            raise FileExistsError(f"{self.path}/{unused_name}")
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """An unused path whose content takes the place of the subfolder ``name`` if the block ends without an error.
+
+        What was there is not deleted, but moved to ``_superseded-<name>-<id>``, which readers of tables skip.
+        """
+        draft, retired = f"_draft-{uuid.uuid4().hex}", f"_superseded-{name}-{uuid.uuid4().hex}"
+        yield f"{self.path}/{draft}"
+        try:
+            if self.has(name):
+                self.rename(name, retired)
+            self.rename(draft, name)
+        finally:
+            if self.has(retired) and not self.has(name):
+                self.rename(retired, name)
 
     def make_disposable(self, prefix: str) -> tuple[str, Callable[[], object]]:
         """Make a uniquely named subfolder; returns its path and the function that removes it again."""

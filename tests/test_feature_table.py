@@ -12,7 +12,8 @@ from earlyrisk.columns import FEATURE_COLUMNS, ID
 from earlyrisk.errors import EqualEdgesError, MissingTableError, RepeatedEnrolmentError, SchemaError
 from earlyrisk.features.core import FEATURES_TABLE
 from earlyrisk.settings import COMMON_ALIASES, DEFAULTS
-from tests.support import as_frames, in_order, rows_of
+from earlyrisk.sources.folders import Folder
+from tests.support import Stop, as_frames, in_order, rows_of
 from tests.tiny_school import FEATURES, TABLES
 
 
@@ -138,5 +139,20 @@ def test_a_new_export_replaces_the_earlier_one(spark, tiny, tmp_path):
     features.combined_csv_export(spark, tiny, tmp_path)
     fewer = {**tiny, "student_info": tiny["student_info"].where("id_student = 5")}
     assert rows_of(features.combined_csv_export(spark, fewer, tmp_path).select(ID)) == [("5_BBB_2014B",)]
-    published = spark.read.csv(TableStore(spark, tmp_path).folder("combined_csv"), header=True)
-    assert rows_of(published.select(ID)) == [("5_BBB_2014B",)]
+    published = spark.read.csv(str(tmp_path / "combined_csv"), header=True)
+    assert (rows_of(published.select(ID)), len(published.columns)) == ([("5_BBB_2014B",)], 23)
+
+
+def test_a_stopped_export_leaves_the_earlier_one_in_place(spark, tiny, tmp_path, monkeypatch):
+    features.combined_csv_export(spark, tiny, tmp_path)
+    before, rename = {path: path.read_bytes() for path in tmp_path.glob("combined_csv/*")}, Folder.rename
+
+    def stop_before_publishing(folder, name, unused_name):
+        if name.startswith("_draft"):
+            raise Stop
+        rename(folder, name, unused_name)
+
+    monkeypatch.setattr(Folder, "rename", stop_before_publishing)
+    with pytest.raises(Stop):
+        features.combined_csv_export(spark, tiny, tmp_path)
+    assert {path: path.read_bytes() for path in tmp_path.glob("combined_csv/*")} == before
