@@ -3,26 +3,24 @@
 Each score is modelled as the overall mean plus a student's effect plus an
 assessment's effect, fitted by least squares with a ridge penalty.
 
-There are too many students for a coefficient vector, but given the assessments'
-effects, each student's effect is a simple average. Substituting it leaves a
-linear system with one unknown per assessment. That is solved by conjugate
-gradients, in which each product with the system's matrix is one aggregation.
+Given the assessments' effects, each student's effect is a simple average.
+Substituting it leaves a linear system with one unknown per assessment. That is
+solved by conjugate gradients. Its vectors are the columns of a table with one
+row per assessment, and only three numbers per step leave the cluster.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earlyrisk.errors import InputError
 from earlyrisk.functions.numbers import finite
 from earlyrisk.operators.joins import lookup
+from earlyrisk.operators.reshape import stack
 from earlyrisk.plans import early, enrolments
-from earlyrisk.session import cached, materialize, small_frame
+from earlyrisk.session import materialize
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
@@ -31,8 +29,6 @@ PENALTY = 3.0
 # The search ends when no effect is further than this from its own equation, in score points.
 TOLERANCE = 1e-9
 MAX_ITERATIONS = 500
-# The most coefficients that are held in memory.
-MAX_ASSESSMENTS = 1_000_000
 
 
 def ability_difficulty_fit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,76 +43,70 @@ def ability_difficulty_fit(spark: SparkSession, source: Source, settings: Settin
 
 def adjusted_scores(scores: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Per ``kind`` (student or assessment) and ``id``: ``n_scores``, and the mean plus effect as ``adjusted_score``."""
-    spark = scores.sparkSession
     cells = materialize(
         scores.groupBy("id_student", "id_assessment").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
     )
-    per_assessment = cells.groupBy("id_assessment").sum("n", "total").take(MAX_ASSESSMENTS + 1)
-    if len(per_assessment) > MAX_ASSESSMENTS:
-        raise InputError(f"Cannot fit effects for more than {MAX_ASSESSMENTS} assessments")
-    schema = "kind string, id bigint, n_scores bigint, adjusted_score double"
-    if not per_assessment:
-        return small_frame(spark, [], schema)
-    ids, counts, totals = map(np.array, zip(*sorted(per_assessment)))
-    mean = float(totals.sum() / counts.sum())
-
-    slots = small_frame(spark, list(enumerate(ids.tolist())), "slot int, id_assessment bigint")
-    students = materialize(
-        lookup(cells, slots, ["id_assessment"], spread_by=["id_student"])
-        .groupBy("id_student")
-        .agg(
-            F.expr("sort_array(collect_list(struct(slot, n))) as taken"),
-            F.sum("n").alias("n_scores"),
-            (F.sum("total") - F.sum("n") * mean).alias("surplus"),
-        )
-    )
+    mean = cells.selectExpr("coalesce(sum(total) / sum(n), 0D)").first()[0]
+    totals = [F.sum("n").alias("n_scores"), (F.sum("total") - F.sum("n") * mean).alias("surplus")]
+    taken = F.expr("sort_array(collect_list(struct(id_assessment, n))) as taken")
     shrunk_count = F.col("n_scores") + penalty
 
     # Students who took the same assessments enter the system alike, so the iterations run over these few patterns.
-    patterns = students.groupBy("taken").agg(
-        F.sum(1 / shrunk_count).alias("weight"), F.sum(F.col("surplus") / shrunk_count).alias("surplus")
+    patterns = cells.groupBy("id_student").agg(taken, *totals).groupBy("taken")
+    patterns = patterns.agg(
+        F.min("id_student").alias("pattern"),
+        F.sum(1 / shrunk_count).alias("weight"),
+        F.sum(F.col("surplus") / shrunk_count).alias("level"),
     )
-    with cached(materialize(patterns)) as patterns:
-
-        def per_slot(amount: Column, factor: str = "n") -> np.ndarray:
-            entries = patterns.select(amount.alias("amount"), "taken").selectExpr("amount", "inline(taken)")
-            sums = entries.groupBy("slot").agg(F.expr(f"sum(amount * {factor})")).collect()
-            return np.array([value for _, value in sorted(sums)])
-
-        effects = _conjugate_gradients(
-            multiply=lambda vector: (counts + penalty) * vector - per_slot(F.col("weight") * _sum_over_taken(vector)),
-            target=totals - counts * mean - per_slot(F.col("surplus")),
-            diagonal=counts + penalty - per_slot(F.col("weight"), "n * n"),
-        )
-
-    of_students = students.select(
-        F.lit("student").alias("kind"),
-        F.col("id_student").alias("id"),
+    entries = materialize(patterns.selectExpr("pattern", "weight", "level", "inline(taken)"))
+    through_students = entries.groupBy("id_assessment").agg(
+        F.expr("sum(n * level) as explained"), F.expr("sum(weight * n * n) as overlap")
+    )
+    system = cells.groupBy("id_assessment").agg(*totals).join(through_students, "id_assessment")
+    system = system.select(
+        "id_assessment",
         "n_scores",
-        (mean + (F.col("surplus") - _sum_over_taken(effects)) / shrunk_count).alias("adjusted_score"),
+        F.expr("surplus - explained as residual"),
+        (shrunk_count - F.col("overlap")).alias("diagonal"),
     )
-    of_assessments = [("assessment", *row) for row in zip(ids.tolist(), counts.tolist(), (mean + effects).tolist())]
-    return of_students.unionByName(small_frame(spark, of_assessments, schema))
 
+    def with_product(vectors: DataFrame) -> DataFrame:
+        met = lookup(entries, vectors.select("id_assessment", "correction"), ["id_assessment"], spread_by=["pattern"])
+        met = met.withColumn("level", F.sum(F.expr("n * correction")).over(Window.partitionBy("pattern")))
+        shared = met.groupBy("id_assessment").agg(F.expr("sum(weight * n * level) as shared"))
+        product = shrunk_count * F.col("correction") - F.col("shared")
+        return vectors.join(shared, "id_assessment").withColumn("product", product).drop("shared")
+
+    of_assessments = _conjugate_gradients(system, with_product).select("id_assessment", "n_scores", "effect")
+    of_students = (
+        lookup(cells, of_assessments.drop("n_scores"), ["id_assessment"], spread_by=["id_student"])
+        .groupBy("id_student")
+        .agg(*totals, F.expr("sum(n * effect) as explained"))
+        .select("id_student", "n_scores", (F.expr("surplus - explained") / shrunk_count).alias("effect"))
+    )
+    kinds = {"student": of_students, "assessment": of_assessments}
+    effects = stack({kind: rows.withColumnRenamed(f"id_{kind}", "id") for kind, rows in kinds.items()}, "kind")
+    return effects.select("kind", "id", "n_scores", (mean + F.col("effect")).alias("adjusted_score"))
 
-def _sum_over_taken(per_assessment: np.ndarray) -> Column:
-    """The sum of the assessments' numbers over a student's scores."""
-    numbers = F.from_json(F.lit(json.dumps(per_assessment.tolist())), "array<double>")
-    return F.aggregate("taken", F.lit(0.0), lambda total, cell: total + cell.n * numbers[cell.slot])
 
+def _conjugate_gradients(system: DataFrame, with_product: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Solve a symmetric positive definite system for ``effect``, given its ``diagonal`` and right side ``residual``.
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve a symmetric positive definite system from its products with vectors, preconditioned by its diagonal."""
-    solution, residual = np.zeros_like(target), target
-    direction = correction = residual / diagonal
+    ``with_product`` adds the matrix's ``product`` with the column ``correction``.
+    In this arrangement (Chronopoulos and Gear, 1989) a step is stored and summed only once.
+    """
+    vectors = system.withColumns({name: F.lit(0.0) for name in ("effect", "direction", "change")})
+    last_size, step = float("inf"), 1.0
     for _ in range(MAX_ITERATIONS):
-        if not np.abs(correction).max() > TOLERANCE:
-            return solution
-        product, size = multiply(direction), residual @ correction
-        step = size / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        correction = residual / diagonal
-        direction = correction + (residual @ correction) / size * direction
+        vectors = materialize(with_product(vectors.withColumn("correction", F.expr("residual / diagonal"))))
+        sums = vectors.selectExpr("max(abs(correction))", "sum(residual * correction)", "sum(product * correction)")
+        largest, size, curvature = sums.first()
+        if not (largest or 0) > TOLERANCE:
+            return vectors
+        carried = size / last_size
+        last_size, step = size, size / (curvature - carried * size / step)
+        direction = F.col("correction") + carried * F.col("direction")
+        change = F.col("product") + carried * F.col("change")
+        moved = {"effect": F.col("effect") + step * direction, "residual": F.col("residual") - step * change}
+        vectors = vectors.withColumns({"direction": direction, "change": change, **moved})
     raise ArithmeticError(f"The effects did not settle in {MAX_ITERATIONS} iterations")

@@ -23,9 +23,6 @@ STARTS = 8
 MAX_ITERATIONS = 100
 # A start ends when no centre moves further than this, in standard deviations.
 TOLERANCE = 0.005
-# Points are pooled in cells of this width, in standard deviations, unless that leaves too few cells.
-CELL_WIDTH = 0.2
-MIN_CELLS = 1000
 
 _AXES = range(len(KEY_PREDICTORS))
 
@@ -53,17 +50,14 @@ def enrolment_clusters(
 def _with_nearest_centre(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add each point's cluster as ``prediction``, from the best of several seeded k-means runs.
 
-    The runs see every point, pooled with its close neighbours into one weighted
-    point, so their cost stops growing with the number of enrolments.
+    The runs see every point; equal ones are passed once, weighted by their number.
     """
-    cells = _pooled(points, F.transform("point", lambda z: F.floor(z / CELL_WIDTH)))
-    if cells.count() < MIN_CELLS:
-        cells = _pooled(points, F.col("point"))
-    count = cells.count()
+    distinct = materialize(points.groupBy("point").agg(F.count("*").alias("weight")))
+    count = distinct.count()
     if count < 2:
         return points.withColumn("prediction", F.lit(0))
     vector = array_to_vector(F.col("point"))
-    training = in_stable_order(cells, "cell", count).withColumn("features", vector)
+    training = in_stable_order(distinct, "point", count).withColumn("features", vector)
 
     def run(start: int) -> KMeansModel:
         # Spark's k-means fails when asked for more clusters than there are points.
@@ -74,10 +68,5 @@ def _with_nearest_centre(points: DataFrame, clusters: int, seed: int) -> DataFra
     return best.transform(points.withColumn("features", vector))
 
 
-def _pooled(points: DataFrame, cell: Column) -> DataFrame:
-    pools = points.groupBy(cell.alias("cell"))
-    return materialize(pools.agg(F.count("*").alias("weight"), _mean_point().alias("point")))
-
-
 def _mean_point() -> Column:
     return F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in _AXES)})")

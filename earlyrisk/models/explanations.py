@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL, NUMERIC_PREDICTORS
-from earlyrisk.models.forest import PROBABILITY, RiskForest, feature_vector, spread_for_scoring
+from earlyrisk.models.forest import MISSING_VALUE, PROBABILITY, RiskForest, spread_for_scoring
 from earlyrisk.models.holdout import HoldOut
 from earlyrisk.operators.joins import lookup
 from earlyrisk.operators.one_hot import FeatureSpace
@@ -99,7 +99,7 @@ def risk_rules_tree(spark: SparkSession, source: Source, settings: Settings = DE
     count = rows.count()
     if not count:
         return small_frame(spark, [], _RULE_SCHEMA)
-    vector = feature_vector(FeatureSpace(NUMERIC_PREDICTORS, {})).alias("features")
+    space = FeatureSpace(NUMERIC_PREDICTORS, {})
     # The variance of a 0/1 label is half its Gini impurity, so this grows the Gini tree. Spark's
     # classifier would then merge leaves with the same majority, such as a 55% and a 95% risk.
     tree = DecisionTreeRegressor(
@@ -109,7 +109,7 @@ def risk_rules_tree(spark: SparkSession, source: Source, settings: Settings = DE
         maxBins=RULE_BINS,
         minInstancesPerNode=ceil(count * RULE_MIN_PCT / 100),
         seed=settings.seed,
-    ).fit(in_stable_order(rows, ID, count).select(LABEL, vector))
+    ).fit(space.with_vectors(in_stable_order(rows, ID, count), MISSING_VALUE))
 
     nodes = _saved_nodes(spark, tree).selectExpr("0 as tree", "*", "1 - prediction as fail_rate")
     conditions = (
@@ -121,7 +121,7 @@ def risk_rules_tree(spark: SparkSession, source: Source, settings: Settings = DE
         )
     )
     outcomes = (
-        tree.transform(rows.select(LABEL, vector))
+        tree.transform(space.with_vectors(rows, MISSING_VALUE))
         .groupBy(F.col("leaf").cast("int").alias("leaf"))
         .agg(F.count("*").alias("n"), F.expr(f"count_if({LABEL} = 0) as fail_count"))
     )

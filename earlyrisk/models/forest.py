@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL
@@ -22,18 +22,11 @@ PREDICTION = "prediction"
 MISSING_VALUE = -1.0
 
 _SCORES_PER_TASK = 5_000_000
-# Remembering each row's node in every tree speeds a fit up without changing it, but triples its cache.
-_MAX_ROWS_WITH_NODE_CACHE = 1_000_000
 
 # Declaring both classes keeps the model two-class even if the training rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def feature_vector(space: FeatureSpace) -> Column:
-    """A row's features as Spark ML's trees take them."""
-    return array_to_vector(space.values(fill=MISSING_VALUE))
-
-
 def spread_for_scoring(rows: DataFrame, key: str, scores: int) -> DataFrame:
     """Deal the rows out by the number of ``scores`` they will need; by their few bytes, most cores would stay idle."""
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, scores // _SCORES_PER_TASK)
@@ -54,8 +47,8 @@ class RiskForest:
         if not count:
             raise InputError("There are no labelled enrolments to train on")
         weights = [weight] if weight else []
-        training = in_stable_order(rows, ID, count).select(
-            F.col(LABEL).alias("label", metadata=_TWO_CLASSES), feature_vector(space).alias("features"), *weights
+        training = space.with_vectors(in_stable_order(rows, ID, count), MISSING_VALUE).select(
+            F.col(LABEL).alias("label", metadata=_TWO_CLASSES), "features", *weights
         )
         learner = RandomForestClassifier(
             numTrees=settings.forest.trees,
@@ -66,7 +59,7 @@ class RiskForest:
             featureSubsetStrategy="sqrt",
             bootstrap=True,
             seed=settings.seed,
-            cacheNodeIds=count <= _MAX_ROWS_WITH_NODE_CACHE,
+            cacheNodeIds=settings.forest.cache_node_ids,
             checkpointInterval=2 * settings.forest.max_depth,
         )
         if weight:
@@ -76,7 +69,7 @@ class RiskForest:
     def score(self, rows: DataFrame, output: str = PROBABILITY, leaves: str = "") -> DataFrame:
         """Add the probability of passing as ``output`` and, if named, the row's leaf in each tree as ``leaves``."""
         columns = {self.model.rawPredictionCol: "", self.model.predictionCol: "", self.model.leafCol: leaves}
-        scored = self.model.transform(rows.withColumn("features", feature_vector(self.space)), columns)
+        scored = self.model.transform(self.space.with_vectors(rows, MISSING_VALUE), columns)
         if leaves:
             scored = scored.withColumn(leaves, vector_to_array(F.col(leaves)).cast("array<int>"))
         return scored.withColumn(output, vector_to_array(F.col("probability"))[1]).drop("features", "probability")

@@ -53,8 +53,7 @@ def corr_top_features(spark: SparkSession, source: Source, settings: Settings =
 def top_feature_correlations(rows: DataFrame, forest: RiskForest, settings: Settings) -> DataFrame:
     """The correlation matrix of the top features over ``rows``, with missing values left unfilled."""
     names = [name for name, _ in forest.importances()[: settings.correlated_features]]
-    chosen = ", ".join(f"features[{forest.space.names.index(name)}]" for name in names)
-    matrix = correlation_matrix(rows.select(forest.space.values().alias("features")), F.expr(f"array({chosen})"), names)
+    matrix = correlation_matrix(rows, F.array(*map(forest.space.value, names)), names)
     return matrix.selectExpr(
         "a + 1 as position_a", "b + 1 as position_b", "name_a as feature_a", "name_b as feature_b", "n", "corr"
     )

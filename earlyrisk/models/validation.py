@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from functools import reduce
 from itertools import product
 from typing import TypeVar
 
@@ -25,7 +24,7 @@ from earlyrisk.operators.metrics import roc_auc
 from earlyrisk.operators.sampling import SIDE, fold_of
 from earlyrisk.plans.enrolments import labelled
 from earlyrisk.plans.model_input import feature_space, model_input
-from earlyrisk.session import in_parallel, materialize, small_frame
+from earlyrisk.session import in_parallel, materialize, scratch_path, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
@@ -40,8 +39,14 @@ def _run_each(
     spark: SparkSession, settings: Settings, experiment: Callable[[Variant], DataFrame], variants: Iterable[Variant]
 ) -> DataFrame:
     """The scores of all variants. Each is stored at once, so that its forest can be forgotten."""
-    scores = in_parallel(spark, lambda one: materialize(experiment(one)), variants, settings.forest.parallel_fits)
-    return reduce(DataFrame.unionByName, scores)
+    folder = scratch_path(spark)
+
+    def store(numbered: tuple[int, Variant]) -> None:
+        number, variant = numbered
+        experiment(variant).write.parquet(f"{folder}/{number}")
+
+    in_parallel(spark, store, enumerate(variants), settings.forest.parallel_fits)
+    return spark.read.parquet(folder, recursiveFileLookup=True)
 
 
 def forest_cross_validation(

@@ -9,11 +9,12 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlyrisk.errors import InputError
 from earlyrisk.functions.encoding import ordinal_code
 from earlyrisk.functions.numbers import finite
 from earlyrisk.operators.joins import lookup
@@ -22,9 +23,6 @@ from earlyrisk.operators.reshape import fan_out, melt
 from earlyrisk.session import materialize
 from earlyrisk.sources.folders import Folder
 
-# A column that needs more indicators than this is an identifier or free text, and no use to a model.
-MAX_MODEL_INDICATORS = 10_000
-
 _FILE_NAME = "features.json"
 
 
@@ -80,10 +78,8 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> FeatureSpace:
-        """Learn the levels of the ``text`` columns of ``rows``."""
-        found = indicator_levels(rows, text).orderBy("value").take(MAX_MODEL_INDICATORS + 1)
-        if len(found) > MAX_MODEL_INDICATORS:
-            raise InputError(f"{', '.join(text)} need more than {MAX_MODEL_INDICATORS} indicators")
+        """Learn the levels of the ``text`` columns of ``rows``. They become part of the model, however many."""
+        found = indicator_levels(rows, text).orderBy("value").collect()
         return cls(list(numeric), {name: [level.value for level in found if level.column == name] for name in text})
 
     @property
@@ -107,11 +103,37 @@ class FeatureSpace:
             {name: levels for name, levels in self.levels.items() if name not in predictors},
         )
 
-    def values(self, fill: float | None = None) -> Column:
-        """A row's features as an array of doubles, with ``fill`` in place of numbers that are null or infinite."""
-        numbers = [f"double({name})" if fill is None else f"coalesce({finite(name)}, {fill}D)" for name in self.numeric]
-        indicators = [_indicators(name, levels) for name, levels in self.levels.items() if levels]
-        return F.concat(F.expr(f"array({', '.join(numbers)})"), *indicators)
+    def value(self, feature: str) -> Column:
+        """One feature of a row as a double, with a missing number left null."""
+        origin = self.origins[self.names.index(feature)]
+        value = F.col(origin) if origin == feature else F.col(origin).eqNullSafe(feature.removeprefix(f"{origin}_"))
+        return value.cast("double")
+
+    def with_vectors(self, rows: DataFrame, fill: float) -> DataFrame:
+        """Add the ``features`` vector, with ``fill`` in place of numbers that are null or infinite.
+
+        A text costs one hash lookup and one entry of a sparse vector, however many levels there are.
+        """
+        numbers = {f"_{name}_number": F.expr(f"coalesce({finite(name)}, {fill}D)") for name in self.numeric}
+        coded, parts = rows.withColumns(numbers), list(numbers)
+        for indexer in self._indexers:
+            coded = indexer.transform(coded)
+        if places := [indexer.getOutputCol() for indexer in self._indexers]:
+            encoder = OneHotEncoder(inputCols=places, outputCols=[f"{place}_vector" for place in places], dropLast=True)
+            coded, parts = encoder.fit(coded).transform(coded), [*parts, *encoder.getOutputCols()]
+        assembled = VectorAssembler(inputCols=parts, outputCol="_features").transform(coded)
+        # Without the per-level metadata, plans stay small and trees split every feature by a threshold.
+        size_only = {"ml_attr": {"num_attrs": len(self.names)}}
+        return assembled.select(*rows.columns, F.col("_features").alias("features", metadata=size_only))
+
+    @cached_property
+    def _indexers(self) -> list[StringIndexerModel]:
+        """Each gives a column's levels their places, and anything else the last place, which has no indicator."""
+        return [
+            StringIndexerModel.from_labels(list(levels), name, f"_{name}_place", handleInvalid="keep")
+            for name, levels in self.levels.items()
+            if levels
+        ]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         saved = {"numeric": self.numeric, "levels": self.levels, "feature_names": self.names}
@@ -121,7 +143,3 @@ class FeatureSpace:
     def load(cls, spark: SparkSession, folder: str) -> FeatureSpace:
         saved = json.loads(Folder(spark, folder).read_text(_FILE_NAME))
         return cls(saved["numeric"], saved["levels"])
-
-
-def _indicators(column: str, levels: Sequence[str]) -> Column:
-    return F.transform(F.lit(list(levels)), lambda level: level.eqNullSafe(F.col(column)).cast("double"))

@@ -39,13 +39,20 @@ COMMON_ALIASES = {"age_band": {"55<=": "55<= "}, "imd_band": {"10-20": "10-20%"}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size of the random forest, and how many forests a job trains side by side."""
+    """Size of the random forest, and how it is trained.
+
+    Attributes:
+        parallel_fits: How many forests a job trains side by side.
+        cache_node_ids: Remember each row's node in every tree. This speeds a fit up and doesn't
+            change the forest, but triples the cached data; turn it off if the executors are short of space.
+    """
 
     trees: int = 100
     max_depth: int = 10
     min_leaf_rows: int = 1
     max_bins: int = 32
     parallel_fits: int = 4
+    cache_node_ids: bool = True
 
 
 @dataclass(frozen=True)
