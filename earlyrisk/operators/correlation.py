@@ -6,15 +6,20 @@ skip missing values pair by pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlyrisk.operators.reshape import melt
 from earlyrisk.session import small_frame
 
+# What is known of a pair from one batch, besides its positions and count.
+_MOMENTS = ["xy", "mean_x", "mean_y", "xx", "yy", "min_x", "min_y", "max_x", "max_y"]
+
 
 def doubles(columns: Sequence[str]) -> Column:
     """The columns as one array of doubles."""
@@ -24,30 +29,59 @@ def doubles(columns: Sequence[str]) -> Column:
 def correlations(rows: DataFrame, values: Column, pairs: Iterable[tuple[int, int]]) -> DataFrame:
     """For each pair (``a``, ``b``) of positions in the array ``values``: ``n`` and ``corr``.
 
-    ``corr`` is null if either variable is constant on the pair's rows. All pairs
-    share one scan and one narrow aggregation, which compiles where a separate
-    aggregate per pair would not, and which shuffles one row per pair and task.
+    ``corr`` is null if either variable is constant or ever infinite on the pair's
+    rows. Each Arrow batch is reduced to one row per pair by a few matrix products.
     """
     pairs = list(pairs)
-    pair_list = ", ".join(f"struct({a} as a, {b} as b)" for a, b in pairs)
-    points = (
-        rows.select(values.alias("values"))
-        .selectExpr("values", f"inline(array({pair_list}))")
-        .selectExpr("a", "b", "values[a] as x", "values[b] as y")
-        .where("x is not null and y is not null")
-    )
     # A pair without any rows is still reported.
     every_pair = small_frame(rows.sparkSession, pairs, "a int, b int")
-    pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
+    moments = _batch_moments(rows.select(values), pairs).unionByName(every_pair, allowMissingColumns=True)
+
+    def from_overall(mean: str) -> Column:
+        pair = Window.partitionBy("a", "b")
+        return F.col(mean) - F.sum(F.col("n") * F.col(mean)).over(pair) / F.sum("n").over(pair)
+
+    pearson = "try_divide(sum(xy + n * dx * dy), sqrt(sum(xx + n * dx * dx) * sum(yy + n * dy * dy)))"
+    both_vary = "min(min_x) < max(max_x) and min(min_y) < max(max_y)"
     without_noise = "case when isnan(r) then null when a = b or abs(r) > 1 then sign(r) else r end"
     return (
-        points.unionByName(every_pair, allowMissingColumns=True)
+        moments.withColumns({"dx": from_overall("mean_x"), "dy": from_overall("mean_y")})
         .groupBy("a", "b")
-        .agg(F.count("x").alias("n"), F.expr(f"if(min(x) < max(x) and min(y) < max(y), {pearson}, null) as r"))
+        .agg(F.expr(f"if({both_vary}, {pearson}, null) as r"), F.expr("coalesce(sum(n), 0) as n"))
         .selectExpr("a", "b", "n", f"{without_noise} as corr")
     )
 
 
+def _batch_moments(arrays: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per batch and pair with rows in it: ``n``, and the means, extremes and centred sums of products."""
+    a, b = np.array(pairs, np.int32).T
+    names = ["a", "b", "n", *_MOMENTS]
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch[0].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T.copy()
+            present, finite = ~np.isnan(columns), np.isfinite(columns)
+            # Centring keeps a large offset from swallowing the digits that vary.
+            centres = np.array([[np.median(column[own]) if own.any() else 0] for column, own in zip(columns, finite)])
+            centred, counted = np.where(finite, columns - centres, 0), present.T.astype(float)
+
+            # Entry (i, j) of these describes column i on the rows that have column j.
+            counts, sums = counted.T @ counted, centred @ counted
+            means = sums / np.maximum(counts, 1)
+            lows, highs = (
+                np.column_stack([extreme.reduce(columns, axis=1, where=own, initial=np.nan) for own in present])
+                for extreme in (np.fmin, np.fmax)
+            )
+            squares = np.where(np.isinf(lows) | np.isinf(highs), np.nan, centred**2 @ counted - sums * means)
+            products = centred @ centred.T - sums * means.T
+
+            sides = [side for matrix in (means + centres, squares, lows, highs) for side in (matrix[a, b], matrix[b, a])]
+            n = counts[a, b].astype(np.int64)
+            yield pa.record_batch([a, b, n, products[a, b], *sides], names=names).filter(pa.array(n > 0))
+
+    return arrays.mapInArrow(reduce, "a int, b int, n long, " + ", ".join(f"{name} double" for name in _MOMENTS))
+
+
 def correlation_matrix(rows: DataFrame, values: Column, names: Sequence[str]) -> DataFrame:
     """All ordered pairs of the named ``values``: positions ``a`` and ``b``, ``name_a``, ``name_b``, ``n`` and ``corr``.
 

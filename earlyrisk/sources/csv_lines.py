@@ -39,10 +39,9 @@ class CsvLines:
     @cached_property
     def headers(self) -> DataFrame:
         """One row per file: the ``header_no`` of its header line, and the column names as ``header``."""
-        first_lines = self._lines.groupBy(*FILE).agg(
-            F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("text")
-        )
-        names = F.coalesce(split_fields(F.col("text")), F.array())
+        firsts = materialize(self._lines.groupBy(*FILE).agg(F.min("line_no").alias("header_no")))
+        first_lines = lookup(self._lines, firsts, FILE, spread_by=["line_no"]).where("line_no = header_no")
+        names = F.coalesce(split_fields(F.col("line_text")), F.array())
         return materialize(first_lines.select(*FILE, "header_no", names.alias("header")))
 
     def data_lines(self, from_header: Mapping[str, Column] | None = None) -> DataFrame:

@@ -8,7 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from earlyrisk.operators import joins, one_hot
+from earlyrisk import ForestSettings, Settings
+from earlyrisk.columns import ID, LABEL
+from earlyrisk.models.forest import RiskForest
+from earlyrisk.operators import joins
 from earlyrisk.operators.correlation import correlation_matrix, doubles
 from earlyrisk.operators.crosstab import association
 from earlyrisk.operators.density import kernel_densities
@@ -110,6 +113,18 @@ def test_correlations_use_the_rows_that_each_pair_has(spark):
     assert_same_rows(found.collect(), expected)
 
 
+def test_correlations_withstand_large_offsets_infinity_and_columns_constant_only_in_a_pair(spark):
+    small = pd.DataFrame({"x": [1, 2, 4, 8, 3, 5.0], "y": [2, 1, 7, 6, 2, 9.0]})
+    others = [[0.1, 0.1, 0.1, 0.1, 0.1, 7], [1, 2, 3, 4, 5, None], [5, 4, 3, 2, 1, np.inf]]
+    names = ["x", "y", "mostly", "partial", "endless"]
+    rows = list(zip(small["x"] + 1e9, small["y"] - 1e9, *others))
+    frame = small_frame(spark, rows, ", ".join(f"{name} double" for name in names)).repartition(2)
+    found = {(row.name_a, row.name_b): row.corr for row in correlation_matrix(frame, doubles(names), names).collect()}
+    assert found["x", "y"] == pytest.approx(small["x"].corr(small["y"]), abs=1e-7)
+    assert found["endless", "partial"] == pytest.approx(-1)
+    assert found["mostly", "partial"] is None and found["endless", "x"] is None and found["mostly", "mostly"] == 1
+
+
 def test_roc_area_equals_the_share_of_winning_pairs(spark):
     pick = random.Random(4)
     large = [(label, float(pick.randrange(40) + 5 * label)) for label in pick.choices([0, 1], k=600)]
@@ -201,15 +216,32 @@ def test_indicators_drop_the_first_level_by_code_point(spark, tmp_path):
 
     rows = [(1, 2, "b", "x"), (2, None, "B", "x"), (3, 0, "new", "y")]
     later = small_frame(spark, rows, "id int, n int, c string, d string")
-    vectors = [row[0] for row in later.select(space.values(fill=-1.0)).collect()]
+    vectors = [list(row.features.toArray()) for row in space.with_vectors(later, fill=-1.0).collect()]
     assert vectors == [[2, 1, 0, 0], [-1, 0, 0, 0], [0, 0, 0, 0]]
+    assert later.select(space.value("n"), space.value("c_b")).collect() == [(2, 1), (None, 0), (0, 0)]
     levels = numbered_levels(indicator_levels(seen, ["c", "d"]), ["c", "d"], first_index=1)
     assert [row.feature for row in levels.orderBy("feature_index").collect()] == space.names[1:]
     sparse = sparse_features(later, "id", ["n"], ["c", "d"], levels)
     assert rows_of(sparse) == [(1, 0, "n", 2.0), (1, 1, "c_b", 1.0), (2, 0, "n", None)]
 
 
-def test_an_identifier_is_refused_as_a_model_feature(spark, monkeypatch):
-    monkeypatch.setattr(one_hot, "MAX_MODEL_INDICATORS", 4)
-    with pytest.raises(ValueError, match="more than 4 indicators"):
-        FeatureSpace.fit(spark.range(6), [], ["id"])
+def test_a_forest_takes_thousands_of_levels_as_sparse_vectors(spark):
+    rows = spark.range(12_000).selectExpr(
+        f"string(id) as {ID}", f"int(id % 2) as {LABEL}", "id % 2 + 1 as n", "concat('r', id) as region"
+    )
+    space = FeatureSpace.fit(rows, ["n"], ["region"])
+    vector = space.with_vectors(rows.where("region = 'r9999'"), fill=-1.0).first().features
+    assert (vector.size, vector.indices.tolist(), vector.values.tolist()) == (12_000, [0, 11_999], [2, 1])
+
+    training = rows.where(f"int({ID}) < 300")
+    forest = RiskForest.fit(training, space, Settings(forest=ForestSettings(trees=1, max_depth=2)))
+    assert forest.model.numFeatures == 12_000
+    assert forest.score(rows).where("pass_probability between 0 and 1").count() == 12_000
+
+
+def test_caching_node_ids_does_not_change_the_forest(spark):
+    rows = spark.range(400).selectExpr(f"string(id) as {ID}", f"int(hash(id) > 0) as {LABEL}", "id as a", "id % 7 as b")
+    space = FeatureSpace(["a", "b"], {})
+    shapes = [ForestSettings(trees=5, max_depth=4, cache_node_ids=cache) for cache in (True, False)]
+    with_cache, without = (rows_of(RiskForest.fit(rows, space, Settings(forest=shape)).score(rows)) for shape in shapes)
+    assert with_cache == without

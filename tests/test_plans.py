@@ -9,7 +9,9 @@ from earlyrisk import Catalog, features, quality, reports
 from earlyrisk.columns import CLICK_PREDICTORS, ENROLMENT
 from earlyrisk.plans import early
 from earlyrisk.plans.enrolments import feature_table
+from earlyrisk.session import materialize
 from earlyrisk.settings import DEFAULTS
+from earlyrisk.sources import csv_lines
 from tests.support import plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -34,7 +36,6 @@ def scans_of(frame, table):
         quality.key_integrity_audit,
         quality.table_summary,
         reports.approx_heavy_hitters,
-        reports.corr_numeric,
         reports.resource_reach,
         reports.weekly_engagement_by_outcome,
     ],
@@ -45,6 +46,13 @@ def test_the_click_log_is_read_once_without_python_or_cross_joins(spark, small_s
     assert not re.search("Python|Cartesian|NestedLoop", plan_of(result))
 
 
+def test_correlations_read_the_click_log_once_and_reduce_whole_batches(spark, small_school):
+    result = reports.corr_numeric(spark, small_school)
+    per_pair, per_row = plan_of(result).split("MapInArrow")
+    assert len(scans_of(result, "student_vle")) == 1
+    assert "Generate" not in per_row and not re.search("Python|Cartesian|NestedLoop", per_pair + per_row)
+
+
 @pytest.mark.parametrize("table, day", [("student_vle", "date"), ("student_assessment", "date_submitted")])
 def test_event_scans_are_pruned_and_bounded_by_the_latest_cutoff(spark, small_school, table, day):
     (scan,) = scans_of(feature_table(Catalog(spark, small_school), DEFAULTS), table)
@@ -77,3 +85,10 @@ def test_a_busy_account_shrinks_to_a_row_per_block_of_days(spark):
     blocks = early.click_blocks(clicks, ["id_student"])
     assert "partial_bit_or" in plan_of(blocks)
     assert blocks.agg(F.count("*"), F.sum(F.bit_count("day_mask")), F.sum("sum_click")).first() == (3, 90, 200_000)
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, small_school, monkeypatch):
+    plans = []
+    monkeypatch.setattr(csv_lines, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    assert not csv_lines.CsvLines(Catalog(spark, small_school)["csv_lines"]).headers.isEmpty()
+    assert plans and not any("Sort" in plan for plan in plans)
