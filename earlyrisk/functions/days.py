@@ -37,3 +37,19 @@ def set_bits(mask: str) -> Column:
 def days_in(block: str, mask: str) -> Column:
     """The days that a block's mask stands for, ascending."""
     return F.transform(set_bits(mask), lambda position: F.col(block) * MASK_BITS + position)
+
+
+def united_masks(masks: str, other_masks: str) -> str:
+    """SQL for the union of two sets of days, each held as a map from block to mask."""
+    return f"map_zip_with({masks}, {other_masks}, (block, one, other) -> coalesce(one, 0) | coalesce(other, 0))"
+
+
+def count_of_days(masks: str) -> str:
+    """SQL for the number of days in such a map."""
+    return f"aggregate(map_values({masks}), 0L, (days, mask) -> days + bit_count(mask))"
+
+
+def last_day(masks: str) -> str:
+    """SQL for the greatest day in such a map."""
+    last_block = f"array_max(map_keys({masks}))"
+    return f"{last_block} * {MASK_BITS} + (length(bin({masks}[{last_block}])) - 1)"

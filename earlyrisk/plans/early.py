@@ -115,6 +115,12 @@ def click_blocks(clicks: DataFrame, keys: Sequence[str] = ENROLMENT, subsets: Su
     return clicks.groupBy(*keys, day_block("date").alias("block")).agg(*measures)
 
 
+def click_ledgers(clicks: DataFrame) -> DataFrame:
+    """Per enrolment: ``sum_click``, and its ``day_masks`` by block. Later records can be added to both."""
+    masks = F.expr("map_from_entries(collect_list(struct(block, day_mask))) as day_masks")
+    return click_blocks(with_enrolment(clicks)).groupBy(*ENROLMENT).agg(F.sum("sum_click").alias("sum_click"), masks)
+
+
 def click_totals(clicks: DataFrame, subsets: Subsets = ALL_ROWS) -> DataFrame:
     """Per enrolment: ``click_rows``, ``sum_click`` and the exact number of ``days_clicked``.
 

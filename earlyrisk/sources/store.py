@@ -16,9 +16,9 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,17 +29,24 @@ from earlyrisk.errors import MissingTableError
 from earlyrisk.session import new_folder
 from earlyrisk.sources.folders import Folder
 
-# A table that is compacted is rewritten in one piece when it has more versions than this.
+# When a table has more versions than this, the newest are merged.
 MAX_VERSIONS = 12
 
 _VERSION = "table_version"
 
 
+def by_course(prefix: str = "") -> dict[str, str]:
+    """The ``groups`` that let a lookup skip the courses it doesn't ask for; ``prefix`` leads to the course's codes."""
+    return {f"{code}_group": f"pmod(hash({prefix}code_{code}), 1024)" for code in ("presentation", "module")}
+
+
 @dataclass(frozen=True)
 class _Table:
     versions: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
     keys: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    groups: dict[str, str] = field(default_factory=dict)
 
 
 class TableStore:
@@ -97,7 +104,8 @@ class TableStore:
         """The table's current rows.
 
         ``matching`` holds some or all of the key columns and restricts the rows
-        to those keys, before the versions of an upserted table are merged.
+        to those keys, before the versions of an upserted table are merged. Of a
+        table with groups, only the groups that have such keys are read.
         """
         return self._scan(name, self._table(name), matching)
 
@@ -136,8 +144,14 @@ class TableStore:
     def _scan(self, name: str, table: _Table, matching: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         columns = schema.fieldNames()
+        for group in table.groups:
+            schema.add(group, "integer")
         reader = self.spark.read.schema(schema.add(_VERSION, "string")).option("basePath", f"{self.root}/{name}")
         rows = reader.parquet(*[self._folder(name, version) for version in table.versions])
+        if matching is not None and table.groups:
+            wanted = matching.selectExpr(*[f"collect_set({code})" for code in table.groups.values()]).first()
+            for group, codes in zip(table.groups, wanted):
+                rows = rows.where(F.col(group).isin(codes))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if table.keys and len(table.versions) > 1:
@@ -147,7 +161,11 @@ class TableStore:
 
 
 class Commit:
-    """The writes of one commit. Each returns the rows it wrote, read back from storage."""
+    """The writes of one commit. Each returns the rows it wrote, read back from storage.
+
+    ``groups`` names SQL expressions that give each row one of a bounded number of
+    integers. Rows are stored in a folder per value of the first, sorted by the others.
+    """
 
     def __init__(self, store: TableStore, sequence: int):
         self.changed: dict[str, _Table] = {}
@@ -156,26 +174,22 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Let ``rows`` take the place of everything the table held."""
-        return self._write(name, rows, earlier=[])
+        return self._write(name, rows, _Table())
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), groups: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(name, rows, self._current(name).versions, partition_by=partition_by)
+        return self._extend(name, rows, _Table(partition_by=list(partition_by), groups=dict(groups or {})))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], groups: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Let ``rows`` take the place of all stored rows with the same keys.
 
         Only the given rows are written, so the cost follows the size of the change.
         """
-        written = self._write(name, rows, self._current(name).versions, keys=keys)
-        self.compact(name)
-        return written
-
-    def compact(self, name: str) -> None:
-        """Rewrite an unpartitioned table in one piece if it has come to have many, which keeps reading it cheap."""
-        table = self._current(name)
-        if len(table.versions) > MAX_VERSIONS:
-            self._write(name, self._store._scan(name, table), earlier=[], keys=table.keys)
+        return self._extend(name, rows, _Table(keys=list(keys), groups=dict(groups or {})))
 
     def replace_folder(self, name: str) -> str:
         """An unused folder that takes the place of ``name``, for other content than Parquet rows."""
@@ -188,13 +202,27 @@ class Commit:
     def _new_version(self) -> str:
         return f"{self._sequence:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _write(
-        self, name: str, rows: DataFrame, earlier: list[str], keys: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        version, schema = self._new_version(), rows.schema.jsonValue()
-        rows.write.partitionBy(*partition_by).parquet(self._store._folder(name, version))
-        self.changed[name] = _Table([*earlier, version], schema, list(keys))
-        return self._store._scan(name, _Table([version], schema))
+    def _extend(self, name: str, rows: DataFrame, layout: _Table) -> DataFrame:
+        written = self._write(name, rows, replace(layout, versions=self._current(name).versions))
+        table = self._current(name)
+        if len(table.versions) > MAX_VERSIONS:
+            # An old version joins the merge only once the newer ones have half its size, so history is rarely rewritten.
+            sizes = [Folder(self._store.spark, self._store._folder(name, version)).size() for version in table.versions]
+            kept = len(sizes) - 2
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+            merged = self._store._scan(name, replace(table, versions=table.versions[kept:]))
+            self._write(name, merged, replace(table, versions=table.versions[:kept]))
+        return written
+
+    def _write(self, name: str, rows: DataFrame, earlier: _Table) -> DataFrame:
+        version, groups = self._new_version(), list(earlier.groups)
+        table = replace(earlier, versions=[*earlier.versions, version], schema=rows.schema.jsonValue())
+        if groups:
+            rows = rows.withColumns({group: F.expr(table.groups[group]) for group in groups}).sortWithinPartitions(groups)
+        rows.write.partitionBy(*table.partition_by, *groups[:1]).parquet(self._store._folder(name, version))
+        self.changed[name] = table
+        return self._store._scan(name, replace(table, versions=[version]))
 
 
 def _record_name(sequence: int) -> str:

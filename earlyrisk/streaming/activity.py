@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from earlyrisk.columns import COURSE, ENROLMENT
 from earlyrisk.functions.days import days_in
 from earlyrisk.plans import early
-from earlyrisk.session import materialize
-from earlyrisk.sources.store import Commit, TableStore
+from earlyrisk.session import cached, materialize
+from earlyrisk.sources.store import Commit, TableStore, by_course
 from earlyrisk.streaming.base import StreamJob
 
 MAX_DELAY_DAYS = 14
@@ -34,7 +34,11 @@ class CourseDailyActivity(StreamJob):
         super().__init__(clicks.withColumn("reason", F.expr(reason)), store)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        commit.append("set_aside", batch.where("reason is not null"))
+        with cached(batch):
+            commit.append("set_aside", batch.where("reason is not null"))
+            self._count(batch, commit)
+
+    def _count(self, batch: DataFrame, commit: Commit) -> None:
         traffic = batch.where("not reason <=> 'incomplete'").selectExpr(
             *_DAY,
             "int(reason is null) as n_rows",
@@ -46,7 +50,7 @@ class CourseDailyActivity(StreamJob):
         if self.store.has(self.table):
             figures = materialize(figures)
             figures = _added_up(figures.unionByName(self.store.read(self.table, matching=figures.select(*_DAY))))
-        commit.upsert(self.table, figures, _DAY)
+        commit.upsert(self.table, figures, _DAY, by_course())
 
     def _first_visits_of_the_day(self, clicks: DataFrame, commit: Commit) -> DataFrame:
         """Record the students' active days as masks, and return a row for each day that is new to its student."""
@@ -59,7 +63,7 @@ class CourseDailyActivity(StreamJob):
         else:
             blocks = blocks.withColumn("known", F.lit(0))
         masks = blocks.selectExpr(*key, "day_mask | known as day_mask", "day_mask & ~known as new_days")
-        written = commit.upsert("active_days", masks.where("new_days != 0"), key)
+        written = commit.upsert("active_days", masks.where("new_days != 0"), key, by_course())
         day = F.explode(days_in("block", "new_days"))
         return written.select(*COURSE, day.alias("date"), F.lit(1).alias("active_students"))
 

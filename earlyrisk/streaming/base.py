@@ -8,12 +8,13 @@ their days, not with the number of records.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from earlyrisk.session import short_lived_scratch
+from earlyrisk.session import materialize, short_lived_scratch
 from earlyrisk.sources.schemas import SCHEMAS, ddl
 from earlyrisk.sources.store import Commit, TableStore
 
@@ -26,6 +27,16 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return reader.parquet(str(folder))
 
 
+def merged_with_stored(new: DataFrame, store: TableStore, table: str, merges: Mapping[str, str]) -> DataFrame:
+    """Combine each new column in ``merges`` with its ``stored_<column>`` by that SQL. The other columns are the key."""
+    if not store.has(table):
+        return new
+    new, key = materialize(new), [name for name in new.columns if name not in merges]
+    stored = store.read(table, matching=new.select(*key))
+    both = new.join(stored.selectExpr(*key, *[f"{name} as stored_{name}" for name in merges]), key, "left")
+    return both.selectExpr(*key, *[f"coalesce({sql}, {name}, stored_{name}) as {name}" for name, sql in merges.items()])
+
+
 class StreamJob(ABC):
     """A streaming query that maintains tables in a store, where it also keeps its checkpoint.
 

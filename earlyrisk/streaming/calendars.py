@@ -8,18 +8,16 @@ the enrolments that it touches, and their results are worked out again from thos
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import COURSE, ENROLMENT
 from earlyrisk.operators.joins import lookup
 from earlyrisk.plans import early
-from earlyrisk.session import materialize
+from earlyrisk.session import cached
 from earlyrisk.sources.catalog import Catalog
-from earlyrisk.sources.store import Commit, TableStore
-from earlyrisk.streaming.base import StreamJob
+from earlyrisk.sources.store import Commit, TableStore, by_course
+from earlyrisk.streaming.base import StreamJob, merged_with_stored
 
 MAX_SPELL_GAP_DAYS = 7
 LOOKBACK_DAYS = 7
@@ -44,16 +42,6 @@ def click_calendars(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _merged_with_stored(new: DataFrame, store: TableStore, table: str, merges: Mapping[str, str]) -> DataFrame:
-    """Combine each new column in ``merges`` with its ``stored_<column>`` by that SQL. The other columns are the key."""
-    if not store.has(table):
-        return new
-    new, key = materialize(new), [name for name in new.columns if name not in merges]
-    stored = store.read(table, matching=new.select(*key))
-    both = new.join(stored.selectExpr(*key, *[f"{name} as stored_{name}" for name in merges]), key, "left")
-    return both.selectExpr(*key, *[f"coalesce({sql}, {name}, stored_{name}) as {name}" for name, sql in merges.items()])
-
-
 class StudySpells(StreamJob):
     """Keep each enrolment's spells of study current: runs of active days without a silent week.
 
@@ -67,7 +55,7 @@ class StudySpells(StreamJob):
         self._max_gap = max_gap
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        calendars = _merged_with_stored(click_calendars(batch), self.store, self.table, {"calendar": _ADD_CALENDARS})
+        calendars = merged_with_stored(click_calendars(batch), self.store, self.table, {"calendar": _ADD_CALENDARS})
         follows_silence = f"if(i = 0, true, bigint(days[i].key) - days[i - 1].key > {self._max_gap})"
         next_starts = "array_append(slice(starts, 2, size(starts)), size(days))"
         spell = """struct(
@@ -80,7 +68,7 @@ class StudySpells(StreamJob):
             .withColumn("starts", F.expr(f"filter(sequence(0, size(days) - 1), i -> {follows_silence})"))
             .withColumn("spells", F.expr(f"zip_with(starts, {next_starts}, (first, next) -> {spell})"))
         )
-        commit.upsert(self.table, spells.drop("days", "starts"), ENROLMENT)
+        commit.upsert(self.table, spells.drop("days", "starts"), ENROLMENT, by_course())
 
     def result(self) -> DataFrame:
         return super().result().select(*ENROLMENT, F.inline("spells"))
@@ -106,14 +94,16 @@ class ActivityBeforeSubmission(StreamJob):
         self._days = days
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        submissions = batch.where("id_assessment is not null").groupBy(*ENROLMENT)
-        work = submissions.agg(F.expr("collect_set(struct(id_assessment, date_submitted)) as work"))
-        news = click_calendars(batch).join(work, ENROLMENT, "full")
-        # As a struct, even a course with a null code is a key that finds its stored row again.
-        keyed = news.select("id_student", F.struct(*COURSE).alias("course"), "calendar", "work")
-        merges = {"calendar": _ADD_CALENDARS, "work": "array_union(work, stored_work)"}
-        touched = _merged_with_stored(keyed, self.store, self.table, merges)
-        commit.upsert(self.table, touched.withColumn("measured", self._measured_work()), ["id_student", "course"])
+        with cached(batch):
+            submissions = batch.where("id_assessment is not null").groupBy(*ENROLMENT)
+            work = submissions.agg(F.expr("collect_set(struct(id_assessment, date_submitted)) as work"))
+            news = click_calendars(batch).join(work, ENROLMENT, "full")
+            # As a struct, even a course with a null code is a key that finds its stored row again.
+            keyed = news.select("id_student", F.struct(*COURSE).alias("course"), "calendar", "work")
+            merges = {"calendar": _ADD_CALENDARS, "work": "array_union(work, stored_work)"}
+            touched = merged_with_stored(keyed, self.store, self.table, merges)
+            measured = touched.withColumn("measured", self._measured_work())
+            commit.upsert(self.table, measured, ["id_student", "course"], by_course("course."))
 
     def result(self) -> DataFrame:
         return super().result().select("id_student", F.inline("measured"))

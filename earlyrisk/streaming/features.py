@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import ENROLMENT
+from earlyrisk.functions.days import count_of_days, last_day, united_masks
 from earlyrisk.plans import early
+from earlyrisk.session import materialize
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog
-from earlyrisk.sources.store import Commit, TableStore
-from earlyrisk.streaming.base import StreamJob
+from earlyrisk.sources.store import Commit, TableStore, by_course
+from earlyrisk.streaming.base import StreamJob, merged_with_stored
 
 
-def running_engagement(clicks: DataFrame, tables: Catalog, settings: Settings) -> DataFrame:
-    """Per enrolment, its early ``sum_click``, ``days_clicked`` and ``last_day`` so far.
+def add_engagement(early_clicks: DataFrame, store: TableStore, commit: Commit) -> DataFrame:
+    """Add a batch to the stored engagement table, and return the new rows of the enrolments that it touches."""
+    merges = {"sum_click": "sum_click + stored_sum_click", "day_masks": united_masks("day_masks", "stored_day_masks")}
+    ledgers = merged_with_stored(early.click_ledgers(early_clicks), store, EngagementFeatures.table, merges)
+    days = {"days_clicked": F.expr(count_of_days("day_masks")), "last_day": F.expr(last_day("day_masks"))}
+    return commit.upsert(EngagementFeatures.table, ledgers.withColumns(days), ENROLMENT, by_course())
 
-    The state holds the set of active days, of which there are only as many as lie before the cutoff.
-    """
-    return (
-        early.with_enrolment(early.early_clicks(clicks, tables["courses"], settings))
-        .groupBy(*ENROLMENT)
-        .agg(
-            F.expr("coalesce(sum(sum_click), 0) as sum_click"),
-            F.expr("bigint(size(collect_set(date))) as days_clicked"),
-            F.expr("max(date) as last_day"),
-        )
-    )
+
+def early_visits(clicks: DataFrame, tables: Catalog, settings: Settings) -> DataFrame:
+    """The early click records with only the columns that are needed, as Spark cannot prune them from within a batch."""
+    return early.early_clicks(clicks, tables["courses"], settings).select(*ENROLMENT, "date", "sum_click")
 
 
 def _early_coursework(submissions: DataFrame, tables: Catalog, settings: Settings) -> DataFrame:
@@ -37,13 +36,15 @@ class EngagementFeatures(StreamJob):
     """Keep each enrolment's early clicks, active days and last active day current."""
 
     table = "engagement_features"
-    output_mode = "update"
 
     def __init__(self, clicks: DataFrame, tables: Catalog, store: TableStore, settings: Settings = DEFAULTS):
-        super().__init__(running_engagement(clicks, tables, settings), store)
+        super().__init__(early_visits(clicks, tables, settings), store)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        commit.upsert(self.table, batch, ENROLMENT)
+        add_engagement(batch, self.store, commit)
+
+    def result(self) -> DataFrame:
+        return super().result().drop("day_masks")
 
 
 class AssessmentFeatures(StreamJob):
@@ -74,6 +75,7 @@ class FailureAlerts(StreamJob):
         earliest = F.min(F.struct("date_submitted", "id_assessment", "score")).alias("first")
         alerts = batch.groupBy(*ENROLMENT).agg(earliest).select(*ENROLMENT, "first.*")
         if self.store.has(self.table):
-            alerts = alerts.join(self.result(), ENROLMENT, "left_anti")
-        commit.append(self.table, alerts.select(*batch.columns))
-        commit.compact(self.table)
+            alerts = materialize(alerts)
+            logged = self.store.read(self.table, matching=alerts.select(*ENROLMENT))
+            alerts = alerts.join(logged, ENROLMENT, "left_anti")
+        commit.append(self.table, alerts.select(*batch.columns), groups=by_course())

@@ -8,42 +8,55 @@ from pyspark.sql import functions as F
 from earlyrisk.columns import CLICK_PREDICTORS, ENROLMENT, ID, PREDICTORS
 from earlyrisk.models.forest import RiskForest
 from earlyrisk.plans.enrolments import feature_table
-from earlyrisk.session import materialize
+from earlyrisk.session import materialize, short_lived_scratch
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog
-from earlyrisk.sources.store import Commit, TableStore
+from earlyrisk.sources.store import Commit, TableStore, by_course
 from earlyrisk.streaming.base import StreamJob
-from earlyrisk.streaming.features import running_engagement
+from earlyrisk.streaming.features import EngagementFeatures, add_engagement, early_visits
+
+_FIXED_TABLE = "fixed_predictors"
 
 
 class RiskScores(StreamJob):
     """Score each enrolment again with a saved forest whenever its early clicks change.
 
-    The forest is loaded from ``model`` and never refitted. The other predictors
-    are taken from ``tables`` once, when everyone gets a first score without clicks.
+    The forest is loaded from ``model`` and never refitted. Whenever the job is
+    set up, the enrolments that are new in ``tables`` get their other predictors
+    from there and a first score, with any clicks that have come for them so far.
     """
 
     table = "risk_scores"
-    output_mode = "update"
 
     def __init__(
         self, clicks: DataFrame, tables: Catalog, model: str, store: TableStore, settings: Settings = DEFAULTS
     ):
-        super().__init__(running_engagement(clicks, tables, settings).drop("last_day"), store)
+        super().__init__(early_visits(clicks, tables, settings), store)
         self._forest = RiskForest.load(tables.spark, model)
-        if not store.has(self.table):
-            fixed = ["id_student", ID, *[name for name in PREDICTORS if name not in CLICK_PREDICTORS]]
-            with store.commit() as commit:
-                enrolled = commit.replace("fixed_predictors", feature_table(tables, settings, fixed))
-                self._score(enrolled.withColumns({name: F.expr("0L") for name in CLICK_PREDICTORS}), commit)
+        fixed = ["id_student", ID, *[name for name in PREDICTORS if name not in CLICK_PREDICTORS]]
+        with short_lived_scratch(tables.spark):
+            self._admit(feature_table(tables, settings, fixed))
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        # The batch is written out first: a join may skip its input, and Spark's state with it.
-        self._score(materialize(batch).join(self.store.read("fixed_predictors"), ENROLMENT), commit)
+        touched = add_engagement(batch, self.store, commit)
+        self._score(touched.join(self.store.read(_FIXED_TABLE, matching=touched.select(*ENROLMENT)), ENROLMENT), commit)
 
     def reconciled_with(self, features: DataFrame) -> DataFrame:
         """The stored scores beside the ``batch_risk`` of the same forest on a feature table, to confirm they agree."""
         return self.result().join(self._forest.risk(features, "batch_risk").select(ID, "batch_risk"), ID, "left")
 
+    def _admit(self, enrolled: DataFrame) -> None:
+        if self.store.has(_FIXED_TABLE):
+            enrolled = materialize(enrolled.join(self.store.read(_FIXED_TABLE), ENROLMENT, "left_anti"))
+            if enrolled.isEmpty():
+                return
+        with self.store.commit() as commit:
+            newcomers = commit.append(_FIXED_TABLE, enrolled, groups=by_course())
+            if self.store.has(EngagementFeatures.table):
+                so_far = self.store.read(EngagementFeatures.table, matching=newcomers.select(*ENROLMENT))
+                self._score(newcomers.join(so_far, ENROLMENT, "left").fillna(0, CLICK_PREDICTORS), commit)
+            else:
+                self._score(newcomers.withColumns({name: F.expr("0L") for name in CLICK_PREDICTORS}), commit)
+
     def _score(self, features: DataFrame, commit: Commit) -> None:
         commit.upsert(self.table, self._forest.risk(features).select(ID, *CLICK_PREDICTORS, "risk"), [ID])

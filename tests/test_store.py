@@ -1,12 +1,15 @@
 """Stored tables: replacing, appending, upserting, and stopping halfway."""
 
+import re
+
 import pytest
 
 from earlyrisk import TableStore
 from earlyrisk.errors import MissingTableError
 from earlyrisk.session import in_parallel, small_frame
 from earlyrisk.sources import store as store_module
-from tests.support import Stop, rows_of
+from earlyrisk.sources.store import by_course
+from tests.support import Stop, plan_of, rows_of
 
 
 @pytest.fixture
@@ -53,10 +56,35 @@ def test_compacting_an_appended_table_keeps_its_repeats(spark, frame, tmp_path,
     for _ in range(2):
         with store.commit() as commit:
             commit.append("t", frame(("a", 1)))
-            commit.compact("t")
     assert rows_of(store.read("t")) == rows_of(spark.read.parquet(store.folder("t"))) == [("a", 1)] * 2
 
 
+def test_merging_small_changes_leaves_a_large_history_alone(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_VERSIONS", 3)
+    store = TableStore(spark, tmp_path)
+    with store.commit() as commit:
+        history = commit.upsert("t", spark.range(5000).selectExpr("md5(string(id)) as key", "0 as value"), ["key"])
+    changed = history.first().key
+    for value in range(1, 7):
+        with store.commit() as commit:
+            commit.upsert("t", frame((changed, value)), ["key"])
+    assert set(history.inputFiles()) < set(store.read("t").inputFiles())
+    assert store.read("t").selectExpr("count(*)", "sum(value)").first() == (5000, 6)
+
+
+def test_a_lookup_reads_only_the_courses_it_asks_for(spark, tmp_path):
+    courses = [(module, presentation) for module in "AB" for presentation in ("2013J", "2014B", "x/" * 200, None)]
+    rows, store = small_frame(spark, courses, "code_module string, code_presentation string"), TableStore(spark, tmp_path)
+    with store.commit() as commit:
+        commit.upsert("t", rows, rows.columns, by_course())
+    assert rows_of(store.read("t")) == rows_of(rows)
+
+    found = store.read("t", matching=rows.where("code_module = 'A' and code_presentation = '2014B'"))
+    plan = plan_of(found, "formatted")
+    assert rows_of(found) == [("A", "2014B")]
+    assert re.search(r"PartitionFilters: .*presentation_group#\d+ = \d+", plan) and "EqualTo(module_group" in plan
+
+
 def test_partition_values_keep_their_text(spark, frame, tmp_path):
     store = TableStore(spark, tmp_path)
     for rows in ([], [("2022D", 1), ("007", 2)], [("a/b=%", 3), (None, 4)]):

@@ -1,5 +1,7 @@
 """The streaming jobs on hand-made deliveries, with late and repeated rows and with stops at both bad moments."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,6 +9,7 @@ from earlyrisk import Catalog, ForestSettings, Settings, TableStore, streaming
 from earlyrisk.columns import CLICK_PREDICTORS, ID
 from earlyrisk.models.forest import RiskForest
 from earlyrisk.plans.model_input import model_input
+from earlyrisk.sources import store as store_module
 from tests.support import Stop, as_frames, in_order, rows_of, stop_before_publishing, write_table
 from tests.tiny_school import TABLES
 
@@ -115,6 +118,22 @@ def test_daily_activity_counts_students_once_and_sets_rows_aside(replay):
     assert rows_of(job.store.read("set_aside")) == in_order(set_aside)
 
 
+def test_many_batches_are_each_read_once_and_leave_few_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_VERSIONS", 2)
+    for day in range(7):
+        write_table(tmp_path / "in" / f"{day}.parquet", "student_vle", [click(1, A, day, 1), click(2, A, day, 1, 99)])
+    clicks = streaming.read_stream(spark, tmp_path / "in", "student_vle", files_per_batch=1)
+    job = streaming.CourseDailyActivity(clicks, TableStore(spark, tmp_path / "out"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+
+    assert [progress.numInputRows for progress in query.recentProgress] == [2] * 7
+    assert rows_of(job.result()) == [(*A, day, 1, 1, 1, 1) for day in range(7)]
+    assert job.store.read("set_aside").count() == 7
+    for record in tmp_path.glob("out/_commits/[0-9]*.json"):
+        assert all(len(table["versions"]) <= 2 for table in json.loads(record.read_text())["tables"].values())
+
+
 def test_a_late_row_unites_two_spells(replay):
     job = replay(
         streaming.StudySpells,
@@ -158,3 +177,16 @@ def test_streamed_risks_end_where_the_batch_risks_are(spark, replay, tables, tmp
     scores = job.reconciled_with(features)
     assert rows_of(scores.select(ID, *CLICK_PREDICTORS)) == rows_of(features.select(ID, *CLICK_PREDICTORS))
     assert all(row.risk == row.batch_risk for row in scores.collect())
+
+
+def test_clicks_that_come_before_their_enrolment_count_once_it_is_known(spark, tables, tmp_path):
+    settings, model = Settings(forest=ForestSettings(trees=3)), str(tmp_path / "model")
+    features, space = model_input(tables, settings)
+    RiskForest.fit(features, space, settings).save(spark, model)
+    write_table(tmp_path / "in" / "0.parquet", "student_vle", TABLES["student_vle"])
+    earlier = Catalog(spark, as_frames(spark, {**TABLES, "student_info": TABLES["student_info"][2:]}))
+    for known in (earlier, tables):
+        clicks = streaming.read_stream(spark, tmp_path / "in", "student_vle")
+        job = streaming.RiskScores(clicks, known, model, TableStore(spark, tmp_path / "out"))
+        job.catch_up()
+    assert rows_of(job.result().drop("risk")) == rows_of(features.select(ID, *CLICK_PREDICTORS))
