@@ -8,19 +8,24 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlyrisk.columns import ENROLMENT, FEATURE_COLUMNS
+from earlyrisk.columns import CLICK_PREDICTORS, ENROLMENT, FEATURE_COLUMNS, ID, SCORE_PREDICTORS
+from earlyrisk.errors import InputError
+from earlyrisk.functions.days import count_of_days, united_masks
 from earlyrisk.plans import early, enrolments
-from earlyrisk.session import materialize
+from earlyrisk.session import in_parallel, materialize, releases_scratch
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.schemas import ARRIVAL_DAY
-from earlyrisk.sources.store import TableStore
+from earlyrisk.sources.store import Commit, TableStore, by_course
 
 # The arrival days on which the second and the third load begin.
 LOAD_STARTS = (30, 60)
 
-_TABLE = "enrolment_features"
+INCREMENTAL_TABLE = "incremental_features"
 
+_EVENT_TABLES = ["student_vle", "student_assessment"]
+# The features that come from the enrolment tables. They are null for events whose enrolment isn't in the study.
+_DETAILS = [name for name in FEATURE_COLUMNS if name not in [*ENROLMENT, *CLICK_PREDICTORS, *SCORE_PREDICTORS]]
 # The stored columns that loads change, and their values before the first load.
 # The day masks and the two sums let a load be added without the rows of earlier ones.
 _BEFORE_ANY_LOAD = {
@@ -34,53 +39,110 @@ _BEFORE_ANY_LOAD = {
 
 
 class IncrementalFeatures:
-    """A stored feature table to which numbered loads are applied, each exactly once.
+    """A stored feature table to which clicks and submissions are added, each exactly once.
 
-    The enrolments are fixed by the first load; ``tables`` need not hold clicks or submissions.
+    Rows are committed together with the record of what they cover, so a run that
+    was stopped halfway can simply be repeated. Events of enrolments that aren't
+    known yet are totalled too, and count from the day the enrolment appears.
+
+    Raises:
+        InputError: If the store's table was built with other settings.
     """
 
     def __init__(self, tables: Catalog, store: TableStore, settings: Settings = DEFAULTS):
         self._tables = tables
         self._store = store
         self._settings = settings
+        self._check_unchanged("load_settings", settings.to_json())
 
     @property
     def applied_loads(self) -> list[int]:
+        """The loads of which rows have been added."""
         return self._store.notes.get("applied_loads", [])
 
+    def features(self) -> DataFrame:
+        """The feature table after all applied loads, with the ``last_load`` that brought each enrolment a row."""
+        return self._store.read(INCREMENTAL_TABLE).where(f"{ID} is not null").select(*FEATURE_COLUMNS, "last_load")
+
     def apply(self, load: int, clicks: DataFrame, submissions: DataFrame) -> None:
-        """Add a load's rows, rewriting only the enrolments it touches.
+        """Add a load that was delivered whole, unless it has been applied."""
+        if load not in self.applied_loads:
+            whole_loads = [*self._store.notes.get("whole_loads", []), load]
+            with self._store.commit(**self._record_of([load]), whole_loads=whole_loads) as commit:
+                self._add(load, clicks, submissions, commit)
 
-        The rows and the record of the load are committed together, so a load
-        that was stopped halfway, or was already applied, can simply be run again.
+    def catch_up(self, load_starts: Sequence[int] = LOAD_STARTS) -> None:
+        """Add what has arrived in the catalog's tables since the last run, one load at a time.
+
+        Each table is read from the latest arrival day applied from it. That day's
+        rows are kept in the store, to tell them from any that followed on the same day.
         """
-        if load in self.applied_loads:
-            return
+        self._check_unchanged("load_starts", list(load_starts))
+        events = self._tables.open(*_EVENT_TABLES)
+        if self._store.has(INCREMENTAL_TABLE):
+            self._follow_enrolments()
+        unread, windows = {name: self._unread(name) for name in events}, arrival_windows(load_starts)
+        newest = [f"max({ARRIVAL_DAY}) filter (where {window})" for window in windows]
+        found = in_parallel(self._tables.spark, lambda rows: rows.selectExpr(*newest).first(), unread.values())
+
+        for load, (window, *days) in enumerate(zip(windows, *found), start=1):
+            reached = {name: day for name, day in zip(events, days) if day is not None}
+            if not reached or load in self._store.notes.get("whole_loads", []):
+                continue
+            read_up_to = {**self._store.notes.get("read_up_to", {}), **reached}
+            notes = {**self._record_of([load]), "read_up_to": read_up_to, "load_starts": list(load_starts)}
+            with self._store.commit(**notes) as commit:
+                self._add(load, *[rows.where(window) for rows in unread.values()], commit)
+                for name, day in reached.items():
+                    commit.replace(f"{name}_last_day", events[name].where(F.col(ARRIVAL_DAY) == day))
+        if not self._store.has(INCREMENTAL_TABLE):
+            with self._store.commit(**self._record_of([])) as commit:
+                self._add(0, *[rows.limit(0) for rows in events.values()], commit)
+
+    def _check_unchanged(self, note: str, value: object) -> None:
+        if self._store.notes.get(note, value) != value:
+            raise InputError(f"{self._store.root} was built with other {note.replace('_', ' ')}; choose a new folder")
+
+    def _record_of(self, loads: list[int]) -> dict[str, object]:
+        applied = list(dict.fromkeys([*self.applied_loads, *loads]))
+        return {"applied_loads": applied, "load_settings": self._settings.to_json()}
+
+    def _unread(self, name: str) -> DataFrame:
+        rows, day = self._tables[name], self._store.notes.get("read_up_to", {}).get(name)
+        if day is None:
+            return rows
+        applied_that_day = self._store.read(f"{name}_last_day").select(*rows.columns)
+        rest_of_that_day = rows.where(F.col(ARRIVAL_DAY) == day).exceptAll(applied_that_day)
+        return rows.where(F.col(ARRIVAL_DAY) > day).union(materialize(rest_of_that_day))
+
+    def _add(self, load: int, clicks: DataFrame, submissions: DataFrame, commit: Commit) -> None:
+        """The first load stores all enrolments, and a later one only those that it touches."""
         changes = self._totals_of(clicks, submissions)
-        if self._store.has(_TABLE):
+        if self._store.has(INCREMENTAL_TABLE):
             changes = materialize(changes)
-            rows = self._store.read(_TABLE, matching=changes.select(*ENROLMENT)).join(changes, ENROLMENT)
+            stored = self._store.read(INCREMENTAL_TABLE, matching=changes.select(*ENROLMENT))
+            rows = changes.join(stored, ENROLMENT, "left")
         else:
-            records = enrolments.enrolment_records(self._tables, self._settings, changes)
-            blank = {name: F.expr(value) for name, value in _BEFORE_ANY_LOAD.items()}
-            rows = enrolments.cohort(records, self._settings).withColumns(blank)
-        with self._store.commit(applied_loads=[*self.applied_loads, load]) as commit:
-            commit.upsert(_TABLE, _with_load_added(rows, load), ENROLMENT)
-
-    def features(self) -> DataFrame:
-        """The feature table after all applied loads, with the ``last_load`` that brought each enrolment a row."""
-        return self._store.read(_TABLE).select(*FEATURE_COLUMNS, "last_load")
+            rows = changes.join(self._cohort(), ENROLMENT, "full")
+        _upsert(_with_load_added(_with_totals(rows), load), commit)
+
+    def _follow_enrolments(self) -> None:
+        """Store the enrolments that have joined the study, left it or changed since the last run."""
+        details = F.when(F.col(ID).isNotNull(), F.struct(*_DETAILS))
+        now = self._cohort().select(*ENROLMENT, details.alias("now"))
+        stored = self._store.read(INCREMENTAL_TABLE).select(*ENROLMENT, details.alias("before"), *_BEFORE_ANY_LOAD)
+        changed = materialize(now.join(stored, ENROLMENT, "full").where("not now <=> before"))
+        if not changed.isEmpty():
+            with self._store.commit() as commit:
+                _upsert(_with_totals(changed.select(*ENROLMENT, "now.*", *_BEFORE_ANY_LOAD)), commit)
+
+    def _cohort(self) -> DataFrame:
+        return enrolments.feature_table(self._tables, self._settings, [*ENROLMENT, *_DETAILS])
 
     def _totals_of(self, clicks: DataFrame, submissions: DataFrame) -> DataFrame:
         assessments, courses = self._tables.open("assessments", "courses").values()
-        new_clicks = (
-            early.click_blocks(early.with_enrolment(early.early_clicks(clicks, courses, self._settings)))
-            .groupBy(*ENROLMENT)
-            .agg(
-                F.expr("sum(sum_click) as new_clicks"),
-                F.expr("map_from_entries(collect_list(struct(block, day_mask))) as new_day_masks"),
-            )
-        )
+        ledgers = early.click_ledgers(early.early_clicks(clicks, courses, self._settings))
+        new_clicks = ledgers.withColumnsRenamed({"sum_click": "new_clicks", "day_masks": "new_day_masks"})
         coursework = early.early_coursework(submissions, assessments, courses, self._settings)
         new_scores = early.score_totals(coursework).selectExpr(
             *ENROLMENT,
@@ -91,23 +153,32 @@ class IncrementalFeatures:
         return new_clicks.join(new_scores, ENROLMENT, "full")
 
 
+def _with_totals(rows: DataFrame) -> DataFrame:
+    """Give the enrolments that have no stored totals those from before any load."""
+    stored = {name: name if name in rows.columns else "null" for name in _BEFORE_ANY_LOAD}
+    return rows.withColumns({name: F.expr(f"coalesce({stored[name]}, {_BEFORE_ANY_LOAD[name]})") for name in stored})
+
+
 def _with_load_added(rows: DataFrame, load: int) -> DataFrame:
-    united_masks = "map_zip_with(day_masks, new_day_masks, (block, old, new) -> coalesce(old, 0) | coalesce(new, 0))"
     merged = {
         "sum_click": "sum_click + coalesce(new_clicks, 0)",
-        "day_masks": f"coalesce({united_masks}, day_masks)",
+        "day_masks": f"coalesce({united_masks('day_masks', 'new_day_masks')}, day_masks)",
         "total_points": "total_points + coalesce(new_points, 0)",
         "total_weight": "total_weight + coalesce(new_weight, 0)",
         "early_failed_assessment": "greatest(early_failed_assessment, new_failure)",
         "last_load": f"if(new_clicks is null and new_failure is null, last_load, greatest(last_load, {load}))",
     }
+    return rows.withColumns({name: F.expr(value) for name, value in merged.items()})
+
+
+def _upsert(rows: DataFrame, commit: Commit) -> None:
     derived = {
-        "days_clicked": "aggregate(map_values(day_masks), 0L, (days, mask) -> days + bit_count(mask))",
-        "early_weighted_avg_score": early.weighted_mean("total_points", "total_weight"),
+        "days_clicked": F.expr(count_of_days("day_masks")),
+        "early_weighted_avg_score": F.expr(early.weighted_mean("total_points", "total_weight")),
     }
-    for step in (merged, derived):
-        rows = rows.withColumns({name: F.expr(value) for name, value in step.items()})
-    return enrolments.with_score_flag(rows).select(*dict.fromkeys([*FEATURE_COLUMNS, *ENROLMENT, *_BEFORE_ANY_LOAD]))
+    columns = dict.fromkeys([*FEATURE_COLUMNS, *ENROLMENT, *_BEFORE_ANY_LOAD])
+    features = enrolments.with_score_flag(rows.withColumns(derived)).select(*columns)
+    commit.upsert(INCREMENTAL_TABLE, features, ENROLMENT, by_course())
 
 
 def arrival_windows(load_starts: Sequence[int]) -> list[str]:
@@ -116,6 +187,7 @@ def arrival_windows(load_starts: Sequence[int]) -> list[str]:
     return [f"{ARRIVAL_DAY} between {start} and {end - 1}" for start, end in pairwise(bounds)]
 
 
+@releases_scratch
 def incremental_feature_upsert(
     spark: SparkSession,
     source: Source,
@@ -126,11 +198,11 @@ def incremental_feature_upsert(
     """Bring the stored feature table up to date one load at a time, instead of rebuilding it from all history.
 
     Clicks and submissions belong to a load by the day they arrived, however
-    long ago they happened. Loads that ``output`` already holds are skipped.
+    long ago they happened. Run it as often as new rows come, even in the middle
+    of a load: it goes on from what ``output`` already holds.
     """
     tables = Catalog(spark, source)
     tables.open(*enrolments.FEATURE_TABLES)
     stored = IncrementalFeatures(tables, TableStore(spark, output), settings)
-    for load, arrived in enumerate(arrival_windows(load_starts), start=1):
-        stored.apply(load, tables["student_vle"].where(arrived), tables["student_assessment"].where(arrived))
+    stored.catch_up(load_starts)
     return stored.features()

@@ -2,9 +2,10 @@
 
 import pytest
 
-from earlyrisk import Catalog, TableStore, features
+from earlyrisk import Catalog, Settings, TableStore, features
 from earlyrisk.columns import ID
-from earlyrisk.features.incremental import LOAD_STARTS, IncrementalFeatures, arrival_windows
+from earlyrisk.errors import InputError
+from earlyrisk.features.incremental import INCREMENTAL_TABLE, LOAD_STARTS, IncrementalFeatures, arrival_windows
 from tests.support import Stop, as_frames, in_order, rows_of, stop_before_publishing
 from tests.tiny_school import FEATURES, TABLES
 
@@ -44,5 +45,31 @@ def test_a_load_stopped_after_writing_is_counted_once(spark, run_load, tmp_path)
 def test_a_later_load_writes_only_the_enrolments_it_touches(spark, run_load, tmp_path):
     run_load(1)
     run_load(3)
-    written = spark.read.parquet(TableStore(spark, tmp_path).folder("enrolment_features"))
+    written = spark.read.parquet(TableStore(spark, tmp_path).folder(INCREMENTAL_TABLE))
     assert rows_of(written.select(ID)) == [("1_AAA_2013J",)]
+
+
+def test_the_job_follows_tables_that_grow_between_its_runs(spark, tmp_path):
+    repeated = (1, "AAA", "2013J", 1, 10, 3, 10)
+    later_in_last_load = (5, "BBB", "2014B", 1, 2, 11, 200)
+    clicks = sorted([*TABLES["student_vle"], repeated, later_in_last_load], key=lambda row: row[-1])
+    submissions = sorted(TABLES["student_assessment"], key=lambda row: row[-1])
+    # Nothing; part of load 1, cut between two equal rows of one day; half of load 2; most of load 3; all.
+    for n_clicks, n_submissions, loads in [(0, 0, []), (4, 2, [1]), (6, 4, [1, 2]), (10, 8, [1, 2, 3]), (11, 8, [1, 2, 3])]:
+        so_far = {**TABLES, "student_vle": clicks[:n_clicks], "student_assessment": submissions[:n_submissions]}
+        tables = as_frames(spark, so_far)
+        rebuilt = features.enrolment_features(spark, tables, tmp_path)
+        stored = features.incremental_feature_upsert(spark, tables, tmp_path)
+        assert rows_of(stored.drop("last_load")) == rows_of(rebuilt)
+        assert TableStore(spark, tmp_path).notes["applied_loads"] == loads
+
+
+def test_enrolments_that_join_change_or_leave_later_keep_their_events(spark, tmp_path):
+    first, second, *others = TABLES["student_info"]
+    still_there = [(*row[:4], None) for row in TABLES["student_registration"]]
+    earlier = {**TABLES, "student_info": [(*second[:-1], None), *others], "student_registration": still_there}
+    features.incremental_feature_upsert(spark, as_frames(spark, earlier), tmp_path)
+    assert rows_of(features.incremental_feature_upsert(spark, as_frames(spark, TABLES), tmp_path)) == FINAL_TABLE
+    for other in ({"settings": Settings(cutoff_pct=50)}, {"load_starts": [10]}):
+        with pytest.raises(InputError, match="was built with other load"):
+            features.incremental_feature_upsert(spark, as_frames(spark, TABLES), tmp_path, **other)
