@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlyrisk.errors import MissingTableError
 from earlyrisk.operators.profiling import column_profile, missing_counts, table_profile
 from earlyrisk.operators.ranking import with_position
 from earlyrisk.operators.reshape import stack
@@ -14,13 +17,25 @@ from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 from earlyrisk.sources.schemas import STUDY_TABLES
 
+log = logging.getLogger(__name__)
+
 
 def table_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Give each input table's rows, columns, share of missing cells and size, in order of name.
 
     A cell is missing if it is null or NaN. The size counts the bytes of each text and 8 per number.
+    An absent table is reported in the log and gets no row.
+
+    Raises:
+        MissingTableError: If all are absent.
     """
-    tables = Catalog(spark, source).open(*sorted(STUDY_TABLES))
+    catalog = Catalog(spark, source)
+    tables = catalog.open(*[name for name in sorted(STUDY_TABLES) if name in catalog])
+    absent = ", ".join(name for name in STUDY_TABLES if name not in tables)
+    if not tables:
+        raise MissingTableError(f"The source holds none of the tables {absent}")
+    if absent:
+        log.warning("Absent, and so not profiled: %s", absent)
     profiles = {
         name: table_profile(rows).selectExpr(f"{position} as position", "*")
         for position, (name, rows) in enumerate(tables.items(), start=1)

@@ -35,6 +35,9 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         return self.open(name)[name]
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._source if self.folder is None else Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def open(self, *names: str) -> dict[str, DataFrame]:
         """Open and check several tables at once, before any work on them starts."""
         unopened = [name for name in dict.fromkeys(names) if name not in self._opened]
@@ -48,10 +51,9 @@ class Catalog:
 
     def _find(self, name: str) -> DataFrame:
         if self.folder is None:
-            if name not in self._source:
+            if name not in self:
                 raise MissingTableError(f"Table {name} is needed, but the source holds only {sorted(self._source)}")
             return self._source[name]
-        folder = Folder(self.spark, self.folder)
-        if not folder.has(f"{name}.parquet"):
-            raise MissingTableError(f"Table {name} is needed, but {folder.path} holds no {name}.parquet")
-        return self.spark.read.parquet(f"{folder.path}/{name}.parquet")
+        if name not in self:
+            raise MissingTableError(f"Table {name} is needed, but {self.folder} holds no {name}.parquet")
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
