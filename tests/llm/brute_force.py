@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import string
 from collections import Counter
@@ -89,6 +90,13 @@ def _spans(words: list[str], closings: list[int], shape: SpanShape) -> list[tupl
     return sorted(spans - {None})
 
 
+def article_text(page: str) -> str:
+    """The blocks of a page's only ``article``, which holds nothing but a headline and paragraphs."""
+    article = page.partition("<article>")[2].partition("</article>")[0].replace("<b>", "")
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("</?(?:h1|p|br)>", article))
+    return "\n".join(filter(None, blocks))
+
+
 def nearest(ids: np.ndarray, vectors: np.ndarray, query: int, count: int) -> list[tuple[int, float]]:
     """The other ids of greatest cosine to row ``query``, with those cosines."""
     vectors = vectors.astype(np.float64)
