@@ -50,7 +50,7 @@ class NodeFeatures:
         ]
 
     def _names(self) -> list[np.ndarray]:
-        """The node's tag and attribute tokens, and the nearest elements around it that are named as content or clutter."""
+        """The node's tag and attribute tokens, and the nearest elements around it named as content or clutter."""
         trees, is_content = self._trees, self._trees.cues & _CUE_BITS["content"] != 0
         inherited = self._passed_down(trees.cues, np.bitwise_or)
         content, clutter = self._nearest(is_content & ~self._is_clutter), self._nearest(self._is_clutter)

@@ -39,14 +39,16 @@ class _Layout:
     def __init__(self, seed: str):
         self._random = random.Random(seed)
         self._landmarks, self._names = self._random.choice([(1, 1), (1, 1), (0.5, 0.9), (0, 1), (0, 0.6), (0, 0)])
-        self._paragraph_words = self._random.choice([6, 20, 40, 40, 70, 120] if self._names == 1 else [40, 70, 120])
+        self._paragraph_words = self._random.choice([6, 20, 40, 40, 70, 120] if self._names == 1 else [25, 50, 100])
+        self._clutter = self._random.choice([0.3, 1, 1, 1])
         self._paragraph_tag = self._random.choice(["p"] * 8 + ["div", "br"])
         self._main: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        title_outside = self._chance(0.2)
-        column = self._some(0.2, self._menu, self._advert, self._notice) + (self._title() if title_outside else "")
-        column += self._article(with_title=not title_outside)
+        column = self._some(0.2, self._menu, self._advert, self._notice)
+        if self._names < 1 or self._chance(0.92):
+            title = self._title() if self._chance(0.2) else ""
+            column += title + self._article(with_title=not title)
         column += self._some(0.3, self._related, self._advert, self._form) + self._some(0.45, self._comments)
         columns = [self._boxed(column), *[self._sidebar() for _ in range(self._random.choice([0, 1, 1, 2]))]]
         self._random.shuffle(columns)
@@ -54,8 +56,10 @@ class _Layout:
         if self._chance(0.08):
             middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
         top = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
-        bottom = self._some(0.15, self._advert, self._notice, self._form, self._comments) + self._some(0.9, self._footer)
-        return f"<html><body>{self._boxed(top + middle + bottom)}</body></html>", "\n".join(self._main)
+        bottom = self._some(0.15, self._advert, self._notice, self._form, self._comments)
+        bottom += self._some(0.9, self._footer)
+        frame = "<form><input>{}</form>" if self._chance(0.03) else "{}"
+        return frame.format(self._boxed(top + middle + bottom)), "\n".join(self._main)
 
     def _article(self, with_title: bool) -> str:
         title = self._title() if with_title and self._chance(0.85) else ""
@@ -105,7 +109,8 @@ class _Layout:
     def _interruption(self) -> str:
         """Clutter inside the article, which nothing but a name, links or controls can give away."""
         named = self._part(self._random.choice(["advert", "notice", "sidebar"]), self._prose(3, 50), names=1)
-        return named if self._chance(0.7 * self._names) else self._random.choice([self._related, self._form])()
+        unnamed = self._random.choice([self._related(), self._form(), self._part("advert", self._link(3, 14))])
+        return named if self._chance(0.7 * self._names) else unnamed
 
     def _header(self) -> str:
         tag, name = self._random.choice(["h1", "div", "div", "p"]), self._random.choice([self._link, self._words])(1, 4)
@@ -127,7 +132,7 @@ class _Layout:
         return self._part("related", f"<h3>{self._words(0, 3)}</h3>{entries}")
 
     def _advert(self) -> str:
-        return self._part("advert", self._random.choice([self._prose(1, 40), self._prose(0, 20) + self._link(2, 8)]))
+        return self._part("advert", self._random.choice([self._prose(1, 60), self._prose(0, 20) + self._link(2, 8)]))
 
     def _notice(self) -> str:
         action = self._random.choice(["", "<button>ok</button>", self._link(1, 3)])
@@ -164,7 +169,9 @@ class _Layout:
         tag = tag or (_LANDMARKS.get(role, "div") if self._chance(self._landmarks) else "div")
         named = self._chance(names or self._names) and (tag in ("div", "section") or self._chance(0.3))
         name = self._random.choice(CUE_WORDS[role].split()) if named else "c1"
-        return f'<{tag} class="{name}{"-content" if named and self._chance(0.1) else ""}">{content}</{tag}>'
+        if self._chance(0.1 * named):
+            name += self._random.choice([" has-comments", " tag-social"]) if role == "content" else "-content"
+        return f'<{tag} class="{name}">{content}</{tag}>'
 
     def _boxed(self, content: str) -> str:
         for _ in range(self._random.choice([0, 0, 0, 1, 1, 2])):
@@ -189,7 +196,8 @@ class _Layout:
         return self._main[-1]
 
     def _some(self, chance: float, *makers: Callable[[], str]) -> str:
-        return "".join(make() for make in self._random.sample(makers, len(makers)) if self._chance(chance))
+        shuffled = self._random.sample(makers, len(makers))
+        return "".join(make() for make in shuffled if self._chance(chance * self._clutter))
 
     def _repeat(self, fewest: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._random.randint(fewest, most)))

@@ -62,6 +62,7 @@ _CUE_OF_WORD = {word: 1 << bit for bit, words in enumerate(CUE_WORDS.values()) f
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 # Python refuses to read numbers of thousands of digits; any beyond seven name no character.
 _ENDLESS_REFERENCE = re.compile(r"&#(\d{8,})")
 
@@ -138,10 +139,17 @@ class _BlockReader(HTMLParser):
         nodes.append(_Node(len(nodes), 0, KIND_CODES["box"]))
 
     def read(self, html: str) -> None:
-        self.feed(_ENDLESS_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html.removeprefix("﻿")))
-        self.close()
+        html = html.removeprefix("\N{BYTE ORDER MARK}")
+        self.feed(_ENDLESS_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html))
+        # A tag or comment that the page never finishes isn't text.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._close_from(0)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the base class raises on all but a few."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("input", "button", "select", "textarea"):
             self._nodes[self._stack[-1].node].controls += 1

@@ -35,7 +35,7 @@ URL_RULES = [
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 ]
-TRAINING_LAYOUTS = 1000
+TRAINING_LAYOUTS = 1500
 GOOD_SCORE = 0.3
 
 URL_VERDICTS_SQL = """
