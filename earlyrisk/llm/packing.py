@@ -16,11 +16,14 @@ from earlyrisk.llm.batches import Columns, map_batches, map_groups, text_of, wit
 from earlyrisk.llm.bm25 import CorpusStatistics, InvertedIndex
 from earlyrisk.llm.ragged import Ragged, running_total
 from earlyrisk.llm.token_ids import TokenEncoder
+from earlyrisk.operators.joins import lookup
 from earlyrisk.session import materialize
 
 # Larger slices repeat more of their words.
 _TOKENISER_SLICE_BYTES = 12 * 2**20
 _SEQUENCES_PER_SHARD = 2**32
+# What a document adds to a shard's load besides its tokens. This bounds the number of tiny documents in a shard.
+_DOCUMENT_LOAD = 128
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -28,7 +31,7 @@ _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequenc
 class PackingSettings:
     """``window`` ids go into a sequence, and ``end_id`` closes each document.
 
-    A shard holds about ``shard_tokens`` ids, which bounds a task's memory. A seed
+    A shard holds up to about ``shard_tokens`` ids, which bounds a task's memory. A seed
     is searched for by its ``query_terms`` most telling tokens, or by all with None.
     """
 
@@ -52,7 +55,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackingSettin
     overflows is the next seed. Term statistics are those of the whole corpus.
 
     A null or empty text is just the end id. Every row is packed, also if it is
-    repeated or has no id. The result doesn't depend on how the input is partitioned.
+    repeated or has no id. Unless one id has very many rows, the result doesn't
+    depend on how the input is partitioned.
     """
     context = docs.sparkSession.sparkContext
     encoder = TokenEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -60,9 +64,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackingSettin
         raise InputError(f"Packing needs a positive window and an end id of the vocabulary: {settings}")
     tokenised, dtype = materialize(_tokenised(docs, encoder, settings.end_id)), encoder.dtype
 
-    frequencies, route_tokens = _term_counts(tokenised, encoder)
+    frequencies, route_loads = _term_counts(tokenised, encoder)
     # Every document has the end id, so its frequency is their number.
-    statistics = context.broadcast(CorpusStatistics.of(frequencies, frequencies[settings.end_id], route_tokens.sum()))
+    n_documents = frequencies[settings.end_id]
+    n_tokens = route_loads.sum() - _DOCUMENT_LOAD * n_documents
+    statistics = context.broadcast(CorpusStatistics.of(frequencies, n_documents, n_tokens))
 
     def pack(shard: pa.Table) -> Columns:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
@@ -81,7 +87,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, settings: PackingSettin
             "ids": Ragged(laid_out.values.astype("<u4"), cuts).binary,
         }
 
-    return map_groups(["shard"], pack, _PIECE_COLUMNS, _sharded(tokenised, route_tokens, settings.shard_tokens))
+    return map_groups(["shard"], pack, _PIECE_COLUMNS, _sharded(tokenised, route_loads, settings.shard_tokens))
 
 
 def fill_order(lengths: np.ndarray, index: InvertedIndex, settings: PackingSettings) -> np.ndarray:
@@ -108,7 +114,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _tokenised(docs: DataFrame, encoder: TokenEncoder, end_id: int) -> DataFrame:
-    """``doc_id``, its ``ids`` in the encoder's type, and their min-hash as ``route``, a number below the vocabulary's size."""
+    """Each ``row``'s ``doc_id``, its ``ids``, its ``load``, and as ``route`` a min-hash below the vocabulary's size."""
     shared, size = docs.sparkSession.sparkContext.broadcast(encoder), encoder.vocabulary_size
 
     def tokenise(texts: pa.Array) -> Columns:
@@ -116,43 +122,50 @@ def _tokenised(docs: DataFrame, encoder: TokenEncoder, end_id: int) -> DataFrame
         ids = Ragged.of_sizes(np.insert(plain.values, plain.offsets[1:], end_id), plain.sizes + 1)
         ranks = np.random.default_rng(0).permutation(size).astype(ids.values.dtype)
         ranks[end_id] = size - 1
-        return {"ids": ids.binary, "route": np.minimum.reduceat(ranks.take(ids.values), ids.offsets[:-1])}
+        routes = np.minimum.reduceat(ranks.take(ids.values), ids.offsets[:-1])
+        return {"ids": ids.binary, "load": ids.sizes + _DOCUMENT_LOAD, "route": routes}
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return with_computed(rows, text_of(), tokenise, "ids binary, route int", _TOKENISER_SLICE_BYTES).drop("text")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    columns = "ids binary, load long, route int"
+    return with_computed(rows, text_of(), tokenise, columns, _TOKENISER_SLICE_BYTES).drop("text")
 
 
 def _term_counts(tokenised: DataFrame, encoder: TokenEncoder) -> np.ndarray:
-    """For each number below the vocabulary's size: the documents with that token, and the tokens on that route."""
+    """For each number below the vocabulary's size: the documents with that token, and the load on that route."""
     size, dtype = encoder.vocabulary_size, encoder.dtype
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        documents, tokens = np.zeros((2, size), np.int64)
+        documents, loads = np.zeros((2, size), np.int64)
         for batch in batches:
-            texts = Ragged.of_binary(batch["ids"], dtype)
-            np.add.at(tokens, batch["route"].to_numpy(), texts.sizes)
-            for ids in texts:
+            np.add.at(loads, batch["route"].to_numpy(), batch["load"].to_numpy())
+            for ids in Ragged.of_binary(batch["ids"], dtype):
                 # Indexing adds once however often an id is repeated.
                 documents[ids.astype(np.intp)] += 1
-        used = np.flatnonzero(documents | tokens)
-        yield {"term": used, "documents": documents[used], "tokens": tokens[used]}
+        used = np.flatnonzero(documents | loads)
+        yield {"term": used, "documents": documents[used], "load": loads[used]}
 
-    partial = map_batches(tokenised.select("ids", "route"), count, "term int, documents long, tokens long")
-    terms, *sums = partial.groupBy("term").sum("documents", "tokens").toArrow().columns
+    partial = map_batches(tokenised.select("ids", "route", "load"), count, "term int, documents long, load long")
+    terms, *sums = partial.groupBy("term").sum("documents", "load").toArrow().columns
     counts = np.zeros((2, size), np.int64)
     counts[:, terms.to_numpy()] = [column.to_numpy() for column in sums]
     return counts
 
 
-def _sharded(tokenised: DataFrame, route_tokens: np.ndarray, shard_tokens: int) -> DataFrame:
-    """Add the ``shard``. The routes lie end to end on a line, each as long as its tokens, and shards are equal parts.
+def _sharded(tokenised: DataFrame, route_loads: np.ndarray, shard_load: int) -> DataFrame:
+    """Add the ``shard``. The routes lie end to end on a line, each as long as its load, and shards are equal parts.
 
     A hash places each document within its route, so a route of any size is split evenly.
     """
-    total, routes = int(route_tokens.sum()), np.flatnonzero(route_tokens)
-    n_shards = max(1, -(-total // shard_tokens))
-    bounds = running_total(route_tokens[routes]) / max(total, 1) * n_shards
+    total, routes = int(route_loads.sum()), np.flatnonzero(route_loads)
+    n_shards = max(1, -(-total // shard_load))
+    bounds = running_total(route_loads[routes]) / max(total, 1) * n_shards
     line = tokenised.sparkSession.createDataFrame(pa.table({"route": routes, "from": bounds[:-1], "to": bounds[1:]}))
-    share = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(2**40)) / 2**40
+
+    # Equal rows would all get one place. If an id has enough rows to crowd a shard, their positions tell them apart.
+    crowded = (F.count("*") > 2) & (F.sum("load") > shard_load / 4)
+    crowded_ids = materialize(tokenised.groupBy("doc_id").agg(crowded.alias("crowded")).where("crowded"))
+    rows = lookup(tokenised, crowded_ids, ["doc_id"], "left", spread_by=["row"], nulls_match=True)
+
+    share = F.pmod(F.xxhash64("doc_id", "ids", F.when(F.col("crowded"), F.col("row"))), F.lit(2**40)) / 2**40
     shard = F.least(F.floor(F.col("from") + share * (F.col("to") - F.col("from"))), F.lit(n_shards - 1))
-    return tokenised.join(F.broadcast(line), "route").select(shard.alias("shard"), "doc_id", "ids")
+    return rows.join(F.broadcast(line), "route").select(shard.alias("shard"), "doc_id", "ids")

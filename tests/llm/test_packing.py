@@ -19,6 +19,8 @@ from earlyrisk.llm.words import WordMemo
 from tests.llm.corpus import ODD_DOCS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
+LETTERS = st.characters(categories=["L"], max_codepoint=0x520)
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -41,7 +43,7 @@ def test_odd_texts_get_the_tokenizers_ids(encoder_and_tokenizer):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.text() | st.text("aAsSltéÉßñ'.,!1|<> \n\u0301"), min_size=1))
+@given(st.lists(st.text() | st.text("aAsSltéÉßñΣİ'.,!1|<> \n\u0301") | st.text(LETTERS), min_size=1))
 def test_any_texts_get_the_tokenizers_ids(encoder_and_tokenizer, texts):
     assert_same_ids(*encoder_and_tokenizer, texts)
 
@@ -95,10 +97,12 @@ def test_windows_are_filled_with_documents_on_the_seeds_topic(spark, vocabulary)
     assert (pieces["doc_id"] % 3).groupby(pieces["sequence_id"]).nunique().tolist() == [1] * 6
 
 
-def test_copies_of_one_text_are_spread_over_the_shards(spark, vocabulary):
-    docs = documents(spark, [(number, prose(1, sentences=1)) for number in range(2000)])
+def test_copies_equal_rows_and_empty_texts_are_spread_over_the_shards(spark, vocabulary):
+    copies = [(number, prose(1, sentences=1) if number % 2 else None) for number in range(4000)]
+    docs = documents(spark, copies + [(None, prose(2, sentences=1))] * 2000)
     pieces = pack_documents(docs, vocabulary, PackingSettings(window=64, shard_tokens=5000)).toPandas()
-    assert pieces.groupby(pieces["sequence_id"] // 2**32)["length"].sum().max() < 7000
+    shards = pieces.groupby(pieces["sequence_id"] // 2**32)["length"]
+    assert shards.sum().max() < 7000 and shards.size().max() < 150 and (pieces["start"] == 0).sum() == 6000
 
 
 def test_no_documents_give_no_pieces(spark, vocabulary):
