@@ -17,6 +17,7 @@ BLOCK_ROWS = 4096
 SEARCH_BEAM = 128
 
 _INDEX_COLUMNS = "dimension int, shard long, node int, vector array<double>, vec_ids array<long>, edges array<int>"
+_FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
 def build_index(
@@ -45,8 +46,8 @@ def build_index(
             "edges": _lists(PrunedGraph.build(_unit(distinct[order]), settings).edges),
         }
 
-    n_shards = _parts(vectors, shard_rows)
-    return map_groups(["dimension", "shard"], build, _INDEX_COLUMNS, _usable(vectors).withColumn("shard", _part(n_shards)))
+    sharded = _usable(vectors).withColumn("shard", _part(_parts(vectors, shard_rows)))
+    return map_groups(["dimension", "shard"], build, _INDEX_COLUMNS, sharded)
 
 
 def nearest_neighbours(
@@ -83,7 +84,7 @@ def nearest_neighbours(
     shards = index.withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
     blocks = _usable(queries).withColumn("block", _part(n_blocks))
     blocks = blocks.withColumn("shard", F.explode(F.expr(f"sequence(0L, {last_shard}L)")))
-    found = map_groups(["dimension", "shard", "block"], search, "query_id long, vec_id long, score double", shards, blocks)
+    found = map_groups(["dimension", "shard", "block"], search, _FOUND_COLUMNS, shards, blocks)
 
     scores = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

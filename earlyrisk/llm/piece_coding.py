@@ -20,7 +20,7 @@ from earlyrisk.llm.words import WordMemo
 _SLICE_BYTES = 6 * 2**20
 _LATTICE_BYTES = 2**18
 # Python's escapes for bytes that are not UTF-8, each mapped to the replacement character.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 class BatchCoder:

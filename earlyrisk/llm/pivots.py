@@ -34,7 +34,6 @@ AGREEING_BANDS = 2
 SLICE_ROWS = 4096
 
 _PAIRS_AT_ONCE = 2**17
-_TILE = ["cell", "first_slice", "second_slice"]
 
 
 def spanning_links(fingerprints: DataFrame, radius: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
@@ -47,9 +46,8 @@ def spanning_links(fingerprints: DataFrame, radius: int, slice_rows: int = SLICE
     shared = cells.join(cells.summary(F.count("*").alias("size")).where("size > 1"))
     n_slices = F.ceil(F.col("size") / slice_rows)
     own = F.pmod(F.xxhash64("fingerprint", "cell"), n_slices)
-    tiled = shared.withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1))).select(
-        "cell", F.least(own, "other").alias("first_slice"), F.greatest(own, "other").alias("second_slice"), "fingerprint"
-    )
+    tiled = shared.withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tiles, values in _whole_tiles(batches):
@@ -61,7 +59,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, slice_rows: int = SLICE
             linked = roots != np.arange(len(distinct))
             yield {"a": distinct[linked], "b": distinct[roots[linked]]}
 
-    by_tile = tiled.select(F.xxhash64(*_TILE).alias("tile"), "fingerprint").repartition("tile")
+    by_tile = tiled.select(tile.alias("tile"), "fingerprint").repartition("tile")
     return map_batches(by_tile.sortWithinPartitions("tile"), link, "a long, b long")
 
 

@@ -15,7 +15,7 @@ from earlyrisk.llm.piece_coding import BatchCoder, PieceCodec
 from earlyrisk.llm.piece_transducer import PieceTransducer
 from earlyrisk.llm.queries import PIECE_MODEL, vocabulary_file
 from tests.llm.corpus import ODD_DOCS, ODD_TEXTS, assert_clashing_columns_kept, documents, with_clashing_columns
-from tests.support import in_order, rows_of
+from tests.support import in_order
 
 ANY_TEXT = st.text() | st.text("aeinrst  .=-\n▁ﬁＡ①e\u0301\u3000\u200b", max_size=80)
 
@@ -99,7 +99,7 @@ def test_the_space_mark_is_reported_as_not_surviving(spark, codec):
 
 
 def test_null_and_unlisted_ids_decode_as_unknown(spark, codec):
-    assert rows_of(codec.decode(spark.sql("select array(null, -1, 32000, 2) as ids")).select("text")) == [(" ⁇ " * 3,)]
+    assert codec.decode(spark.sql("select array(null, -1, 32000, 2) as ids")).first().text == " ⁇ " * 3
 
 
 def test_no_documents(spark, codec):

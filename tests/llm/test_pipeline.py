@@ -54,7 +54,7 @@ def test_the_whole_run_packs_what_is_left_even_if_the_executor_is_lost(spark, fo
     tokenizer, found = Tokenizer.from_file(vocabulary_file(PACKING_VOCABULARY)), {}
     for piece in pieces:
         found.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    assert found == {doc_id: tokenizer.encode(text, add_special_tokens=False).ids + [2] for doc_id, text in FINAL.items()}
+    assert found == {doc_id: tokenizer.encode(FINAL[doc_id], add_special_tokens=False).ids + [2] for doc_id in FINAL}
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])

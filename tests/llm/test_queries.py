@@ -113,7 +113,8 @@ def test_the_search_finds_nearly_all_true_neighbours(result_of, school):
     asking = np.flatnonzero(ids % 50 == 0)
     exact = {(ids[row], other) for row in asking for other, _ in brute_force.nearest(ids, vectors, row, 5)}
     found = result_of(queries.nearest_embeddings).to_pydict()
-    assert len(found["rank"]) == len(exact) and len(exact - set(zip(found["query_id"], found["vec_id"]))) <= len(exact) / 50
+    assert len(found["rank"]) == len(exact)
+    assert len(exact - set(zip(found["query_id"], found["vec_id"]))) <= len(exact) / 50
 
 
 def test_near_duplicates_equal_brute_force(by_document, texts):

@@ -21,7 +21,7 @@ PLANTED = {
     "a passage pasted into a sentence": (f"It was said {PASSAGE} and so on.", "It was said and so on."),
     "one long sentence": (f"Opening words. {ONE_LONG_SENTENCE}", "Opening words."),
     "a script without spaces": (f"你好。{CHINESE}再见。", "你好。再见。"),
-    "a copy that ends in short sentences": (f"{prose(12)} Yes. No. Maybe. So.\n" * 2, f"{prose(12)} Yes. No. Maybe. So."),
+    "a copy ending in short sentences": (f"{prose(12)} Yes. No. Maybe. So.\n" * 2, f"{prose(12)} Yes. No. Maybe. So."),
     "nothing but a copy": (PASSAGE, ""),
     "two shared sentences": (f"{prose(13)} {prose(1, sentences=2)} {prose(14)}", None),
     "short sentences shared by chance": (f"{prose(15)} Yes. No. Maybe. So. {prose(16)}", None),
