@@ -17,11 +17,11 @@ from earlyrisk.llm.quality_rules import fit_ngram_model, judge_quality
 from earlyrisk.llm.queries import PACKING_VOCABULARY, read_table, vocabulary_file
 from earlyrisk.llm.simhash import drop_near_duplicates
 from earlyrisk.llm.span_dedup import remove_repeated_spans
-from earlyrisk.session import materialize
+from earlyrisk.session import materialize, scratch_path, short_lived_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null texts included. The model learns from the folder's labelled documents."""
+    """Drop what the quality rules reject, null texts included. The model learns from the folder's labels."""
     model = fit_ngram_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return _restored(judge_quality(_set_aside(docs), model).where("kept"), docs)
 
@@ -59,12 +59,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result_path = scratch_path(spark)
+        with short_lived_scratch(spark):
+            docs = materialize(stage(spark, docs, sf_dir), result_path)
     return docs
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """``text`` and the ``needed`` columns, with all but the text also packed into ``rest``, where no result can clash."""
+    """``text`` and the ``needed`` columns, and all but the text packed into ``rest``, where no result can clash."""
     return docs.select("text", *needed, F.expr("struct(* except (text))").alias("rest"))
 
 
