@@ -37,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return SaltedGroups(edges, "node", "other").with_summary(F.min("other").alias("least"))
+    return SaltedGroups(edges, ["node"], "other").with_summary(F.min("other").alias("least"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.llm.batches import document_key, unused_name
-from earlyrisk.operators.joins import lookup
+from earlyrisk.llm.salting import SaltedGroups
 from earlyrisk.session import materialize
 
 MAX_RATIO = 0.02
@@ -22,13 +22,8 @@ def boilerplate_lines(
 
     ``pages`` counts the pages that have the line, and ``host_pages`` all those of the host.
     """
-    host = _host(host)
-    totals = materialize(docs.groupBy(host.alias("host")).agg(F.count("*").alias("host_pages")))
-    on_page = docs.select(host.alias("host"), F.explode(F.array_distinct(_line_hashes())).alias("line_hash"))
-    counts = on_page.where("line_hash is not null").groupBy("host", "line_hash").agg(F.count("*").alias("pages"))
-    repeated = counts.where(F.col("pages") >= min_pages)
-    shares = lookup(repeated, totals, ["host"], spread_by=["line_hash"], nulls_match=True)
-    return shares.where(F.col("pages") / F.col("host_pages") > max_ratio)
+    shares = _boilerplate(_pages(docs, host), max_ratio, min_pages)
+    return shares.select("site.host", "line_hash", "pages", "host_pages")
 
 
 def remove_boilerplate_lines(
@@ -44,15 +39,13 @@ def remove_boilerplate_lines(
     Every row is a page and is returned, also if it is repeated, has no id, or
     loses all its lines. Rows without a host form one site. A null text stays null and has no lines.
     """
-    key = document_key(_host(host), _text())
-    boilerplate = materialize(boilerplate_lines(docs, host, max_ratio, min_pages).select("host", "line_hash"))
-    pages = docs.select(key.alias("key"), _host(host).alias("host"), _text().alias("text"))
-    placed = pages.select("key", "host", F.posexplode(_line_hashes()).alias("position", "line_hash"))
-    found = lookup(placed, boilerplate, ["host", "line_hash"], spread_by=["key", "position"], nulls_match=True)
+    pages = _pages(docs, host)
+    placed = pages.select("key", "site", F.posexplode(_line_hashes()).alias("position", "line_hash"))
+    found = _line_groups(pages).join(_boilerplate(pages, max_ratio, min_pages), placed)
 
-    key_name, dropped, lines = (unused_name(docs, name) for name in ("key", "dropped", "lines"))
-    drops = found.groupBy(F.col("key").alias(key_name)).agg(F.collect_set("position").alias(dropped))
-    marked = docs.withColumn(key_name, key).join(drops, key_name, "left").withColumn(lines, F.split(_text(), "\n"))
+    key, dropped, lines = (unused_name(docs, name) for name in ("key", "dropped", "lines"))
+    drops = found.groupBy(F.col("key").alias(key)).agg(F.collect_set("position").alias(dropped))
+    marked = docs.withColumn(key, _page_key(host)).join(drops, key, "left").withColumn(lines, F.split(_text(), "\n"))
 
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
     shortened = F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
@@ -61,7 +54,31 @@ def remove_boilerplate_lines(
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         "n_lines_removed": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
-    return marked.withColumns(results).drop(key_name, dropped, lines)
+    return marked.withColumns(results).drop(key, dropped, lines)
+
+
+def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    counts = _line_groups(pages).summary(F.count("*").alias("pages"))
+    repeated = materialize(counts.where(F.col("pages") >= min_pages).select("site", F.struct("*").alias("line")))
+    by_site = SaltedGroups(repeated, ["site"], "line")
+    totals = by_site.summary().join(pages.groupBy("site").agg(F.count("*").alias("host_pages")), "site")
+    return by_site.join(totals).select("line.*", "host_pages").where(F.col("pages") / F.col("host_pages") > max_ratio)
+
+
+def _line_groups(pages: DataFrame) -> SaltedGroups:
+    """The pages that have each line of each site."""
+    on_page = pages.select("key", "site", F.explode(F.array_distinct(_line_hashes())).alias("line_hash"))
+    return SaltedGroups(on_page.where("line_hash is not null"), ["site", "line_hash"], "key")
+
+
+def _pages(docs: DataFrame, host: str | Column) -> DataFrame:
+    """As a struct, even a null host is a ``site`` that joins to itself."""
+    site = F.struct(_host(host).alias("host"))
+    return docs.select(_page_key(host).alias("key"), site.alias("site"), _text().alias("text"))
+
+
+def _page_key(host: str | Column) -> Column:
+    return document_key(F.length(_host(host)), _host(host), _text())
 
 
 def _host(host: str | Column) -> Column:

@@ -42,7 +42,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, slice_rows: int = SLICE
     A cell with more than ``slice_rows`` fingerprints is cut into slices, and each
     two slices form a tile of their own. Tasks return a spanning forest of what they find, not its pairs.
     """
-    cells = SaltedGroups(_cells(fingerprints, radius), "cell", "fingerprint")
+    cells = SaltedGroups(_cells(fingerprints, radius), ["cell"], "fingerprint")
     shared = cells.join(cells.summary(F.count("*").alias("size")).where("size > 1"))
     n_slices = F.ceil(F.col("size") / slice_rows)
     own = F.pmod(F.xxhash64("fingerprint", "cell"), n_slices)

@@ -6,6 +6,8 @@ uses. It is repeated for those only, so a group of one row costs nothing extra.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +15,25 @@ _SALT, _SALTS_USED = "_salt", "_salts_used"
 
 
 class SaltedGroups:
-    """``rows`` grouped by ``key``; the ``spread_by`` columns should vary within a group."""
+    """``rows`` grouped by ``keys``, which must not be null; the ``spread_by`` column should vary within a group."""
 
-    def __init__(self, rows: DataFrame, key: str, *spread_by: str):
-        self._rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(64)).cast("int"))
-        self._key = key
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str):
+        self._salt = F.pmod(F.xxhash64(spread_by), F.lit(64)).cast("int")
+        self._rows, self._keys = rows, list(keys)
 
     def summary(self, *aggregates: Column) -> DataFrame:
         """One row per group, aggregated before the shuffle. It may be filtered and extended before ``join``."""
         used = F.expr(f"bit_or(shiftleft(1L, {_SALT}))").alias(_SALTS_USED)
-        return self._rows.groupBy(self._key).agg(*aggregates, used)
+        return self._rows.withColumn(_SALT, self._salt).groupBy(self._keys).agg(*aggregates, used)
+
+    def join(self, summary: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """The rows of the groups that are in the summary, with its columns.
 
-    def join(self, summary: DataFrame) -> DataFrame:
-        """The rows of the groups that are in the summary, with its columns."""
+        Other ``rows`` will do if they have the same combinations of keys and ``spread_by``.
+        """
+        salted = (self._rows if rows is None else rows).withColumn(_SALT, self._salt)
         salts = F.expr(f"explode(filter(sequence(0, 63), salt -> getbit({_SALTS_USED}, salt) = 1))")
-        return self._rows.join(summary.withColumn(_SALT, salts).drop(_SALTS_USED), [self._key, _SALT]).drop(_SALT)
+        return salted.join(summary.withColumn(_SALT, salts).drop(_SALTS_USED), [*self._keys, _SALT]).drop(_SALT)
 
     def with_summary(self, *aggregates: Column) -> DataFrame:
         return self.join(self.summary(*aggregates))

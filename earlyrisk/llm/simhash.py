@@ -49,12 +49,12 @@ def link_fingerprints(members: DataFrame, max_distance: int = MAX_DISTANCE, slic
     Fingerprints are linked if they differ in ``max_distance`` bits or fewer. Equal
     ones are reduced to one before the search. ``members`` is read twice.
     """
-    copies = SaltedGroups(members, "fingerprint", "member")
+    copies = SaltedGroups(members, ["fingerprint"], "member")
     distinct = materialize(copies.summary(F.min("member").alias("least")))
     roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, slice_rows))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.select(F.coalesce("root", "fingerprint").alias("root"), F.struct(*distinct.columns).alias("copies"))
-    labelled = SaltedGroups(rooted, "root", "copies").with_summary(F.min("copies.least").alias("component"))
+    labelled = SaltedGroups(rooted, ["root"], "copies").with_summary(F.min("copies.least").alias("component"))
     return copies.join(labelled.select("copies.*", "component").drop("least"))
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from earlyrisk.llm.line_dedup import boilerplate_lines, remove_boilerplate_lines
 from earlyrisk.llm.url_filter import url_host
-from earlyrisk.operators import joins
 from earlyrisk.session import small_frame
 from tests.llm.corpus import ODD_DOCS, assert_clashing_columns_kept, documents, with_clashing_columns
-from tests.support import in_order, plan_of, rows_of
+from tests.support import MANY_PARTITIONS, in_order, plan_of, rows_of, session_options
 
 # Id, site and text; then the text that is left, the lines it had and the lines it lost.
 PAGES = [
@@ -31,11 +30,11 @@ def page_table(spark, pages):
     return small_frame(spark, pages, "doc_id bigint, source string, text string").repartition(3)
 
 
-@pytest.mark.parametrize("broadcast_limit", [2**20, -1])
-def test_lines_on_more_than_the_ratio_of_a_sites_pages_go(spark, many_partitions, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+@pytest.mark.parametrize("options", [{}, MANY_PARTITIONS])
+def test_lines_on_more_than_the_ratio_of_a_sites_pages_go(spark, options):
     pages = with_clashing_columns(page_table(spark, PAGES), "n_lines", "host")
-    rows = remove_boilerplate_lines(pages, max_ratio=0.5, min_pages=2).collect()
+    with session_options(spark, options):
+        rows = remove_boilerplate_lines(pages, max_ratio=0.5, min_pages=2).collect()
     assert_clashing_columns_kept(rows)
     found = [(row.doc_id, row.source, row.text, row.n_lines, row.n_lines_removed) for row in rows]
     assert in_order(found) == in_order((*page[:2], *page[3:]) for page in PAGES)

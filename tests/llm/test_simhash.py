@@ -55,7 +55,7 @@ def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
 
 def test_a_hot_group_is_spread_over_the_tasks_of_its_join(spark, many_partitions):
     rows = spark.range(8000).selectExpr("if(id < 7990, 0, id) as key", "id")
-    joined = SaltedGroups(rows, "key", "id").with_summary().selectExpr("id", "spark_partition_id() as task").toPandas()
+    joined = SaltedGroups(rows, ["key"], "id").with_summary().selectExpr("id", "spark_partition_id() task").toPandas()
     assert sorted(joined["id"]) == list(range(8000)) and joined["task"].value_counts().max() < 2400
 
 
