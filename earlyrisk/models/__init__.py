@@ -1,6 +1,7 @@
 """Jobs that train, test, explain and apply models of the outcome."""
 
 from earlyrisk.models.ability import ability_difficulty_fit
+from earlyrisk.models.balancing import smote_training_set
 from earlyrisk.models.clusters import enrolment_clusters
 from earlyrisk.models.evaluation import (
     outreach_gains,
@@ -51,6 +52,7 @@ __all__ = [
     "risk_model_metrics",
     "risk_rules_tree",
     "score_open_enrolments",
+    "smote_training_set",
     "stratified_split",
     "subgroup_error_audit",
 ]
