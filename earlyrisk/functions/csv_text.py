@@ -96,6 +96,12 @@ def parse(text: Column, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
+def parse_strictly(text: Column, data_type: str) -> Column:
+    """As ``parse``, but a double must be finite and written in plain decimal or exponent form."""
+    value = parse(text, data_type)
+    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value) if data_type == "double" else value
+
+
 def type_rank(text: Column) -> Column:
     """Position in ``INFERRED_TYPES`` of the narrowest type that can hold the text."""
     return (

@@ -1,17 +1,46 @@
-"""From a folder of CSV files straight to the feature table."""
+"""Checking a delivered folder of CSV files, and taking it straight to the feature table."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlyrisk.errors import MissingTableError
+from earlyrisk.errors import CorruptFileError, MissingTableError
 from earlyrisk.features.core import enrolment_features
+from earlyrisk.operators.profiling import table_profile
 from earlyrisk.plans.enrolments import FEATURE_TABLES
-from earlyrisk.session import releases_scratch
+from earlyrisk.session import in_parallel, releases_scratch, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder
+from earlyrisk.sources.schemas import ddl
+
+log = logging.getLogger(__name__)
+
+_PROFILE = {"n_rows": "bigint", "n_columns": "int", "missing_pct": "double", "payload_bytes": "bigint"}
+
+
+@releases_scratch
+def csv_delivery_check(spark: SparkSession, folder: str, file_names: Mapping[str, str] = FILE_NAMES) -> DataFrame:
+    """Say for each table whether its CSV file is absent, corrupt or sound, and profile the sound ones.
+
+    The ``status`` is ``absent``, ``loaded``, or the fault for which the whole file is
+    rejected, such as ``unclosed_quote`` or ``too_many_fields``; the log names the file.
+    """
+
+    def check(table: str) -> list:
+        try:
+            rows = load_csv_folder(spark, folder, {table: file_names[table]}).tables.get(table)
+            status = "absent" if rows is None else "loaded"
+        except CorruptFileError as error:
+            log.warning("Rejecting table %s: %s", table, error)
+            rows, status = None, error.fault
+        profile = [None] * len(_PROFILE) if rows is None else table_profile(rows).select(*_PROFILE).first()
+        return [table, status, *profile]
+
+    lines = in_parallel(spark, check, sorted(file_names))
+    return small_frame(spark, lines, f"table_name string, status string, {ddl(_PROFILE)}")
 
 
 @releases_scratch

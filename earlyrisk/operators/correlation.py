@@ -75,7 +75,7 @@ def _batch_moments(arrays: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataF
             squares = np.where(np.isinf(lows) | np.isinf(highs), np.nan, centred**2 @ counted - sums * means)
             products = centred @ centred.T - sums * means.T
 
-            sides = [side for matrix in (means + centres, squares, lows, highs) for side in (matrix[a, b], matrix[b, a])]
+            sides = [side for table in (means + centres, squares, lows, highs) for side in (table[a, b], table[b, a])]
             n = counts[a, b].astype(np.int64)
             yield pa.record_batch([a, b, n, products[a, b], *sides], names=names).filter(pa.array(n > 0))
 

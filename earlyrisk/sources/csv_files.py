@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from earlyrisk.functions.csv_text import MISSING_MARKS, inferred_type, missing_as_null, parse, unquote
 from earlyrisk.session import in_parallel
@@ -49,12 +49,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote, value for value."""
     records = read_records(spark, path)
-
-    def value(column: StructField) -> Column:
-        written = F.get("fields", records.names.index(column.name))
-        return F.when(written != "", unquote(written)).cast(column.dataType).alias(column.name)
-
-    return records.rows.select(*map(value, StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    values = [F.col(f"field_{records.names.index(column.name)}").cast(column.dataType) for column in columns]
+    return records.texts(lambda written: F.when(written != "", unquote(written))).select(values).toDF(*columns.names)
 
 
 def read_csv(
@@ -76,9 +73,8 @@ def read_csv(
         CorruptFileError: At once, if the records cannot be told apart or one has more fields than the header.
     """
     records = read_records(spark, path)
-    names = dict(enumerate(_distinct_names(records.names)))
-    fields = records.rows.select(*[unquote(F.get("fields", place)).alias(f"field_{place}") for place in names])
-    texts = {name: missing_as_null(F.col(f"field_{place}"), missing_marks) for place, name in names.items()}
+    fields, names = records.texts(unquote), _distinct_names(records.names)
+    texts = {name: missing_as_null(F.col(f"field_{place}"), missing_marks) for place, name in enumerate(names)}
     types = dict(declared or {})
     others = [name for name in texts if name not in types]
     if others and infer_others:

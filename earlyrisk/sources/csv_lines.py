@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlyrisk.functions.csv_text import missing_as_null, parse, split_fields
+from earlyrisk.functions.csv_text import missing_as_null, parse_strictly, split_fields
 from earlyrisk.operators.joins import lookup
 from earlyrisk.session import cached, materialize
 from earlyrisk.sources.schemas import Columns
@@ -70,7 +70,7 @@ class CsvLines:
         return (
             self.data_lines({"slots": header_slots})
             .withColumns(texts)
-            .withColumns({f"_{name}": parse(F.col(name), data_type) for name, data_type in numbers.items()})
+            .withColumns({f"_{name}": parse_strictly(F.col(name), data_type) for name, data_type in numbers.items()})
             .selectExpr(
                 *LINE,
                 *[f"_{name} as {name}" if name in numbers else name for name in columns],

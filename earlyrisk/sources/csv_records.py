@@ -10,6 +10,7 @@ is; such files are then read in place. Otherwise the lines are first put togethe
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -30,6 +31,12 @@ class CsvRecords:
     names: list[str]
     rows: DataFrame
 
+    def texts(self, decode: Callable[[Column], Column]) -> DataFrame:
+        """The decoded fields as columns ``field_0``, ``field_1``, ...; null where a record is short."""
+        fields = [decode(F.get("fields", place)).alias(f"field_{place}") for place in range(len(self.names))]
+        # Filters stop at a generator. Pushed further down, each would split the record again.
+        return self.rows.select(F.inline(F.array(F.struct(*fields))))
+
 
 def read_records(spark: SparkSession, path: str) -> CsvRecords:
     """The records of a file, or of a folder of pieces that share a header.

@@ -206,7 +206,7 @@ class Commit:
         written = self._write(name, rows, replace(layout, versions=self._current(name).versions))
         table = self._current(name)
         if len(table.versions) > MAX_VERSIONS:
-            # An old version joins the merge only once the newer ones have half its size, so history is rarely rewritten.
+            # A version joins the merge only once the newer ones have half its size, so history is rarely rewritten.
             sizes = [Folder(self._store.spark, self._store._folder(name, version)).size() for version in table.versions]
             kept = len(sizes) - 2
             while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
@@ -219,7 +219,8 @@ class Commit:
         version, groups = self._new_version(), list(earlier.groups)
         table = replace(earlier, versions=[*earlier.versions, version], schema=rows.schema.jsonValue())
         if groups:
-            rows = rows.withColumns({group: F.expr(table.groups[group]) for group in groups}).sortWithinPartitions(groups)
+            rows = rows.withColumns({group: F.expr(code) for group, code in table.groups.items()})
+            rows = rows.sortWithinPartitions(groups)
         rows.write.partitionBy(*table.partition_by, *groups[:1]).parquet(self._store._folder(name, version))
         self.changed[name] = table
         return self._store._scan(name, replace(table, versions=[version]))

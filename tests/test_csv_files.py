@@ -166,3 +166,17 @@ def test_an_absent_needed_file_stops_the_job_with_its_table(spark, tmp_path):
     folder = deliver(tmp_path, {table: name for table, name in FILE_NAMES.items() if table != "student_registration"})
     with pytest.raises(MissingTableError, match=r"student_registration \(studentRegistration.csv\)"):
         ingest.csv_folder_to_features(spark, folder)
+
+
+def test_a_delivery_check_profiles_what_loads_and_names_what_does_not(spark, tmp_path, caplog):
+    (tmp_path / "courses.csv").write_bytes(",".join(exported_columns("courses")).encode() + b'\r\n"A,",NA,4\n \n')
+    (tmp_path / "vle.csv").write_bytes(b'id_site\n1,2\n"3\n')
+    (tmp_path / "work.csv").write_bytes(b"id_assessment\n1,2\n")
+    names = {"courses": "courses.csv", "vle": "vle.csv", "assessments": "work.csv", "student_info": "none.csv"}
+    assert rows_of(ingest.csv_delivery_check(spark, str(tmp_path), names)) == [
+        ("assessments", "too_many_fields", None, None, None, None),
+        ("courses", "loaded", 1, 3, 33.33, 10),
+        ("student_info", "absent", None, None, None, None),
+        ("vle", "unclosed_quote", None, None, None, None),
+    ]
+    assert "work.csv: too many fields" in caplog.text and "holds no none.csv" in caplog.text

@@ -55,7 +55,8 @@ def test_the_job_follows_tables_that_grow_between_its_runs(spark, tmp_path):
     clicks = sorted([*TABLES["student_vle"], repeated, later_in_last_load], key=lambda row: row[-1])
     submissions = sorted(TABLES["student_assessment"], key=lambda row: row[-1])
     # Nothing; part of load 1, cut between two equal rows of one day; half of load 2; most of load 3; all.
-    for n_clicks, n_submissions, loads in [(0, 0, []), (4, 2, [1]), (6, 4, [1, 2]), (10, 8, [1, 2, 3]), (11, 8, [1, 2, 3])]:
+    arrivals = [(0, 0, []), (4, 2, [1]), (6, 4, [1, 2]), (10, 8, [1, 2, 3]), (11, 8, [1, 2, 3])]
+    for n_clicks, n_submissions, loads in arrivals:
         so_far = {**TABLES, "student_vle": clicks[:n_clicks], "student_assessment": submissions[:n_submissions]}
         tables = as_frames(spark, so_far)
         rebuilt = features.enrolment_features(spark, tables, tmp_path)
@@ -65,7 +66,7 @@ def test_the_job_follows_tables_that_grow_between_its_runs(spark, tmp_path):
 
 
 def test_enrolments_that_join_change_or_leave_later_keep_their_events(spark, tmp_path):
-    first, second, *others = TABLES["student_info"]
+    _, second, *others = TABLES["student_info"]
     still_there = [(*row[:4], None) for row in TABLES["student_registration"]]
     earlier = {**TABLES, "student_info": [(*second[:-1], None), *others], "student_registration": still_there}
     features.incremental_feature_upsert(spark, as_frames(spark, earlier), tmp_path)

@@ -74,7 +74,8 @@ def test_merging_small_changes_leaves_a_large_history_alone(spark, frame, tmp_pa
 
 def test_a_lookup_reads_only_the_courses_it_asks_for(spark, tmp_path):
     courses = [(module, presentation) for module in "AB" for presentation in ("2013J", "2014B", "x/" * 200, None)]
-    rows, store = small_frame(spark, courses, "code_module string, code_presentation string"), TableStore(spark, tmp_path)
+    rows = small_frame(spark, courses, "code_module string, code_presentation string")
+    store = TableStore(spark, tmp_path)
     with store.commit() as commit:
         commit.upsert("t", rows, rows.columns, by_course())
     assert rows_of(store.read("t")) == rows_of(rows)

@@ -17,7 +17,7 @@ from math import sqrt
 
 import pytest
 
-from earlyrisk import quality
+from earlyrisk import quality, reports
 from earlyrisk.cli import BATCH_JOBS
 from earlyrisk.errors import MissingTableError
 from tests.support import as_frames, assert_same_rows, computed_together
@@ -251,7 +251,7 @@ def test_weekly_engagement_counts_silent_enrolments_and_late_weeks(spark, worked
     # With a registration day, student 4 joins those who pass A, without a click.
     registered = worked_school["student_registration"].fillna({"date_registration": 0})
     assert_same_rows(
-        BATCH_JOBS["weekly_engagement_by_outcome"](spark, {**worked_school, "student_registration": registered}).collect(),
+        reports.weekly_engagement_by_outcome(spark, {**worked_school, "student_registration": registered}).collect(),
         [
             (*A, 1, -1, 2, 1, 2, 0.5, 1.0),
             (*A, 1, 1, 2, 1, 6, 0.5, 3.0),
@@ -352,4 +352,4 @@ def test_outcome_rates_by_factor(rows):
         "code_module": {"AAA": even, "BBB": even, "ZZZ": passed},
         "code_presentation": {"2013J": mostly_passed, "2014B": even},
     }
-    assert_same_rows(rows, [(factor, level, *rates) for factor in expected for level, rates in expected[factor].items()])
+    assert_same_rows(rows, [(name, level, *rates) for name in expected for level, rates in expected[name].items()])
