@@ -14,6 +14,7 @@ others infinite weight. Both kinds then yield the ids of SentencePiece itself.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +30,9 @@ from earlyrisk.llm.ragged import Ragged, ranges
 # How pieces spell a space.
 SPACE_MARK = "▁"
 
+# With fewer stretches than this left, an array operation costs more than it saves.
+_MIN_STRETCHES_TOGETHER = 16
+
 _Piece = ModelProto.SentencePiece
 
 
@@ -224,7 +228,7 @@ class PieceTransducer:
         """For each position, the last piece on the shortest path to it from the start of its stretch."""
         distance, last_piece = np.full(len(longest) + 1, np.inf), np.zeros(len(longest) + 1, np.int64)
         so_far, before = np.zeros(len(at)), None
-        while len(at):
+        while before is None or len(at) >= _MIN_STRETCHES_TOGETHER:
             leaving = ranges(self._arcs.offsets[longest[at]], self._arcs.sizes[longest[at]])
             pieces, sources = self._arcs.values[leaving.values], leaving.owners
             targets, totals = at[sources] + self.surfaces.sizes[pieces], so_far[sources] + self._weights[pieces]
@@ -236,6 +240,25 @@ class PieceTransducer:
             at = targets[leaving.offsets[:-1]]
             at, stops = at[at < stops], stops[at < stops]
             so_far, before = distance[at], last_piece[at]
+        for start, stop in zip(at, stops):
+            rest = slice(start, stop + 1)
+            last_piece[rest] = self._relax_alone(*(values[rest].tolist() for values in (longest, distance, last_piece)))
+        return last_piece
+
+    def _relax_alone(self, longest: list[int], distance: list[float], last_piece: list[int]) -> list[int]:
+        """The same for the rest of one long stretch, such as a run of one letter."""
+
+        @cache
+        def arcs(before: int, longest_here: int) -> list[tuple[int, int, float]]:
+            pieces = self._arcs[longest_here]
+            if self._pairs:
+                pieces = pieces[self._pairs.accepts(np.full(len(pieces), before), pieces)]
+            return list(zip(pieces.tolist(), self.surfaces.sizes[pieces].tolist(), self._weights[pieces].tolist()))
+
+        for at in range(len(distance) - 1):
+            for piece, size, weight in arcs(last_piece[at], longest[at]) if distance[at] < np.inf else ():
+                if distance[at] + weight < distance[at + size]:
+                    distance[at + size], last_piece[at + size] = distance[at] + weight, piece
         return last_piece
 
 

@@ -55,7 +55,7 @@ def coder_and_original(request):
 
 def test_odd_texts_get_sentencepieces_ids(coder_and_original):
     coder, original = coder_and_original
-    texts = [text[:20_000] for text in ODD_TEXTS[1:]] + [" " * 70 + "x", "=" * 99]
+    texts = [text[:20_000] for text in ODD_TEXTS[1:]] + [" " * 70 + "x", "=" * 99, "éé" * 50, "ab" * 100_000]
     assert coder.encode(pa.array(texts)).to_pylist() == original.encode(texts)
 
 
