@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import string
-from functools import cached_property
+import unicodedata
+from functools import cache, cached_property
 from itertools import batched
 
 import numpy as np
@@ -15,14 +15,18 @@ from earlyrisk.llm.ragged import Ragged
 from earlyrisk.llm.words import WordMemo, Words
 
 _WORDS_PER_CALL = 256
-_PROBE = "It's  a Test,\tof 12\nwords. \r\n«É»\f<b>\v!"
+# Latin, Greek and Cyrillic letters, which are normalised one by one, and the marks that often follow a word.
+_LETTERS = "".join(c for c in map(chr, range(0x500)) if unicodedata.category(c) in ("Lu", "Ll") and len(c.lower()) == 1)
+_MARKS = '.,;:!?")#$%&*'
+_PROBE = f"It's  a Test,\tof 12\nwords. \r\n«É»\f<b>\v! {_LETTERS} Word{_MARKS}"
 
 
 class TokenEncoder:
     """Gives the ids that the tokenizer gives without special tokens, truncation or padding.
 
     A vocabulary with word ends that drops white space encodes every word on its
-    own. The tokenizer then sees only the words that this worker hasn't met yet.
+    own. The tokenizer then sees only the words that this worker hasn't met yet,
+    provided that this gives the right ids for a probe of all the cases it treats specially.
     """
 
     def __init__(self, definition: str):
@@ -48,26 +52,38 @@ class TokenEncoder:
     def _memo(self) -> WordMemo | None:
         if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
             return None
-        probe = f"{_PROBE} {string.ascii_lowercase}"
-        by_word = self._encode_words(pa.array(probe.encode().split(), pa.large_binary()))
-        return WordMemo(self._encode_words, self.dtype) if by_word.values.tolist() == self._ids(probe) else None
+        by_word = self._encode_words(pa.array(_PROBE.encode().split(), pa.large_binary()))
+        return WordMemo(self._encode_words, self.dtype) if by_word.values.tolist() == self._ids(_PROBE) else None
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """Each letter as the tokenizer hands it to its model."""
+        normaliser, splitter, spellings = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, {}
+        for letter in _LETTERS:
+            normal = normaliser.normalize_str(letter) if normaliser else letter
+            parts = splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]
+            spellings[ord(letter)] = "".join(part for part, _ in parts)
+        return spellings
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         words = words.view(pa.large_string())
-        plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(False)
+        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$").to_numpy(False)
         spelled = words.to_numpy(False)
         parts = [self._encode_plain(spelled[plain]).binary, self._encode_any(spelled[~plain]).binary]
         places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
         return Ragged.of_binary(pa.concat_arrays(parts).take(places), self.dtype)
 
     def _encode_plain(self, words: np.ndarray) -> Ragged:
-        """Words of a-z need no normalising or splitting, which is two thirds of the work."""
+        """Letters and then marks are easy to split, and a table normalises them: a quarter of the work."""
         tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        ids_of_marks = cache(self._ids)
         for word in words:
-            ids += [token.id for token in tokenize(word)]
+            letters = word.rstrip(_MARKS)
+            ids += [token.id for token in tokenize(letters.translate(self._spellings))]
+            ids += ids_of_marks(word[len(letters) :])
             offsets.append(len(ids))
         return Ragged(np.array(ids, self.dtype), np.array(offsets))
 
