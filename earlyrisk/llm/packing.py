@@ -20,7 +20,7 @@ from earlyrisk.operators.joins import lookup
 from earlyrisk.session import materialize
 
 # Larger slices repeat more of their words.
-_TOKENISER_SLICE_BYTES = 12 * 2**20
+_TOKENISER_SLICE_BYTES = 6 * 2**20
 _SEQUENCES_PER_SHARD = 2**32
 # What a document adds to a shard's load besides its tokens. This bounds the number of tiny documents in a shard.
 _DOCUMENT_LOAD = 128
