@@ -56,7 +56,7 @@ def text_of(column: str = "text") -> Column:
 
 def document_key(*content: Column) -> Column:
     """Tells rows apart even if their ``doc_id`` is null or repeated, and orders them by it."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(*content).alias("variant"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("variant"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -122,7 +122,7 @@ def sentence_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame
             }
 
     keyed = docs.select(document_key(F.col("text")).alias("key"), text_of().alias("text")).select("key.*", "text")
-    return map_batches(keyed, hashed, "high long, low int, doc_id long, variant int, number int")
+    return map_batches(keyed, hashed, "high long, low int, doc_id long, variant long, number int")
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
@@ -135,6 +135,7 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
     Every row is returned, even with no text left. A null text stays null, and
     one too short for a span stays whole. Rows with equal id and text are one
     document and get the same result; other texts of one id are ordered by a hash.
+    Texts of any length are searched whole, other columns stay, and an empty table stays empty.
 
     Only the first occurrences are joined back to their documents, so a span
     costs the shuffles one row per task however many documents share it.

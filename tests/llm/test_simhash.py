@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from earlyrisk.llm import pivots
+from earlyrisk.llm.batches import document_key
 from earlyrisk.llm.components import component_roots
 from earlyrisk.llm.salting import SaltedGroups
 from earlyrisk.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
@@ -76,6 +77,11 @@ def test_one_row_of_each_group_stays(spark):
     assert in_order((row.doc_id, row.text) for row in rows) == in_order(kept)
 
 
+def test_many_different_texts_without_an_id_are_all_told_apart(spark):
+    docs = spark.range(300_000).selectExpr("bigint(null) as doc_id", "md5(string(id)) as text")
+    assert docs.select(document_key(docs.text)).distinct().count() == 300_000
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
