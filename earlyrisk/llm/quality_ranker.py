@@ -102,10 +102,7 @@ def fit_ranker(
 
     Without both labels there are no pairs, and all documents are equally strong.
     """
-    chosen = F.broadcast(labelled_sample(featured, labels, max_examples))
-    examples = featured.select("doc_id", "features").join(chosen, "doc_id").groupBy("doc_id", "quality")
-    sample = examples.agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
-
+    sample = _examples(featured, labelled_sample(featured, labels, max_examples))
     quality = sample["quality"].to_numpy()
     winners, losers = preference_pairs(quality, rivals, seed)
     if not len(winners):
@@ -115,6 +112,30 @@ def fit_ranker(
     return Ranker(weights.tolist(), Calibration.fit(features @ weights, quality))
 
 
+def fit_ranker_on_pairs(
+    featured: DataFrame, pairs: DataFrame, max_pairs: int = 100_000, penalty: float = 1e-3
+) -> Ranker:
+    """Learn from at most ``max_pairs`` judgements that the document ``winner`` is preferred to ``loser``.
+
+    Pairs with a null or unknown id are ignored. Preferences don't say how many
+    documents are poor, so rank with a ``drop_share``; it would be a half otherwise.
+    """
+    chosen = pairs.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+    met = chosen.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct()
+    sample = _examples(featured, met)
+    features = dict(zip(sample["doc_id"].to_pylist(), sample["features"].to_numpy()))
+    known = [(features[a], features[b]) for a, b in chosen.collect() if a in features and b in features]
+    weights = fit_preferences(*np.array(known, np.float64).swapaxes(0, 1), penalty).tolist() if known else []
+    return Ranker(weights, Calibration(0.0, 0.0))
+
+
+def _examples(featured: DataFrame, bounded_sample: DataFrame) -> pa.Table:
+    """The sample's rows with the ``features`` of their ``doc_id``; of several texts, the least."""
+    examples = featured.select("doc_id", "features").join(F.broadcast(bounded_sample), "doc_id")
+    per_document = examples.groupBy(bounded_sample.columns).agg(F.min("features").alias("features"))
+    return per_document.toArrow().sort_by("doc_id")
+
+
 def rank_documents(
     featured: DataFrame, ranker: Ranker, drop_share: float | None = None, score_at_cut: float = 0.5
 ) -> DataFrame:
@@ -124,7 +145,8 @@ def rank_documents(
     rows included. By default that is the share of poor documents which the
     ranker expects among them. ``score`` is the chance of being preferred to a
     fixed rival, chosen so that the cut scores ``score_at_cut``. Rows that tie
-    with the cut are kept. ``featured`` is read up to three times, so store it first.
+    with the cut are kept. Other columns stay, and an empty table stays empty.
+    ``featured`` is read up to three times, so store it first.
     """
     ranked = featured.withColumn("strength", ranker.strength())
     strengths = ranked.select(F.col("strength").alias("value"), F.lit("corpus").alias("scope"))
