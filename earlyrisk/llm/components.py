@@ -14,7 +14,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each ``node`` with its component's least node as ``root``.
 
     A root itself gets no row. The number of links never grows, and long chains
-    take about log2 of their length in rounds. Each round is stored in the shared folder.
+    take about log2 of their length in passes. Each pass is stored in the shared folder.
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).where("node != other")

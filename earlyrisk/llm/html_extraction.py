@@ -112,7 +112,8 @@ def extract_main_text(pages: DataFrame, model: NodeModel) -> DataFrame:
     Scripts, styles, controls and hidden elements are never text. Character
     references are decoded, white space in a block becomes one space, and blocks
     are trimmed and joined by ``\\n`` in page order; ``<br>`` ends a block. Null or
-    empty html gives an empty text. Every row is extracted alone.
+    empty html gives an empty text. Every row is extracted alone and keeps its other
+    columns, repeated rows too. An empty table stays empty.
     """
 
     def extract(html: pa.Array) -> Columns:

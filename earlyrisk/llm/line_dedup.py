@@ -38,6 +38,8 @@ def remove_boilerplate_lines(
 
     Every row is a page and is returned, also if it is repeated, has no id, or
     loses all its lines. Rows without a host form one site. A null text stays null and has no lines.
+    A line exactly on the ratio stays. Texts of any length are searched whole,
+    other columns stay, and an empty table stays empty.
     """
     pages = _pages(docs, host)
     placed = pages.select("key", "site", F.posexplode(_line_hashes()).alias("position", "line_hash"))

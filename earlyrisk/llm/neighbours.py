@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from earlyrisk.llm.batches import Columns, map_groups
 from earlyrisk.llm.pruned_graph import GraphSettings, PrunedGraph
 from earlyrisk.llm.ragged import Ragged, ranges
-from earlyrisk.session import materialize
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
@@ -60,7 +59,8 @@ def nearest_neighbours(
     beam. The ``score`` is the cosine of the original vectors in double precision,
     and ties go to the smaller id. A query never finds its own id, nor vectors of
     another length. An id with several vectors is scored by the best of them.
-    ``index`` is read twice, so store it first.
+    With fewer candidates it gets fewer rows, and an empty table gives none. Other
+    columns are ignored. ``index`` is read twice, so store it first.
     """
 
     def search(nodes: pa.Table, block: pa.Table) -> Columns:

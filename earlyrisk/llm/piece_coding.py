@@ -81,7 +81,8 @@ def _as_text(data: bytes) -> str:
 class PieceCodec:
     """A SentencePiece model file, compiled once and broadcast; its size is that of the vocabulary.
 
-    Every row is coded alone and whole. Null gives null, and empty gives empty.
+    Every row is coded alone and whole and keeps its other columns, repeated rows too.
+    Null gives null, an empty text no ids, and an empty table no rows. Ties go as in SentencePiece.
     """
 
     def __init__(self, spark: SparkSession, model_file: str):

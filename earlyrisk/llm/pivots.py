@@ -1,4 +1,4 @@
-"""Finding all close pairs of 64-bit fingerprints from their distances to reference fingerprints.
+"""Finding all close pairs of 64-bit fingerprints from their distances to fixed fingerprints, the pivots.
 
 By the triangle inequality, two fingerprints within ``radius`` bits of each other
 differ by at most ``radius`` in their distance to any pivot. Pairs with a greater

@@ -39,7 +39,8 @@ def judge_urls(
     ``allow`` or ``block``. A rule fits its host and all subdomains if the url's
     path starts with its own. The longest ``host + path`` wins, then the longer
     host, then ``block``. If none fits, as for a null url or one without ``://``,
-    ``rule`` is null and the verdict is the ``default``. Every row is judged alone.
+    ``rule`` is null and the verdict is the ``default``. Every row is judged alone and
+    keeps its other columns, repeated rows too. An empty table stays empty.
 
     The rules are compiled into a Bloom filter cascade over every key that these
     pages can ask for. It is exact for them and for no others, so ``pages``, which
