@@ -2,12 +2,16 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the input tables. All but the last return the columns they were
-given, with ``n_chars`` following the text. Null, repeated and missing values are
-treated as each stage's operator documents.
+given, whatever their names, with ``n_chars`` following the text. Texts of any
+length are processed whole, any column may be null, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py <input folder> <output folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,32 +21,47 @@ from earlyrisk.llm.quality_rules import fit_ngram_model, judge_quality
 from earlyrisk.llm.queries import PACKING_VOCABULARY, read_table, vocabulary_file
 from earlyrisk.llm.simhash import drop_near_duplicates
 from earlyrisk.llm.span_dedup import remove_repeated_spans
-from earlyrisk.session import materialize, scratch_path, short_lived_scratch
+from earlyrisk.session import build_session, materialize, scratch_path, short_lived_scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null texts included. The model learns from the folder's labels."""
+    """Drop what the quality rules reject, null texts included. Repeated rows share their fate.
+
+    The model learns from the folder's labelled documents.
+    """
     model = fit_ngram_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return _restored(judge_quality(_set_aside(docs), model).where("kept"), docs)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that had nothing else."""
+    """Remove each source's boilerplate lines, and the documents that had nothing else.
+
+    Rows without a source are one site, a repeated row counts as a page each time, and a null text stays.
+    """
     return _shortened(remove_boilerplate_lines(_set_aside(docs, "doc_id", "source")), docs, "n_lines_removed")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of SimHash near copies. Wordless texts are one group."""
+    """Keep the document with the least id of each group of SimHash near copies.
+
+    Null and wordless texts are one group, a null id comes last, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove runs of sentences that came earlier, and the documents that had nothing else."""
+    """Remove runs of sentences that came earlier, and the documents that had nothing else.
+
+    A null id comes first, a repeated row doesn't count against itself, and a null text stays.
+    """
     return _shortened(remove_repeated_spans(_set_aside(docs, "doc_id")), docs, "n_words_removed")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids, their checksum and its place in a sequence of 4096 tokens."""
+    """One row per piece of a document, with its ids, their checksum and its place in a sequence of 4096 tokens.
+
+    Every row is packed, with or without an id, and a null text is just the end id.
+    """
     return pack_documents(docs, vocabulary_file(PACKING_VOCABULARY)).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -79,3 +98,11 @@ def _restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
 def _shortened(rows: DataFrame, docs: DataFrame, n_removed: str) -> DataFrame:
     remaining = rows.where((F.col(n_removed) == 0) | F.col("text").rlike(r"\S"))
     return _restored(remaining, docs, n_chars=F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("input", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
