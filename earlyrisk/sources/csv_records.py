@@ -60,8 +60,8 @@ def _one_per_line(lines: DataFrame) -> CsvRecords | None:
     starts_with_header = F.min(early_line) == F.min(F.when(is_header, early_line))
     plain = starts_with_header & (F.count_if(is_header) == 1) & ~F.bool_or(ends_in_quotes(text))
     files = records.withColumn("line", F.monotonically_increasing_id()).groupBy("file")
-    survey = files.agg(plain.eqNullSafe(True).alias("plain"), F.max(field_count(text)).alias("widest"))
-    worst = survey.orderBy("plain", F.desc("widest"), "file").first()
+    findings = files.agg(plain.eqNullSafe(True).alias("plain"), F.max(field_count(text)).alias("widest"))
+    worst = findings.orderBy("plain", F.desc("widest"), "file").first()
     if not worst.plain:
         return None
     if worst.widest > len(header.names):
