@@ -66,6 +66,7 @@ def near_duplicate_groups(
     No link is missed. Null and wordless texts have fingerprint 0 and are linked
     like any others. Repeated rows are all returned. A row with a null id is
     linked too, and ``component_id`` is null only if its whole group has no id.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     linked = _linked(docs, F.col("doc_id"), shingle_words, max_distance)
     return linked.select(F.col("member").alias("doc_id"), "fingerprint", F.col("component").alias("component_id"))
@@ -77,11 +78,13 @@ def drop_near_duplicates(
     """One row of each group of near copies: that with the least ``doc_id``, a null one last.
 
     Among different texts of that id a hash decides, and of rows equal in id and text any one stays.
+    It keeps all its columns. Null and wordless texts form one group.
     """
     member = F.struct(F.col("doc_id").isNull().alias("unnamed"), document_key(F.col("text")).alias("key"))
     winners = _linked(docs, member, shingle_words, max_distance).where("member = component").select("member").distinct()
     row = unused_name(docs, "row")
-    rows = docs.groupBy(member.alias("member")).agg(F.first(F.struct("*")).alias(row))
+    # With exactly the stored key's type, the join can reuse the shuffle of the grouping.
+    rows = docs.groupBy(member.cast(winners.schema[0].dataType).alias("member")).agg(F.first(F.struct("*")).alias(row))
     return rows.join(winners, "member", "left_semi").select(f"{row}.*")
 
 
