@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,7 +70,7 @@ def fit_ngram_model(
 ) -> NgramModel:
     """Learn ``labels.quality`` from the whole texts of at most ``max_examples`` labelled documents.
 
-    The executors turn each example into ``2 ** (bucket_bits + 2)`` bytes, which
+    The executors turn each example into ``2 ** (bucket_bits + 1)`` numbers, which
     bounds what is collected. Each fold is predicted by a model of the others;
     those predictions calibrate the mean of the models. Without both labels,
     every text gets the smoothed share of label 1, which is 0.5 without any label.
@@ -77,20 +78,23 @@ def fit_ngram_model(
 
     def featurise(texts: pa.Array) -> Columns:
         features = ngram_features(TextStatistics(texts), bucket_bits)
-        return {"features": [row.astype(np.float16).tobytes() for row in features]}
+        return {"features": [zlib.compress(row, 1) for row in features]}
 
     chosen = docs.select("doc_id", "text").join(F.broadcast(labelled_sample(docs, labels, max_examples)), "doc_id")
     examples = chosen.groupBy("doc_id", "quality").agg(F.min(text_of()).alias("text"))
     sample = with_computed(examples, F.col("text"), featurise, "features binary").drop("text").toArrow()
     sample = sample.sort_by([("quality", "ascending"), ("doc_id", "ascending")])
 
-    quality, width = sample["quality"].to_numpy(), 2 ** (bucket_bits + 1)
-    features = Ragged.of_binary(sample["features"], np.float16).values.reshape(-1, width)
+    def unpacked(wanted: np.ndarray) -> np.ndarray:
+        rows = (np.frombuffer(zlib.decompress(row.as_py()), np.float32) for row in sample["features"].filter(wanted))
+        return np.fromiter(rows, (np.float32, 2 ** (bucket_bits + 1)), wanted.sum())
+
+    quality = sample["quality"].to_numpy()
     folds, margins, models = np.arange(len(quality)) % CALIBRATION_FOLDS, np.zeros(len(quality)), []
     for fold in range(CALIBRATION_FOLDS):
         held = folds == fold
-        models.append(fit_logistic(features[~held].astype(np.float32), quality[~held], penalty).astype(np.float32))
-        margins[held] = features[held] @ models[-1]
+        models.append(fit_logistic(unpacked(~held), quality[~held], penalty).astype(np.float32))
+        margins[held] = unpacked(held) @ models[-1]
     return NgramModel(bucket_bits, np.mean(models, axis=0), Calibration.fit(margins, quality))
 
 
@@ -104,7 +108,8 @@ def judge_quality(docs: DataFrame, model: NgramModel, thresholds: Thresholds = T
     more. ``base_failed`` marks too few words or too much repetition. A row is
     ``kept`` if it hasn't failed so and the model's ``probability`` reaches its threshold.
 
-    A null text is an empty one, and fails. Every row is judged alone, whatever its id.
+    A null text is an empty one, and fails. Every row is judged alone, whatever its
+    id, and keeps its other columns. An empty table stays empty.
     """
 
     def judge(texts: pa.Array) -> Columns:
