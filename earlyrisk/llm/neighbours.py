@@ -1,8 +1,15 @@
-"""Approximate nearest neighbours by cosine, from one robustly pruned graph per shard of the vectors."""
+"""Approximate nearest neighbours by cosine, from one robustly pruned graph per shard of the vectors.
+
+Every query visits every shard. So that this doesn't grow with the square of the
+table, shards grow with its square root until they fill a task's memory.
+"""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,22 +18,27 @@ from earlyrisk.llm.batches import Columns, map_groups
 from earlyrisk.llm.pruned_graph import GraphSettings, PrunedGraph
 from earlyrisk.llm.ragged import Ragged, ranges
 
-SHARD_ROWS = 8192
-BLOCK_ROWS = 4096
-SEARCH_BEAM = 128
+# A table of n rows gets shards of SHARD_FACTOR * sqrt(n) rows, but at most this many components or edges.
+SHARD_FACTOR = 32
+MAX_SHARD_COMPONENTS = 2**23
+# A graph of n nodes is searched with a beam of BEAM_FACTOR * sqrt(n), which suffices even for unclustered vectors.
+BEAM_FACTOR = 1.5
+MIN_BEAM = 64
+
+_QUERIES_AT_ONCE = 512
 
 _INDEX_COLUMNS = "dimension int, shard long, node int, vector array<double>, vec_ids array<long>, edges array<int>"
 _FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
 def build_index(
-    vectors: DataFrame, settings: GraphSettings = GraphSettings(), shard_rows: int = SHARD_ROWS
+    vectors: DataFrame, settings: GraphSettings = GraphSettings(), shard_rows: int | None = None
 ) -> DataFrame:
     """The graphs over all rows of ``vec_id`` and ``embedding``, as a table with one row per node.
 
-    Rows are dealt by hash into shards of about ``shard_rows``, so a much repeated
-    vector is spread over all of them; in a shard its copies are one node. Larger
-    shards make searching cheaper and tasks longer. Rows without an id, and vectors
+    Rows are dealt into the shards by hash, so a much repeated vector is spread
+    over all of them; in a shard its copies are one node. More ``shard_rows`` make
+    searching cheaper and tasks longer. Rows without an id, and vectors
     that are null, zero, or have a null or non-finite component take no part. A repeated row counts once.
     """
 
@@ -45,18 +57,21 @@ def build_index(
             "edges": _lists(PrunedGraph.build(_unit(distinct[order]), settings).edges),
         }
 
-    sharded = _usable(vectors).withColumn("shard", _part(_parts(vectors, shard_rows)))
+    n_rows, dimension = vectors.selectExpr("count(*)", "coalesce(avg(array_size(embedding)), 0)").first()
+    fitting_rows = MAX_SHARD_COMPONENTS / max(dimension, 2 * settings.degree)
+    shard_rows = shard_rows or min(SHARD_FACTOR * math.sqrt(n_rows), fitting_rows)
+    sharded = _usable(vectors).withColumn("shard", _part(_parts(n_rows, shard_rows)))
     return map_groups(["dimension", "shard"], build, _INDEX_COLUMNS, sharded)
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, count: int, beam: int = SEARCH_BEAM, block_rows: int = BLOCK_ROWS
+    index: DataFrame, queries: DataFrame, count: int, beam: int | None = None, block_rows: int | None = None
 ) -> DataFrame:
     """The ``count`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding`` and is cleaned like the indexed
-    rows. Each block of about ``block_rows`` queries searches each shard with a
-    beam. The ``score`` is the cosine of the original vectors in double precision,
+    rows. Each block of queries, by default as large as a shard, searches each shard
+    with a ``beam``. The ``score`` is the cosine of the original vectors in double precision,
     and ties go to the smaller id. A query never finds its own id, nor vectors of
     another length. An id with several vectors is scored by the best of them.
     With fewer candidates it gets fewer rows, and an empty table gives none. Other
@@ -67,20 +82,29 @@ def nearest_neighbours(
         if not len(nodes) or not len(block):
             return {}
         nodes = nodes.sort_by("node")
-        vectors, asked = _matrix(nodes["vector"]), _matrix(block["vector"])
-        reached = PrunedGraph(_unit(vectors), _matrix(nodes["edges"])).search(_unit(asked), max(beam, count + 1))
-        vectors, asked = _scaled(vectors), _scaled(asked)
-        cosines = np.array([(vectors[found] * query).sum(axis=1) for query, found in zip(asked, reached)])
-        cosines /= np.linalg.norm(vectors, axis=1)[reached] * np.linalg.norm(asked, axis=1)[:, None]
-
-        # A node's ids tie and are sorted, and at most one of them is the query's own.
-        members, found = nodes["vec_ids"].combine_chunks(), reached[reached >= 0]
-        sizes = np.minimum(members.value_lengths().to_numpy()[found], count + 1)
-        vec_ids = members.values.to_numpy()[ranges(members.offsets.to_numpy()[found], sizes).values]
-        query_ids = np.repeat(block["vec_id"].to_numpy()[np.nonzero(reached >= 0)[0]], sizes)
-        return _best_others(query_ids, vec_ids, np.repeat(cosines[reached >= 0], sizes), count)
-
-    n_blocks, last_shard = _parts(queries, block_rows), index.agg(F.max("shard")).first()[0] or 0
+        vectors, members = _scaled(_matrix(nodes["vector"])), nodes["vec_ids"].combine_chunks()
+        graph, lengths = PrunedGraph(_unit(vectors), _matrix(nodes["edges"])), np.linalg.norm(vectors, axis=1)
+        width = max(beam or max(MIN_BEAM, round(BEAM_FACTOR * math.sqrt(len(nodes)))), count + 1)
+
+        def best_for(asking: pa.Table) -> pd.DataFrame:
+            asked = _scaled(_matrix(asking["vector"]))
+            reached = graph.search(_unit(asked), width)
+            products = np.array([(vectors[found] * query).sum(axis=1) for query, found in zip(asked, reached)])
+            cosines = products / (lengths[reached] * np.linalg.norm(asked, axis=1)[:, None])
+
+            # A node's ids tie and are sorted, and at most one of them is the query's own.
+            found = reached[reached >= 0]
+            sizes = np.minimum(members.value_lengths().to_numpy()[found], count + 1)
+            vec_ids = members.values.to_numpy()[ranges(members.offsets.to_numpy()[found], sizes).values]
+            query_ids = np.repeat(asking["vec_id"].to_numpy()[np.nonzero(reached >= 0)[0]], sizes)
+            return _best_others(query_ids, vec_ids, np.repeat(cosines[reached >= 0], sizes), count)
+
+        starts = range(0, len(block), _QUERIES_AT_ONCE)
+        best = pd.concat([best_for(block.slice(start, _QUERIES_AT_ONCE)) for start in starts])
+        return {name: best[name].to_numpy() for name in best}
+
+    n_nodes, last_shard = index.selectExpr("count(*)", "coalesce(max(shard), 0)").first()
+    n_blocks = _parts(queries.count(), block_rows or max(n_nodes / (last_shard + 1), _QUERIES_AT_ONCE))
     shards = index.withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
     blocks = _usable(queries).withColumn("block", _part(n_blocks))
     blocks = blocks.withColumn("shard", F.explode(F.expr(f"sequence(0L, {last_shard}L)")))
@@ -91,11 +115,10 @@ def nearest_neighbours(
     return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
-def _best_others(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, count: int) -> Columns:
+def _best_others(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, count: int) -> pd.DataFrame:
     found = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores}).filter(query_ids != vec_ids)
     ranked = found.to_pandas().sort_values(["score", "vec_id"], ascending=[False, True])
-    best = ranked.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(count)
-    return {name: best[name].to_numpy() for name in best}
+    return ranked.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(count)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -104,8 +127,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(sound).distinct().withColumn("dimension", F.size("vector"))
 
 
-def _parts(rows: DataFrame, rows_per_part: int) -> int:
-    return max(1, -(-rows.count() // rows_per_part))
+def _parts(n_rows: int, rows_per_part: float) -> int:
+    return math.ceil(n_rows / rows_per_part) if n_rows else 1
 
 
 def _part(n_parts: int) -> Column:
