@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earlyrisk.errors import InputError
 from earlyrisk.llm.batches import Columns, document_key, map_batches, slices, text_of, unused_name, with_computed
 from earlyrisk.llm.ragged import Ragged, running_total
 from earlyrisk.llm.words import Words
@@ -22,6 +23,7 @@ _CAPITALISED = r"^\p{Lu}"
 
 # Spans are compared by 96 bits of their hash, so even trillions of them are unlikely to collide once.
 _DIGEST = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
+_PLACE_BITS = np.uint64(2**32 - 1)
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,22 @@ class SpanShape:
     A sentence ends with a final mark or a line. Text pasted into the middle of
     a sentence has no mark before it, so a span may also open at a sentence's
     last capitalised word if ``run_on_words`` or more words remain from there.
+
+    Among long sentences, a stretch of ``sure_words`` words may have no such span
+    inside it. It then gets one of ``passage_words`` words, at a place that its own
+    words decide. So a repeat of that length is found wherever it starts and ends,
+    if its lines are broken alike. With None, only sentences are compared.
     """
 
     sentences: int = 3
     min_words: int = 25
     passage_words: int = 40
     run_on_words: int = 8
+    sure_words: int | None = 51
+
+    def __post_init__(self) -> None:
+        if self.sure_words is not None and self.sure_words < self.passage_words:
+            raise InputError(f"sure_words must be at least passage_words: {self}")
 
 
 class _Spans:
@@ -50,7 +62,19 @@ class _Spans:
     def __init__(self, texts: pa.Array, shape: SpanShape):
         self.utf8 = Ragged.of_binary(texts)
         self.words = Words.of(self.utf8, split_ideographs=True)
+        self.hashes = self.words.hashes()
         self.bounds = self._sentence_bounds()
+        first, stop = self._sentence_runs(shape)
+        if shape.sure_words:
+            anchors = _anchors(self.hashes, self._bare_stretches(first, stop, shape.sure_words), shape)
+            first, stop = np.append(first, anchors), np.append(stop, anchors + shape.passage_words)
+
+        text_bounds = self.words.codes.offsets
+        stride = text_bounds[-1] + 1
+        self.first, self.stop = np.divmod(np.unique(first * stride + stop), stride)
+        self.by_text = Ragged(self.first, np.searchsorted(self.first, text_bounds))
+
+    def _sentence_runs(self, shape: SpanShape) -> tuple[np.ndarray, np.ndarray]:
         openings = np.union1d(self.bounds[:-1], self._run_on_openings(shape.run_on_words))
         closings = self.bounds[1:]
         # Looking backwards is looking forwards in the mirrored text.
@@ -59,9 +83,19 @@ class _Spans:
 
         text_bounds = self.words.codes.offsets
         inside = np.searchsorted(text_bounds, first, "right") == np.searchsorted(text_bounds, stop, "left")
-        stride = text_bounds[-1] + 1
-        self.first, self.stop = np.divmod(np.unique((first * stride + stop)[inside]), stride)
-        self.by_text = Ragged(self.first, np.searchsorted(self.first, text_bounds))
+        return first[inside], stop[inside]
+
+    def _bare_stretches(self, first: np.ndarray, stop: np.ndarray, length: int) -> np.ndarray:
+        """Where ``length`` words of one text begin that hold none of these spans.
+
+        A span at the very edge doesn't count, as a copy of the stretch need not have a sentence bound there.
+        """
+        texts, n_words = self.words.codes, len(self.hashes)
+        stops = np.full(n_words + 1, n_words)
+        np.minimum.at(stops, first, stop)
+        next_stop = np.minimum.accumulate(stops[::-1])[::-1][1:]
+        limit = np.minimum(next_stop, np.repeat(texts.offsets[1:], texts.sizes))
+        return np.flatnonzero(np.arange(n_words) + length <= limit)
 
     def _sentence_bounds(self) -> np.ndarray:
         after_mark = np.flatnonzero(self.words.matching(_SENTENCE_END)) + 1
@@ -74,7 +108,7 @@ class _Spans:
         return last[(last > self.bounds[:-1]) & (self.bounds[1:] - last >= min_words)]
 
     def digests(self) -> np.ndarray:
-        hashes = memoryview(self.words.hashes())
+        hashes = memoryview(self.hashes)
         spans = zip(self.first.tolist(), self.stop.tolist())
         return np.frombuffer(b"".join([xxhash.xxh3_128_digest(hashes[first:stop]) for first, stop in spans]), _DIGEST)
 
@@ -106,6 +140,30 @@ def _shortest_runs(bounds: np.ndarray, openings: np.ndarray, shape: SpanShape) -
     return np.append(bounds, bounds[-1] + 1)[np.minimum(np.maximum(enough_sentences, enough_words), passage)]
 
 
+def _anchors(hashes: np.ndarray, stretches: np.ndarray, shape: SpanShape) -> np.ndarray:
+    """Where the spans of these stretches open, by mod-minimizers (Groot Koerkamp and Pibiri, 2024).
+
+    A stretch takes the place of its least short phrase, modulo the number of places
+    open to a span. Overlapping stretches then mostly agree, which keeps the spans few.
+    """
+    if not len(stretches):
+        return stretches
+    choices = shape.sure_words - shape.passage_words + 1
+    phrase_words = (shape.passage_words - 1) % choices + 1
+    phrases = hashes
+    for shift in range(1, phrase_words):
+        phrases = phrases[:-1] * np.uint64(3) + hashes[shift:]
+
+    # With its place in the low bits, a sliding minimum also says where the least phrase is.
+    least = phrases & ~_PLACE_BITS | np.arange(len(phrases), dtype=np.uint64)
+    width, n_phrases = 1, shape.sure_words - phrase_words + 1
+    while step := min(width, n_phrases - width):
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    places = (least[stretches] & _PLACE_BITS).astype(np.int64)
+    anchors = stretches + (places - stretches) % choices
+    return anchors[np.diff(anchors, prepend=-1) != 0]
+
+
 def sentence_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
     """One row per span: its hash (``high``, ``low``), its document (``doc_id``, ``variant``), its ``number`` there."""
 
@@ -126,11 +184,11 @@ def sentence_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
-    """Remove from each ``text`` the sentences in any span that isn't the first with its words.
+    """Remove from each ``text`` what is covered by any span that isn't the first with its words.
 
     Spans are ordered by ``doc_id``, null first, and then by position, so repeats
     within a text go too. Case matters and white space doesn't. Adds
-    ``n_sentences_removed`` and ``n_words_removed``.
+    ``n_words_removed`` and ``n_sentences_removed``, which counts a sentence by its last word.
 
     Every row is returned, even with no text left. A null text stays null, and
     one too short for a span stays whole. Rows with equal id and text are one

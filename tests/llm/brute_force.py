@@ -87,7 +87,35 @@ def _spans(words: list[str], closings: list[int], shape: SpanShape) -> list[tupl
             spans.add(next((run for size, run in enumerate(runs, 1) if long_enough(size, run[1] - run[0])), None))
         runs = ((starts[first], closing) for first in range(number, -1, -1))
         spans.add(next((run for size, run in enumerate(runs, 1) if long_enough(size, run[1] - run[0])), None))
-    return sorted(spans - {None})
+    spans -= {None}
+    return sorted(spans | _anchored_spans(words, spans, shape) if shape.sure_words else spans)
+
+
+def _anchored_spans(words: list[str], spans: set[tuple[int, int]], shape: SpanShape) -> set[tuple[int, int]]:
+    choices = shape.sure_words - shape.passage_words + 1
+    size = shape.passage_words % choices or choices
+    hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in words]
+    phrases = (hashes[start : start + size] for start in range(len(words) - size + 1))
+    ranks = [sum(3**power * word for power, word in enumerate(phrase[::-1])) % 2**64 >> 32 for phrase in phrases]
+
+    served = {start for first, stop in spans for start in range(stop - shape.sure_words + 1, first)}
+    anchors = set()
+    for start in set(range(len(words) - shape.sure_words + 1)) - served:
+        own = ranks[start : start + shape.sure_words - size + 1]
+        anchors.add(start + own.index(min(own)) % choices)
+    return {(anchor, anchor + shape.passage_words) for anchor in anchors}
+
+
+def texts_with_repeats(texts_in_order: list[str | None], length: int) -> list[int]:
+    """The positions of the texts that have ``length`` words in a row which came before."""
+    seen, found = set(), set()
+    for position, words in enumerate(map(words_of, texts_in_order)):
+        for start in range(len(words) - length + 1):
+            passage = tuple(words[start : start + length])
+            if passage in seen:
+                found.add(position)
+            seen.add(passage)
+    return sorted(found)
 
 
 def article_text(page: str) -> str:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from earlyrisk.errors import InputError
 from earlyrisk.llm.span_dedup import SpanShape, remove_repeated_spans
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_DOCS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -45,8 +46,33 @@ def test_what_was_removed_is_counted(deduplicated):
     assert deduplicated["a passage between sentences"][2:] == (6, 60)
 
 
-def test_texts_of_few_distinct_sentences_equal_brute_force(spark, many_partitions):
-    pick, shape = random.Random(3), SpanShape(sentences=3, min_words=8, passage_words=14, run_on_words=3)
+def test_a_passage_of_over_fifty_words_goes_wherever_it_starts_and_ends(spark):
+    pick = random.Random(5)
+    originals = [prose(seed, 1 + 200 // words, words) for seed, words in enumerate([5, 14, 19, 30, 48, 300] * 20)]
+    quoting = []
+    for number, words in enumerate(map(str.split, originals)):
+        start = pick.randrange(len(words) - 51)
+        quoting.append(" ".join([f"before{number}", *words[start : start + 51], f"after{number}"]))
+    docs = documents(spark, list(enumerate(originals + quoting)))
+
+    def texts_left(shape):
+        return [row.text for row in remove_repeated_spans(docs, shape).orderBy("doc_id").collect()]
+
+    assert brute_force.texts_with_repeats(texts_left(SpanShape(sure_words=None)), 51)
+    left = texts_left(SpanShape())
+    assert not brute_force.texts_with_repeats(left, 51) and left[: len(originals)] == originals
+    for number, words in enumerate(map(str.split, left[len(originals) :])):
+        assert (words[0], words[-1]) == (f"before{number}", f"after{number}") and len(words) <= 2 + 51 - 25
+
+
+def test_a_stretch_too_short_for_a_span_is_refused():
+    with pytest.raises(InputError, match="sure_words"):
+        SpanShape(sure_words=39)
+
+
+@pytest.mark.parametrize("sure_words", [None, 14, 18])
+def test_texts_of_few_distinct_sentences_equal_brute_force(spark, many_partitions, sure_words):
+    pick, shape = random.Random(3), SpanShape(min_words=8, passage_words=14, run_on_words=3, sure_words=sure_words)
     parts = [*(prose(seed, 1, words) for seed, words in enumerate([1, 1, 2, 3, 5, 8, 15])), "and then", 'Yes!"', "\n"]
     texts = [" ".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(400)]
     result = remove_repeated_spans(documents(spark, list(enumerate(texts)), 7), shape).orderBy("doc_id").collect()
