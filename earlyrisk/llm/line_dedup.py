@@ -27,7 +27,11 @@ def boilerplate_lines(
 
 
 def remove_boilerplate_lines(
-    docs: DataFrame, host: str | Column = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: str | Column = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    spare_first_copy: bool = False,
 ) -> DataFrame:
     """Drop from each ``text`` the lines found on more than ``max_ratio`` of its host's pages.
 
@@ -36,6 +40,10 @@ def remove_boilerplate_lines(
     white space around them. Blank lines stay, and so does the order. Adds the
     text's earlier ``n_lines`` and ``n_lines_removed``.
 
+    A page that is copied often enough makes all its own lines boilerplate, and
+    would vanish from the corpus. With ``spare_first_copy``, a text that would lose
+    all its lines stays whole once per site, under its least ``doc_id``, null first.
+
     Every row is a page and is returned, also if it is repeated, has no id, or
     loses all its lines. Rows without a host form one site. A null text stays null and has no lines.
     A line exactly on the ratio stays. Texts of any length are searched whole,
@@ -45,9 +53,14 @@ def remove_boilerplate_lines(
     placed = pages.select("key", "site", F.posexplode(_line_hashes()).alias("position", "line_hash"))
     found = _line_groups(pages).join(_boilerplate(pages, max_ratio, min_pages), placed)
 
-    key, dropped, lines = (unused_name(docs, name) for name in ("key", "dropped", "lines"))
-    drops = found.groupBy(F.col("key").alias(key)).agg(F.collect_set("position").alias(dropped))
-    marked = docs.withColumn(key, _page_key(host)).join(drops, key, "left").withColumn(lines, F.split(_text(), "\n"))
+    drops = found.groupBy("key").agg(F.collect_set("position").alias("dropped"))
+    drops = _with_first_copy(materialize(drops)) if spare_first_copy else drops.withColumn("first_copy", F.lit(False))
+
+    key, dropped, first_copy, lines = (unused_name(docs, name) for name in (*drops.columns, "lines"))
+    marked = docs.withColumn(key, _page_key(host)).join(drops.toDF(key, dropped, first_copy), key, "left")
+    marked = marked.withColumn(lines, F.split(_text(), "\n"))
+    spared = F.col(first_copy) & (F.size(dropped) == F.size(F.filter(lines, lambda line: _trimmed(line) != "")))
+    marked = marked.withColumn(dropped, F.when(~spared, F.col(dropped)))
 
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
     shortened = F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
@@ -56,7 +69,14 @@ def remove_boilerplate_lines(
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
         "n_lines_removed": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
-    return marked.withColumns(results).drop(key, dropped, lines)
+    return marked.withColumns(results).drop(key, dropped, first_copy, lines)
+
+
+def _with_first_copy(drops: DataFrame) -> DataFrame:
+    """Add whether a page is the ``first_copy`` of its text on its site."""
+    copies = SaltedGroups(drops.withColumn("variant", F.col("key.variant")), ["variant"], "key")
+    ranked = copies.with_summary(F.min("key").alias("first"))
+    return ranked.select(*drops.columns, (F.col("key") == F.col("first")).alias("first_copy"))
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
@@ -93,5 +113,9 @@ def _text() -> Column:
 
 def _line_hashes() -> Column:
     """One hash per line of the text; null for a blank line."""
-    trimmed = F.transform(F.split(_text(), "\n"), lambda line: F.btrim(line, F.lit(_LINE_PADDING)))
+    trimmed = F.transform(F.split(_text(), "\n"), _trimmed)
     return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_LINE_PADDING))

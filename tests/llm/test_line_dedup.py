@@ -40,6 +40,28 @@ def test_lines_on_more_than_the_ratio_of_a_sites_pages_go(spark, options):
     assert in_order(found) == in_order((*page[:2], *page[3:]) for page in PAGES)
 
 
+@pytest.mark.parametrize("options", [{}, MANY_PARTITIONS])
+def test_a_much_copied_page_can_be_spared_once_per_site(spark, options):
+    story = "story\n \nits end\n"
+    # Id, site and text; then the text that is left and the lines it lost.
+    pages = [
+        *[(doc_id, "a", story, " \n", 2) for doc_id in (9, 8, 8)],
+        (7, "a", story, story, 0),
+        (1, "a", "story\nown line", "own line", 1),
+        (2, "a", None, None, 0),
+        (None, None, story, story, 0),
+        *[(doc_id, None, story, " \n", 2) for doc_id in (3, 4)],
+    ]
+    with session_options(spark, options):
+        table = with_clashing_columns(page_table(spark, pages), "first_copy")
+        cleaned = remove_boilerplate_lines(table, spare_first_copy=True)
+        rows = cleaned.collect()
+    assert_clashing_columns_kept(rows)
+    assert all(row.first_copy == "mine" for row in rows) and not re.search("Python|Arrow|Pandas", plan_of(cleaned))
+    found = [(row.doc_id, row.source, row.text, row.n_lines_removed) for row in rows]
+    assert in_order(found) == in_order((*page[:2], *page[3:]) for page in pages)
+
+
 def test_the_host_can_come_from_a_url_and_nothing_runs_in_python(spark):
     pages = page_table(spark, [(number, f"http://Site.test/{number}", f"top\n{number}") for number in range(3)])
     host = url_host(F.col("source"))
