@@ -36,9 +36,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the documents that had nothing else.
 
+    Such a document may just be much copied, so its first copy in each source stays whole for the later stages.
     Rows without a source are one site, a repeated row counts as a page each time, and a null text stays.
     """
-    return _shortened(remove_boilerplate_lines(_set_aside(docs, "doc_id", "source")), docs, "n_lines_removed")
+    cleaned = remove_boilerplate_lines(_set_aside(docs, "doc_id", "source"), spare_first_copy=True)
+    return _shortened(cleaned, docs, "n_lines_removed")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
