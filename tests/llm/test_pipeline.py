@@ -48,6 +48,14 @@ def test_each_stage_changes_what_it_should_and_nothing_else(spark, folder):
     assert {row.doc_id: row.text for row in docs.collect()} == FINAL
 
 
+def test_a_document_with_very_many_copies_is_left_exactly_once(spark, folder):
+    docs = full_documents(spark, [*CLEAN.items(), *[(number, prose(500)) for number in range(500, 540)]])
+    docs = docs.withColumn("source", (F.col("doc_id") % 2).cast("string"))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    assert sorted((row.doc_id, row.text) for row in docs.collect()) == [*CLEAN.items(), (500, prose(500))]
+
+
 def test_the_whole_run_packs_what_is_left_even_if_the_executor_is_lost(spark, folder):
     with losing_the_executor(spark, losses=25, seconds_between=0.8):
         pieces = corpus_pipeline.run(spark, folder).orderBy("start").collect()
