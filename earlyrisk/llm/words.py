@@ -82,4 +82,6 @@ class WordMemo:
         self._words, self._ids = words, ids
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        # Arrow would hold on to the memory of the earlier copies, several times the memo's own size.
+        pa.default_memory_pool().release_unused()
         return Ragged.of_binary(ids.take(places), self._dtype)
