@@ -8,6 +8,7 @@ lets through, and so on until a level makes no mistake.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from earlyrisk.errors import InputError
 from earlyrisk.llm.batches import Columns, map_batches, with_computed
 from earlyrisk.session import materialize
 
-MAX_CASCADE_BYTES = 256 * 2**20
+MIN_CASCADE_BYTES, MAX_CASCADE_BYTES = 256, 256 * 2**20
 # Every level costs a few Spark jobs, so the later ones are more exact than the smallest size would need.
 LATER_ERROR_RATE = 1 / 16
 
@@ -67,42 +68,63 @@ def _positions(keys: np.ndarray, seed: int, probes: int, n_words: int) -> Iterat
 
 @dataclass(frozen=True)
 class Cascade:
+    """Answers for the keys whose CRC-32 leaves the remainder ``part`` when divided by ``n_parts``."""
+
     levels: tuple[Level, ...]
+    part: int
+    n_parts: int
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each key is listed: so it is if it passes an odd number of levels."""
-        listed, passing = np.zeros(len(keys), bool), np.arange(len(keys))
+        """Whether each key is listed in this part: so it is if it passes an odd number of levels."""
+        listed = np.zeros(len(keys), bool)
+        passing = np.flatnonzero([zlib.crc32(key.encode()) % self.n_parts == self.part for key in keys])
         for level in self.levels:
             passing = passing[level.may_hold(keys[passing])]
             listed[passing] ^= True
         return listed
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES) -> Cascade:
-    """The cascade that tells the ``listed`` keys from all others of the ``universe``; both have a ``key`` column.
+def build_cascades(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES) -> Iterator[Cascade]:
+    """Cascades that together tell the ``listed`` keys from all others of the ``universe``; both have a ``key`` column.
 
-    The first level is sized to let through fewer keys than are listed. So the
+    The first level is sized to let through fewer keys than are listed. So a
     cascade takes about ``1.44 * log2(universe / listed) + 6`` bits per listed key,
     and only those few keys of the universe are ever shuffled. Null keys are ignored.
 
+    Usually there is one cascade. If it would exceed ``max_bytes``, the bound on what is
+    broadcast, the keys are halved until each part's fits. Each is built only when it is asked for.
+
     Raises:
-        InputError: If the cascade would exceed ``max_bytes``, the bound on what is broadcast.
+        InputError: If ``max_bytes`` is too little even for a few keys.
     """
-    held = materialize(listed.select("key").dropna().distinct())
-    others, count = universe.select("key").dropna(), held.count()
-    distinct = others.agg(F.approx_count_distinct("key")).first()[0]
-    error_rate = min(0.5, count / max(distinct, 1) / 2)
-
+    if max_bytes < MIN_CASCADE_BYTES:
+        raise InputError(f"A cascade needs at least {MIN_CASCADE_BYTES} bytes, not max_bytes={max_bytes}")
+    listed, universe = materialize(listed.select("key").dropna().distinct()), universe.select("key").dropna()
+    distinct = universe.agg(F.approx_count_distinct("key")).first()[0]
+    error_rate = min(0.5, listed.count() / max(distinct, 1) / 2)
+
+    waiting = [(0, 1)]
+    while waiting:
+        part, n_parts = waiting.pop()
+        own = F.crc32("key") % n_parts == part
+        levels = _levels(listed.where(own), universe.where(own), error_rate, max_bytes)
+        if levels is None:
+            waiting += [(part, 2 * n_parts), (part + n_parts, 2 * n_parts)]
+        else:
+            yield Cascade(levels, part, n_parts)
+
+
+def _levels(held: DataFrame, others: DataFrame, error_rate: float, max_bytes: int) -> tuple[Level, ...] | None:
+    """The levels that tell ``held`` from ``others``; None as soon as the next one would exceed ``max_bytes``."""
     levels: list[Level] = []
-    while count:
-        probes = math.ceil(-math.log2(error_rate))
+    while count := held.count():
+        probes = math.ceil(-math.log2(LATER_ERROR_RATE if levels else error_rate))
         n_words = math.ceil(count * probes / math.log(2) / 64)
         if 8 * n_words + sum(level.words.nbytes for level in levels) > max_bytes:
-            raise InputError(f"A cascade for this list needs more than max_bytes={max_bytes}")
+            return None
         levels.append(Level.of(held, len(levels), probes, n_words))
         held, others = materialize(_passing(others, levels[-1]).subtract(held)), held
-        count, error_rate = held.count(), LATER_ERROR_RATE
-    return Cascade(tuple(levels))
+    return tuple(levels)
 
 
 def _passing(keys: DataFrame, level: Level) -> DataFrame:

@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.errors import InputError
-from earlyrisk.llm.batches import Columns, text_of, with_computed
-from earlyrisk.llm.bloom import MAX_CASCADE_BYTES, build_cascade
+from earlyrisk.llm.batches import Columns, text_of, unused_name, with_computed
+from earlyrisk.llm.bloom import MAX_CASCADE_BYTES, Cascade, build_cascades
+from earlyrisk.session import materialize
 
 # In the order in which they win if one rule is listed with both.
 VERDICTS = ("block", "allow")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# A listed key, and its place among a url's candidates.
+_HIT_TYPE = "struct<place: int, key: string>"
 
 
 def url_host(url: Column) -> Column:
@@ -44,10 +47,11 @@ def judge_urls(
 
     The rules are compiled into a Bloom filter cascade over every key that these
     pages can ask for. It is exact for them and for no others, so ``pages``, which
-    is read three times, must not change meanwhile.
+    is read three times, must not change meanwhile. No more than ``max_bytes`` are
+    broadcast at once: a longer list gives several cascades, and the pages are stored between them.
 
     Raises:
-        InputError: If a rule is malformed, or the cascade exceeds ``max_bytes``.
+        InputError: If a rule is malformed.
     """
     rules = _checked(rules)
     shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
@@ -55,20 +59,35 @@ def judge_urls(
     candidates = _candidate_keys(sorted(map(list, shapes)))
 
     listed = rules.select(_key(F.col("verdict"), F.col("host"), F.col("path")).alias("key"))
-    cascade = build_cascade(listed, located.select(F.explode(candidates).alias("key")), max_bytes)
-    shared = pages.sparkSession.sparkContext.broadcast(cascade)
+    cascades = build_cascades(listed, located.select(F.explode(candidates).alias("key")), max_bytes)
 
-    def decide(key_lists: pa.Array) -> Columns:
-        keys = key_lists.flatten()
+    best = unused_name(located, "best")
+    unmatched = located.withColumn(best, F.lit(None).cast(_HIT_TYPE))
+    matched = _with_best_hit(unmatched, best, candidates, next(cascades))
+    for cascade in cascades:
+        matched = _with_best_hit(materialize(matched), best, candidates, cascade)
+    verdict_and_rule = F.split(F.col(best)["key"], " ", 2)
+    decision = {"rule": verdict_and_rule[1], "verdict": F.coalesce(verdict_and_rule[0], F.lit(default))}
+    return matched.withColumns(decision).drop(best)
+
+
+def _with_best_hit(rows: DataFrame, best: str, candidates: Column, cascade: Cascade) -> DataFrame:
+    """Replace the ``best`` hit so far by the first of the candidates that the cascade holds, if that comes earlier."""
+    shared, hit = rows.sparkSession.sparkContext.broadcast(cascade), unused_name(rows, "hit")
+
+    def first_hits(key_lists: pa.Array) -> Columns:
+        keys, owners = key_lists.flatten(), pc.list_parent_indices(key_lists).to_numpy()
         encoded = keys.dictionary_encode()
         hits = np.flatnonzero(shared.value.holds(encoded.dictionary.to_numpy(False))[encoded.indices.to_numpy()])
-        decided, first = np.unique(pc.list_parent_indices(key_lists).to_numpy()[hits], return_index=True)
+        decided, first = np.unique(owners[hits], return_index=True)
         winner = np.full(len(key_lists), -1)
         winner[decided] = hits[first]
-        parts = pc.split_pattern(keys.take(pa.array(winner, mask=winner < 0)), " ", max_splits=1)
-        return {"rule": pc.list_element(parts, 1), "verdict": pc.list_element(parts, 0).fill_null(default)}
+        places = winner - np.searchsorted(owners, np.arange(len(winner)))
+        fields = [places, keys.take(pa.array(winner, mask=winner < 0))]
+        return {hit: pa.StructArray.from_arrays(fields, ["place", "key"], mask=pa.array(winner < 0))}
 
-    return with_computed(located, candidates, decide, "rule string, verdict string")
+    probed = with_computed(rows, candidates, first_hits, f"{hit} {_HIT_TYPE}")
+    return probed.withColumn(best, F.least(best, hit)).drop(hit)
 
 
 def _checked(rules: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from earlyrisk.errors import InputError
-from earlyrisk.llm import queries
-from earlyrisk.llm.bloom import build_cascade
+from earlyrisk.llm import queries, url_filter
+from earlyrisk.llm.bloom import MIN_CASCADE_BYTES, build_cascades
 from earlyrisk.llm.url_filter import judge_urls
 from earlyrisk.session import small_frame
 from tests.llm import brute_force
@@ -38,9 +38,9 @@ def rule_table(spark, rules):
     return small_frame(spark, rules, "host string, path string, verdict string")
 
 
-def judged(spark, urls, rules):
+def judged(spark, urls, rules, **options):
     pages = with_clashing_columns(small_frame(spark, list(zip(urls)), "url string").repartition(3), "host", "Verdict")
-    return judge_urls(pages, rule_table(spark, rules))
+    return judge_urls(pages, rule_table(spark, rules), **options)
 
 
 def test_odd_urls_are_judged_as_a_search_through_all_rules_judges_them(spark):
@@ -61,13 +61,32 @@ def test_ties_go_to_the_longer_host_and_then_to_block(spark):
 def test_the_cascade_is_exact_on_its_universe_although_its_first_level_errs(spark):
     universe = spark.range(60_000).selectExpr("nullif(concat('k', id % 40000), 'k7') as key")
     listed = spark.range(0, 50_000, 20).selectExpr("concat('k', id) as key")
-    cascade, numbers = build_cascade(listed, universe), np.delete(np.arange(40_000), 7)
+    (cascade,), numbers = build_cascades(listed, universe), np.delete(np.arange(40_000), 7)
     keys = np.array([f"k{number}" for number in numbers], object)
     assert np.array_equal(cascade.holds(keys), numbers % 20 == 0)
     assert cascade.levels[0].may_hold(keys).sum() > 2100 and len(cascade.levels) >= 3
     assert sum(level.words.nbytes for level in cascade.levels) < 2 * 2500
     with pytest.raises(InputError, match="max_bytes=100"):
-        build_cascade(listed, universe, max_bytes=100)
+        next(build_cascades(listed, universe, max_bytes=100))
+
+
+def test_a_list_too_long_for_one_broadcast_gives_the_same_verdicts_in_parts(spark, monkeypatch):
+    sizes = []
+
+    def measured(*arguments):
+        for cascade in build_cascades(*arguments):
+            sizes.append(sum(level.words.nbytes for level in cascade.levels))
+            yield cascade
+
+    monkeypatch.setattr(url_filter, "build_cascades", measured)
+    verdicts = {"/": "block", "/a/": "allow", "/a/b": "block"}
+    rules = [(f"s{site}.test", path, verdict) for site in range(100) for path, verdict in verdicts.items()]
+    urls = [None, *[f"http://www.s{site}.test{path}x" for site in range(150) for path in verdicts]]
+    rows = judged(spark, urls, rules, max_bytes=MIN_CASCADE_BYTES).collect()
+    assert_clashing_columns_kept(rows)
+    found = in_order((row.url, row.host, row.path, row.rule, row.verdict) for row in rows)
+    assert found == in_order((url, *brute_force.url_verdict(url, rules)) for url in urls)
+    assert len(sizes) > 1 and max(sizes) <= MIN_CASCADE_BYTES
 
 
 def test_no_pages_and_no_rules(spark):
