@@ -53,7 +53,9 @@ def remove_boilerplate_lines(
     placed = pages.select("key", "site", F.posexplode(_line_hashes()).alias("position", "line_hash"))
     found = _line_groups(pages).join(_boilerplate(pages, max_ratio, min_pages), placed)
 
-    drops = found.groupBy("key").agg(F.collect_set("position").alias("dropped"))
+    # Grouping by the key's fields gives the last join a shuffle of its own, which Spark can split if a row is hot.
+    drops = found.groupBy("key.doc_id", "key.variant").agg(F.collect_set("position").alias("dropped"))
+    drops = drops.select(F.struct("doc_id", "variant").alias("key"), "dropped")
     drops = _with_first_copy(materialize(drops)) if spare_first_copy else drops.withColumn("first_copy", F.lit(False))
 
     key, dropped, first_copy, lines = (unused_name(docs, name) for name in (*drops.columns, "lines"))
