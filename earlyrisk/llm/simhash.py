@@ -47,15 +47,17 @@ def link_fingerprints(members: DataFrame, max_distance: int = MAX_DISTANCE, slic
     """Add to each ``member`` and its ``fingerprint`` the least member it can reach, as ``component``.
 
     Fingerprints are linked if they differ in ``max_distance`` bits or fewer. Equal
-    ones are reduced to one before the search. ``members`` is read twice.
+    ones are reduced to one before the search.
     """
-    copies = SaltedGroups(members, ["fingerprint"], "member")
+    # Positions spread even copies without an id. Being stored, they stay the same if a task runs again.
+    numbered = materialize(members.withColumn("position", F.monotonically_increasing_id()))
+    copies = SaltedGroups(numbered, ["fingerprint"], "position")
     distinct = materialize(copies.summary(F.min("member").alias("least")))
     roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, slice_rows))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.select(F.coalesce("root", "fingerprint").alias("root"), F.struct(*distinct.columns).alias("copies"))
     labelled = SaltedGroups(rooted, ["root"], "copies").with_summary(F.min("copies.least").alias("component"))
-    return copies.join(labelled.select("copies.*", "component").drop("least"))
+    return copies.join(labelled.select("copies.*", "component").drop("least")).drop("position")
 
 
 def near_duplicate_groups(
@@ -90,4 +92,4 @@ def drop_near_duplicates(
 
 def _linked(docs: DataFrame, member: Column, shingle_words: int, max_distance: int) -> DataFrame:
     members = with_fingerprints(docs.select(member.alias("member"), "text"), shingle_words).drop("text")
-    return link_fingerprints(materialize(members), max_distance)
+    return link_fingerprints(members, max_distance)
