@@ -6,6 +6,8 @@ given, whatever their names, with ``n_chars`` following the text. Texts of any
 length are processed whole, any column may be null, and no documents give no rows.
 
     spark-submit corpus_pipeline.py <input folder> <output folder>
+
+If that is stopped, the same command carries on after the last finished stage.
 """
 
 from __future__ import annotations
@@ -15,13 +17,16 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlyrisk.errors import InputError
 from earlyrisk.llm.line_dedup import remove_boilerplate_lines
 from earlyrisk.llm.packing import pack_documents
 from earlyrisk.llm.quality_rules import fit_ngram_model, judge_quality
 from earlyrisk.llm.queries import PACKING_VOCABULARY, read_table, vocabulary_file
 from earlyrisk.llm.simhash import drop_near_duplicates
 from earlyrisk.llm.span_dedup import remove_repeated_spans
-from earlyrisk.session import build_session, materialize, scratch_path, short_lived_scratch
+from earlyrisk.operators.reshape import stack
+from earlyrisk.session import build_session, scratch_path, short_lived_scratch
+from earlyrisk.sources.store import TableStore
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,16 +81,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's ``documents`` through all stages, each written as Parquet and read again by the next.
+
+    ``output`` becomes a ``TableStore`` with one table per stage, and stages that it already holds are not
+    run again. Without it, the results lie in the shared folder for as long as this process lasts.
+
+    Raises:
+        InputError: If ``output`` holds a run over another input folder.
+    """
+    store = TableStore(spark, output or scratch_path(spark))
+    if store.notes.get("corpus", str(sf_dir)) != str(sf_dir):
+        raise InputError(f"{store.root} holds a run over {store.notes['corpus']}; choose a new folder")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        result_path = scratch_path(spark)
-        with short_lived_scratch(spark):
-            docs = materialize(stage(spark, docs, sf_dir), result_path)
+    for name, stage in STAGES:
+        if not store.has(name):
+            with short_lived_scratch(spark), store.commit(corpus=str(sf_dir)) as commit:
+                commit.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
 
 
+def funnel(spark: SparkSession, output: str) -> DataFrame:
+    """For a finished run: the ``n_docs`` and ``n_chars`` of its input, at ``step`` 0, and after each cleaning stage."""
+    store = TableStore(spark, output)
+    cleaned = {name: store.read(name) for name, _ in STAGES[:-1]}
+    tables = {"input": read_table(spark, store.notes["corpus"], "documents"), **cleaned}
+    sizes = ["count(*) as n_docs", "coalesce(sum(length(text)), 0) as n_chars"]
+    return stack({name: tables[name].selectExpr(f"{n} as step", *sizes) for n, name in enumerate(tables)}, "stage")
+
+
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """``text`` and the ``needed`` columns, and all but the text packed into ``rest``, where no result can clash."""
     return docs.select("text", *needed, F.expr("struct(* except (text))").alias("rest"))
@@ -105,6 +130,9 @@ def _shortened(rows: DataFrame, docs: DataFrame, n_removed: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("input", help="folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for the result of each stage")
     options = parser.parse_args()
-    run(build_session(), options.input).write.parquet(options.output)
+    session = build_session()
+    run(session, options.input, options.output)
+    funnel(session, options.output).orderBy("step").show()
+    print(f"The packed pieces are in {TableStore(session, options.output).folder('packing')}")
