@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from earlyrisk.errors import InputError
 from earlyrisk.llm.queries import PACKING_VOCABULARY, read_table, vocabulary_file
 from earlyrisk.session import materialize, small_frame
 from tests.llm.corpus import ODD_DOCS, assert_clashing_columns_kept, documents, junk, prose, with_clashing_columns
-from tests.support import losing_the_executor
+from tests.support import Stop, losing_the_executor
 
 PASSAGE = prose(50, sentences=6)
 CLEAN = {number: prose(number) for number in range(1, 31)}
@@ -65,6 +66,26 @@ def test_the_whole_run_packs_what_is_left_even_if_the_executor_is_lost(spark, fo
     assert found == {doc_id: tokenizer.encode(FINAL[doc_id], add_special_tokens=False).ids + [2] for doc_id in FINAL}
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    stages, output = corpus_pipeline.STAGES, str(tmp_path)
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(Stop):
+        corpus_pipeline.run(spark, folder, output)
+    with pytest.raises(InputError, match="holds a run over"):
+        corpus_pipeline.run(spark, f"{folder}/another", output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder, output).collect()} == set(FINAL)
+    steps = corpus_pipeline.funnel(spark, output).orderBy("step").collect()
+    assert [step.stage for step in steps] == ["input", *dict(stages)][:-1]
+    assert [step.n_docs for step in steps] == [49, 36, 36, 35, 35]
+    assert steps[-1].n_chars == sum(map(len, FINAL.values()))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_passes_odd_rows_and_all_extra_columns_on(spark, folder, stage):
     results = ["kept", "n_words", "n_lines_removed", "n_words_removed", "fingerprint"]
