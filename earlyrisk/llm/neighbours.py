@@ -27,7 +27,7 @@ MIN_BEAM = 64
 
 _QUERIES_AT_ONCE = 512
 
-_INDEX_COLUMNS = "dimension int, shard long, node int, vector array<double>, vec_ids array<long>, edges array<int>"
+_INDEX_COLUMNS = "dimension int, shard long, node int, vector {}, vec_ids array<long>, edges array<int>"
 _FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
@@ -61,7 +61,7 @@ def build_index(
     fitting_rows = MAX_SHARD_COMPONENTS / max(dimension, 2 * settings.degree)
     shard_rows = shard_rows or min(SHARD_FACTOR * math.sqrt(n_rows), fitting_rows)
     sharded = _usable(vectors).withColumn("shard", _part(_parts(n_rows, shard_rows)))
-    return map_groups(["dimension", "shard"], build, _INDEX_COLUMNS, sharded)
+    return map_groups(["dimension", "shard"], build, _INDEX_COLUMNS.format(_vector_type(vectors)), sharded)
 
 
 def nearest_neighbours(
@@ -110,7 +110,7 @@ def nearest_neighbours(
     blocks = blocks.withColumn("shard", F.explode(F.expr(f"sequence(0L, {last_shard}L)")))
     found = map_groups(["dimension", "shard", "block"], search, _FOUND_COLUMNS, shards, blocks)
 
-    scores = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    scores = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
@@ -121,8 +121,14 @@ def _best_others(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray,
     return ranked.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(count)
 
 
+def _vector_type(vectors: DataFrame) -> str:
+    """Single precision is stored and shuffled as it is, and widened only within a task."""
+    given = vectors.select("embedding").dtypes[0][1]
+    return given if given == "array<float>" else "array<double>"
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(_vector_type(vectors)).alias("vector"))
     sound = "vec_id is not null and forall(vector, x -> abs(x) < double('inf')) and exists(vector, x -> x != 0)"
     return rows.where(sound).distinct().withColumn("dimension", F.size("vector"))
 
@@ -144,8 +150,8 @@ def _lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """Scaled by a power of two, which changes no digit, so that squares neither overflow nor vanish."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    """In double precision and scaled by a power of two, which changes no digit, so that squares stay in range."""
+    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -53,6 +53,18 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found.collect(), [(0, 1, 8, 1.0), (0, 2, 9, 1.0), (0, 3, 7, 0.6), (0, 4, 6, -1.0)])
 
 
+def test_single_precision_is_stored_as_it_is_and_scored_in_double(spark):
+    sizes = np.resize([1e-42, 1.0, 1e37], (60, 1))
+    vectors, ids = (np.random.default_rng(2).normal(size=(60, 8)) * sizes).astype(np.float32), np.arange(60)
+    table = vector_table(spark, list(zip(ids.tolist(), vectors.tolist())))
+    table = table.withColumn("embedding", table.embedding.cast("array<float>"))
+    index = materialize(build_index(table))
+    found = nearest_neighbours(index, table.where("vec_id = 0"), 5).orderBy("rank").toPandas()
+    exact = dict(brute_force.nearest(ids, vectors.astype(np.float64), 0, 5))
+    assert dict(index.dtypes)["vector"] == "array<float>" and found["vec_id"].tolist() == list(exact)
+    assert found["score"].tolist() == pytest.approx(list(exact.values()), abs=1e-14)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     table = vector_table(spark, rows)
