@@ -113,6 +113,16 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
     return rows.mapInArrow(mapped, ddl)
 
 
+def dealt(rows: DataFrame, number: str, n_groups: int, per_task: int = 1) -> DataFrame:
+    """Deal the groups, whose int ``number`` counts from 0, to the tasks in turn; grouping by it is then free.
+
+    A hash would give some tasks several groups and others none. The session's number of
+    shuffle partitions is raised if it would leave a task with more than ``per_task`` groups.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(min(n_groups, usual), -(-n_groups // per_task)), number)
+
+
 def map_groups(keys: list[str], work: Callable[..., Columns], ddl: str, *sides: DataFrame) -> DataFrame:
     """The rows that ``work`` makes from each group of one table, or of two. The caller bounds the groups' size."""
     ship_package(sides[0].sparkSession)

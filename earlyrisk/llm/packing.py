@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.errors import InputError
-from earlyrisk.llm.batches import Columns, map_batches, map_groups, text_of, with_computed
+from earlyrisk.llm.batches import Columns, dealt, map_batches, map_groups, text_of, with_computed
 from earlyrisk.llm.bm25 import CorpusStatistics, InvertedIndex
 from earlyrisk.llm.ragged import Ragged, running_total
 from earlyrisk.llm.token_ids import TokenEncoder
@@ -22,6 +22,7 @@ from earlyrisk.session import materialize
 # Larger slices repeat more of their words.
 _TOKENISER_SLICE_BYTES = 6 * 2**20
 _SEQUENCES_PER_SHARD = 2**32
+_SHARDS_PER_TASK = 32
 # What a document adds to a shard's load besides its tokens. This bounds the number of tiny documents in a shard.
 _DOCUMENT_LOAD = 128
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -168,4 +169,5 @@ def _sharded(tokenised: DataFrame, route_loads: np.ndarray, shard_load: int) ->
 
     share = F.pmod(F.xxhash64("doc_id", "ids", F.when(F.col("crowded"), F.col("row"))), F.lit(2**40)) / 2**40
     shard = F.least(F.floor(F.col("from") + share * (F.col("to") - F.col("from"))), F.lit(n_shards - 1))
-    return rows.join(F.broadcast(line), "route").select(shard.alias("shard"), "doc_id", "ids")
+    sharded = rows.join(F.broadcast(line), "route").select(shard.cast("int").alias("shard"), "doc_id", "ids")
+    return dealt(sharded, "shard", n_shards, _SHARDS_PER_TASK)

@@ -105,5 +105,13 @@ def test_copies_equal_rows_and_empty_texts_are_spread_over_the_shards(spark, voc
     assert shards.sum().max() < 7000 and shards.size().max() < 150 and (pieces["start"] == 0).sum() == 6000
 
 
+def test_more_shards_get_more_tasks_than_the_session_would_give(spark, vocabulary):
+    docs = documents(spark, [(number, prose(number, sentences=1)) for number in range(2000)])
+    packed = pack_documents(docs, vocabulary, PackingSettings(window=64, shard_tokens=600))
+    pieces = packed.selectExpr("sequence_id >> 32 as shard", "spark_partition_id() as task").toPandas()
+    shards_per_task = pieces.groupby("task")["shard"].nunique()
+    assert len(shards_per_task) > int(spark.conf.get("spark.sql.shuffle.partitions")) and shards_per_task.max() <= 32
+
+
 def test_no_documents_give_no_pieces(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).collect() == []
