@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earlyrisk.llm.batches import Columns, map_groups
+from earlyrisk.llm.batches import Columns, dealt, map_groups
 from earlyrisk.llm.pruned_graph import GraphSettings, PrunedGraph
 from earlyrisk.llm.ragged import Ragged, ranges
 
@@ -27,7 +27,7 @@ MIN_BEAM = 64
 
 _QUERIES_AT_ONCE = 512
 
-_INDEX_COLUMNS = "dimension int, shard long, node int, vector {}, vec_ids array<long>, edges array<int>"
+_INDEX_COLUMNS = "dimension int, shard int, node int, vector {}, vec_ids array<long>, edges array<int>"
 _FOUND_COLUMNS = "query_id long, vec_id long, score double"
 
 
@@ -60,7 +60,8 @@ def build_index(
     n_rows, dimension = vectors.selectExpr("count(*)", "coalesce(avg(array_size(embedding)), 0)").first()
     fitting_rows = MAX_SHARD_COMPONENTS / max(dimension, 2 * settings.degree)
     shard_rows = shard_rows or min(SHARD_FACTOR * math.sqrt(n_rows), fitting_rows)
-    sharded = _usable(vectors).withColumn("shard", _part(_parts(n_rows, shard_rows)))
+    n_shards = _parts(n_rows, shard_rows)
+    sharded = dealt(_usable(vectors).withColumn("shard", _part(n_shards)), "shard", n_shards)
     return map_groups(["dimension", "shard"], build, _INDEX_COLUMNS.format(_vector_type(vectors)), sharded)
 
 
@@ -103,12 +104,14 @@ def nearest_neighbours(
         best = pd.concat([best_for(block.slice(start, _QUERIES_AT_ONCE)) for start in starts])
         return {name: best[name].to_numpy() for name in best}
 
-    n_nodes, last_shard = index.selectExpr("count(*)", "coalesce(max(shard), 0)").first()
-    n_blocks = _parts(queries.count(), block_rows or max(n_nodes / (last_shard + 1), _QUERIES_AT_ONCE))
-    shards = index.withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
+    n_nodes, n_shards = index.selectExpr("count(*)", "coalesce(max(shard), 0) + 1").first()
+    n_blocks = _parts(queries.count(), block_rows or max(n_nodes / n_shards, _QUERIES_AT_ONCE))
+    shards = index.withColumn("block", F.explode(F.expr(f"sequence(0, {n_blocks - 1})")))
     blocks = _usable(queries).withColumn("block", _part(n_blocks))
-    blocks = blocks.withColumn("shard", F.explode(F.expr(f"sequence(0L, {last_shard}L)")))
-    found = map_groups(["dimension", "shard", "block"], search, _FOUND_COLUMNS, shards, blocks)
+    blocks = blocks.withColumn("shard", F.explode(F.expr(f"sequence(0, {n_shards - 1})")))
+    visit = F.col("shard") * n_blocks + F.col("block")
+    sides = [dealt(side.withColumn("visit", visit), "visit", n_shards * n_blocks) for side in (shards, blocks)]
+    found = map_groups(["dimension", "visit"], search, _FOUND_COLUMNS, *sides)
 
     scores = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -138,7 +141,7 @@ def _parts(n_rows: int, rows_per_part: float) -> int:
 
 
 def _part(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_parts))
+    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_parts)).cast("int")
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -8,7 +8,7 @@ from earlyrisk.llm.pruned_graph import GraphSettings, PrunedGraph
 from earlyrisk.session import materialize, small_frame
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def vector_table(spark, rows):
@@ -53,6 +53,15 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found.collect(), [(0, 1, 8, 1.0), (0, 2, 9, 1.0), (0, 3, 7, 0.6), (0, 4, 6, -1.0)])
 
 
+def test_each_shard_is_built_in_a_task_of_its_own_without_a_further_shuffle(spark):
+    table = spark.range(600).selectExpr("id as vec_id", "array(sin(id), cos(id)) as embedding")
+    index = build_index(table, shard_rows=50)
+    built_in = index.selectExpr("shard", "spark_partition_id()").collect()
+    assert set(built_in) == {(shard, shard) for shard in range(12)}
+    for rows in (index, nearest_neighbours(materialize(index), table, 5)):
+        assert "hashpartitioning(dimension" not in plan_of(rows)
+
+
 def test_single_precision_is_stored_as_it_is_and_scored_in_double(spark):
     sizes = np.resize([1e-42, 1.0, 1e37], (60, 1))
     vectors, ids = (np.random.default_rng(2).normal(size=(60, 8)) * sizes).astype(np.float32), np.arange(60)
