@@ -84,7 +84,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Take the folder's ``documents`` through all stages, each written as Parquet and read again by the next.
 
-    ``output`` becomes a ``TableStore`` with one table per stage, and stages that it already holds are not
+    ``output`` becomes a ``TableStore`` with one folder per stage, and stages that it already holds are not
     run again. Without it, the results lie in the shared folder for as long as this process lasts.
 
     Raises:
@@ -97,15 +97,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         if not store.has(name):
             with short_lived_scratch(spark), store.commit(corpus=str(sf_dir)) as commit:
-                commit.replace(name, stage(spark, docs, sf_dir))
-        docs = store.read(name)
+                stage(spark, docs, sf_dir).write.parquet(commit.replace_folder(name))
+        docs = spark.read.parquet(store.folder(name))
     return docs
 
 
 def funnel(spark: SparkSession, output: str) -> DataFrame:
     """For a finished run: the ``n_docs`` and ``n_chars`` of its input, at ``step`` 0, and after each cleaning stage."""
     store = TableStore(spark, output)
-    cleaned = {name: store.read(name) for name, _ in STAGES[:-1]}
+    cleaned = {name: spark.read.parquet(store.folder(name)) for name, _ in STAGES[:-1]}
     tables = {"input": read_table(spark, store.notes["corpus"], "documents"), **cleaned}
     sizes = ["count(*) as n_docs", "coalesce(sum(length(text)), 0) as n_chars"]
     return stack({name: tables[name].selectExpr(f"{n} as step", *sizes) for n, name in enumerate(tables)}, "stage")
