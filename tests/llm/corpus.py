@@ -14,7 +14,7 @@ _SYLLABLES = "ka lo mi ru ten va sol né dor qui ba zu".split()
 # Names that the operators use on the way, in either case, and names that need quoting.
 CLASHING_NAMES = [
     *"key KEY_ Computed row rest lines dropped position member component variant first_numbers".split(),
-    *"line_hash host_pages _salt route shard block dimension best hit".split(),
+    *"line_hash host_pages _salt route shard block dimension best hit table_version".split(),
     "a.b",
     "two words",
 ]

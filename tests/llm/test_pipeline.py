@@ -98,6 +98,6 @@ def test_a_stage_passes_odd_rows_and_all_extra_columns_on(spark, folder, stage):
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    full_documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    with_clashing_columns(full_documents(spark, [])).write.parquet(f"{tmp_path}/documents.parquet")
     small_frame(spark, [], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
