@@ -5,19 +5,19 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL, NUMERIC_PREDICTORS
 from earlyrisk.models.forest import MISSING_VALUE, PROBABILITY, RiskForest, spread_for_scoring
 from earlyrisk.models.holdout import HoldOut
+from earlyrisk.models.trees import saved_nodes
 from earlyrisk.operators.joins import lookup
 from earlyrisk.operators.one_hot import FeatureSpace
 from earlyrisk.operators.sampling import in_stable_order
 from earlyrisk.plans.enrolments import labelled_features
 from earlyrisk.plans.model_input import model_input
-from earlyrisk.session import materialize, scratch_path, small_frame
+from earlyrisk.session import materialize, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
@@ -49,7 +49,7 @@ def risk_contributions(features: DataFrame, forest: RiskForest) -> DataFrame:
     The credits depend only on the leaf, so they are worked out once per leaf and looked up.
     """
     predictors, trees = forest.space.predictors, forest.model.getNumTrees
-    nodes = _saved_nodes(features.sparkSession, forest.model).selectExpr(
+    nodes = saved_nodes(features.sparkSession, forest.model).selectExpr(
         "treeID as tree",
         "nodeData.*",
         "nodeData.impurityStats[0] / (nodeData.impurityStats[0] + nodeData.impurityStats[1]) as fail_rate",
@@ -111,7 +111,7 @@ def risk_rules_tree(spark: SparkSession, source: Source, settings: Settings = DE
         seed=settings.seed,
     ).fit(space.with_vectors(in_stable_order(rows, ID, count), MISSING_VALUE))
 
-    nodes = _saved_nodes(spark, tree).selectExpr("0 as tree", "*", "1 - prediction as fail_rate")
+    nodes = saved_nodes(spark, tree).selectExpr("0 as tree", "*", "1 - prediction as fail_rate")
     conditions = (
         _leaf_paths(nodes, RULE_DEPTH)
         .groupBy("leaf", F.get(F.lit(NUMERIC_PREDICTORS), "feature_index").alias("feature"))
@@ -130,13 +130,6 @@ def risk_rules_tree(spark: SparkSession, source: Source, settings: Settings = DE
     )
 
 
-def _saved_nodes(spark: SparkSession, model: MLWritable) -> DataFrame:
-    """The nodes of a tree model, from the table in which Spark ML saves them."""
-    path = scratch_path(spark)
-    model.save(path)
-    return spark.read.parquet(f"{path}/data")
-
-
 def _leaf_paths(nodes: DataFrame, max_depth: int) -> DataFrame:
     """One row per ``tree``, ``leaf`` and split above it: ``feature_index``, ``threshold``, ``goes_right``, ``change``.
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL
 from earlyrisk.errors import InputError
+from earlyrisk.models.trees import Trees
 from earlyrisk.operators.one_hot import FeatureSpace
 from earlyrisk.operators.sampling import in_stable_order
 from earlyrisk.settings import Settings
@@ -39,6 +41,8 @@ class RiskForest:
 
     space: FeatureSpace
     model: RandomForestClassificationModel
+    trees: Trees
+    _scorers: dict[int | None, Callable[..., Column]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, space: FeatureSpace, settings: Settings, weight: str | None = None) -> RiskForest:
@@ -64,7 +68,15 @@ class RiskForest:
         )
         if weight:
             learner.setWeightCol(weight)
-        return cls(space, learner.fit(training))
+        model = learner.fit(training)
+        return cls(space, model, Trees.of(rows.sparkSession, model))
+
+    def probability(self, spark: SparkSession, depth: int | None = None) -> Column:
+        """A row's probability of passing, by the whole trees or by the shallower forest that ends at ``depth``."""
+        if depth not in self._scorers:
+            trees = self.trees if depth is None else self.trees.cut_at(depth)
+            self._scorers[depth] = trees.scorer(spark, self.space)
+        return self._scorers[depth](*self.space.filled_predictors(MISSING_VALUE))
 
     def score(self, rows: DataFrame, output: str = PROBABILITY, leaves: str = "") -> DataFrame:
         """Add the probability of passing as ``output`` and, if named, the row's leaf in each tree as ``leaves``."""
@@ -94,4 +106,6 @@ class RiskForest:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskForest:
-        return cls(FeatureSpace.load(spark, folder), RandomForestClassificationModel.load(f"{folder}/trees"))
+        model = RandomForestClassificationModel.load(f"{folder}/trees")
+        trees = Trees.from_saved(spark.read.parquet(f"{folder}/trees/data"))
+        return cls(FeatureSpace.load(spark, folder), model, trees)

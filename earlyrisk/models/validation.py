@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from itertools import product
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +78,8 @@ def forest_tuning(
 ) -> DataFrame:
     """Choose depth and leaf size on a validation part of the training side, then test the winner once.
 
-    Of equally good settings, the simpler forest wins.
+    Of equally good settings, the simpler forest wins. A shallower forest is the top
+    of a deeper one, so the trees of each leaf size are grown only once for all depths.
     """
     outer = HoldOut.of(Catalog(spark, source), settings)
     inner = HoldOut(outer.train, outer.space, settings)
@@ -87,13 +88,16 @@ def forest_tuning(
         shape = replace(settings.forest, max_depth=depth, min_leaf_rows=leaf)
         return RiskForest.fit(rows, outer.space, replace(settings, forest=shape))
 
-    def validate(shape: tuple[int, int]) -> DataFrame:
-        depth, leaf = shape
-        scored = fit(inner.train, depth, leaf).score(inner.test)
-        return scored.selectExpr(f"{depth} as max_depth", f"{leaf} as min_leaf_rows", LABEL, PROBABILITY)
+    def validate(leaf: int) -> DataFrame:
+        deepest = fit(inner.train, max(depths), leaf)
 
-    slowest_first = product(sorted(depths, reverse=True), sorted(leaf_rows))
-    scores = _run_each(spark, settings, validate, slowest_first)
+        def score_at(depth: int) -> DataFrame:
+            scored = inner.test.withColumn(PROBABILITY, deepest.probability(spark, depth))
+            return scored.selectExpr(f"{depth} as max_depth", f"{leaf} as min_leaf_rows", LABEL, PROBABILITY)
+
+        return reduce(DataFrame.union, map(score_at, depths))
+
+    scores = _run_each(spark, settings, validate, sorted(leaf_rows))
     areas = materialize(roc_auc(scores, ["max_depth", "min_leaf_rows"], PROBABILITY, LABEL))
     best = areas.orderBy(F.desc("roc_auc"), "max_depth", F.desc("min_leaf_rows")).first()
 

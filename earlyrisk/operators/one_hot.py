@@ -109,12 +109,17 @@ class FeatureSpace:
         value = F.col(origin) if origin == feature else F.col(origin).eqNullSafe(feature.removeprefix(f"{origin}_"))
         return value.cast("double")
 
+    def filled_predictors(self, fill: float) -> list[Column]:
+        """The predictors in order, with ``fill`` in place of numbers that are null or infinite."""
+        numbers = [F.expr(f"coalesce({finite(name)}, {fill}D)") for name in self.numeric]
+        return [*numbers, *[F.col(name).cast("string") for name in self.levels]]
+
     def with_vectors(self, rows: DataFrame, fill: float) -> DataFrame:
         """Add the ``features`` vector, with ``fill`` in place of numbers that are null or infinite.
 
         A text costs one hash lookup and one entry of a sparse vector, however many levels there are.
         """
-        numbers = {f"_{name}_number": F.expr(f"coalesce({finite(name)}, {fill}D)") for name in self.numeric}
+        numbers = {f"_{name}_number": number for name, number in zip(self.numeric, self.filled_predictors(fill))}
         coded, parts = rows.withColumns(numbers), list(numbers)
         for indexer in self._indexers:
             coded = indexer.transform(coded)
