@@ -80,11 +80,12 @@ class RiskForest:
 
     def score(self, rows: DataFrame, output: str = PROBABILITY, leaves: str = "") -> DataFrame:
         """Add the probability of passing as ``output`` and, if named, the row's leaf in each tree as ``leaves``."""
-        columns = {self.model.rawPredictionCol: "", self.model.predictionCol: "", self.model.leafCol: leaves}
-        scored = self.model.transform(self.space.with_vectors(rows, MISSING_VALUE), columns)
         if leaves:
-            scored = scored.withColumn(leaves, vector_to_array(F.col(leaves)).cast("array<int>"))
-        return scored.withColumn(output, vector_to_array(F.col("probability"))[1]).drop("features", "probability")
+            unwanted = (self.model.rawPredictionCol, self.model.predictionCol, self.model.probabilityCol)
+            columns = {**dict.fromkeys(unwanted, ""), self.model.leafCol: leaves}
+            placed = self.model.transform(self.space.with_vectors(rows, MISSING_VALUE), columns)
+            rows = placed.withColumn(leaves, vector_to_array(F.col(leaves)).cast("array<int>")).drop("features")
+        return rows.withColumn(output, self.probability(rows.sparkSession))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pass_probability``, and the ``prediction`` 1 where passing is the likelier outcome."""

@@ -9,9 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from earlyrisk import ForestSettings, Settings, models
 from earlyrisk.columns import ID, LABEL
 from earlyrisk.models import trees
-from earlyrisk.models.forest import MISSING_VALUE, RiskForest
+from earlyrisk.models.forest import MISSING_VALUE, PROBABILITY, RiskForest
 from earlyrisk.operators.one_hot import FeatureSpace
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 SPACE = FeatureSpace(["a", "b"], {"unused": [], "region": ["r1", "r2", "r3"]})
 
@@ -61,3 +61,9 @@ def test_tuning_grows_one_forest_per_leaf_size_and_the_winner(spark, planted, mo
     grid = models.forest_tuning(spark, planted, Settings(forest=shape), depths=(1, 2, 3), leaf_rows=(1, 20))
     assert grid.count() == 6 and len(grown) == 3
     assert set(grown[:2]) == {shape, replace(shape, min_leaf_rows=20)}
+
+
+def test_rows_are_scored_in_batches_to_the_same_last_digit(rows, forest):
+    scored = forest.score(rows).select(ID, PROBABILITY)
+    assert plan_of(scored).count("ArrowEvalPython") == 1 and "UDF(" not in plan_of(scored)
+    assert rows_of(scored) == scores_by_spark_ml(forest, rows)
