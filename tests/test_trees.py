@@ -67,3 +67,9 @@ def test_rows_are_scored_in_batches_to_the_same_last_digit(rows, forest):
     scored = forest.score(rows).select(ID, PROBABILITY)
     assert plan_of(scored).count("ArrowEvalPython") == 1 and "UDF(" not in plan_of(scored)
     assert rows_of(scored) == scores_by_spark_ml(forest, rows)
+
+
+def test_shuffled_rows_are_not_scored_one_by_one(spark, planted, monkeypatch):
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", lambda *_: pytest.fail("Scored one by one"))
+    drops = models.permutation_importance(spark, planted, Settings(forest=ForestSettings(trees=3, max_depth=3)))
+    assert drops.where("shuffled_auc between 0 and 1").count() == 16
