@@ -9,12 +9,15 @@ from earlyrisk.columns import COURSE, ENROLMENT, LABEL
 from earlyrisk.functions.days import week
 from earlyrisk.functions.numbers import nan_as_null
 from earlyrisk.operators.joins import lookup
+from earlyrisk.operators.partitioning import tasks_for
 from earlyrisk.operators.quantiles import quantile, ranked_values
 from earlyrisk.plans import early, enrolments
 from earlyrisk.session import materialize
 from earlyrisk.settings import DEFAULTS, Settings
 from earlyrisk.sources.catalog import Catalog, Source
 
+SCORES_PER_TASK = 250_000
+
 
 def weekly_engagement_by_outcome(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the weekly activity of passing and failing enrolments over whole courses, to see when they part.
@@ -92,21 +95,24 @@ def assessment_difficulty(spark: SparkSession, source: Source, settings: Setting
     for details in (set_work, summaries):
         scores = lookup(scores, details, ["id_assessment"], spread_by=["id_student", "value"])
     outcomes = enrolments.encode(tables["student_info"], settings).select(*ENROLMENT, LABEL)
+    tasks = tasks_for(tables["student_assessment"], SCORES_PER_TASK)
     return (
         set_work.join(summaries, "id_assessment", "left")
-        .join(_ties_to_outcome(scores, outcomes), "id_assessment", "left")
+        .join(_ties_to_outcome(scores, outcomes, tasks), "id_assessment", "left")
         .fillna(0, ["n_scores", "n_students"])
         .select("id_assessment", "n_scores", "n_students", "mean_score", "median_score", "fail_share", "pass_corr")
     )
 
 
-def _ties_to_outcome(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _ties_to_outcome(scores: DataFrame, outcomes: DataFrame, tasks: int) -> DataFrame:
     """Per assessment, ``n_students`` and the correlation ``pass_corr`` of score (x) and outcome (y).
 
     A student's scores are summed before they meet the outcome, so a busy account
     is no hot key. Taking them as deviations from the mean keeps the sums accurate.
+    Most students have one score per assessment, so the sums and the join are both dealt out over ``tasks``.
     """
-    per_student = scores.groupBy(*ENROLMENT, "id_assessment").agg(
+    dealt = scores.repartition(tasks, "id_student", "id_assessment")
+    per_student = dealt.groupBy(*ENROLMENT, "id_assessment").agg(
         F.expr("count(*) as n"),
         F.expr("sum(value - mean_score) as x"),
         F.expr("sum(pow(value - mean_score, 2)) as xx"),
@@ -116,7 +122,8 @@ def _ties_to_outcome(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
     known = f"filter (where {LABEL} is not null)"
     pearson = "try_divide(xy - x * y / n, sqrt((xx - x * x / n) * y * (n - y) / n))"
     return (
-        per_student.join(outcomes, ENROLMENT, "left")
+        per_student.repartition(tasks, *ENROLMENT)
+        .join(outcomes.repartition(tasks, *ENROLMENT), ENROLMENT, "left")
         .groupBy("id_assessment")
         .agg(
             F.expr("count(id_student) as n_students"),
