@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlyrisk.operators.joins import lookup
+from earlyrisk.operators.partitioning import tasks_for
+
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -25,10 +28,16 @@ class Audit:
     checks: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str] | None = None) -> Audit:
-        """Start from the distinct values of ``key``, or from the distinct rows."""
+    def of(cls, rows: DataFrame, key: Sequence[str] | None = None, together: Sequence[Column | str] = ()) -> Audit:
+        """Start from the distinct values of ``key``, or from the distinct rows.
+
+        Rows that agree in ``together``, which must follow from the key, share a
+        task. A later ``by`` can then merge them before it shuffles them again.
+        """
         key = key or rows.columns
-        return cls(rows.groupBy(*key).agg(F.count("*").alias("copies")), key)
+        bundled = rows.select(*key, F.hash(*(together or key)).alias("_bundle"))
+        groups = bundled.repartition(tasks_for(rows, ROWS_PER_TASK), "_bundle").groupBy(*key, "_bundle")
+        return cls(groups.agg(F.count("*").alias("copies")).drop("_bundle"), key)
 
     def by(self, key: Sequence[str]) -> Audit:
         """Merge the groups by a shorter key, which makes the remaining checks cheaper."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlyrisk.columns import COURSE, ENROLMENT
+from earlyrisk.functions.days import week
 from earlyrisk.operators.integrity import Audit
 from earlyrisk.operators.profiling import first_match_counts
 from earlyrisk.operators.reshape import melt, stack
@@ -64,7 +65,7 @@ def key_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     courses, info, registrations = tables["courses"], tables["student_info"], tables["student_registration"]
     audits = {
         "student_vle": (
-            Audit.of(tables["student_vle"])
+            Audit.of(tables["student_vle"], together=[*ENROLMENT, week("date")])
             .repeats("repeated_row")
             .unlisted("unknown_site", tables["vle"], ["id_site"])
             .by(ENROLMENT)

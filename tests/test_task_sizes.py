@@ -3,7 +3,8 @@
 import re
 from math import ceil
 
-from earlyrisk import Catalog, reports
+from earlyrisk import Catalog, quality, reports
+from earlyrisk.operators import integrity
 from earlyrisk.reports import courses
 from tests.support import plan_of
 
@@ -21,3 +22,10 @@ def test_scores_are_summed_in_tasks_of_bounded_size(spark, small_school, monkeyp
     tasks, before = first_shuffle(reports.assessment_difficulty(spark, small_school), "score")
     assert tasks == ceil(Catalog(spark, small_school)["student_assessment"].count() / 10)
     assert "Aggregate" not in before
+
+
+def test_clicks_are_audited_in_tasks_of_bounded_size(spark, small_school, monkeypatch):
+    monkeypatch.setattr(integrity, "ROWS_PER_TASK", 100)
+    tasks, before = first_shuffle(quality.key_integrity_audit(spark, small_school), "sum_click")
+    assert tasks == ceil(Catalog(spark, small_school)["student_vle"].count() / 100)
+    assert "Aggregate" not in before
