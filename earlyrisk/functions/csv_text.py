@@ -37,6 +37,7 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
 _LENIENT_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_PLAINLY_QUOTED = r'\A(?:[^"]*+(?<![^,])"[^",]*+"(?![^,]))*+[^"]*+\z'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++(?:\.0)?\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -60,6 +61,17 @@ def written_fields(record: Column) -> Column:
     return F.when(record.contains('"'), matched).otherwise(F.split(record, ",", -1))
 
 
+def needs_quotes(record: Column) -> Column:
+    """Whether any of the record's quotes does more than wrap a whole field that has neither comma nor quote."""
+    return record.contains('"') & ~record.rlike(_PLAINLY_QUOTED)
+
+
+def field_texts(record: Column) -> Column:
+    """The ``written_fields``, unquoted. Only a record that needs its quotes is taken apart field by field."""
+    between_commas = F.split(F.replace(record, F.lit('"')), ",", -1)
+    return F.when(needs_quotes(record), F.transform(written_fields(record), unquote)).otherwise(between_commas)
+
+
 def field_count(record: Column) -> Column:
     """The number of ``written_fields``; without quotes, that only takes counting commas."""
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earlyrisk.functions.csv_text import MISSING_MARKS, inferred_type, missing_as_null, parse, unquote
+from earlyrisk.functions.csv_text import (
+    MISSING_MARKS,
+    field_texts,
+    inferred_type,
+    is_present,
+    missing_as_null,
+    parse,
+    unquote,
+    written_fields,
+)
 from earlyrisk.session import in_parallel
 from earlyrisk.sources.csv_records import read_records
 from earlyrisk.sources.folders import Folder
@@ -50,8 +59,9 @@ def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str)
     """Read back what ``write_csv`` wrote, value for value."""
     records = read_records(spark, path)
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    values = [F.col(f"field_{records.names.index(column.name)}").cast(column.dataType) for column in columns]
-    return records.texts(lambda written: F.when(written != "", unquote(written))).select(values).toDF(*columns.names)
+    written = [F.col(f"field_{records.names.index(name)}") for name in columns.names]
+    values = [F.when(field != "", unquote(field)).cast(column.dataType) for field, column in zip(written, columns)]
+    return records.fields(written_fields).select(values).toDF(*columns.names)
 
 
 def read_csv(
@@ -73,14 +83,18 @@ def read_csv(
         CorruptFileError: At once, if the records cannot be told apart or one has more fields than the header.
     """
     records = read_records(spark, path)
-    fields, names = records.texts(unquote), _distinct_names(records.names)
-    texts = {name: missing_as_null(F.col(f"field_{place}"), missing_marks) for place, name in enumerate(names)}
+    fields, names = records.fields(field_texts), _distinct_names(records.names)
+    texts = {name: F.col(f"field_{place}") for place, name in enumerate(names)}
     types = dict(declared or {})
     others = [name for name in texts if name not in types]
     if others and infer_others:
-        found = fields.agg(*[inferred_type(texts[name]) for name in others]).first()
+        found = fields.agg(*[inferred_type(missing_as_null(texts[name], missing_marks)) for name in others]).first()
         types.update({name: data_type for name, data_type in zip(others, found) if data_type != "unknown"})
-    return fields.select(*[_typed(text, types.get(name, "string"), name).alias(name) for name, text in texts.items()])
+    values = [
+        F.when(is_present(text, missing_marks), _typed(text, types.get(name, "string"), name)).alias(name)
+        for name, text in texts.items()
+    ]
+    return fields.select(values)
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
@@ -97,7 +111,12 @@ def _typed(text: Column, data_type: str, name: str) -> Column:
     if data_type == "string":
         return text
     complaint = F.concat(F.lit(f"Column {name} must hold {data_type} values, but has: "), text)
-    return F.when(text.isNotNull(), F.coalesce(parse(text, data_type), F.raise_error(complaint)))
+    value = parse(text, data_type)
+    if data_type in ("int", "bigint"):
+        # Nearly every integer is written just as it would be printed, which spares matching it against a pattern.
+        number = text.try_cast(data_type)
+        value = F.when(~text.contains(".") & (number.cast("string") == text), number).otherwise(value)
+    return F.coalesce(value, F.raise_error(complaint))
 
 
 @dataclass(frozen=True)

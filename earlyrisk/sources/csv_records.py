@@ -26,16 +26,16 @@ _SPLIT = ["file", "split"]
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """The column ``names``, and the data ``rows`` with their ``fields`` as written, quotes included."""
+    """The column ``names``, and the data ``rows`` with each record as written, quotes included, in ``value``."""
 
     names: list[str]
     rows: DataFrame
 
-    def texts(self, decode: Callable[[Column], Column]) -> DataFrame:
-        """The decoded fields as columns ``field_0``, ``field_1``, ...; null where a record is short."""
-        fields = [decode(F.get("fields", place)).alias(f"field_{place}") for place in range(len(self.names))]
+    def fields(self, split: Callable[[Column], Column]) -> DataFrame:
+        """The parts that ``split`` makes of a record, as ``field_0``, ``field_1``, ...; null where it is short."""
+        fields = [F.get("fields", place).alias(f"field_{place}") for place in range(len(self.names))]
         # Filters stop at a generator. Pushed further down, each would split the record again.
-        return self.rows.select(F.inline(F.array(F.struct(*fields))))
+        return self.rows.select(split(F.col("value")).alias("fields")).select(F.inline(F.array(F.struct(*fields))))
 
 
 def read_records(spark: SparkSession, path: str) -> CsvRecords:
@@ -66,7 +66,7 @@ def _one_per_line(lines: DataFrame) -> CsvRecords | None:
         return None
     if worst.widest > len(header.names):
         raise CorruptFileError(worst.file, "too_many_fields")
-    return CsvRecords(header.names, records.where(~is_header).select(written_fields(text).alias("fields")))
+    return CsvRecords(header.names, records.where(~is_header).select("value"))
 
 
 def _put_together(lines: DataFrame, path: str) -> CsvRecords:
@@ -85,7 +85,7 @@ def _put_together(lines: DataFrame, path: str) -> CsvRecords:
     fault = fault.when(field_count(text) > len(header.names), "too_many_fields")
     if found := records.select("file", fault.alias("fault")).dropna().orderBy("fault", "file").first():
         raise CorruptFileError(*found)
-    return CsvRecords(header.names, records.where(~is_header).select(written_fields(text).alias("fields")))
+    return CsvRecords(header.names, records.where(~is_header).select("value"))
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:

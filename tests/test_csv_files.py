@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from itertools import product
 
 import pandas as pd
@@ -10,9 +11,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from earlyrisk import ingest
 from earlyrisk.errors import CorruptFileError, MissingTableError
+from earlyrisk.functions.csv_text import field_texts
 from earlyrisk.session import small_frame
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder, read_csv, read_exported_csv, write_csv
 from earlyrisk.sources.schemas import exported_columns
@@ -180,3 +183,25 @@ def test_a_delivery_check_profiles_what_loads_and_names_what_does_not(spark, tmp
         ("vle", "unclosed_quote", None, None, None, None),
     ]
     assert "work.csv: too many fields" in caplog.text and "holds no none.csv" in caplog.text
+
+
+@pytest.fixture(scope="module")
+def short_records(spark):
+    """Every whole record of up to seven quotes, commas and letters, with the fields that Python reads from it."""
+    texts = ["".join(marks) for length in range(1, 8) for marks in product('",é', repeat=length)]
+    readings = {text: list(csv.reader([text, "next"])) for text in texts}
+    whole = [(text, records[0]) for text, records in readings.items() if len(records) == 2]
+    return small_frame(spark, whole, "record string, expected array<string>")
+
+
+def test_dropping_needless_quotes_changes_no_field(short_records):
+    assert short_records.where(field_texts(F.col("record")) != F.col("expected")).collect() == []
+
+
+def test_the_code_that_reads_clicks_is_short_enough_for_the_jvm_to_compile(spark, tmp_path):
+    columns = {**exported_columns("student_vle"), "date_loaded": "int"}
+    (tmp_path / "t.csv").write_text(",".join(columns) + '\n1,"A",B,+2,-3,04,5.0\n')
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        clicks = read_csv(spark, str(tmp_path / "t.csv"), columns).where("date < 60 and id_student > 0")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(clicks, "codegen")))) < 8000
+    assert rows_of(clicks) == [(1, "A", "B", 2, -3, 4, 5)]
