@@ -72,10 +72,10 @@ def field_texts(record: Column) -> Column:
     return F.when(needs_quotes(record), F.transform(written_fields(record), unquote)).otherwise(between_commas)
 
 
-def field_count(record: Column) -> Column:
-    """The number of ``written_fields``; without quotes, that only takes counting commas."""
+def field_count(record: Column, quotes_needed: Column) -> Column:
+    """The number of ``written_fields``; unless the record needs its quotes, that only takes counting commas."""
     commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
-    return F.when(record.contains('"'), F.array_size(written_fields(record))).otherwise(commas + 1)
+    return F.when(quotes_needed, F.array_size(written_fields(record))).otherwise(commas + 1)
 
 
 def ends_in_quotes(line: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earlyrisk.errors import CorruptFileError
-from earlyrisk.functions.csv_text import ends_in_quotes, field_count, unquote, written_fields
+from earlyrisk.functions.csv_text import ends_in_quotes, field_count, needs_quotes, unquote, written_fields
 from earlyrisk.operators.joins import lookup
 from earlyrisk.session import materialize
 
@@ -58,14 +58,17 @@ def _one_per_line(lines: DataFrame) -> CsvRecords | None:
         return None
     is_header, early_line = text == header.value, F.when(F.col("split") == 0, F.col("line"))
     starts_with_header = F.min(early_line) == F.min(F.when(is_header, early_line))
-    plain = starts_with_header & (F.count_if(is_header) == 1) & ~F.bool_or(ends_in_quotes(text))
-    files = records.withColumn("line", F.monotonically_increasing_id()).groupBy("file")
-    findings = files.agg(plain.eqNullSafe(True).alias("plain"), F.max(field_count(text)).alias("widest"))
-    worst = findings.orderBy("plain", F.desc("widest"), "file").first()
+    quoted = F.col("needs_quotes")
+    plain = starts_with_header & (F.count_if(is_header) == 1) & ~F.bool_or(quoted & ends_in_quotes(text))
+    records = records.withColumns({"line": F.monotonically_increasing_id(), "needs_quotes": needs_quotes(text)})
+    # A path is often longer than a line, and its hash is the much cheaper key.
+    files, width = records.groupBy(F.xxhash64("file")), field_count(text, quoted)
+    findings = files.agg(plain.eqNullSafe(True).alias("plain"), F.max(width).alias("widest"))
+    worst = findings.orderBy("plain", F.desc("widest")).first()
     if not worst.plain:
         return None
     if worst.widest > len(header.names):
-        raise CorruptFileError(worst.file, "too_many_fields")
+        raise CorruptFileError(records.orderBy(width.desc(), "file").first().file, "too_many_fields")
     return CsvRecords(header.names, records.where(~is_header).select("value"))
 
 
@@ -82,7 +85,7 @@ def _put_together(lines: DataFrame, path: str) -> CsvRecords:
     if header is None:
         raise CorruptFileError(path, "no_header")
     fault = F.when(is_header & (_names(text) != F.lit(header.names)), "differing_header")
-    fault = fault.when(field_count(text) > len(header.names), "too_many_fields")
+    fault = fault.when(field_count(text, needs_quotes(text)) > len(header.names), "too_many_fields")
     if found := records.select("file", fault.alias("fault")).dropna().orderBy("fault", "file").first():
         raise CorruptFileError(*found)
     return CsvRecords(header.names, records.where(~is_header).select("value"))
@@ -142,7 +145,8 @@ def _with_quoting(parts: DataFrame, opens: Column, stays_open: Column, so_far: W
 
 
 def _without_blanks(records: DataFrame) -> DataFrame:
-    without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    but_last_byte = "string(substring(binary(value), 1, octet_length(value) - 1))"
+    without_return = F.expr(rf"if(endswith(value, '\r'), {but_last_byte}, value)")
     return records.withColumn("value", without_return).where("trim(value) != ''")
 
 

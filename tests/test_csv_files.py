@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from earlyrisk import ingest
 from earlyrisk.errors import CorruptFileError, MissingTableError
-from earlyrisk.functions.csv_text import field_texts
+from earlyrisk.functions.csv_text import field_count, field_texts, needs_quotes
 from earlyrisk.session import small_frame
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder, read_csv, read_exported_csv, write_csv
 from earlyrisk.sources.schemas import exported_columns
@@ -205,3 +205,17 @@ def test_the_code_that_reads_clicks_is_short_enough_for_the_jvm_to_compile(spark
         clicks = read_csv(spark, str(tmp_path / "t.csv"), columns).where("date < 60 and id_student > 0")
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(clicks, "codegen")))) < 8000
     assert rows_of(clicks) == [(1, "A", "B", 2, -3, 4, 5)]
+
+
+def test_fields_in_needless_quotes_are_counted_by_their_commas(short_records):
+    record = F.col("record")
+    assert short_records.where(field_count(record, needs_quotes(record)) != F.size("expected")).collect() == []
+    examples = short_records.where(record.isin('"é",""', '"é,é"', '"é"""', 'é"é"'))
+    assert rows_of(examples.where(~needs_quotes(record)).select(record)) == [('"é",""',)]
+
+
+def test_the_piece_with_too_many_fields_is_named(spark, tmp_path):
+    for name, record in {"a.csv": '"1","2,3"', "b.csv": '"1","2","3"', "c.csv": "1,2"}.items():
+        (tmp_path / name).write_text(f"x,y\n{record}\n")
+    with pytest.raises(CorruptFileError, match="b.csv: too many fields"):
+        read_csv(spark, str(tmp_path))
