@@ -73,3 +73,14 @@ def test_shuffled_rows_are_not_scored_one_by_one(spark, planted, monkeypatch):
     monkeypatch.setattr(RandomForestClassificationModel, "transform", lambda *_: pytest.fail("Scored one by one"))
     drops = models.permutation_importance(spark, planted, Settings(forest=ForestSettings(trees=3, max_depth=3)))
     assert drops.where("shuffled_auc between 0 and 1").count() == 16
+
+
+def test_a_loaded_forest_scores_a_stream_in_batches(spark, rows, forest, tmp_path):
+    model, inbox, output = (str(tmp_path / name) for name in ("model", "inbox", "output"))
+    forest.save(spark, model)
+    rows.write.parquet(inbox)
+    scored = RiskForest.load(spark, model).score(spark.readStream.schema(rows.schema).parquet(inbox))
+    writer = scored.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.trigger(availableNow=True).start(output).awaitTermination()
+    assert "ArrowEvalPython" in plan_of(scored)
+    assert rows_of(spark.read.parquet(output).select(ID, PROBABILITY)) == scores_by_spark_ml(forest, rows)
