@@ -84,6 +84,7 @@ def shuffled_variants(rows: DataFrame, seed: int) -> DataFrame:
     The rows are numbered in several independent random orders. A row takes the
     value of the row that has its number in another order, which permutes the
     values across the whole table. The copy for the predictor ``none`` is unchanged.
+    The copies of a row lie together, so that a forest scores the equal ones only once.
     """
     orders = rows.select(ID, LABEL, *PREDICTORS, F.expr(f"explode(sequence(0, {SHUFFLES})) as shuffle"))
     numbered = row_numbers(orders.withColumn("draw", draw(seed, "shuffle", ID)), ["shuffle"], ["draw", ID])
@@ -91,6 +92,7 @@ def shuffled_variants(rows: DataFrame, seed: int) -> DataFrame:
     givers = numbered.where("shuffle > 0").select("row_number", "shuffle", F.struct(*PREDICTORS).alias("given"))
     return (
         spread_for_scoring(takers.join(givers, "row_number"), "row_number", rows.count() * SHUFFLES * len(PREDICTORS))
+        .sortWithinPartitions("row_number")
         .withColumn("predictor", F.explode(F.lit([_NONE_SHUFFLED, *PREDICTORS])))
         .selectExpr(
             "predictor",

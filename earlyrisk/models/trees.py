@@ -94,8 +94,9 @@ class Trees:
     def scorer(self, spark: SparkSession, space: FeatureSpace) -> Callable[..., Column]:
         """A function of the space's predictors, with no number missing, that gives the probability of class 1.
 
-        Each distinct test is made once per row. The votes are added in the order of
-        the trees, so the result equals that of the Spark ML model to the last digit.
+        Each distinct test is made once per row, and the rows of a batch that no test tells
+        apart are scored once. The votes are added in the order of the trees, so the
+        result equals that of the Spark ML model to the last digit.
         """
         layers = self._layers()
         nodes, steps, trees = np.concatenate(layers), len(layers) - 1, len(self.roots)
@@ -117,6 +118,13 @@ class Trees:
                 for text, known in zip(predictors[n_numeric:], levels)
             ]
             rows = np.column_stack([*predictors[:n_numeric], *places])
+            bins = np.empty(rows.shape, np.int32)
+            for column in range(rows.shape[1]):
+                bounds = np.union1d(above[predictor == column], up_to[predictor == column])
+                bins[:, column] = bounds.searchsorted(rows[:, column])
+            keys = bins.view(f"V{bins.itemsize * bins.shape[1]}").ravel()
+            _, distinct, kind = np.unique(keys, return_index=True, return_inverse=True)
+            rows = rows[distinct]
             totals = np.empty((len(rows), 2))
             for start in range(0, len(rows), _ROWS_PER_WALK):
                 values = rows[start : start + _ROWS_PER_WALK].take(predictor, axis=1)
@@ -129,7 +137,7 @@ class Trees:
                     node = left.take(node, mode="wrap")
                     node += goes_right.take(asked, mode="wrap")
                 totals[start : start + len(values)] = votes.take(node, axis=0).sum(axis=0)
-            return pa.array(totals[:, 1] / totals.sum(axis=1))
+            return pa.array((totals[:, 1] / totals.sum(axis=1))[kind])
 
         return F.arrow_udf(probability, "double")
 

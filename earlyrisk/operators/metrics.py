@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlyrisk.operators.ranking import running_totals
@@ -18,11 +20,39 @@ def outcomes_by_score(rows: DataFrame, groups: Sequence[str], score: str, label:
 
     Rows without a score count for nothing, but keep their group in the result.
     """
-    counts = rows.groupBy(*groups, score).agg(
+    return running_totals(_outcome_counts(rows, groups, score, label), groups, [score], ["fails", "passes"])
+
+
+def _outcome_counts(rows: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
+    return rows.groupBy(*groups, score).agg(
         F.expr(f"count(`{score}`) filter (where `{label}` = 0) as fails"),
         F.expr(f"count(`{score}`) filter (where `{label}` = 1) as passes"),
     )
-    return running_totals(counts, groups, [score], ["fails", "passes"])
+
+
+def _score_ranges(counts: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    """Sum the counts up over ranges of adjacent scores, a batch at a time.
+
+    A range has its ``place`` in the order of the scores, its ``fails`` and
+    ``passes``, and ``twice_the_wins`` of the pairs that lie within it.
+    """
+    ordered = (
+        counts.repartitionByRange(*groups, score)
+        .sortWithinPartitions(*groups, score)
+        .select(*groups, F.monotonically_increasing_id().alias("place"), "fails", "passes")
+    )
+    schema = ordered.withColumn("twice_the_wins", F.lit(0).cast("decimal(38,0)")).schema
+
+    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ranges = []
+            for group, part in batch.groupby(list(groups), sort=False) if groups else [((), batch)]:
+                fails, passes = part["fails"].to_numpy(), part["passes"].to_numpy()
+                twice_the_wins = Decimal(passes.astype(object) @ (2 * fails.cumsum() - fails))
+                ranges.append((*group, part["place"].iloc[0], fails.sum(), passes.sum(), twice_the_wins))
+            yield pd.DataFrame(ranges, columns=schema.names)
+
+    return ordered.mapInPandas(sum_up, schema)
 
 
 def roc_auc(rows: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -32,9 +62,11 @@ def roc_auc(rows: DataFrame, groups: Sequence[str], score: str, label: str) -> D
     scores higher, ties counting half. The pairs are counted from running sums
     and never formed, in decimals because their number can exceed 64 bits.
     """
-    twice_the_wins = "sum(cast(passes as decimal(18,0)) * cast(2 * running_fails - fails as decimal(18,0)))"
+    lower_fails = F.sum("fails").over(Window.partitionBy(*groups).orderBy("place")) - F.col("fails")
+    twice_the_wins = "sum(twice_the_wins + cast(passes as decimal(18,0)) * cast(2 * lower_fails as decimal(18,0)))"
     return (
-        outcomes_by_score(rows, groups, score, label)
+        _score_ranges(_outcome_counts(rows, groups, score, label), groups, score)
+        .withColumn("lower_fails", lower_fails)
         .groupBy(*groups)
         .agg(
             F.expr("sum(passes) as n_pass"),

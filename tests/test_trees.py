@@ -1,15 +1,18 @@
 """Scoring batches of rows from a forest's nodes, against Spark ML's own scores."""
 
 from dataclasses import replace
+from itertools import groupby
 
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from earlyrisk import ForestSettings, Settings, models
-from earlyrisk.columns import ID, LABEL
+from earlyrisk.columns import ID, LABEL, PREDICTORS
 from earlyrisk.models import trees
 from earlyrisk.models.forest import MISSING_VALUE, PROBABILITY, RiskForest
+from earlyrisk.models.importance import shuffled_variants
 from earlyrisk.operators.one_hot import FeatureSpace
 from tests.support import plan_of, rows_of
 
@@ -84,3 +87,16 @@ def test_a_loaded_forest_scores_a_stream_in_batches(spark, rows, forest, tmp_pat
     writer.trigger(availableNow=True).start(output).awaitTermination()
     assert "ArrowEvalPython" in plan_of(scored)
     assert rows_of(spark.read.parquet(output).select(ID, PROBABILITY)) == scores_by_spark_ml(forest, rows)
+
+
+def test_rows_on_and_around_the_thresholds_keep_their_own_scores(rows, forest):
+    thresholds = sorted(set(forest.trees.threshold[forest.trees.feature == 0].tolist()))
+    values = [threshold + step for threshold in thresholds for step in (-0.1, 0, 0, 0.1)]
+    near_copies = rows.where(f"int({ID}) < 35").withColumn("a", F.explode(F.lit(values)))
+    assert rows_of(forest.score(near_copies).select(ID, PROBABILITY)) == scores_by_spark_ml(forest, near_copies)
+
+
+def test_the_shuffled_copies_of_a_row_lie_together(spark):
+    numbered = spark.range(200).selectExpr(f"string(id) as {ID}", *[f"id as {name}" for name in [LABEL, *PREDICTORS]])
+    origins = shuffled_variants(numbered, seed=1).toArrow()[LABEL].to_pylist()
+    assert len(list(groupby(origins))) == 200
