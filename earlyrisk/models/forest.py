@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlyrisk.columns import ID, LABEL
-from earlyrisk.errors import InputError
+from earlyrisk.models.binning import BinnedRows
+from earlyrisk.models.draws import Bootstraps
+from earlyrisk.models.growing import grow_trees
+from earlyrisk.models.ml_model import as_ml_model
 from earlyrisk.models.trees import Trees
 from earlyrisk.operators.one_hot import FeatureSpace
-from earlyrisk.operators.sampling import in_stable_order
+from earlyrisk.session import short_lived_scratch
 from earlyrisk.settings import Settings
 
 PROBABILITY = "pass_probability"
@@ -25,9 +28,6 @@ MISSING_VALUE = -1.0
 
 _SCORES_PER_TASK = 5_000_000
 
-# Declaring both classes keeps the model two-class even if the training rows hold only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def spread_for_scoring(rows: DataFrame, key: str, scores: int) -> DataFrame:
     """Deal the rows out by the number of ``scores`` they will need; by their few bytes, most cores would stay idle."""
@@ -40,36 +40,36 @@ class RiskForest:
     """A fitted forest. It scores any rows that have the predictors of its feature space."""
 
     space: FeatureSpace
-    model: RandomForestClassificationModel
+    _model: RandomForestClassificationModel | Callable[[], RandomForestClassificationModel]
     trees: Trees
     _scorers: dict[int | None, Callable[..., Column]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
-    def fit(cls, rows: DataFrame, space: FeatureSpace, settings: Settings, weight: str | None = None) -> RiskForest:
-        """Grow bootstrapped Gini trees on labelled rows. The same rows always give the same forest."""
-        count = rows.count()
-        if not count:
-            raise InputError("There are no labelled enrolments to train on")
-        weights = [weight] if weight else []
-        training = space.with_vectors(in_stable_order(rows, ID, count), MISSING_VALUE).select(
-            F.col(LABEL).alias("label", metadata=_TWO_CLASSES), "features", *weights
-        )
-        learner = RandomForestClassifier(
-            numTrees=settings.forest.trees,
-            maxDepth=settings.forest.max_depth,
-            minInstancesPerNode=settings.forest.min_leaf_rows,
-            maxBins=settings.forest.max_bins,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            bootstrap=True,
-            seed=settings.seed,
-            cacheNodeIds=settings.forest.cache_node_ids,
-            checkpointInterval=2 * settings.forest.max_depth,
-        )
-        if weight:
-            learner.setWeightCol(weight)
-        model = learner.fit(training)
-        return cls(space, model, Trees.of(rows.sparkSession, model))
+    def fit(
+        cls,
+        rows: DataFrame,
+        space: FeatureSpace,
+        settings: Settings,
+        weight: str | None = None,
+        bootstraps: Bootstraps | None = None,
+    ) -> RiskForest:
+        """Grow bootstrapped Gini trees on labelled rows. The same rows always give the same forest.
+
+        Fits that share their ``bootstraps`` save the time of drawing them again.
+        """
+        spark, shape = rows.sparkSession, settings.forest
+        if min(shape.trees, shape.min_leaf_rows, len(space.names)) < 1 or shape.max_depth < 0 or shape.max_bins < 2:
+            raise ValueError(f"No forest can be grown from {len(space.names)} features with {shape}")
+        with short_lived_scratch(spark):
+            binned = BinnedRows.of(rows, space, MISSING_VALUE, settings, weight, bootstraps or Bootstraps(spark))
+            nodes = grow_trees(binned, settings)
+        trees = Trees.from_grown(nodes, binned.thresholds).cut_at(shape.max_depth)
+        return cls(space, partial(as_ml_model, spark, trees, nodes["totals"][:, 2], len(space.names), settings), trees)
+
+    @cached_property
+    def model(self) -> RandomForestClassificationModel:
+        """The same trees as a Spark ML model. Scoring doesn't need it, so it is made when first asked for."""
+        return self._model() if callable(self._model) else self._model
 
     def probability(self, spark: SparkSession, depth: int | None = None) -> Column:
         """A row's probability of passing, by the whole trees or by the shallower forest that ends at ``depth``."""

@@ -76,12 +76,21 @@ class Trees:
         children[left < 0] = -1
         return cls(np.flatnonzero(ids == 0), children, feature, threshold, np.column_stack(weights))
 
+    @classmethod
+    def from_grown(cls, nodes: np.ndarray, thresholds: list[np.ndarray]) -> Trees:
+        """The trees whose ``nodes`` were grown on the bins between each feature's ``thresholds``."""
+        splits, firsts = nodes["left"] > 0, np.cumsum([0, *map(len, thresholds)])
+        children = np.where(splits[:, None], nodes["left"][:, None] + [0, 1], -1)
+        threshold = np.concatenate([*thresholds, [0]])[np.where(splits, firsts[nodes["feature"]] + nodes["bin"], -1)]
+        feature = np.where(splits, nodes["feature"], -1)
+        return cls(np.flatnonzero(nodes["depth"] == 0), children, feature, threshold, nodes["totals"][:, :2])
+
     def cut_at(self, depth: int) -> Trees:
         """The trees as they would be had they stopped growing at ``depth``.
 
         As after any fit, two leaves of one parent become one if they favour the same class.
         """
-        children, favoured, layers = self.children.copy(), self.weights.argmax(axis=1), self._layers()
+        children, favoured, layers = self.children.copy(), self.weights.argmax(axis=1), self.layers()
         for nodes in layers[depth:]:
             children[nodes] = -1
         for nodes in reversed(layers[:depth]):
@@ -98,7 +107,7 @@ class Trees:
         apart are scored once. The votes are added in the order of the trees, so the
         result equals that of the Spark ML model to the last digit.
         """
-        layers = self._layers()
+        layers = self.layers()
         nodes, steps, trees = np.concatenate(layers), len(layers) - 1, len(self.roots)
         splits = self.children[nodes, 0] >= 0
         # Layer by layer, a right child follows its sibling. A leaf leads to itself, by a test that no row meets.
@@ -141,7 +150,7 @@ class Trees:
 
         return F.arrow_udf(probability, "double")
 
-    def _layers(self) -> list[np.ndarray]:
+    def layers(self) -> list[np.ndarray]:
         """The nodes at each depth, with siblings side by side."""
         layers, nodes = [], self.roots
         while len(nodes):

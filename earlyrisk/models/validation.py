@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from earlyrisk.columns import ID, LABEL, PREDICTOR_GROUPS
 from earlyrisk.features.point_in_time import CUTOFF_PCTS, feature_tables
+from earlyrisk.models.draws import Bootstraps
 from earlyrisk.models.forest import PREDICTION, PROBABILITY, RiskForest
 from earlyrisk.models.holdout import HoldOut
 from earlyrisk.operators.crosstab import outcome_counts
@@ -186,11 +187,11 @@ def feature_group_ablation(spark: SparkSession, source: Source, settings: Settin
     be negative.
     """
     holdout = HoldOut.of(Catalog(spark, source), settings)
-    left_out = {"none": [], **PREDICTOR_GROUPS}
+    left_out, bootstraps = {"none": [], **PREDICTOR_GROUPS}, Bootstraps(spark)
 
     def test_without(group: str) -> DataFrame:
         space = holdout.space.without(left_out[group])
-        scored = RiskForest.fit(holdout.train, space, settings).score(holdout.test)
+        scored = RiskForest.fit(holdout.train, space, settings, bootstraps=bootstraps).score(holdout.test)
         return scored.selectExpr(f"'{group}' as left_out", f"{len(space.names)} as n_features", LABEL, PROBABILITY)
 
     scores = _run_each(spark, settings, test_without, left_out)

@@ -91,5 +91,10 @@ def in_stable_order(rows: DataFrame, row_id: str, count: int) -> DataFrame:
     of a fit sends a full set of statistics, so the tasks grow in size as well as
     in number, until they reach their largest size.
     """
+    return rows.repartition(stable_layout(count)[0], row_id).sortWithinPartitions(row_id)
+
+
+def stable_layout(count: int) -> tuple[int, int]:
+    """The partitions of ``count`` rows in stable order, and the largest mean size they have for up to so many rows."""
     partitions = max(ceil(sqrt(count / _MIN_ROWS_PER_TASK)), ceil(count / _MAX_ROWS_PER_TASK), 1)
-    return rows.repartition(partitions, row_id).sortWithinPartitions(row_id)
+    return partitions, min(count, ceil(sqrt(count * _MIN_ROWS_PER_TASK)), _MAX_ROWS_PER_TASK)

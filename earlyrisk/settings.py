@@ -43,8 +43,7 @@ class ForestSettings:
 
     Attributes:
         parallel_fits: How many forests a job trains side by side.
-        cache_node_ids: Remember each row's node in every tree. This speeds a fit up and doesn't
-            change the forest, but triples the cached data; turn it off if the executors are short of space.
+        cache_node_ids: Has no effect, as fits need no such cache. It is accepted so that stored settings still load.
     """
 
     trees: int = 100
