@@ -60,9 +60,11 @@ def forest_cross_validation(
     """
     features, space = model_input(Catalog(spark, source), settings, "id_student")
     rows = labelled(features).withColumn("fold", fold_of("id_student", folds, settings.seed))
+    sizes = [size for _, size in rows.groupBy("fold").count().collect()]
+    bootstraps = Bootstraps(spark, sum(sizes) - min(sizes, default=0))
 
     def score_fold(fold: int) -> DataFrame:
-        forest = RiskForest.fit(rows.where(f"fold != {fold}"), space, settings)
+        forest = RiskForest.fit(rows.where(f"fold != {fold}"), space, settings, bootstraps=bootstraps)
         return forest.score(rows.where(f"fold = {fold}")).select(ID, "id_student", LABEL, "fold", PROBABILITY)
 
     scores = _run_each(spark, settings, score_fold, range(folds))
