@@ -159,13 +159,16 @@ def accuracy_by_cutoff(
     tables = Catalog(spark, source)
     features = materialize(labelled(feature_tables(tables, settings, cutoff_pcts)))
     space = feature_space(tables, settings)
+    sizes = features.groupBy("cutoff_pct").agg(F.count("*").alias("n"))
+    most_rows = max((size.n for size in sizes.collect()), default=0)
+    bootstraps = Bootstraps(spark, most_rows * (100 - settings.test_pct) // 100)
 
     def test_at(pct: int) -> DataFrame:
         holdout = HoldOut(features.where(f"cutoff_pct = {pct}"), space, settings)
-        return holdout.forest.predict(holdout.test).select("cutoff_pct", LABEL, PROBABILITY, PREDICTION)
+        forest = RiskForest.fit(holdout.train, space, settings, bootstraps=bootstraps)
+        return forest.predict(holdout.test).select("cutoff_pct", LABEL, PROBABILITY, PREDICTION)
 
     scores = _run_each(spark, settings, test_at, cutoff_pcts)
-    sizes = features.groupBy("cutoff_pct").agg(F.count("*").alias("n"))
     caught = scores.groupBy("cutoff_pct").agg(F.expr(f"count_if({LABEL} = 0 and {PREDICTION} = 0) as caught"))
     return (
         roc_auc(scores, ["cutoff_pct"], PROBABILITY, LABEL)
