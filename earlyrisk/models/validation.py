@@ -127,9 +127,10 @@ def forward_validation(spark: SparkSession, source: Source, settings: Settings =
     features, space = model_input(Catalog(spark, source), settings)
     rows, presentation = labelled(features), F.col("code_presentation")
     training_sizes = _sizes_of_history(rows)
+    space, bootstraps = space.without(["code_presentation"]), Bootstraps(spark, max(training_sizes.values(), default=0))
 
     def score_presentation(name: str) -> DataFrame:
-        forest = RiskForest.fit(rows.where(presentation < name), space.without(["code_presentation"]), settings)
+        forest = RiskForest.fit(rows.where(presentation < name), space, settings, bootstraps=bootstraps)
         scored = forest.score(rows.where(presentation == name))
         return scored.selectExpr(ID, "code_presentation", LABEL, f"{training_sizes[name]}L as n_train", PROBABILITY)
 
