@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from earlyrisk.models.binning import BinnedRows
 from earlyrisk.models.draws import Bootstraps
 from earlyrisk.models.growing import grow_trees
-from earlyrisk.models.ml_model import as_ml_model
+from earlyrisk.models.ml_model import GrownModel
 from earlyrisk.models.trees import Trees
 from earlyrisk.operators.one_hot import FeatureSpace
 from earlyrisk.session import short_lived_scratch
@@ -40,7 +40,7 @@ class RiskForest:
     """A fitted forest. It scores any rows that have the predictors of its feature space."""
 
     space: FeatureSpace
-    _model: RandomForestClassificationModel | Callable[[], RandomForestClassificationModel]
+    _model: RandomForestClassificationModel | GrownModel
     trees: Trees
     _scorers: dict[int | None, Callable[..., Column]] = field(default_factory=dict, repr=False, compare=False)
 
@@ -64,12 +64,12 @@ class RiskForest:
             binned = BinnedRows.of(rows, space, MISSING_VALUE, settings, weight, bootstraps or Bootstraps(spark))
             nodes = grow_trees(binned, settings)
         trees = Trees.from_grown(nodes, binned.thresholds).cut_at(shape.max_depth)
-        return cls(space, partial(as_ml_model, spark, trees, nodes["totals"][:, 2], len(space.names), settings), trees)
+        return cls(space, GrownModel(spark, trees, nodes["totals"][:, 2], len(space.names), settings), trees)
 
     @cached_property
     def model(self) -> RandomForestClassificationModel:
         """The same trees as a Spark ML model. Scoring doesn't need it, so it is made when first asked for."""
-        return self._model() if callable(self._model) else self._model
+        return self._model.build() if isinstance(self._model, GrownModel) else self._model
 
     def probability(self, spark: SparkSession, depth: int | None = None) -> Column:
         """A row's probability of passing, by the whole trees or by the shallower forest that ends at ``depth``."""
@@ -102,7 +102,7 @@ class RiskForest:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees, with their feature names and levels, to a new folder."""
-        self.model.save(f"{folder}/trees")
+        self._model.save(f"{folder}/trees")
         self.space.save(spark, folder)
 
     @classmethod

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import time
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,39 +27,53 @@ _NODE_DATA = """struct(
         -1 as numCategories) as split) as nodeData"""
 
 
-def as_ml_model(
-    spark: SparkSession, trees: Trees, rows: np.ndarray, features: int, settings: Settings
-) -> RandomForestClassificationModel:
-    """The model with these trees, whose nodes had so many training ``rows``."""
-    shape = settings.forest
-    growth = {
-        "maxDepth": shape.max_depth,
-        "maxBins": shape.max_bins,
-        "minInstancesPerNode": shape.min_leaf_rows,
-        "impurity": "gini",
-        "seed": settings.seed,
-    }
+@dataclass(frozen=True, eq=False)
+class GrownModel:
+    """Trees that can be saved as a Spark ML model without first being made into one.
+
+    Attributes:
+        rows: The number of training rows in each node.
+    """
+
+    spark: SparkSession
+    trees: Trees
+    rows: np.ndarray
+    features: int
+    settings: Settings
+
+    def build(self) -> RandomForestClassificationModel:
+        with short_lived_scratch(self.spark):
+            self.save(path := scratch_path(self.spark))
+            return RandomForestClassificationModel.load(path)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        spark, shape = self.spark, self.settings.forest
+        growth = {
+            "maxDepth": shape.max_depth,
+            "maxBins": shape.max_bins,
+            "minInstancesPerNode": shape.min_leaf_rows,
+            "impurity": "gini",
+            "seed": self.settings.seed,
+        }
 
-    def described(kind: str, uid: str, parameters: dict[str, object], **sizes: int) -> str:
-        name = f"org.apache.spark.ml.classification.{kind}ClassificationModel"
-        origin = {"class": name, "uid": uid, "timestamp": int(time.time() * 1000), "sparkVersion": spark.version}
-        return json.dumps({**origin, "paramMap": parameters, "defaultParamMap": {}, **sizes})
+        def described(kind: str, uid: str, parameters: dict[str, object], **sizes: int) -> str:
+            name = f"org.apache.spark.ml.classification.{kind}ClassificationModel"
+            origin = {"class": name, "uid": uid, "timestamp": int(time.time() * 1000), "sparkVersion": spark.version}
+            return json.dumps({**origin, "paramMap": parameters, "defaultParamMap": {}, **sizes})
 
-    sampling = {"numTrees": shape.trees, "featureSubsetStrategy": "sqrt", "bootstrap": True}
-    sizes = {"numFeatures": features, "numClasses": 2, "numTrees": shape.trees}
-    each_tree = [(tree, described("DecisionTree", f"tree_{tree}", growth), 1.0) for tree in range(shape.trees)]
-    members = small_frame(spark, each_tree, "treeID int, metadata string, weights double")
-    nodes = spark.createDataFrame(_node_table(trees, rows)).selectExpr("int(tree) as treeID", _NODE_DATA)
-    with short_lived_scratch(spark):
-        path = scratch_path(spark)
+        sampling = {"numTrees": shape.trees, "featureSubsetStrategy": "sqrt", "bootstrap": True}
+        sizes = {"numFeatures": self.features, "numClasses": 2, "numTrees": shape.trees}
         whole = described("RandomForest", "risk_forest", growth | sampling, **sizes)
+        each_tree = [(tree, described("DecisionTree", f"tree_{tree}", growth), 1.0) for tree in range(shape.trees)]
+        members = small_frame(spark, each_tree, "treeID int, metadata string, weights double")
+        nodes = spark.createDataFrame(_node_table(self.trees, self.rows)).selectExpr("int(tree) as treeID", _NODE_DATA)
         Folder(spark, f"{path}/metadata").write_text("part-00000", whole)
         side_by_side(
             spark,
             lambda: members.coalesce(1).write.parquet(f"{path}/treesMetadata"),
             lambda: nodes.write.parquet(f"{path}/data"),
         )
-        return RandomForestClassificationModel.load(path)
 
 
 def _node_table(trees: Trees, rows: np.ndarray) -> pa.Table:

@@ -100,3 +100,13 @@ def test_the_shuffled_copies_of_a_row_lie_together(spark):
     numbered = spark.range(200).selectExpr(f"string(id) as {ID}", *[f"id as {name}" for name in [LABEL, *PREDICTORS]])
     origins = shuffled_variants(numbered, seed=1).toArrow()[LABEL].to_pylist()
     assert len(list(groupby(origins))) == 200
+
+
+def test_a_forest_is_saved_without_being_read_back(spark, rows, tmp_path, monkeypatch):
+    forest = grow(rows, depth=2)
+    with monkeypatch.context() as patched:
+        for step in ("load", "save"):
+            patched.setattr(RandomForestClassificationModel, step, lambda *_: pytest.fail("Copied node by node"))
+        forest.save(spark, str(tmp_path))
+    loaded = RiskForest.load(spark, str(tmp_path))
+    assert rows_of(forest.score(rows).select(ID, PROBABILITY)) == scores_by_spark_ml(loaded, rows)
