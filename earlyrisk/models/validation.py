@@ -219,9 +219,10 @@ def class_weighted_forest(spark: SparkSession, source: Source, settings: Setting
     weights = [sum(sizes.values()) / (2 * sizes[label]) if label in sizes else None for label in (0, 1)]
     weight = F.get(F.lit(weights).cast("array<double>"), LABEL)
     train, test = (rows.withColumn("class_weight", weight) for rows in (holdout.train, holdout.test))
+    bootstraps = Bootstraps(spark)
 
     def fit(weight_column: str | None) -> RiskForest:
-        return RiskForest.fit(train, holdout.space, settings, weight_column)
+        return RiskForest.fit(train, holdout.space, settings, weight_column, bootstraps)
 
     plain, weighted = in_parallel(spark, fit, [None, "class_weight"], settings.forest.parallel_fits)
     columns = [ID, LABEL, SIDE, "class_weight"]
