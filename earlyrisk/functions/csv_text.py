csv_delivery_check: check the long files while profiling them

Symptom: Every delivered file was read in full twice, once to check its records and once to profile them.
Evidence: On 0.08 GB of tables, the profiler counted 59,181,217 rows read and 1418 CPU seconds a GB; the click log's 16.6M lines took 24 task seconds to check and another 47 to profile.
Fix: Registrations, submissions and clicks are checked by metrics observed on the profiling scan, which also matches each line's quoting only once; a file that turns out to be corrupt or to have line breaks in fields is rejected or put together as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1774 -> 1514 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 17.07 -> 9.32 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9294 -> 7821 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 103.95 -> 56.68 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1790 -> 1503 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.90 -> 9.23 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -66,10 +66,11 @@ def needs_quotes(record: Column) -> Column:
     return record.contains('"') & ~record.rlike(_PLAINLY_QUOTED)
 
 
-def field_texts(record: Column) -> Column:
+def field_texts(record: Column, quotes_needed: Column | None = None) -> Column:
     """The ``written_fields``, unquoted. Only a record that needs its quotes is taken apart field by field."""
+    quotes_needed = needs_quotes(record) if quotes_needed is None else quotes_needed
     between_commas = F.split(F.replace(record, F.lit('"')), ",", -1)
-    return F.when(needs_quotes(record), F.transform(written_fields(record), unquote)).otherwise(between_commas)
+    return F.when(quotes_needed, F.transform(written_fields(record), unquote)).otherwise(between_commas)
 
 
 def field_count(record: Column, quotes_needed: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from earlyrisk.errors import CorruptFileError, MissingTableError
 from earlyrisk.features.core import enrolment_features
@@ -13,6 +13,7 @@ from earlyrisk.operators.profiling import table_profile
 from earlyrisk.plans.enrolments import FEATURE_TABLES
 from earlyrisk.session import in_parallel, releases_scratch, small_frame
 from earlyrisk.settings import DEFAULTS, Settings
+from earlyrisk.sources.csv_checks import DeferredChecks
 from earlyrisk.sources.csv_files import FILE_NAMES, load_csv_folder
 from earlyrisk.sources.schemas import ddl
 
@@ -29,15 +30,20 @@ def csv_delivery_check(spark: SparkSession, folder: str, file_names: Mapping[str
     rejected, such as ``unclosed_quote`` or ``too_many_fields``; the log names the file.
     """
 
+    def profile_of(table: str, checks: DeferredChecks) -> Row | None:
+        rows = load_csv_folder(spark, folder, {table: file_names[table]}, checks).tables.get(table)
+        profile = None if rows is None else table_profile(rows).select(*_PROFILE).first()
+        checks.confirm()
+        return profile
+
     def check(table: str) -> list:
         try:
-            rows = load_csv_folder(spark, folder, {table: file_names[table]}).tables.get(table)
-            status = "absent" if rows is None else "loaded"
+            profile = DeferredChecks.run(lambda checks: profile_of(table, checks))
+            status = "absent" if profile is None else "loaded"
         except CorruptFileError as error:
             log.warning("Rejecting table %s: %s", table, error)
-            rows, status = None, error.fault
-        profile = [None] * len(_PROFILE) if rows is None else table_profile(rows).select(*_PROFILE).first()
-        return [table, status, *profile]
+            profile, status = None, error.fault
+        return [table, status, *(profile or [None] * len(_PROFILE))]
 
     lines = in_parallel(spark, check, sorted(file_names))
     return small_frame(spark, lines, f"table_name string, status string, {ddl(_PROFILE)}")

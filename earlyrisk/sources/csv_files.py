@@ -21,6 +21,7 @@ from earlyrisk.functions.csv_text import (
     written_fields,
 )
 from earlyrisk.session import in_parallel
+from earlyrisk.sources.csv_checks import DeferredChecks
 from earlyrisk.sources.csv_records import read_records
 from earlyrisk.sources.folders import Folder
 from earlyrisk.sources.schemas import SCHEMAS, Columns
@@ -38,6 +39,9 @@ FILE_NAMES = {
     "student_vle": "studentVLE.csv",
 }
 
+# The long tables whose only text is course codes, so that a field with a line break is not to be expected.
+_WITHOUT_FREE_TEXT = ("student_registration", "student_assessment", "student_vle")
+
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and spaces belong to the field.
 _DIALECT = {
     "header": True,
@@ -71,6 +75,7 @@ def read_csv(
     *,
     infer_others: bool = True,
     missing_marks: Sequence[str] = MISSING_MARKS,
+    checks: DeferredChecks | None = None,
 ) -> DataFrame:
     """Read CSV with a header, binding the ``declared`` types by column name.
 
@@ -80,10 +85,12 @@ def read_csv(
     fit its declared type is an error.
 
     Raises:
-        CorruptFileError: At once, if the records cannot be told apart or one has more fields than the header.
+        CorruptFileError: If the records cannot be told apart or one has more fields than the header.
+            It comes at once, unless finding that out is left to ``checks``.
     """
-    records = read_records(spark, path)
-    fields, names = records.fields(field_texts), _distinct_names(records.names)
+    records = read_records(spark, path, checks)
+    fields = records.fields(lambda record: field_texts(record, F.col("needs_quotes")))
+    names = _distinct_names(records.names)
     texts = {name: F.col(f"field_{place}") for place, name in enumerate(names)}
     types = dict(declared or {})
     others = [name for name in texts if name not in types]
@@ -127,15 +134,21 @@ class LoadedFolder:
     absent: dict[str, str]
 
 
-def load_csv_folder(spark: SparkSession, folder: str, file_names: Mapping[str, str] = FILE_NAMES) -> LoadedFolder:
-    """Open each table's file with its declared schema. An absent file is reported and skipped."""
+def load_csv_folder(
+    spark: SparkSession, folder: str, file_names: Mapping[str, str] = FILE_NAMES, checks: DeferredChecks | None = None
+) -> LoadedFolder:
+    """Open each table's file with its declared schema. An absent file is reported and skipped.
+
+    With ``checks``, registrations, submissions and clicks are checked as the caller reads them, which it must then do.
+    """
     files = Folder(spark, folder)
     absent = {table: name for table, name in file_names.items() if not files.has(name)}
     for table, name in absent.items():
         log.warning("Skipping table %s: %s holds no %s", table, files.path, name)
 
     def read(table: str) -> DataFrame:
-        return read_csv(spark, f"{files.path}/{file_names[table]}", SCHEMAS[table], infer_others=False)
+        deferred = checks if table in _WITHOUT_FREE_TEXT else None
+        return read_csv(spark, f"{files.path}/{file_names[table]}", SCHEMAS[table], infer_others=False, checks=deferred)
 
     present = [table for table in file_names if table not in absent]
     return LoadedFolder(dict(zip(present, in_parallel(spark, read, present))), absent)

@@ -6,10 +6,13 @@ first record is its header.
 
 One scan shows whether every line is a record of its own, as it nearly always
 is; such files are then read in place. Otherwise the lines are first put together.
+With ``DeferredChecks``, that scan is the one in which a job reads the records.
 """
 
 from __future__ import annotations
 
+import urllib.parse
+from codecs import BOM_UTF8
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,14 +22,16 @@ from pyspark.sql import functions as F
 from earlyrisk.errors import CorruptFileError
 from earlyrisk.functions.csv_text import ends_in_quotes, field_count, needs_quotes, unquote, written_fields
 from earlyrisk.operators.joins import lookup
-from earlyrisk.session import materialize
+from earlyrisk.session import in_parallel, materialize
+from earlyrisk.sources.csv_checks import DeferredChecks
+from earlyrisk.sources.folders import Folder
 
 _SPLIT = ["file", "split"]
 
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """The column ``names``, and the data ``rows`` with each record as written, quotes included, in ``value``."""
+    """The column ``names``, and the data ``rows``: each record's ``value`` as written, and if it ``needs_quotes``."""
 
     names: list[str]
     rows: DataFrame
@@ -38,7 +43,7 @@ class CsvRecords:
         return self.rows.select(split(F.col("value")).alias("fields")).select(F.inline(F.array(F.struct(*fields))))
 
 
-def read_records(spark: SparkSession, path: str) -> CsvRecords:
+def read_records(spark: SparkSession, path: str, checks: DeferredChecks | None = None) -> CsvRecords:
     """The records of a file, or of a folder of pieces that share a header.
 
     Raises:
@@ -47,10 +52,10 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), "value"
     )
-    return _one_per_line(lines) or _put_together(lines, path)
+    return _one_per_line(lines, path, checks) or _put_together(lines, path)
 
 
-def _one_per_line(lines: DataFrame) -> CsvRecords | None:
+def _one_per_line(lines: DataFrame, path: str, checks: DeferredChecks | None) -> CsvRecords | None:
     """None unless no field spans lines, and each file starts with the same header and never repeats it."""
     records, text = _without_blanks(lines), F.col("value")
     header = records.where("split = 0").select("value", _names(text).alias("names")).first()
@@ -58,18 +63,37 @@ def _one_per_line(lines: DataFrame) -> CsvRecords | None:
         return None
     is_header, early_line = text == header.value, F.when(F.col("split") == 0, F.col("line"))
     starts_with_header = F.min(early_line) == F.min(F.when(is_header, early_line))
-    quoted = F.col("needs_quotes")
-    plain = starts_with_header & (F.count_if(is_header) == 1) & ~F.bool_or(quoted & ends_in_quotes(text))
-    records = records.withColumns({"line": F.monotonically_increasing_id(), "needs_quotes": needs_quotes(text)})
+    records, quoted = records.withColumn("needs_quotes", needs_quotes(text)), F.col("needs_quotes")
+    whole_lines, width = ~F.bool_or(quoted & ends_in_quotes(text)), field_count(text, quoted)
+    plain = starts_with_header & (F.count_if(is_header) == 1) & whole_lines
+    too_wide = (F.max(width) > len(header.names)).alias("too_wide")
     # A path is often longer than a line, and its hash is the much cheaper key.
-    files, width = records.groupBy(F.xxhash64("file")), field_count(text, quoted)
-    findings = files.agg(plain.eqNullSafe(True).alias("plain"), F.max(width).alias("widest"))
-    worst = findings.orderBy("plain", F.desc("widest")).first()
+    files = records.withColumn("line", F.monotonically_increasing_id()).groupBy(F.xxhash64("file"))
+    worst_first = files.agg(plain.eqNullSafe(True).alias("plain"), too_wide).orderBy("plain", F.desc("too_wide"))
+
+    rows, known = records.select("value", "needs_quotes"), checks and checks.findings.get(path)
+    if checks and not known and (pieces := _pieces_starting_with(lines, header.value)):
+        # Any other count means that a header is repeated, or that Spark did not read each line just once.
+        findings = F.when(F.count(F.when(is_header, 1)) == pieces, F.struct(whole_lines.alias("plain"), too_wide))
+        return CsvRecords(header.names, checks.watch(path, rows, findings, worst_first).where(~is_header))
+    worst = known or worst_first.first()
     if not worst.plain:
         return None
-    if worst.widest > len(header.names):
+    if worst.too_wide:
         raise CorruptFileError(records.orderBy(width.desc(), "file").first().file, "too_many_fields")
-    return CsvRecords(header.names, records.where(~is_header).select("value"))
+    return CsvRecords(header.names, rows.where(~is_header))
+
+
+def _pieces_starting_with(lines: DataFrame, header: str) -> int | None:
+    """The number of files that are not empty, if their first bytes show that each starts with the header line."""
+    spark, header_lines = lines.sparkSession, (f"{header}\n".encode(), f"{header}\r\n".encode())
+
+    def first_bytes(uri: str) -> bytes:
+        folder, _, name = urllib.parse.unquote(uri).rpartition("/")
+        return Folder(spark, folder).read_start(name, len(BOM_UTF8 + header_lines[-1]))
+
+    starts = [start.removeprefix(BOM_UTF8) for start in in_parallel(spark, first_bytes, lines.inputFiles()) if start]
+    return len(starts) if all(start.startswith(header_lines) for start in starts) else None
 
 
 def _put_together(lines: DataFrame, path: str) -> CsvRecords:
@@ -88,7 +112,7 @@ def _put_together(lines: DataFrame, path: str) -> CsvRecords:
     fault = fault.when(field_count(text, needs_quotes(text)) > len(header.names), "too_many_fields")
     if found := records.select("file", fault.alias("fault")).dropna().orderBy("fault", "file").first():
         raise CorruptFileError(*found)
-    return CsvRecords(header.names, records.where(~is_header).select("value"))
+    return CsvRecords(header.names, records.where(~is_header).select("value", needs_quotes(text).alias("needs_quotes")))
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:

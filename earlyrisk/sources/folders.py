@@ -35,6 +35,11 @@ class Folder:
         with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first ``size`` bytes of a file of any length."""
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readNBytes(size))
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 

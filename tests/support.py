@@ -144,6 +144,18 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
             spark.conf.set(name, value)
 
 
+def bytes_read_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The bytes that a local session reads from files while it runs the job."""
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+
+    def so_far() -> int:
+        return sum(statistics.getBytesRead() for statistics in file_systems.getAllStatistics())
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 @contextmanager
 def losing_the_executor(spark: SparkSession, losses: int = 10, seconds_between: float = 0.4) -> Iterator[None]:
     """Again and again, make Spark forget everything that the local executor holds."""
