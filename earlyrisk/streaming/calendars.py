@@ -95,6 +95,8 @@ class ActivityBeforeSubmission(StreamJob):
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         with cached(batch):
+            # Fill the cache in one pass. Left to the join, both its sides would do so at once, each from the files.
+            batch.select().write.format("noop").mode("append").save()
             submissions = batch.where("id_assessment is not null").groupBy(*ENROLMENT)
             work = submissions.agg(F.expr("collect_set(struct(id_assessment, date_submitted)) as work"))
             news = click_calendars(batch).join(work, ENROLMENT, "full")

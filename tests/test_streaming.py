@@ -10,6 +10,7 @@ from earlyrisk.columns import CLICK_PREDICTORS, ID
 from earlyrisk.models.forest import RiskForest
 from earlyrisk.plans.model_input import model_input
 from earlyrisk.sources import store as store_module
+from earlyrisk.streaming import base, calendars
 from tests.support import Stop, as_frames, in_order, rows_of, stop_before_publishing, write_table
 from tests.tiny_school import TABLES
 
@@ -165,6 +166,36 @@ def test_clicks_count_for_a_submission_whichever_comes_first(replay, tables):
     assert rows_of(job.result()) == [(1, 1, 20, 5, 3), (1, 3, 22, 12, 3), *without_clicks]
 
 
+def week_before_submission(spark, folder, tables, submissions, clicks):
+    """Add one delivery of each stream, and return the result so far."""
+    deliveries = {"student_assessment": submissions, "student_vle": clicks}
+    for table, rows in deliveries.items():
+        write_table(folder / table / f"{len(list(folder.glob(f'{table}/*')))}.parquet", table, rows)
+    streams = [streaming.read_stream(spark, folder / table, table) for table in deliveries]
+    job = streaming.ActivityBeforeSubmission(*streams, tables, TableStore(spark, folder / "out"))
+    job.catch_up()
+    return rows_of(job.result())
+
+
+def test_neither_side_of_the_join_of_clicks_and_submissions_reads_the_files(spark, tables, tmp_path, monkeypatch):
+    def merge_without_the_files(*arguments):
+        for delivery in tmp_path.glob("student_*/*.parquet"):
+            delivery.write_bytes(b"")
+        return base.merged_with_stored(*arguments)
+
+    monkeypatch.setattr(calendars, "merged_with_stored", merge_without_the_files)
+    found = week_before_submission(spark, tmp_path, tables, [submission(1, 1, 20, 50.0)], [click(1, A, 19, 4)])
+    assert found == [(1, 1, 20, 4, 1)]
+
+
+def test_empty_batches_null_keys_and_repeats_leave_one_row_per_submission(spark, tables, tmp_path):
+    submissions = [submission(1, 1, 20, 50.0), submission(None, 1, 20, 1.0), submission(1, None, 20, 1.0)]
+    clicks = [click(1, A, 19, 4), click(None, A, 19, 1), click(1, A, None, 1), click(1, (None, None), 19, 1)]
+    assert week_before_submission(spark, tmp_path, tables, [], []) == []
+    assert week_before_submission(spark, tmp_path, tables, submissions * 2, clicks * 2) == [(1, 1, 20, 8, 1)]
+    assert week_before_submission(spark, tmp_path, tables, [], []) == [(1, 1, 20, 8, 1)]
+
+
 def test_streamed_risks_end_where_the_batch_risks_are(spark, replay, tables, tmp_path):
     settings, model = Settings(forest=ForestSettings(trees=30)), str(tmp_path / "model")
     features, space = model_input(tables, settings)
