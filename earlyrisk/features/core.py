csv_folder_to_features: check the long files while building features

Symptom: Registrations, submissions and clicks were read in full once to check their records and again to build the features.
Evidence: On 0.08 GB of tables, the profiler counted 59,847,633 rows read and 972 CPU seconds a GB, with two stages that each read all 16.6M lines of the click log.
Fix: These files are checked by metrics observed on the scans that build the features, and the table is published only once they are confirmed; a corrupt file still stops the job by name, and a line break in one of their fields makes it build the table again from the joined records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1465 -> 1433 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 15.45 -> 8.48 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 7109 -> 6661 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 94.22 -> 51.66 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1430 -> 656 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 15.27 -> 8.38 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earlyrisk.columns import CLICK_PREDICTORS, ENROLMENT, FEATURE_COLUMNS, ID, LABEL
@@ -77,21 +79,34 @@ def encoded_enrolments(spark: SparkSession, source: Source, settings: Settings =
 
 
 def enrolment_features(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    *,
+    confirm_input: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Build, check and store the feature table on which all reports and models rest.
 
+    ``confirm_input`` is called once the input has been read. If it raises an error, nothing is published.
+
     Raises:
         SchemaError: If an input table lacks a declared column.
         RepeatedEnrolmentError: If an enrolment comes twice.
     """
-    return store_features(enrolments.feature_table(Catalog(spark, source), settings), TableStore(spark, output))
+    features = enrolments.feature_table(Catalog(spark, source), settings)
+    return store_features(features, TableStore(spark, output), confirm_input)
 
 
-def store_features(features: DataFrame, store: TableStore) -> DataFrame:
-    """Write the feature columns, and publish them only if there is one row per enrolment."""
+def store_features(
+    features: DataFrame, store: TableStore, confirm_input: Callable[[], None] | None = None
+) -> DataFrame:
+    """Write the feature columns, and publish them only if the input is confirmed and there is one row per enrolment."""
     with store.commit() as commit:
-        check_one_row_per_enrolment(commit.replace(FEATURES_TABLE, features.select(*FEATURE_COLUMNS)))
+        written = commit.replace(FEATURES_TABLE, features.select(*FEATURE_COLUMNS))
+        if confirm_input:
+            confirm_input()
+        check_one_row_per_enrolment(written)
     return store.read(FEATURES_TABLE)
 
 

@@ -64,8 +64,12 @@ def csv_folder_to_features(
     Raises:
         MissingTableError: If they do; it names the tables and their files.
     """
-    loaded = load_csv_folder(spark, folder, file_names)
-    needed = [f"{table} ({name})" for table, name in loaded.absent.items() if table in FEATURE_TABLES]
-    if needed:
-        raise MissingTableError(f"The feature table needs {', '.join(needed)}, which {folder} does not hold")
-    return enrolment_features(spark, loaded.tables, output, settings)
+
+    def build(checks: DeferredChecks) -> DataFrame:
+        loaded = load_csv_folder(spark, folder, file_names, checks)
+        needed = [f"{table} ({name})" for table, name in loaded.absent.items() if table in FEATURE_TABLES]
+        if needed:
+            raise MissingTableError(f"The feature table needs {', '.join(needed)}, which {folder} does not hold")
+        return enrolment_features(spark, loaded.tables, output, settings, confirm_input=checks.confirm)
+
+    return DeferredChecks.run(build)

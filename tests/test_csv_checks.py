@@ -5,8 +5,12 @@ import gzip
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from earlyrisk import ingest
-from tests.support import bytes_read_by, session_options
+from earlyrisk import TableStore, ingest
+from earlyrisk.errors import CorruptFileError, RepeatedEnrolmentError
+from earlyrisk.sources.csv_files import FILE_NAMES
+from tests.support import bytes_read_by, in_order, rows_of, session_options
+from tests.test_csv_files import deliver
+from tests.tiny_school import FEATURES
 
 HEADER = b"id_student,code_module\n"
 REJECTED = (None, None, None, None)
@@ -56,3 +60,60 @@ def test_an_odd_click_log_is_profiled_or_rejected_whole(spark, tmp_path, pieces,
 def test_a_word_in_a_number_column_of_a_sound_log_stops_the_delivery_check(spark, tmp_path):
     with pytest.raises(SparkRuntimeException, match="Column id_student must hold bigint values, but has: word"):
         check_clicks(spark, tmp_path, {"a": HEADER + b"word,A\n"})
+
+
+@pytest.fixture
+def delivery(tmp_path):
+    """The tiny school as CSV files. A click's fields are sum_click, date, id_site, presentation, module, student."""
+    (tmp_path / "in").mkdir()
+    deliver(tmp_path / "in", FILE_NAMES)
+    return tmp_path / "in"
+
+
+def add_lines(file, lines):
+    file.write_bytes(file.read_bytes() + lines)
+
+
+def test_features_are_built_from_one_reading_of_the_click_log(spark, delivery):
+    without_enrolment = b"1,5,7,2013J,AAA,\n1,5,7,2013J,NA,1\n \n1,5\n" * 30_000
+    add_lines(delivery / "studentVLE.csv", without_enrolment)
+
+    def job():
+        assert rows_of(ingest.csv_folder_to_features(spark, str(delivery))) == in_order(FEATURES)
+
+    assert len(without_enrolment) < bytes_read_by(spark, job) < 1.5 * len(without_enrolment)
+
+
+@pytest.mark.parametrize("inner_line", [b"100,5,7,2013J,AAA,1", b"word,5,7,2013J,AAA,1"])
+def test_a_line_within_a_quoted_field_is_not_counted_as_a_click(spark, delivery, inner_line):
+    add_lines(delivery / "studentVLE.csv", b'1,5,7,2013J,"A\n' + inner_line + b'\n1,5,7,2013J,A",1\n')
+    assert rows_of(ingest.csv_folder_to_features(spark, str(delivery))) == in_order(FEATURES)
+
+
+@pytest.mark.parametrize(
+    "name, lines, fault",
+    [
+        ("studentVLE.csv", b"1,200,7,2013J,AAA,1,extra\n", "too many fields"),
+        ("studentAssessment.csv", b'50,0,200,1,"1\n', "unclosed quote"),
+    ],
+)
+def test_no_features_are_published_from_a_corrupt_log(spark, delivery, tmp_path, name, lines, fault):
+    add_lines(delivery / name, lines)
+    with pytest.raises(CorruptFileError, match=f"{name}: {fault}"):
+        ingest.csv_folder_to_features(spark, str(delivery), str(tmp_path / "out"))
+    assert not TableStore(spark, tmp_path / "out").has("enrolment_features")
+
+
+@pytest.mark.parametrize("emptied", ["studentInfo.csv", "courses.csv"])
+def test_a_corrupt_log_is_refused_although_no_click_could_count(spark, delivery, emptied):
+    (delivery / emptied).write_bytes((delivery / emptied).read_bytes().splitlines()[0])
+    add_lines(delivery / "studentVLE.csv", b"1,5,7,2013J,AAA,1,extra\n")
+    with pytest.raises(CorruptFileError, match="studentVLE.csv: too many fields"):
+        ingest.csv_folder_to_features(spark, str(delivery))
+
+
+def test_repeated_registrations_in_a_sound_file_are_still_an_error(spark, delivery):
+    file = delivery / "studentRegistration.csv"
+    add_lines(file, file.read_bytes().partition(b"\n")[2])
+    with pytest.raises(RepeatedEnrolmentError):
+        ingest.csv_folder_to_features(spark, str(delivery))
