@@ -21,7 +21,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,14 +100,19 @@ class TableStore:
             superseded += sorted(versions - {self._folder(name, version) for version in table.versions})
         return superseded
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, matching: DataFrame | None = None, groups: Sequence[list[int]] = ()) -> DataFrame:
         """The table's current rows.
 
         ``matching`` holds some or all of the key columns and restricts the rows
         to those keys, before the versions of an upserted table are merged. Of a
-        table with groups, only the groups that have such keys are read.
+        table with groups, only the groups that have such keys are read. Finding them
+        takes a scan of ``matching``, unless its ``touched_groups`` are given as ``groups``.
         """
-        return self._scan(name, self._table(name), matching)
+        return self._scan(name, self._table(name), matching, groups)
+
+    def touched_groups(self, name: str) -> Column:
+        """Aggregate over keys of the table: the groups into which they fall."""
+        return F.array(*[F.expr(f"collect_set({code})") for code in self._table(name).groups.values()])
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table with ``rows``, and return what was stored."""
@@ -141,7 +146,9 @@ class TableStore:
     def _folder(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{_VERSION}={version}"
 
-    def _scan(self, name: str, table: _Table, matching: DataFrame | None = None) -> DataFrame:
+    def _scan(
+        self, name: str, table: _Table, matching: DataFrame | None = None, groups: Sequence[list[int]] = ()
+    ) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         columns = schema.fieldNames()
         for group in table.groups:
@@ -149,7 +156,7 @@ class TableStore:
         reader = self.spark.read.schema(schema.add(_VERSION, "string")).option("basePath", f"{self.root}/{name}")
         rows = reader.parquet(*[self._folder(name, version) for version in table.versions])
         if matching is not None and table.groups:
-            wanted = matching.selectExpr(*[f"collect_set({code})" for code in table.groups.values()]).first()
+            wanted = groups or matching.select(self.touched_groups(name)).first()[0]
             for group, codes in zip(table.groups, wanted):
                 rows = rows.where(F.col(group).isin(codes))
         if matching is not None:

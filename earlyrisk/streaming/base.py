@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from earlyrisk.session import materialize, short_lived_scratch
@@ -31,8 +31,9 @@ def merged_with_stored(new: DataFrame, store: TableStore, table: str, merges: Ma
     """Combine each new column in ``merges`` with its ``stored_<column>`` by that SQL. The other columns are the key."""
     if not store.has(table):
         return new
-    new, key = materialize(new), [name for name in new.columns if name not in merges]
-    stored = store.read(table, matching=new.select(*key))
+    key, touched = [name for name in new.columns if name not in merges], Observation()
+    new = materialize(new.observe(touched, store.touched_groups(table).alias("groups")))
+    stored = store.read(table, matching=new.select(*key), groups=touched.get["groups"])
     both = new.join(stored.selectExpr(*key, *[f"{name} as stored_{name}" for name in merges]), key, "left")
     return both.selectExpr(*key, *[f"coalesce({sql}, {name}, stored_{name}) as {name}" for name, sql in merges.items()])
 

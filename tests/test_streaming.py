@@ -1,6 +1,7 @@
 """The streaming jobs on hand-made deliveries, with late and repeated rows and with stops at both bad moments."""
 
 import json
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,19 @@ from earlyrisk import Catalog, ForestSettings, Settings, TableStore, streaming
 from earlyrisk.columns import CLICK_PREDICTORS, ID
 from earlyrisk.models.forest import RiskForest
 from earlyrisk.plans.model_input import model_input
+from earlyrisk.session import small_frame
 from earlyrisk.sources import store as store_module
 from earlyrisk.streaming import base, calendars
-from tests.support import Stop, as_frames, in_order, rows_of, stop_before_publishing, write_table
+from tests.support import (
+    Stop,
+    as_frames,
+    bytes_read_by,
+    in_order,
+    plan_of,
+    rows_of,
+    stop_before_publishing,
+    write_table,
+)
 from tests.tiny_school import TABLES
 
 A, B = ("AAA", "2013J"), ("BBB", "2014B")
@@ -196,6 +207,37 @@ def test_empty_batches_null_keys_and_repeats_leave_one_row_per_submission(spark,
     assert week_before_submission(spark, tmp_path, tables, [], []) == [(1, 1, 20, 8, 1)]
 
 
+@pytest.fixture
+def merge_totals(spark, tmp_path):
+    """Adds rows to a stored total of 1 per course."""
+    schema, store = "code_module string, code_presentation string, total int", TableStore(spark, tmp_path)
+    stored = small_frame(spark, [(*A, 1), (*B, 1), (None, "2013J", 1)], schema)
+    with store.commit() as commit:
+        commit.upsert("t", stored, stored.columns[:2], store_module.by_course())
+    merges = {"total": "total + stored_total"}
+    return lambda rows: base.merged_with_stored(small_frame(spark, rows, schema), store, "t", merges)
+
+
+def test_a_merge_knows_its_courses_without_reading_the_batch_back(spark, merge_totals):
+    assert bytes_read_by(spark, lambda: merge_totals([(*A, 2)])) == 0
+    plan = plan_of(merge_totals([(*A, 2)]), "formatted")
+    assert re.search(r"PartitionFilters: .*presentation_group#\d+ = \d+", plan) and "EqualTo(module_group" in plan
+
+
+def test_a_merge_takes_no_rows_repeated_keys_and_null_keys(merge_totals):
+    assert rows_of(merge_totals([])) == []
+    merged = merge_totals([(*A, 2), (*A, 2), (*B, None), (None, "2013J", 5)])
+    assert rows_of(merged) == in_order([(*A, 3), (*A, 3), (*B, 1), (None, "2013J", 5)])
+
+
+def test_a_batch_without_any_click_that_counts_changes_no_engagement(replay, tables):
+    job = replay(
+        lambda clicks, store: streaming.EngagementFeatures(clicks, tables, store),
+        student_vle=[[click(1, A, 10, 3)], [click(1, A, 200, 3), click(None, A, 10, 3)], []],
+    )
+    assert rows_of(job.result()) == [(1, *A, 3, 1, 10)]
+
+
 def test_streamed_risks_end_where_the_batch_risks_are(spark, replay, tables, tmp_path):
     settings, model = Settings(forest=ForestSettings(trees=30)), str(tmp_path / "model")
     features, space = model_input(tables, settings)
